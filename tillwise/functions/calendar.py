@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import Value
+from tillwise.functions.columns import Value
 
 # The months of each retail season.
 FESTIVE_MONTHS = (10, 11)
@@ -19,7 +19,7 @@ _SATURDAY = 5
 
 def date_literal(day: date | None) -> Column:
     """A date constant; null for a date that is not known, such as the end of an empty table."""
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.lit(day and str(day)).cast("date")
 
 
 def days_before(day: date | None, days: int) -> date | None:

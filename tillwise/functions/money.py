@@ -5,21 +5,17 @@ Amounts stay decimal, so a total does not depend on how the rows were partitione
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
-
-Value = Column | str
 
-
-def column(value: Value) -> Column:
-    """A column given either as an expression or by name."""
-    return F.col(value) if isinstance(value, str) else value
+from tillwise.functions.columns import Value, column
 
 
 def money(amount: Value) -> Column:
     """An amount in the type of all reported money, decimal(38,2)."""
-    return column(amount).cast(DecimalType(38, 2))
+    return column(amount).cast("decimal(38,2)")
 
 
 def money_or_zero(amount: Value) -> Column:
@@ -52,6 +48,17 @@ def percent(part: Value, whole: Value) -> Column:
     return ratio(column(part) * 100, whole)
 
 
+def exactly(number: float) -> Column:
+    """A parameter as the decimal it was written as, so that 0.15 is not 0.1499…"""
+    return F.lit(Decimal(str(number)))
+
+
+def compare_ratio(numerator: Value, denominator: Value, limit: float) -> Column:
+    """-1, 0 or 1 as the exact quotient is below, at or above a limit; null if the divisor is 0."""
+    excess = column(numerator) - column(denominator) * exactly(limit)
+    return F.when(column(denominator) != 0, F.signum(excess) * F.signum(denominator)).cast("int")
+
+
 def rounded_ratio(numerator: Value, denominator: Value, places: int = 2) -> Column:
     """The exact quotient of whole or decimal numbers, rounded once, halves away from zero.
 
@@ -60,9 +67,9 @@ def rounded_ratio(numerator: Value, denominator: Value, places: int = 2) -> Colu
     """
     shift = 10 ** (places + 1)
     divisor = F.nullif(denominator, F.lit(0))
-    shifted = column(numerator).cast(DecimalType(32, 4)) * shift
+    shifted = column(numerator).cast("decimal(32,4)") * shift
     cut = (shifted - shifted % divisor) / divisor / shift
-    return F.round(cut, places).cast(DecimalType(38, places))
+    return F.round(cut, places).cast(f"decimal(38,{places})")
 
 
 def rounded_percent(part: Value, whole: Value) -> Column:
@@ -77,7 +84,7 @@ def rounded_mean(value: Value, places: int = 2) -> Column:
 
 def rounded_double(value: Value, places: int = 2) -> Column:
     """A floating-point result as a rounded decimal, with noise in its last digits ignored."""
-    return F.round(column(value).cast(DecimalType(38, 10)), places).cast(DecimalType(38, places))
+    return F.round(column(value).cast("decimal(38,10)"), places).cast(f"decimal(38,{places})")
 
 
 def derived_unit_cost(unit_price: Value, margin: Value) -> Column:

@@ -1,66 +1,63 @@
-"""Correlation from exact sums.
+"""Correlation and regression from sums that add up across any grouping.
 
-The sums add up across any grouping, so a report can aggregate before it joins. Being decimal,
-they also give a constant column a spread of exactly 0, where floating point leaves a residue.
+A report can therefore aggregate by product before it joins the catalog, and pool afterwards.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import Value, column, ratio
+from tillwise.functions.columns import Value, column
+from tillwise.functions.money import ratio
+
+# Rates have three decimal places, so counted in thousandths they are whole numbers.
+RATE_UNITS = 1000
+
+# A spread below this share of the sum of squares is floating-point residue of a constant.
+_RESIDUE = 1e-13
+
+
+def whole_rate(rate: Value) -> Column:
+    """A rate in thousandths. Sums of whole numbers do not depend on the order of the rows."""
+    return F.rint(column(rate).cast("double") * RATE_UNITS)
 
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, sums, squares and cross product of paired values."""
-
-    n: Column
-    x: Column
-    y: Column
-    xx: Column
-    xy: Column
-    yy: Column
-
-    @classmethod
-    def of(cls, x: Value, y: Value, weight: Value | None = None) -> Moments:
-        """Aggregates over rows of whole or decimal numbers, each standing for ``weight`` pairs.
-
-        The rows must be complete pairs.
-        """
-        one = F.lit(1).cast("decimal(1,0)")
-        x, y = column(x) * one, column(y) * one
-        terms = (one, x, y, x * x, x * y, y * y)
-        return cls(*(F.sum(term if weight is None else term * column(weight)) for term in terms))
-
-    @classmethod
-    def read(cls) -> Moments:
-        """The sums that an earlier aggregation stored with `columns`."""
-        return cls(*(F.col(f"moment_{field.name}") for field in fields(cls)))
-
-    def columns(self) -> list[Column]:
-        """The sums under the names that `read` expects."""
-        return [getattr(self, field.name).alias(f"moment_{field.name}") for field in fields(self)]
-
-    def added_up(self) -> Moments:
-        """Aggregates that pool the sums of several groups."""
-        return Moments(*(F.sum(getattr(self, field.name)) for field in fields(self)))
-
-    def spread_x(self) -> Column:
-        """The sum of squared deviations of x from its mean."""
-        return ratio(self.n * self.xx - self.x * self.x, self.n)
-
-    def spread_y(self) -> Column:
-        """The sum of squared deviations of y from its mean."""
-        return ratio(self.n * self.yy - self.y * self.y, self.n)
-
-    def spread_xy(self) -> Column:
+    """The count, sums, squares and cross product of pairs (x, y), in columns that start with ``prefix``."""
+
+    prefix: str
+
+    def sums(self, x: Value, y: Value) -> dict[str, Column]:
+        """The aggregates to store, by column name. Pairs with a null take no part."""
+        x, y = column(x).cast("double"), column(y).cast("double")
+        complete = x.isNotNull() & y.isNotNull()
+        terms = {"n": 1, "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+        return {f"{self.prefix}_{name}": F.sum(F.when(complete, term)) for name, term in terms.items()}
+
+    def __getitem__(self, name: str) -> Column:
+        return F.col(f"{self.prefix}_{name}")
+
+    def mean(self, side: str) -> Column:
+        """The mean of ``"x"`` or ``"y"``."""
+        return ratio(self[side], self["n"])
+
+    def spread(self, side: str) -> Column:
+        """The sum of the squared deviations of ``"x"`` or ``"y"`` from its mean; 0 for a constant."""
+        spread = self._centred(side, side)
+        return F.when(spread <= self[side + side] * _RESIDUE, 0.0).otherwise(spread)
+
+    def co_spread(self) -> Column:
         """The sum of the products of both deviations."""
-        return ratio(self.n * self.xy - self.x * self.y, self.n)
+        return self._centred("x", "y")
 
     def correlation(self) -> Column:
         """Pearson's coefficient; null if either side is constant."""
-        return ratio(self.spread_xy(), F.sqrt(self.spread_x() * self.spread_y()))
+        return F.try_divide(self.co_spread(), F.sqrt(self.spread("x") * self.spread("y")))
+
+    def _centred(self, first: str, second: str) -> Column:
+        count = self["n"]
+        return F.try_divide(count * self[first + second] - self[first] * self[second], count)

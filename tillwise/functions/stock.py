@@ -23,6 +23,11 @@ def units_short() -> Column:
     return F.col("reorder_level").cast("long") - F.col("stock_on_hand")
 
 
+def stock_at_cost() -> Column:
+    """What the stock is worth at the catalog's unit cost."""
+    return F.col("stock_on_hand") * F.col("unit_cost")
+
+
 def planned_daily_demand() -> Column:
     """The daily demand that the reorder level was planned for."""
     return F.col("reorder_level") / DAYS_IN_REORDER_LEVEL

@@ -1 +1,16 @@
 """Jobs that bring delivered files and feeds into the warehouse."""
+
+from tillwise.ingest.csv_load import load_csv_drop, load_sales_csv, quarantine_csv_lines
+from tillwise.ingest.merges import extend_calendar, merge_inventory_counts, merge_product_catalog
+from tillwise.ingest.sales_feed import incremental_daily_sales_mart, upsert_sales_feed
+
+__all__ = [
+    "extend_calendar",
+    "incremental_daily_sales_mart",
+    "load_csv_drop",
+    "load_sales_csv",
+    "merge_inventory_counts",
+    "merge_product_catalog",
+    "quarantine_csv_lines",
+    "upsert_sales_feed",
+]

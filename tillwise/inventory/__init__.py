@@ -1 +1,44 @@
 """Inventory reports: reordering, dead stock and stock health."""
+
+from tillwise.inventory.dead_stock import (
+    dead_stock_threshold,
+    dead_stock_value,
+    never_sold_in_region,
+    product_sales_slowdown,
+    slow_movers,
+)
+from tillwise.inventory.health import (
+    inventory_health,
+    inventory_turnover,
+    revenue_at_risk,
+    sales_inventory_discrepancies,
+)
+from tillwise.inventory.reorder import (
+    days_of_cover,
+    reorder_alerts_view,
+    reorder_calculator,
+    reorder_quantities,
+    stockout_risk,
+    supplier_order_plan,
+)
+from tillwise.inventory.suppliers import lead_time_stockout_correlation, supplier_stockouts
+
+__all__ = [
+    "days_of_cover",
+    "dead_stock_threshold",
+    "dead_stock_value",
+    "inventory_health",
+    "inventory_turnover",
+    "lead_time_stockout_correlation",
+    "never_sold_in_region",
+    "product_sales_slowdown",
+    "reorder_alerts_view",
+    "reorder_calculator",
+    "reorder_quantities",
+    "revenue_at_risk",
+    "sales_inventory_discrepancies",
+    "slow_movers",
+    "stockout_risk",
+    "supplier_order_plan",
+    "supplier_stockouts",
+]

@@ -11,29 +11,33 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.storage import shared_folder
+from tillwise.sources.storage import join_path, new_scratch_folder
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in the shared folder, where they outlive any executor."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them as a table in the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, a written table also has a known size, by which later joins are planned.
+    """
     spark = rows.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return rows.checkpoint()
+    location = join_path(new_scratch_folder(spark), "rows")
+    rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block; lost blocks are recomputed."""
-    rows.persist()
+def cached(*shared: DataFrame) -> Iterator[None]:
+    """Compute DataFrames once and keep them on the executors during a block; lost parts are recomputed."""
     try:
-        yield rows
+        concurrently(shared[0].sparkSession, [rows.persist().count for rows in shared])
+        yield
     finally:
-        rows.unpersist()
+        for rows in reversed(shared):
+            rows.unpersist()
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -41,12 +45,11 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
 
     All tasks end before the first failure is raised, so nothing keeps writing afterwards.
     """
-    in_this_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(in_this_job_group(task)) for task in tasks]
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames that have the same column names."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack DataFrames by column name; with ``fill_missing``, a column that a part lacks is null there."""
+    return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=fill_missing), parts)

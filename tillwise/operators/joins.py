@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+They are for tables that grow with the data, such as the product catalog. Stores, suppliers and
+days are joined plainly: Spark broadcasts them after its own size check.
+"""
 
 from __future__ import annotations
 
@@ -9,8 +13,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import is_one_of, named, sums_of
+
+# A key is hot if a sample suggests at least this many rows. Only the most frequent are set apart,
+# so any other key has under a thousandth of the rows.
+HOT_KEY_ROWS = 5_000
 HOT_KEY_SAMPLE = 0.01
-HOT_KEY_LIMIT = 200
+MAX_HOT_KEYS = 1_000
+
 PARTNERS_PER_BLOCK = 256
 
 
@@ -23,23 +33,37 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to a table with at most one row per key; ``how`` is inner, left, semi or anti.
 
-    A table of checked size is broadcast. With a larger one, the rows of the most frequent keys,
-    and those without a key, stay where they are and meet a broadcast of just those keys. Only
-    the evenly spread rest is shuffled. Every row takes exactly one of the two ways.
+    A table of checked size is broadcast. With a larger one, the rows of hot keys stay where they
+    are and meet a broadcast of just those keys, at most `MAX_HOT_KEYS` rows. Only the evenly
+    spread rest is shuffled. Every row takes exactly one of the two ways.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    is_hot = F.col(key).isin(hot_keys(rows, key))
-    stays = F.col(key).isNull() | is_hot
-    hot = rows.where(stays).join(F.broadcast(table.where(is_hot)), key, how)
-    return hot.unionByName(rows.where(~stays).join(table, key, how))
+    is_hot = has_hot_key(rows, key)
+    if is_hot is None:
+        return rows.join(table, key, how)
+    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key, how)
+    return hot.unionByName(rows.where(~is_hot).join(table, key, how))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent keys in a sample. They only steer a join and never change its result."""
-    sample = rows.select(key).dropna().sample(HOT_KEY_SAMPLE, seed=0)
-    repeated = sample.groupBy(key).count().where(F.col("count") > 1)
-    return [row[key] for row in repeated.orderBy(F.desc("count")).take(HOT_KEY_LIMIT)]
+def has_hot_key(rows: DataFrame, key: str) -> Column | None:
+    """A condition that is true for the most frequent keys and false for all others; None if no key is hot.
+
+    Null is a key like any other. The sample only decides which way a row takes, never a result.
+    """
+    sampled = rows.select(key).sample(HOT_KEY_SAMPLE, seed=0).groupBy(key).count()
+    frequent = sampled.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))
+    hot_keys = [row[key] for row in frequent.take(MAX_HOT_KEYS)]
+    return is_one_of(key, hot_keys) if hot_keys else None
+
+
+def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose key occurs in a batch.
+
+    Ids are given out in rising order, so the batch's range of ids rules out most files unread.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return lookup(history.where(F.col(key).between(lowest, highest)), batch.select(key).distinct(), key, "semi")
 
 
 def attach(rows: DataFrame, dimension: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
@@ -56,11 +80,10 @@ def sum_through(rows: DataFrame, dimension: DataFrame, by: Sequence[str], **meas
     """
     key, *attributes = dimension.columns
     dimension = dimension.select(key, *(name for name in by if name in attributes))
-    named = [measure.alias(name) for name, measure in measures.items()]
     if fits_broadcast(dimension):
-        return rows.join(F.broadcast(dimension), key).groupBy(*by).agg(*named)
-    per_key = rows.groupBy(key, *(name for name in by if name not in dimension.columns)).agg(*named)
-    return per_key.join(dimension, key).groupBy(*by).agg(*(F.sum(name).alias(name) for name in measures))
+        return rows.join(F.broadcast(dimension), key).groupBy(*by).agg(*named(**measures))
+    per_key = rows.groupBy(key, *(name for name in by if name not in dimension.columns)).agg(*named(**measures))
+    return per_key.join(dimension, key).groupBy(*by).agg(*sums_of(*measures))
 
 
 def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: str = "inner") -> DataFrame:

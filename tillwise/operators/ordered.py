@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import known
 from tillwise.operators.joins import join_on_groups
 
 # A band spans about 0.4 % of its values, so even 38 digits make under 50,000 bands per group.
@@ -95,17 +96,17 @@ def tile_of(position: Column, size: Column, tiles: int) -> Column:
 
 
 def histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """How often each known value occurs in each group, in a column ``frequency``."""
-    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("frequency"))
+    """How often each value occurs in each group, in a column ``frequency``."""
+    return rows.groupBy(*by, value).agg(F.count("*").alias("frequency"))
 
 
 def quantiles(frequencies: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
-    """Exact, linearly interpolated quantiles of each group of a `histogram`, as decimals.
+    """Exact, linearly interpolated quantiles of the known values in each group of a `histogram`.
 
     Think of the sorted rows as steps of width 1. A quantile is the mean value under a ruler of
     width 1 that starts at ``fraction * (rows - 1)``, so it covers one or two steps.
     """
-    steps = running_totals(frequencies.select(*by, value, "frequency"), by, value, ["frequency"])
+    steps = running_totals(frequencies.where(known(value)).select(*by, value, "frequency"), by, value, ["frequency"])
     step_end = F.col("running_frequency")
     step_start = step_end - F.col("frequency")
 

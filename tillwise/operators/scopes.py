@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCOPE = ("scope", "category")
+OVERALL = "all"
 
 
 def overall_and_by_category(rows: DataFrame) -> DataFrame:
     """Put each row in scope ``all``, with a null category, and in its own category if it has one."""
-    scopes = F.when(F.col("category").isNull(), F.lit(["all"])).otherwise(F.lit(["all", "category"]))
-    scoped = rows.withColumn("scope", F.explode(scopes))
-    return scoped.withColumn("category", F.when(F.col("scope") == "category", F.col("category")))
+    scopes = F.when(F.isnull("category"), F.lit([OVERALL])).otherwise(F.lit([OVERALL, "category"]))
+    return rows.withColumn("scope", F.explode(scopes)).withColumn("category", F.when(~is_overall(), F.col("category")))
+
+
+def is_overall() -> Column:
+    """Whether a row stands for the whole chain."""
+    return F.col("scope") == OVERALL

@@ -1,4 +1,4 @@
-"""Choosing one row per key."""
+"""Choosing one row per key, at once or batch by batch."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import with_keys_of
+
+Choice = Callable[[Column | str], Column]
+
 
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that sorts last by ``order``.
@@ -22,13 +26,33 @@ def oldest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return _one_per_key(rows, key, order, F.min)
 
 
-def version_of(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
+def successions(held: DataFrame, batch: DataFrame, key: str, order: Sequence[str], choose: Choice = F.max) -> DataFrame:
+    """The keys whose chosen row a batch changes, with that row as structs ``before`` and ``after``.
+
+    ``before`` is null for a new key. Rows that were applied already, or that lose to a held row,
+    change nothing, so batches may come twice and in any order. ``held`` may keep outdated rows.
+    """
+    version = _version(batch, [key], order)
+    rivals = with_keys_of(held, batch, key).select(key, version.alias("before"), version.alias("after"))
+    return (
+        rivals.unionByName(batch.select(key, version.alias("after")), allowMissingColumns=True)
+        .groupBy(key)
+        .agg(choose("before").alias("before"), choose("after").alias("after"))
+        .where(~F.col("after").eqNullSafe(F.col("before")))
+    )
+
+
+def signed_rows(changes: DataFrame) -> DataFrame:
+    """Turn `successions` into rows to add (``sign`` 1) and rows to take back (``sign`` -1)."""
+    added = changes.select("after.*", F.lit(1).alias("sign"))
+    return added.unionByName(changes.where(F.isnotnull("before")).select("before.*", F.lit(-1).alias("sign")))
+
+
+def _version(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
     """A row without its key, as a struct that compares by ``order``."""
     return F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Callable[[Column], Column]
-) -> DataFrame:
-    chosen = rows.groupBy(*key).agg(choose(version_of(rows, key, order)).alias("chosen"))
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], choose: Choice) -> DataFrame:
+    chosen = rows.groupBy(*key).agg(choose(_version(rows, key, order)).alias("chosen"))
     return chosen.select(*key, "chosen.*").select(*rows.columns)

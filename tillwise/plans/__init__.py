@@ -1 +1,13 @@
 """Jobs of several steps that publish a set of tables: refresh, reports and dashboards."""
+
+from tillwise.plans.dashboard import dashboard_refresh
+from tillwise.plans.exploration import eda_report
+from tillwise.plans.quarter_report import executive_summary
+from tillwise.plans.refresh import refresh_warehouse
+
+__all__ = [
+    "dashboard_refresh",
+    "eda_report",
+    "executive_summary",
+    "refresh_warehouse",
+]

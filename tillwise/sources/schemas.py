@@ -110,9 +110,19 @@ DELIVERY_SCHEMAS = {
 
 SCHEMAS = STAR_SCHEMAS | DELIVERY_SCHEMAS
 
+# Which tables' files each table of delivered lines holds.
+LINE_TABLES = {
+    "csv_lines": ("fact_sales", "fact_inventory", "dim_product"),
+    "master_csv_lines": ("dim_date", "dim_store", "dim_supplier"),
+}
+
 FACT_TABLES = ("fact_sales", "fact_inventory")
 SALES_COLUMNS = tuple(_SALE)
 
+# Of two deliveries or lines for one key, the later one sorts last by these columns.
+DELIVERY_ORDER = ("arrived_at", "delivery_id")
+LINE_ORDER = ("arrived_at", "line_id")
+
 # Stored fact tables are partitioned by this column, the first day of the month of date_id.
 MONTH_PARTITION = "month_start"
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +26,35 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_shared_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return join_path(shared_folder(spark), f"tillwise-{uuid.uuid4().hex}")
+def new_scratch_folder(spark: SparkSession) -> str:
+    """Make a new, empty folder inside the shared folder. It is removed when the application ends."""
+    folder = join_path(shared_folder(spark), f"tillwise-{uuid.uuid4().hex}")
+    filesystem, path = _locate(spark, folder)
+    filesystem.mkdirs(path)
+    filesystem.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """Like `new_scratch_folder`, but removed at the end of a block."""
+    folder = new_scratch_folder(spark)
+    try:
+        yield folder
+    finally:
+        filesystem, path = _locate(spark, folder)
+        filesystem.delete(path, True)
 
 
 def join_path(folder: str, *names: str) -> str:
     """Join path parts with slashes, which suits URIs as well as plain paths."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.exists(path)
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
@@ -41,10 +64,11 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
-def subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the folders directly inside a folder."""
+def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The names directly inside a folder that start with a prefix."""
     filesystem, path = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in filesystem.listStatus(path) if entry.isDirectory())
+    names = (entry.getPath().getName() for entry in filesystem.listStatus(path))
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -60,7 +84,7 @@ def read_text(spark: SparkSession, file: str) -> str:
 def create_text(spark: SparkSession, file: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing; never replace one."""
     filesystem, path = _locate(spark, file)
-    _, draft = _locate(spark, join_path(path.getParent().toString(), f".draft-{uuid.uuid4().hex}"))
+    draft = path.suffix(f".draft-{uuid.uuid4().hex}")
     stream = filesystem.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
@@ -71,5 +95,5 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

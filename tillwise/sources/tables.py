@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_literal
-from tillwise.sources.schemas import MONTH_PARTITION, SCHEMAS
-from tillwise.sources.storage import join_path
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources import storage
+from tillwise.sources.csv_files import read_export
+from tillwise.sources.schemas import FACT_TABLES, MONTH_PARTITION, SCHEMAS
+from tillwise.sources.warehouse import Replace, Warehouse
 
 
 class Tables:
@@ -25,7 +26,7 @@ class Tables:
         self._load = cache(load)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._load(name).select(*SCHEMAS[name].names)
+        return _declared_columns(self._load(name), name)
 
     @property
     def sales(self) -> DataFrame:
@@ -51,6 +52,11 @@ class Tables:
     def calendar(self) -> DataFrame:
         return self["dim_date"]
 
+    @cached_property
+    def last_sale_date(self) -> date | None:
+        """The latest date of any sale, from which recent windows and forecasts are counted."""
+        return self.sales.agg(F.max("date_id")).first()[0]
+
     def sales_between(self, first: date | None, last: date | None) -> DataFrame:
         """The sales from ``first`` to ``last``, both included; none if either is missing.
 
@@ -60,23 +66,19 @@ class Tables:
         start, end = date_literal(first), date_literal(last)
         if MONTH_PARTITION in sales.columns:
             sales = sales.where(F.col(MONTH_PARTITION).between(F.trunc(start, "month"), end))
-        return sales.where(F.col("date_id").between(start, end)).select(*SCHEMAS["fact_sales"].names)
+        return _declared_columns(sales, "fact_sales").where(F.col("date_id").between(start, end))
 
     def sales_spanning(self, days: Column) -> DataFrame:
         """The sales from the first to the last calendar day that meets a condition."""
         first, last = self.calendar.where(days).agg(F.min("date_id"), F.max("date_id")).first()
         return self.sales_between(first, last)
 
-    def last_sale_date(self) -> date | None:
-        """The latest date of any sale, from which recent windows and forecasts are counted."""
-        return self.sales.agg(F.max("date_id")).first()[0]
-
 
 Source = str | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables in ``source``: a warehouse, a folder of ``<table>.parquet``, or `Tables` as they are."""
+    """The tables in ``source``: a warehouse, a folder of ``<table>.parquet`` or ``<table>.csv``, or `Tables`."""
     if isinstance(source, Tables):
         return source
     warehouse = Warehouse(spark, source)
@@ -85,6 +87,32 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     def load(name: str) -> DataFrame:
         if name in published:
             return warehouse.read(name)
-        return spark.read.schema(SCHEMAS[name]).parquet(join_path(source, f"{name}.parquet"))
+        parquet, csv = (storage.join_path(source, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
+        if storage.exists(spark, parquet):
+            return spark.read.schema(SCHEMAS[name]).parquet(parquet)
+        if storage.exists(spark, csv):
+            return read_export(spark, csv, name)
+        raise FileNotFoundError(f"No table {name} in {source}")
 
     return Tables(load)
+
+
+def by_month(facts: DataFrame) -> DataFrame:
+    """Prepare facts for storage in one folder per month, in date order within each file.
+
+    Facts arrive roughly in date order, so a task holds few months and no shuffle is needed.
+    """
+    dated = facts.withColumn(MONTH_PARTITION, F.trunc("date_id", "month"))
+    return dated.sortWithinPartitions(MONTH_PARTITION, "date_id")
+
+
+def star_table(table: str, rows: DataFrame) -> Replace:
+    """The change that stores a whole table of the star schema in its usual layout."""
+    if table in FACT_TABLES:
+        return Replace(table, by_month(rows), MONTH_PARTITION)
+    return Replace(table, rows)
+
+
+def _declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    declared = SCHEMAS[table].names
+    return rows if rows.columns == declared else rows.select(*declared)

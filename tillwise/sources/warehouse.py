@@ -7,8 +7,8 @@ names the folders that now make up each table::
     <root>/_published/0000000007.json
 
 Nothing is overwritten or deleted. A job that stops halfway leaves the tables as they were, a job
-may read the table that it replaces, and readers are not disturbed by a refresh. A warehouse
-takes one writing job at a time.
+may read the table that it replaces, and readers are not disturbed by a refresh. A table takes one
+writing job at a time.
 """
 
 from __future__ import annotations
@@ -16,24 +16,28 @@ from __future__ import annotations
 import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwise.operators.execution import concurrently
+from tillwise.operators.execution import concurrently, union_all
 from tillwise.sources import storage
 
+Partitions = Collection[date | None]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHING = threading.Lock()
 
 
 @dataclass(frozen=True)
-class Replace:
-    """Make ``rows`` the whole table, optionally in one folder per value of a date column."""
+class Change:
+    """Rows to be written to a table, optionally in one folder per value of a date column."""
 
     table: str
     rows: DataFrame
@@ -42,33 +46,39 @@ class Replace:
 
     def keeps(self, folder: str) -> bool:
         """Whether a folder that the table had before remains part of it."""
+        raise NotImplementedError
+
+
+class Replace(Change):
+    """Make the rows the whole table."""
+
+    def keeps(self, folder: str) -> bool:
         return False
 
 
-@dataclass(frozen=True)
-class Append(Replace):
-    """Add ``rows`` to the table."""
+class Append(Change):
+    """Add the rows to the table."""
 
     def keeps(self, folder: str) -> bool:
         return True
 
 
 @dataclass(frozen=True)
-class ReplacePartitions(Replace):
-    """Make ``rows`` the content of the given partitions; one that gets no rows vanishes."""
+class ReplacePartitions(Change):
+    """Make the rows the content of the given partitions; one that gets no rows vanishes."""
 
-    partitions: Collection[date | None] = ()
+    partitions: Partitions = ()
 
     def keeps(self, folder: str) -> bool:
         return _partition_of(folder) not in self.partitions
 
 
 class Warehouse:
-    """The tables under ``root``. Without a root, a new folder in the cluster's shared folder."""
+    """The tables under ``root``. Without a root, a scratch folder that lasts as long as the application."""
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root or storage.new_shared_folder(spark)
+        self.root = root or storage.new_scratch_folder(spark)
 
     def path(self, *names: str) -> str:
         """A location inside the warehouse."""
@@ -86,67 +96,70 @@ class Warehouse:
         """The folders that hold a table's rows now, for tools that read the files directly."""
         return [self.path(table, folder) for folder in self._entry(table)["folders"]]
 
-    def read(self, table: str, partitions: Collection[date | None] | None = None) -> DataFrame:
+    def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
         """A table as it is now, or only some of its partitions. Later writes do not change it."""
         entry = self._entry(table)
+        folders = [name for name in entry["folders"] if partitions is None or _partition_of(name) in partitions]
         schema = StructType.fromJson(entry["schema"])
-        folders = [
-            self.path(table, folder)
-            for folder in entry["folders"]
-            if partitions is None or _partition_of(folder) in partitions
-        ]
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        return reader.load(folders, format=entry["format"]).select(*schema.names)
-
-    def read_or(self, table: str, default: DataFrame, partitions: Collection[date | None] | None = None) -> DataFrame:
-        """Like `read`, but ``default`` if the table has not been published yet."""
-        return self.read(table, partitions) if self.has(table) else default
+        reader = self.spark.read.format(entry["format"]).schema(schema).option("basePath", self.path(table))
+        return reader.load([self.path(table, folder) for folder in folders]).select(*schema.names)
+
+    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
+        """A table, or no rows with the columns of ``like`` if it has not been published yet."""
+        return self.read(table) if self.has(table) else like.where("false")
+
+    def row_counts(self, tables: Collection[str]) -> DataFrame:
+        """The ``table_name`` and ``row_count`` of published tables; only file footers are read."""
+        return union_all(
+            self.read(table).select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+            for table in tables
+        )
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that a stream published, or -1."""
         return self._latest()["batches"].get(stream, -1)
 
-    def publish(self, *changes: Replace, batches: Mapping[str, int] | None = None) -> None:
-        """Write the changes side by side, then make them visible together.
+    @contextmanager
+    def update(self, batches: Mapping[str, int] | None = None) -> Iterator[Update]:
+        """Gather writes, and publish them together if the block ends without an error.
 
         ``batches`` records, in the same step, how far a stream has come.
         """
-        written = concurrently(self.spark, [partial(self._write, change) for change in changes])
+        update = Update(self)
+        yield update
         with _PUBLISHING:
             state = self._latest()
-            for change, folders in zip(changes, written):
+            for written in update.written:
+                change = written.change
                 before = state["tables"].get(change.table, {"folders": []})["folders"]
                 state["tables"][change.table] = {
                     "format": change.file_format,
                     "schema": change.rows.schema.jsonValue(),
-                    "folders": [folder for folder in before if change.keeps(folder)] + folders,
+                    "folders": [folder for folder in before if change.keeps(folder)] + written.folders,
                 }
             state["batches"].update(batches or {})
             state["number"] += 1
             storage.create_text(self.spark, self.path("_published", f"{state['number']:010d}.json"), json.dumps(state))
 
+    def publish(self, *changes: Change) -> None:
+        """Write the changes side by side, then make them visible together."""
+        with self.update() as update:
+            update.write(*changes)
+
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish one table and return it as stored."""
-        self.publish(Replace(table, rows))
-        return self.read(table)
+        with self.update() as update:
+            return update.replace(table, rows)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier or unfinished writes that no table needs; housekeeping may clear them."""
         unused = []
         for table, entry in sorted(self._latest()["tables"].items()):
             in_use = {folder.split("/")[0] for folder in entry["folders"]}
-            writes = storage.subfolders(self.spark, self.path(table))
+            writes = storage.names_in(self.spark, self.path(table), "write=")
             unused += [self.path(table, write) for write in writes if write not in in_use]
         return unused
 
-    def _write(self, change: Replace) -> list[str]:
-        folder = f"write=w{uuid.uuid4().hex}"
-        location = self.path(change.table, folder)
-        change.rows.write.save(location, format=change.file_format, partitionBy=change.partition_by)
-        if change.partition_by is None:
-            return [folder]
-        return [f"{folder}/{partition}" for partition in storage.subfolders(self.spark, location)]
-
     def _latest(self) -> dict:
         name = storage.last_match(self.spark, self.path("_published", "*.json"))
         if name is None:
@@ -160,6 +173,52 @@ class Warehouse:
         return tables[table]
 
 
+@dataclass(frozen=True)
+class Written:
+    """A change whose rows are stored, in ``folders`` of its table."""
+
+    change: Change
+    location: str
+    folders: list[str]
+
+    def read(self) -> DataFrame:
+        """Just the rows of this change, so that a job can build on them without computing them again."""
+        rows = self.change.rows
+        stored = rows.sparkSession.read.load(self.location, format=self.change.file_format, schema=rows.schema)
+        return stored.select(*rows.columns)
+
+
+class Update:
+    """The writes of one job, which nobody else sees until the job is complete."""
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.warehouse = warehouse
+        self.written: list[Written] = []
+
+    def write(self, *changes: Change) -> list[Written]:
+        """Write independent changes side by side."""
+        written = concurrently(self.warehouse.spark, [partial(self._write, change) for change in changes])
+        self.written += written
+        return written
+
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write a whole table and return it as stored."""
+        return self.write(Replace(table, rows))[0].read()
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table and return just those, as stored."""
+        return self.write(Append(table, rows))[0].read()
+
+    def _write(self, change: Change) -> Written:
+        folder = f"write=w{uuid.uuid4().hex}"
+        location = self.warehouse.path(change.table, folder)
+        change.rows.write.save(location, format=change.file_format, partitionBy=change.partition_by)
+        if change.partition_by is None:
+            return Written(change, location, [folder])
+        partitions = storage.names_in(self.warehouse.spark, location, f"{change.partition_by}=")
+        return Written(change, location, [f"{folder}/{partition}" for partition in partitions])
+
+
 def _partition_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)
