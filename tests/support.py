@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from tillwise.definitions import sql_definitions
+from tillwise.sources import storage
 from tillwise.sources.schemas import SCHEMAS
 
 DEFINITIONS = sql_definitions()
@@ -56,6 +61,27 @@ def assert_meets_definition(result: DataFrame, name: str, folder: str) -> None:
     assert_same_rows(result, run_sql(folder, DEFINITIONS[name]))
 
 
+def by_key(result: DataFrame, key: str, value: str) -> dict:
+    """One column of a result by another."""
+    return dict(result.select(key, value).collect())
+
+
+@contextmanager
+def stop_at_publication(number: int, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped, as by a crash, just before or after its n-th publication."""
+    publications, create_text = count(1), storage.create_text
+
+    def create_or_stop(*arguments) -> None:
+        stops = next(publications) >= number
+        if after or not stops:
+            create_text(*arguments)
+        if stops:
+            raise OSError("stopped on purpose")
+
+    with patch.object(storage, "create_text", create_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)

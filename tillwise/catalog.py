@@ -1,10 +1,14 @@
-"""Every report and job of the library, by name."""
+"""Every report and job of the library by name, and the order in which people read the results.
+
+Results are unordered, since sorting a large one costs a shuffle that most users do not need.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise import forecasting, ingest, inventory, plans, profitability, quality, sales, streaming
 
@@ -13,3 +17,43 @@ SUBJECTS = (plans, ingest, streaming, sales, inventory, profitability, quality,
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__
 }
+
+# The columns to sort by first, a minus meaning the greatest first. Other results go by their columns in turn.
+READING_ORDER = {
+    "abc_classification": ["-total_revenue"],
+    "category_summary_mart": ["-total_revenue"],
+    "dashboard_kpi_rollup": ["level", "revenue_rank"],
+    "days_of_cover": ["days_of_cover"],
+    "dead_stock_value": ["-dead_stock_value"],
+    "inventory_turnover": ["-turnover_ratio"],
+    "monthly_store_report": ["-monthly_revenue"],
+    "price_variance": ["-pct_variance"],
+    "product_rank_in_store": ["store_id", "revenue_rank"],
+    "product_revenue_quartiles": ["-total_revenue"],
+    "product_sales_slowdown": ["pct_of_usual"],
+    "reorder_alerts_view": ["-date_id", "-units_short"],
+    "reorder_quantities": ["store_id", "product_id", "date_id"],
+    "revenue_at_risk": ["-revenue_at_risk"],
+    "revenue_outliers": ["-revenue"],
+    "seasonal_demand": ["month", "-total_units"],
+    "slow_movers": ["units_sold"],
+    "stockout_risk": ["stock_coverage_ratio"],
+    "store_pair_revenue": ["-revenue_diff"],
+    "store_revenue_quartiles": ["-total_revenue"],
+    "store_scorecard": ["-total_revenue"],
+    "store_type_profitability": ["-total_revenue"],
+    "supplier_stockouts": ["-stockout_rate_pct"],
+    "top_margin_products": ["-margin_pct"],
+    "top_products_by_category_region": ["category", "region", "rnk"],
+}
+
+
+def leading_rows(result: DataFrame, job: str, count: int) -> DataFrame:
+    """The first rows of a job's result in reading order. Each task keeps only its best, so nothing is sorted whole."""
+    order = []
+    for entry in [*READING_ORDER.get(job, []), *result.columns]:
+        wanted = entry.removeprefix("-")
+        # Some columns carry a parameter at the end of their name, such as the length of a window.
+        name = wanted if wanted in result.columns else next(name for name in result.columns if name.startswith(wanted))
+        order.append(F.desc_nulls_last(name) if entry.startswith("-") else F.asc_nulls_last(name))
+    return result.orderBy(*order).limit(count)

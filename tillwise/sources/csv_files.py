@@ -1,12 +1,16 @@
-"""Whole tables as CSV files: clean exports coming in, and results going out to spreadsheets and BI tools."""
+"""CSV files: clean exports and raw deliveries coming in, and results going out to spreadsheets and BI tools."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from tillwise.sources.schemas import SCHEMAS, TEXT
+from tillwise.operators.execution import materialize
+from tillwise.sources.schemas import SCHEMAS, STAR_SCHEMAS, TEXT
 
 # RFC 4180: a header line, and quotes inside a quoted field are doubled.
 _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -15,8 +19,7 @@ _DIALECT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
 def read_export(spark: SparkSession, location: str, table: str) -> DataFrame:
     """Read an export against the table's declared schema. A wrong header or a bad record is an error.
 
-    Flags may be written as 1 and 0 or as true and false. For deliveries that may hold bad lines,
-    see `tillwise.ingest.csv_load`.
+    Flags may be written as 1 and 0 or as true and false.
     """
     flags = [name for name in SCHEMAS[table].names if name.startswith("is_")]
     schema = StructType([StructField(field.name, TEXT) if field.name in flags else field for field in SCHEMAS[table]])
@@ -27,3 +30,43 @@ def read_export(spark: SparkSession, location: str, table: str) -> DataFrame:
 def write_export(rows: DataFrame, folder: str) -> None:
     """Write rows as CSV files into a folder that does not exist yet."""
     rows.write.options(**_DIALECT).csv(folder)
+
+
+def delivery_pattern(tables: Sequence[str]) -> str:
+    """The glob pattern of delivered files, whose names begin with the table they are meant for."""
+    return f"{{{','.join(tables)}}}*.csv"
+
+
+def delivered_text(reader: DataFrameReader | DataStreamReader, folder: str, tables: Sequence[str]) -> DataFrame:
+    """The lines of the tables' delivered files, each with the file and the block of it that it was read from."""
+    return reader.text(folder, pathGlobFilter=delivery_pattern(tables)).select(
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def numbered_lines(text: DataFrame, first_id: int = 0) -> DataFrame:
+    """Turn `delivered_text` into a table of delivered lines, numbered within each file and overall.
+
+    Many tasks read one large file, a block each. A first pass counts the lines of the blocks, and
+    the second numbers each block's lines on from there, so the lines themselves are never sorted.
+    """
+    block = ["arrived_at", "file_name", "block"]
+    lines = text.withColumn("position", F.monotonically_increasing_id())
+    sizes = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
+    size, last_position = F.sum("size"), F.col("last_position")
+    shifts = sizes.select(
+        *block,
+        (size.over(Window.orderBy(*block)) - last_position + first_id - 1).alias("to_line_id"),
+        (size.over(Window.partitionBy("file_name").orderBy("block")) - last_position).alias("to_line_no"),
+    )
+    return lines.join(materialize(shifts), block).select(
+        (F.col("position") + F.col("to_line_id")).alias("line_id"),
+        F.regexp_extract("file_name", "|".join(STAR_SCHEMAS), 0).alias("target_table"),
+        "file_name",
+        "arrived_at",
+        (F.col("position") + F.col("to_line_no")).cast("int").alias("line_no"),
+        "line_text",
+    )

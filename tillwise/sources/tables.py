@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_literal
 from tillwise.sources import storage
-from tillwise.sources.csv_files import read_export
-from tillwise.sources.schemas import FACT_TABLES, MONTH_PARTITION, SCHEMAS
+from tillwise.sources.csv_files import delivered_text, delivery_pattern, numbered_lines, read_export
+from tillwise.sources.schemas import FACT_TABLES, LINE_TABLES, MONTH_PARTITION, SCHEMAS
 from tillwise.sources.warehouse import Replace, Warehouse
 
 
@@ -78,23 +78,12 @@ Source = str | Tables
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables in ``source``: a warehouse, a folder of ``<table>.parquet`` or ``<table>.csv``, or `Tables`."""
+    """The tables in ``source``: a warehouse, a folder of Parquet or CSV files, or `Tables` as they are."""
     if isinstance(source, Tables):
         return source
     warehouse = Warehouse(spark, source)
     published = warehouse.table_names()
-
-    def load(name: str) -> DataFrame:
-        if name in published:
-            return warehouse.read(name)
-        parquet, csv = (storage.join_path(source, f"{name}.{suffix}") for suffix in ("parquet", "csv"))
-        if storage.exists(spark, parquet):
-            return spark.read.schema(SCHEMAS[name]).parquet(parquet)
-        if storage.exists(spark, csv):
-            return read_export(spark, csv, name)
-        raise FileNotFoundError(f"No table {name} in {source}")
-
-    return Tables(load)
+    return Tables(lambda name: warehouse.read(name) if name in published else _read_files(spark, source, name))
 
 
 def by_month(facts: DataFrame) -> DataFrame:
@@ -113,6 +102,19 @@ def star_table(table: str, rows: DataFrame) -> Replace:
     return Replace(table, rows)
 
 
+def _read_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """``<table>.parquet`` or ``<table>.csv``; for a table of delivered lines, else the delivered files themselves."""
+    parquet, csv = (storage.join_path(folder, f"{table}.{suffix}") for suffix in ("parquet", "csv"))
+    if storage.exists(spark, parquet):
+        return spark.read.schema(SCHEMAS[table]).parquet(parquet)
+    if storage.exists(spark, csv):
+        return read_export(spark, csv, table)
+    delivered_for = LINE_TABLES.get(table)
+    if delivered_for and storage.last_match(spark, storage.join_path(folder, delivery_pattern(delivered_for))):
+        return numbered_lines(delivered_text(spark.read, folder, delivered_for))
+    raise FileNotFoundError(f"No table {table} in {folder}")
+
+
 def _declared_columns(rows: DataFrame, table: str) -> DataFrame:
     declared = SCHEMAS[table].names
     return rows if rows.columns == declared else rows.select(*declared)

@@ -5,19 +5,23 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.storage import join_path, scratch_folder
 from tillwise.sources.warehouse import Update, Warehouse
 
 
-def arriving(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that takes at most so many new files in one batch, or all of them."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
+def arriving(spark: SparkSession, source: str, table: str, files_per_batch: int | None) -> DataFrame:
     """The rows of ``<source>/<table>.parquet`` as a stream: one file, or a folder into which files are dropped."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a single file only by way of a pattern.
-    return reader.parquet(join_path(source, f"{{{table}}}.parquet"))
+    pattern = join_path(source, f"{{{table}}}.parquet")
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[table]).parquet(pattern)
 
 
 def run_stream(
@@ -25,27 +29,31 @@ def run_stream(
     rows: DataFrame,
     warehouse: Warehouse,
     apply: Callable[[DataFrame, Update], None],
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch,
     output_mode: str = "append",
 ) -> None:
     """Apply what has arrived since the last run, batch by batch, and stop.
 
-    A batch's tables and its number are published in one step. After a stop, Spark offers the last
-    batch again, and the number tells whether it was applied. The checkpoint lies in the warehouse,
-    so the two stay together.
+    Each batch is passed through ``prepare`` and stored, so it is computed once however often
+    ``apply`` uses it. Its tables and its number are published in one step. After a stop, Spark
+    offers the last batch again, and the number tells whether it was applied. The checkpoint lies
+    in the warehouse, so the two stay together.
     """
     spark = warehouse.spark
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_folder(spark) as folder:
-            # Stored, the batch is computed exactly once. Spark needs that to save the stream's state.
-            batch.write.mode("append").parquet(folder)
+            # Even a batch that was applied must be computed again, for Spark to save the stream's state.
+            prepared = prepare(batch, number)
+            prepared.write.mode("append").parquet(folder)
             if number > warehouse.last_batch(name):
                 with warehouse.update({name: number}) as update:
-                    apply(spark.read.schema(rows.schema).parquet(folder), update)
+                    apply(spark.read.schema(prepared.schema).parquet(folder), update)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", warehouse.path("_checkpoints", name)).start().awaitTermination()
 
-    if warehouse.last_batch(name) < 0:
+    nothing_ever_arrived = warehouse.last_batch(name) < 0
+    if nothing_ever_arrived:
         with warehouse.update() as update:
-            apply(spark.createDataFrame([], rows.schema), update)
+            apply(prepare(spark.createDataFrame([], rows.schema), 0), update)

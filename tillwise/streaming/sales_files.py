@@ -8,24 +8,32 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import sums_of
 from tillwise.functions.money import money_total
 from tillwise.ingest.records import accepted, is_rejected, read_records, rejected
+from tillwise.sources.csv_files import delivered_text, numbered_lines
+from tillwise.sources.storage import exists, join_path
 from tillwise.sources.warehouse import Append, Update, Warehouse
-from tillwise.streaming.runner import arriving, run_stream
+from tillwise.streaming.runner import arriving, file_stream, run_stream
 
 RAW_SALES = "raw_sales"
 REJECTED_SALES_LINES = "rejected_sales_lines"
 INGESTED_FILES = "ingested_sales_files"
 
+_LINE_IDS_PER_BATCH = 10**13
+
 
 def stream_sales_ingest(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append newly delivered sales lines to ``raw_sales``, or to ``rejected_sales_lines``, each exactly once.
 
+    ``source`` holds a table of delivered lines, or else the ``fact_sales*.csv`` files themselves.
     Returns, for every file ingested so far, its loaded and rejected lines and the revenue loaded.
     """
     warehouse = Warehouse(spark, target)
-    records = read_records(arriving(spark, source, "csv_lines", files_per_batch), "fact_sales")
-    run_stream("sales_ingest", records, warehouse, _ingest)
+    if exists(spark, join_path(source, "csv_lines.parquet")):
+        stream, prepare = arriving(spark, source, "csv_lines", files_per_batch), _records_of_lines
+    else:
+        stream, prepare = delivered_text(file_stream(spark, files_per_batch), source, ["fact_sales"]), _records_of_files
+    run_stream("sales_ingest", stream, warehouse, _ingest, prepare)
     return (
         warehouse.read(INGESTED_FILES)
         .groupBy("file_name")
@@ -33,6 +41,14 @@ def stream_sales_ingest(
     )
 
 
+def _records_of_lines(lines: DataFrame, batch_number: int) -> DataFrame:
+    return read_records(lines, "fact_sales")
+
+
+def _records_of_files(text: DataFrame, batch_number: int) -> DataFrame:
+    return read_records(numbered_lines(text, first_id=batch_number * _LINE_IDS_PER_BATCH), "fact_sales")
+
+
 def _ingest(records: DataFrame, update: Update) -> None:
     sales = accepted(records, "fact_sales", "line_id", "file_name").withColumn("ingested_at", F.current_timestamp())
     files = records.groupBy("file_name").agg(

@@ -24,7 +24,8 @@ def stream_reorder_alerts(
     """
     warehouse = Warehouse(spark, target)
     latest = latest_counts(arriving(spark, source, "fact_inventory", files_per_batch))
-    run_stream("reorder_alerts", latest, warehouse, partial(_update_alerts, open_tables(spark, source)), "update")
+    update_alerts = partial(_update_alerts, open_tables(spark, source))
+    run_stream("reorder_alerts", latest, warehouse, update_alerts, output_mode="update")
     return warehouse.read(OPEN_ALERTS)
 
 
