@@ -96,7 +96,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     for name, table in (files | {"dim_store.csv": "dim_store", "notes.csv": "dim_store"}).items():
         write_csv(tmp_path / name, table, texts)
     settings({"spark.sql.files.maxPartitionBytes": "5000"})
-    lines = open_tables(spark, str(tmp_path))["csv_lines"].orderBy("line_id").collect()
+    numbered = open_tables(spark, str(tmp_path))["csv_lines"]
+    # The size of the blocks changes with the number of executors.
+    settings({"spark.sql.files.maxPartitionBytes": "7000"})
+    lines = numbered.orderBy("line_id").collect()
     assert [line.line_id for line in lines] == list(range(3 * 2999))
     for name, table in files.items():
         found = [(line.target_table, line.line_no, line.line_text) for line in lines if line.file_name == name]

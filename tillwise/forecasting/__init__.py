@@ -5,6 +5,7 @@ from tillwise.forecasting.backtest import category_forecast, forecast_accuracy,
 from tillwise.forecasting.factors import seasonal_factor_fit
 from tillwise.forecasting.hierarchy import product_demand_forecast, store_category_forecast
 from tillwise.forecasting.planning import forecast_next_quarter, quarterly_inventory_plan
+from tillwise.forecasting.rolling import rolling_forecast_accuracy
 from tillwise.forecasting.series import category_daily_series
 
 __all__ = [
@@ -16,6 +17,7 @@ __all__ = [
     "forecast_vs_actual",
     "product_demand_forecast",
     "quarterly_inventory_plan",
+    "rolling_forecast_accuracy",
     "seasonal_factor_fit",
     "store_category_forecast",
 ]

@@ -9,32 +9,38 @@ from tillwise.forecasting.series import HORIZON_DAYS, daily_revenue, is_held_out
 from tillwise.functions.money import money_or_zero, money_total, percent, rounded_double, rounded_ratio
 from tillwise.sources.tables import Source, open_tables
 
-# Fifty-two weeks back is the same weekday at the same time of year.
-SAME_WEEKDAY_LAST_YEAR = 364
+DAYS_IN_52_WEEKS = 364
 
 
 def forecast_baseline_accuracy(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Score the forecast that copies the same weekday of last year: the mark that a model has to beat."""
-    year_ago = Window.partitionBy("category").orderBy(F.unix_date("date_id"))
-    year_ago = year_ago.rangeBetween(-SAME_WEEKDAY_LAST_YEAR, -SAME_WEEKDAY_LAST_YEAR)
-    copied = with_split(daily_revenue(open_tables(spark, source)), horizon_days).withColumn(
-        "forecast_revenue", money_or_zero(F.max("revenue").over(year_ago))
-    )
+    series = with_split(daily_revenue(open_tables(spark, source)), horizon_days)
     return scores(
-        copied.where(is_held_out()),
+        series.withColumn("forecast_revenue", same_weekday_last_year()).where(is_held_out()),
         F.count("*").alias("holdout_days"),
-        money_total(_absolute_error()).alias("absolute_error"),
+        money_total(_absolute_error("forecast_revenue")).alias("absolute_error"),
     )
 
 
+def same_weekday_last_year() -> Column:
+    """A series' revenue 52 weeks before the row's day; 0 if it sold nothing then."""
+    days = Window.partitionBy("category").orderBy(F.unix_date("date_id"))
+    return money_or_zero(F.max("revenue").over(days.rangeBetween(-DAYS_IN_52_WEEKS, -DAYS_IN_52_WEEKS)))
+
+
+def error_pct(forecast: str) -> Column:
+    """By how many percent a forecast misses the day's revenue; null if that is 0."""
+    return percent(_absolute_error(forecast), F.abs("revenue"))
+
+
 def scores(compared: DataFrame, *more: Column) -> DataFrame:
     """Each category's mean absolute percentage error on its held-out days, and the plain mean of those errors.
 
     A day counts if it has a ``forecast_revenue`` and a ``revenue`` other than 0.
     """
-    error_pct = F.when(is_held_out(), percent(_absolute_error(), F.abs("revenue")))
+    error = F.when(is_held_out(), error_pct("forecast_revenue"))
     by_category = compared.groupBy("category").agg(
-        *more, F.count(error_pct).alias("scored_days"), rounded_double(F.avg(error_pct)).alias("mape")
+        *more, F.count(error).alias("scored_days"), rounded_double(F.avg(error)).alias("mape")
     )
     categories = Window.partitionBy()
     average = rounded_ratio(F.sum("mape").over(categories), F.count("mape").over(categories))
@@ -42,16 +48,15 @@ def scores(compared: DataFrame, *more: Column) -> DataFrame:
 
 
 def accuracy_text(accuracy: DataFrame) -> DataFrame:
-    """The `scores` as lines of text: the average first, then the categories from best to worst."""
+    """The `scores` as one file of text: the average first, then the categories from best to worst."""
     average = accuracy.select(
         F.lit(0).alias("part"), F.lit("All categories").alias("category"), F.max("average_mape").alias("mape")
     )
     lines = average.unionByName(accuracy.select(F.lit(1).alias("part"), "category", "mape"))
     verdict = F.when(F.isnull("mape"), "no day to score").otherwise(F.format_string("off by %.2f %% a day", "mape"))
-    return lines.orderBy("part", F.asc_nulls_last("mape"), "category").select(
-        F.concat_ws(": ", "category", verdict).alias("value")
-    )
+    in_order = lines.coalesce(1).sortWithinPartitions("part", F.asc_nulls_last("mape"), "category")
+    return in_order.select(F.concat_ws(": ", "category", verdict).alias("value"))
 
 
-def _absolute_error() -> Column:
-    return F.abs(F.col("revenue") - F.col("forecast_revenue"))
+def _absolute_error(forecast: str) -> Column:
+    return F.abs(F.col("revenue") - F.col(forecast))

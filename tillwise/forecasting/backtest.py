@@ -9,7 +9,7 @@ from tillwise.forecasting.accuracy import accuracy_text, scores
 from tillwise.forecasting.model import revenue_forecast
 from tillwise.forecasting.series import HORIZON_DAYS, daily_revenue, is_held_out, long_enough, over_series, with_split
 from tillwise.operators.execution import materialize
-from tillwise.sources.tables import Source, Tables, open_tables
+from tillwise.sources.tables import Source, open_tables
 from tillwise.sources.warehouse import Replace, Warehouse
 
 FORECAST_OUTPUT = "forecast_output"
@@ -25,7 +25,7 @@ def category_forecast(
     It gives each category's revenue, with an 80 % band, on every training day and the days after the last.
     """
     warehouse = Warehouse(spark, target)
-    publish_backtest(open_tables(spark, source), warehouse, horizon_days)
+    publish_backtest(daily_revenue(open_tables(spark, source)), warehouse, horizon_days)
     return warehouse.read(FORECAST_OUTPUT)
 
 
@@ -34,13 +34,18 @@ def forecast_accuracy(
 ) -> DataFrame:
     """Run the same job as `category_forecast`, and return each category's percentage error on the held-out days."""
     warehouse = Warehouse(spark, target)
-    publish_backtest(open_tables(spark, source), warehouse, horizon_days)
+    publish_backtest(daily_revenue(open_tables(spark, source)), warehouse, horizon_days)
     return warehouse.read(FORECAST_ACCURACY)
 
 
 def forecast_vs_actual(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Lay actual revenue beside the forecast and its band, for every day that has either."""
-    series = materialize(with_split(daily_revenue(open_tables(spark, source)), horizon_days))
+    return beside_forecast(daily_revenue(open_tables(spark, source)), horizon_days)
+
+
+def beside_forecast(revenue: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """The comparison of `forecast_vs_actual`, from daily revenue per category."""
+    series = materialize(with_split(revenue, horizon_days))
     return series.join(backtest(series, horizon_days), ["category", "date_id"], "full").select(
         *("category", "date_id"),
         F.col("revenue").alias("actual_revenue"),
@@ -51,15 +56,14 @@ def forecast_vs_actual(spark: SparkSession, source: Source, horizon_days: int =
     )
 
 
-def publish_backtest(tables: Tables, warehouse: Warehouse, horizon_days: int = HORIZON_DAYS) -> None:
-    """Publish the forecast, its scores and their readable report together. The sales are read once."""
-    series = materialize(with_split(daily_revenue(tables), horizon_days))
+def publish_backtest(revenue: DataFrame, warehouse: Warehouse, horizon_days: int = HORIZON_DAYS) -> None:
+    """From daily revenue per category, publish the forecast, its scores and their readable report together."""
+    series = materialize(with_split(revenue, horizon_days))
     with warehouse.update() as update:
         forecast = update.replace(FORECAST_OUTPUT, backtest(series, horizon_days))
         scored = scores(forecast.join(series, ["category", "date_id"]))
-        accuracy = update.replace(
-            FORECAST_ACCURACY, scored.withColumns({name: F.col(name).cast("double") for name in ("mape", "average_mape")})
-        )
+        errors = {name: F.col(name).cast("double") for name in ("mape", "average_mape")}
+        accuracy = update.replace(FORECAST_ACCURACY, scored.withColumns(errors))
         update.write(Replace(ACCURACY_REPORT, accuracy_text(accuracy), file_format="text"))
 
 

@@ -18,31 +18,31 @@ BAND_COVERAGE = 0.8
 def fit_and_extend(history: DataFrame, horizon_days: int) -> DataFrame:
     """Fit each category's series and add the ``horizon_days`` days after its ``origin``.
 
-    ``history`` has the columns ``category``, ``date_id``, ``actual`` and ``origin``. The result has
-    ``category``, ``date_id``, ``expected`` and ``actual``, which is null on the added days.
+    ``history`` has the columns ``category``, ``origin``, ``date_id`` and ``actual``; a category may
+    have a series for each of several origins. The result adds ``expected``. Its ``actual`` is null
+    on the added days.
     """
 
     def fit(key: tuple, series: pa.Table) -> pa.Table:
+        category, origin = key
         series = series.sort_by("day")
         days, actual = series["day"].to_numpy(), series["actual"].to_numpy()
-        ahead = series["origin"][0].as_py() + np.arange(1, horizon_days + 1, dtype=days.dtype)
-        all_days = np.concatenate([days, ahead])
+        all_days = np.concatenate([days, origin.value + np.arange(1, horizon_days + 1, dtype=days.dtype)])
         return pa.table(
             {
-                "category": pa.repeat(key[0], len(all_days)),
+                "category": pa.repeat(category, len(all_days)),
+                "origin": pa.repeat(origin, len(all_days)),
                 "date_id": pa.array(all_days, pa.date32()),
                 "expected": seasonal_curve(days, actual, all_days),
                 "actual": pa.concat_arrays([pa.array(actual), pa.nulls(horizon_days, pa.float64())]),
             }
         )
 
-    numbers = history.select(
-        "category",
-        F.unix_date("date_id").alias("day"),
-        F.unix_date("origin").alias("origin"),
-        F.col("actual").cast("double"),
+    return (
+        history.select("category", "origin", F.unix_date("date_id").alias("day"), F.col("actual").cast("double"))
+        .groupBy("category", "origin")
+        .applyInArrow(fit, "category string, origin date, date_id date, expected double, actual double")
     )
-    return numbers.groupBy("category").applyInArrow(fit, "category string, date_id date, expected double, actual double")
 
 
 def revenue_forecast(history: DataFrame, horizon_days: int) -> DataFrame:

@@ -35,7 +35,13 @@ def categorized_sales(tables: Tables) -> DataFrame:
 
 def daily_revenue(tables: Tables) -> DataFrame:
     """The ``revenue`` of each category on the days on which it sold."""
-    return categorized_sales(tables).groupBy("category", "date_id").agg(money_total("revenue").alias("revenue"))
+    return revenue_series(categorized_sales(tables))
+
+
+def revenue_series(sales: DataFrame) -> DataFrame:
+    """Like `daily_revenue`, from sales or totals that have a category already."""
+    days = sales.where(known("category", "date_id")).groupBy("category", "date_id")
+    return days.agg(money_total("revenue").alias("revenue"))
 
 
 def with_split(series: DataFrame, horizon_days: int) -> DataFrame:

@@ -32,6 +32,11 @@ def known(*names: str) -> Column:
     return reduce(and_, (F.isnotnull(name) for name in names))
 
 
+def matches(name: str, wanted: object | None) -> Column:
+    """The filter for an optional parameter: the column has the wanted value, or none is wanted."""
+    return F.lit(True) if wanted is None else F.col(name) == wanted
+
+
 def is_one_of(name: str, values: Collection) -> Column:
     """Like ``isin``, but never null: None among the values matches null."""
     among_known = F.col(name).isin([value for value in values if value is not None])
@@ -40,4 +45,4 @@ def is_one_of(name: str, values: Collection) -> Column:
 
 def nulls_in(name: str) -> Column:
     """An aggregate that counts the nulls in a column."""
-    return F.count_if(F.isnull(name))
+    return F.count("*") - F.count(name)

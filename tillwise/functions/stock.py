@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 DAYS_IN_REORDER_LEVEL = 7
 # The buffer that an order adds, as a share of the reorder level.
 SAFETY_RATE = 0.2
+# A supplier that takes at least this many days to deliver is slow.
+SLOW_LEAD_DAYS = 10
 
 
 def is_short() -> Column:

@@ -21,7 +21,8 @@ from tillwise.inventory.reorder import (
     stockout_risk,
     supplier_order_plan,
 )
-from tillwise.inventory.suppliers import lead_time_stockout_correlation, supplier_stockouts
+from tillwise.inventory.shortages import reorder_level_review, stock_transfer_plan, stockout_episodes
+from tillwise.inventory.suppliers import lead_time_stockout_correlation, supplier_dependence, supplier_stockouts
 
 __all__ = [
     "days_of_cover",
@@ -34,11 +35,15 @@ __all__ = [
     "product_sales_slowdown",
     "reorder_alerts_view",
     "reorder_calculator",
+    "reorder_level_review",
     "reorder_quantities",
     "revenue_at_risk",
     "sales_inventory_discrepancies",
     "slow_movers",
+    "stock_transfer_plan",
+    "stockout_episodes",
     "stockout_risk",
+    "supplier_dependence",
     "supplier_order_plan",
     "supplier_stockouts",
 ]

@@ -8,9 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import known
+from tillwise.functions.columns import known, matches
 from tillwise.functions.money import money_total, ratio, rounded_ratio
-from tillwise.functions.stock import SAFETY_RATE, is_short, order_quantity, planned_daily_demand, units_short
+from tillwise.functions.stock import (
+    SAFETY_RATE,
+    SLOW_LEAD_DAYS,
+    is_short,
+    order_quantity,
+    planned_daily_demand,
+    units_short,
+)
 from tillwise.inventory.positions import POSITION, RECENT_DAYS, latest_counts, recent_units, stock_counts
 from tillwise.operators.joins import attach
 from tillwise.sources.tables import Source, Tables, open_tables
@@ -35,7 +42,9 @@ def reorder_alerts_view(spark: SparkSession, source: Source, latest_only: bool =
     return alerts
 
 
-def stockout_risk(spark: SparkSession, source: Source, min_lead_days: int = 10, latest_only: bool = False) -> DataFrame:
+def stockout_risk(
+    spark: SparkSession, source: Source, min_lead_days: int = SLOW_LEAD_DAYS, latest_only: bool = False
+) -> DataFrame:
     """List the short counts whose supplier is slow to deliver, with the share of the level still in stock."""
     tables = open_tables(spark, source)
     return (
@@ -51,10 +60,15 @@ def stockout_risk(spark: SparkSession, source: Source, min_lead_days: int = 10,
 
 
 def reorder_quantities(
-    spark: SparkSession, source: Source, safety_rate: float = SAFETY_RATE, latest_only: bool = False
+    spark: SparkSession,
+    source: Source,
+    safety_rate: float = SAFETY_RATE,
+    latest_only: bool = False,
+    store_id: int | None = None,
 ) -> DataFrame:
-    """Suggest for every short count an order that covers the lead time and a safety buffer."""
-    return _shortages(open_tables(spark, source), latest_only).select(
+    """Suggest for every short count, in all stores or in one, an order that covers lead time and safety stock."""
+    shortages = _shortages(open_tables(spark, source), latest_only).where(matches("store_id", store_id))
+    return shortages.select(
         *("inventory_id", "date_id", "store_id", "product_id", "product_name"),
         *("stock_on_hand", "reorder_level", "lead_time_days"),
         order_quantity(safety_rate).alias("suggested_reorder_qty"),

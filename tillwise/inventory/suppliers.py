@@ -1,4 +1,4 @@
-"""Whether slow or unreliable suppliers go with empty shelves."""
+"""Whether slow or unreliable suppliers go with empty shelves, and how much rests on each of them."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known, sums_of
-from tillwise.functions.money import rounded_percent
+from tillwise.functions.money import money_sum, money_total, percent, rounded_percent
 from tillwise.functions.statistics import Moments, whole_rate
-from tillwise.functions.stock import is_short
+from tillwise.functions.stock import SLOW_LEAD_DAYS, is_short
 from tillwise.operators.joins import sum_through
 from tillwise.sources.tables import Source, open_tables
 
@@ -46,3 +46,31 @@ def lead_time_stockout_correlation(spark: SparkSession, source: Source) -> DataF
         lead_time.correlation().alias("lead_time_corr"),
         reliability.correlation().alias("reliability_corr"),
     )
+
+
+def supplier_dependence(spark: SparkSession, source: Source, min_lead_days: int = SLOW_LEAD_DAYS) -> DataFrame:
+    """Show how much of each category's revenue rests on its biggest supplier and on slow ones.
+
+    ``effective_suppliers`` is the number of equally large suppliers that would spread the risk as
+    widely. Sales go to their product's present supplier; one without positive revenue is left out.
+    """
+    tables = open_tables(spark, source)
+    revenue = F.col("revenue")
+    amount = revenue.cast("double")
+    biggest_first = F.struct(-revenue, "supplier_id")
+    from_slow = F.when(F.col("lead_time_days") >= min_lead_days, revenue)
+    return (
+        sum_through(tables.sales, tables.products, ["category", "supplier_id"], revenue=F.sum(revenue))
+        .where(known("category") & (revenue > 0))
+        .join(tables.suppliers, "supplier_id")
+        .groupBy("category")
+        .agg(
+            money_sum(revenue).alias("total_revenue"),
+            F.count("*").alias("suppliers"),
+            (F.sum(amount) ** 2 / F.sum(amount**2)).alias("effective_suppliers"),
+            F.min_by("supplier_id", biggest_first).alias("top_supplier_id"),
+            F.min_by("supplier_name", biggest_first).alias("top_supplier_name"),
+            percent(F.max(revenue), F.sum(revenue)).alias("top_supplier_pct"),
+            percent(money_total(from_slow), F.sum(revenue)).alias("slow_supplier_pct"),
+        )
+    )

@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-They are for tables that grow with the data, such as the product catalog. Stores, suppliers and
-days are joined plainly: Spark broadcasts them after its own size check.
+Nothing is broadcast without a check of its size, and every join has another way beyond it.
 """
 
 from __future__ import annotations
@@ -23,11 +22,22 @@ MAX_HOT_KEYS = 1_000
 
 PARTNERS_PER_BLOCK = 256
 
+SMALL_TABLE_BYTES = 10 * 2**20
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return _estimated_bytes(table) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table that does not grow with the data for broadcast, after checking that it really is small.
+
+    Stores, suppliers and days have so few keys that a shuffle by them would leave most tasks idle.
+    So they are marked even in a session that has automatic broadcasts turned off.
+    """
+    return F.broadcast(table) if _estimated_bytes(table) <= SMALL_TABLE_BYTES else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -108,3 +118,8 @@ def compare_members(rows: DataFrame, group: str, member: str, block_size: int =
     in_own_block = members.select(group, F.pmod(F.xxhash64(member), "blocks").alias("block"), values.alias("b"))
     paired = in_every_block.join(in_own_block, [group, "block"])
     return paired.where(F.col("a")[member] < F.col("b")[member]).drop("block")
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """The size by which Spark plans joins. It comes from file sizes, so no job runs."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,4 +1,4 @@
-"""Running totals, ranks and exact quantiles of groups that are too large for one task.
+"""Ranks, running totals and exact quantiles of groups that are too large for one task.
 
 A plain window sorts a whole group in one task. Here a group is cut into narrow bands of value.
 The bands are added up, each is told the total of the bands ahead of it, and each is then sorted
@@ -7,66 +7,21 @@ on its own. Equal values are merged beforehand, so ties cannot crowd a band.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import known
+from tillwise.functions.columns import known, sums_of
 from tillwise.operators.joins import join_on_groups
 
 # A band spans about 0.4 % of its values, so even 38 digits make under 50,000 bands per group.
 BANDS_PER_E_FOLD = 256
 
 
-def running_totals(
-    values: DataFrame, by: Sequence[str], value: str, measures: Sequence[str], descending: bool = False
-) -> DataFrame:
-    """Accumulate measures in order of ``value``, nulls last, over one row per group and value.
-
-    Adds ``running_<measure>``, which includes the row itself, and ``group_<measure>``.
-    """
-
-    def in_order(name: str) -> Column:
-        return F.desc_nulls_last(name) if descending else F.asc_nulls_last(name)
-
-    number = F.col(value).cast("double")
-    banded = values.withColumn("band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E_FOLD))
-
-    bands = Window.partitionBy(*by).orderBy(in_order("band"))
-    ahead = bands.rowsBetween(Window.unboundedPreceding, -1)
-    whole_group = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    brought_forward = (
-        banded.groupBy(*by, "band")
-        .agg(*(F.sum(name).alias(name) for name in measures))
-        .select(
-            *by,
-            "band",
-            F.lit(True).alias("brought_forward"),
-            *(F.sum(name).over(ahead).alias(name) for name in measures),
-            *(F.sum(name).over(whole_group).alias(f"group_{name}") for name in measures),
-        )
-    )
-
-    so_far = (
-        Window.partitionBy(*by, "band")
-        .orderBy(F.desc_nulls_last("brought_forward"), in_order(value))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        banded.unionByName(brought_forward, allowMissingColumns=True)
-        .select(
-            *values.columns,
-            "brought_forward",
-            *(F.sum(name).over(so_far).alias(f"running_{name}") for name in measures),
-            *(F.first(f"group_{name}").over(so_far).alias(f"group_{name}") for name in measures),
-        )
-        .where(F.col("brought_forward").isNull())
-        .drop("brought_forward")
-    )
-
-
 def ranked(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Rank rows within their group, the greatest value first and nulls last.
 
@@ -74,7 +29,7 @@ def ranked(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     of the value. Ties share all of them.
     """
     distinct = rows.groupBy(*by, value).agg(F.count("*").alias("size"), F.sum(value).alias("sum"))
-    totals = running_totals(distinct.withColumn("one", F.lit(1)), by, value, ["size", "one", "sum"], descending=True)
+    totals = running_totals(distinct.withColumn("one", F.lit(1)), by, value, ["size", "one", "sum"])
     places = totals.select(
         *by,
         value,
@@ -87,6 +42,38 @@ def ranked(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return join_on_groups(rows, places, [*by, value])
 
 
+def running_totals(values: DataFrame, by: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:
+    """Accumulate measures from the greatest ``value`` down, nulls last, over one row per group and value.
+
+    Adds ``running_<measure>``, which includes the row itself, and ``group_<measure>``. As on a page
+    of a ledger, each band opens with a line that brings the earlier bands' totals forward.
+    """
+    banded = _with_band(values, value)
+    opening_lines = _band_totals(banded, by, measures, F.desc_nulls_last).select(
+        *by,
+        "band",
+        F.lit(True).alias("is_opening"),
+        *(F.col(f"ahead_{name}").alias(name) for name in measures),
+        *(f"group_{name}" for name in measures),
+    )
+    so_far = (
+        Window.partitionBy(*by, "band")
+        .orderBy(F.desc_nulls_last("is_opening"), F.desc_nulls_last(value))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        banded.unionByName(opening_lines, allowMissingColumns=True)
+        .select(
+            *values.columns,
+            "is_opening",
+            *(F.sum(name).over(so_far).alias(f"running_{name}") for name in measures),
+            *(F.first(f"group_{name}").over(so_far).alias(f"group_{name}") for name in measures),
+        )
+        .where(F.isnull("is_opening"))
+        .drop("is_opening")
+    )
+
+
 def tile_of(position: Column, size: Column, tiles: int) -> Column:
     """The tile of the row at a position counted from 0, with the larger tiles first, as NTILE has it."""
     small, larger_tiles = F.floor(size / tiles), size % tiles
@@ -104,16 +91,54 @@ def quantiles(frequencies: DataFrame, by: Sequence[str], value: str, fractions:
     """Exact, linearly interpolated quantiles of the known values in each group of a `histogram`.
 
     Think of the sorted rows as steps of width 1. A quantile is the mean value under a ruler of
-    width 1 that starts at ``fraction * (rows - 1)``, so it covers one or two steps.
+    width 1 that starts at ``fraction * (rows - 1)``, so it covers one or two steps. Only the bands
+    under a ruler are sorted. A value may be spread over several rows of the histogram.
     """
-    steps = running_totals(frequencies.where(known(value)).select(*by, value, "frequency"), by, value, ["frequency"])
-    step_end = F.col("running_frequency")
-    step_start = step_end - F.col("frequency")
-
-    def quantile(fraction: Decimal) -> Column:
-        ruler = (F.col("group_frequency") - 1) * F.lit(fraction)
-        covered = F.least(step_end, ruler + 1) - F.greatest(step_start, ruler)
-        places = max(0, -fraction.as_tuple().exponent)
+    shares = {name: Decimal(str(fraction)) for name, fraction in fractions.items()}
+    start, width = F.col("ahead_frequency"), F.col("frequency")
+
+    def under_ruler(share: Decimal) -> Column:
+        ruler = (F.col("group_frequency") - 1) * F.lit(share)
+        return F.least(start + width, ruler + 1) - F.greatest(start, ruler)
+
+    def quantile(share: Decimal) -> Column:
+        covered, places = under_ruler(share), max(0, -share.as_tuple().exponent)
         return F.sum(F.when(covered > 0, F.col(value) * covered.cast(f"decimal({places + 1},{places})")))
 
-    return steps.groupBy(*by).agg(*(quantile(Decimal(str(share))).alias(name) for name, share in fractions.items()))
+    banded = _with_band(frequencies.where(known(value)).select(*by, value, "frequency"), value)
+    wanted_bands = (
+        _band_totals(banded, by, ["frequency"], F.asc)
+        .fillna({"ahead_frequency": 0})
+        .where(reduce(or_, (under_ruler(share) > 0 for share in shares.values())))
+        .drop("frequency")
+    )
+    so_far = Window.partitionBy(*by, "band").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        join_on_groups(banded, wanted_bands, [*by, "band"])
+        .withColumn("ahead_frequency", start + F.sum(width).over(so_far) - width)
+        .groupBy(*by)
+        .agg(*(quantile(share).alias(name) for name, share in shares.items()))
+    )
+
+
+def _with_band(values: DataFrame, value: str) -> DataFrame:
+    number = F.col(value).cast("double")
+    return values.withColumn("band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E_FOLD))
+
+
+def _band_totals(
+    banded: DataFrame, by: Sequence[str], measures: Sequence[str], order: Callable[[str], Column]
+) -> DataFrame:
+    """Each band's measures, with those of the bands before it (``ahead_``) and of its group (``group_``)."""
+    bands = Window.partitionBy(*by).orderBy(order("band"))
+    ahead = bands.rowsBetween(Window.unboundedPreceding, -1)
+    group = bands.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        banded.groupBy(*by, "band")
+        .agg(*sums_of(*measures))
+        .select(
+            "*",
+            *(F.sum(name).over(ahead).alias(f"ahead_{name}") for name in measures),
+            *(F.sum(name).over(group).alias(f"group_{name}") for name in measures),
+        )
+    )

@@ -2,47 +2,73 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise import forecasting, inventory, profitability, sales
-from tillwise.operators.execution import cached, concurrently, union_all
+from tillwise.forecasting.backtest import beside_forecast
+from tillwise.forecasting.series import revenue_series
+from tillwise.inventory import dead_stock_value, inventory_health, reorder_alerts_view
+from tillwise.operators.execution import concurrently
+from tillwise.profitability import discount_impact, price_variance
+from tillwise.profitability.margins import scorecard_table, store_type_table
+from tillwise.profitability.quarter import category_table
 from tillwise.sales.marts import CATEGORIES, categories
-from tillwise.sales.totals import totals
-from tillwise.sources.tables import Source, open_tables
+from tillwise.sales.periods import festive_table, weekend_table
+from tillwise.sales.rankings import kpi_table
+from tillwise.sales.totals import matched_daily, roll_up, stored_daily_totals
+from tillwise.sales.trends import growth_table, season_table
+from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Replace, Warehouse
 
-# Each report is published under its own name.
-PAGES = {
-    "summary": [sales.dashboard_kpi_rollup],
-    "sales": [sales.month_over_month_growth, sales.weekend_performance, sales.festive_season_lift, sales.seasonal_demand],
-    "inventory_health": [inventory.reorder_alerts_view, inventory.inventory_health, inventory.revenue_at_risk],
-    "forecast": [forecasting.forecast_vs_actual],
-    "store_comparison": [profitability.store_scorecard, profitability.store_type_profitability],
-    "profitability_and_pricing": [
-        profitability.discount_margin_erosion,
-        profitability.discount_impact,
-        profitability.price_variance,
-    ],
-}
-
 
 def dashboard_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Publish the tables of all dashboard pages in one step, so that no page is newer than another.
 
     Returns each table's ``page``, ``table_name`` and ``row_count``.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    reports = [report for page in PAGES.values() for report in page]
-    # Five of the reports start from these totals, and Spark serves them from the cache.
-    with cached(totals(tables.sales, "date_id"), totals(tables.sales, "store_id")):
-        results = concurrently(spark, [partial(report, spark, tables) for report in reports])
-        warehouse.publish(
-            *(Replace(report.__name__, rows) for report, rows in zip(reports, results)),
-            Replace(CATEGORIES, categories(tables.products)),
-        )
-    contents = {page: [report.__name__ for report in on_page] for page, on_page in PAGES.items()}
-    contents["forecast"].append(CATEGORIES)
-    return union_all(warehouse.row_counts(names).select(F.lit(page).alias("page"), "*") for page, names in contents.items())
+    pages = _pages(spark, open_tables(spark, source))
+    warehouse = Warehouse(spark, target)
+    warehouse.publish(*(Replace(table, rows) for on_page in pages.values() for table, rows in on_page.items()))
+    page_of = {table: page for page, on_page in pages.items() for table in on_page}
+    counts = warehouse.row_counts(page_of)
+    return counts.select(F.col("table_name").alias("page"), "*").replace(page_of, subset="page")
+
+
+def _pages(spark: SparkSession, tables: Tables) -> dict[str, dict[str, DataFrame]]:
+    """Each page's tables by name. All that need only days, stores and categories share one pass over the sales."""
+    daily, dead_stock = concurrently(
+        spark, [lambda: stored_daily_totals(tables), lambda: dead_stock_value(spark, tables)]
+    )
+    by_day = roll_up(daily, "date_id").join(tables.calendar, "date_id")
+    by_store = roll_up(daily, "store_id").join(tables.stores, "store_id")
+    in_catalog = daily.where("in_catalog")
+    by_season = roll_up(in_catalog.join(tables.calendar, "date_id"), "month", "month_name", "category")
+    return {
+        "summary": {
+            "dashboard_kpi_rollup": kpi_table(matched_daily(tables, daily)),
+        },
+        "sales": {
+            "month_over_month_growth": growth_table(by_day),
+            "weekend_performance": weekend_table(by_day),
+            "festive_season_lift": festive_table(by_day),
+            "seasonal_demand": season_table(by_season),
+        },
+        "inventory_health": {
+            "reorder_alerts_view": reorder_alerts_view(spark, tables),
+            "inventory_health": inventory_health(spark, tables),
+            "dead_stock_value": dead_stock,
+        },
+        "forecast": {
+            "forecast_vs_actual": beside_forecast(revenue_series(daily)),
+            CATEGORIES: categories(tables.products),
+        },
+        "store_comparison": {
+            "store_scorecard": scorecard_table(by_store, tables.inventory),
+            "store_type_profitability": store_type_table(by_store),
+        },
+        "profitability_and_pricing": {
+            "category_margins": category_table(roll_up(in_catalog, "category")),
+            "discount_impact": discount_impact(spark, tables),
+            "price_variance": price_variance(spark, tables),
+        },
+    }

@@ -5,27 +5,31 @@ Everything is over the sales whose product, store and day are known. Outliers st
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_label
-from tillwise.functions.columns import known, named, nulls_in, sums_of
-from tillwise.functions.money import percent, ratio, whole_total
-from tillwise.operators.execution import concurrently, materialize, union_all
+from tillwise.functions.columns import known, nulls_in, sums_of
+from tillwise.functions.money import ratio, whole_total
+from tillwise.operators.execution import concurrently, union_all
 from tillwise.profitability.discounts import DISCOUNT_AND_QUANTITY, discount_quantity_sums
-from tillwise.quality.outliers import count_outliers
+from tillwise.quality.outliers import revenue_outliers
 from tillwise.sales import marts
-from tillwise.sales.totals import matched, measures, roll_up
+from tillwise.sales.totals import matched, matched_daily, roll_up, stored_daily_totals
 from tillwise.sources.schemas import SALES_COLUMNS
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Replace, Warehouse
 
 FINDINGS = "eda_findings"
 NULL_COUNTS = "eda_null_counts"
+OUTLIERS = "eda_outliers"
 SUMMARY = "eda_summary"
 MARTS = (marts.DAILY_SALES, marts.STORE_SUMMARY, marts.CATEGORY_SUMMARY)
 
 CHECKED_FOR_NULLS = (*SALES_COLUMNS, "category", "product_name", *marts.STORE_ATTRIBUTES)
+# All sales in a row of the daily totals agree in these, so their nulls need not be counted sale by sale.
+_SHARED_BY_DAILY_TOTALS = ("date_id", "store_id", "category", *marts.STORE_ATTRIBUTES)
 
 HEADINGS = {
     "quality": "Data quality",
@@ -42,65 +46,85 @@ HEADINGS = {
 def eda_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Check the quality of the sales, then publish the three marts, the findings and a readable summary.
 
-    Returns the findings, one ``value`` per ``section`` and ``item``.
+    The outliers are listed in ``eda_outliers``. Returns the findings, one ``value`` per ``section`` and ``item``.
     """
     warehouse = Warehouse(spark, target)
     publish_exploration(open_tables(spark, source), warehouse)
     return warehouse.read(FINDINGS)
 
 
-def publish_exploration(tables: Tables, warehouse: Warehouse) -> None:
-    """Run the job. All sums come from one pass; distinct ids and quartiles take a narrow pass each."""
-    sales = matched(tables, tables.sales, "category", "product_name")
+def publish_exploration(tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """Run the job, and return the `stored_daily_totals` for later steps to build on.
+
+    All sums and counts come from one pass over the sales; distinct ids and outliers need their own.
+    """
+    spark = warehouse.spark
+    with warehouse.update() as update:
+        (daily, counts), distinct_ids, outlier_rows, inventory_rows = concurrently(
+            spark,
+            [
+                lambda: _checked_totals(tables),
+                lambda: matched(tables, tables.sales).select("transaction_id").distinct().count(),
+                lambda: update.replace(OUTLIERS, revenue_outliers(spark, tables)).count(),
+                tables.inventory.count,
+            ],
+        )
+        nulls = {name: counts[f"null_{name}"] for name in CHECKED_FOR_NULLS}
+        quality = {
+            "sales_rows": counts.transactions,
+            "inventory_rows": inventory_rows,
+            "null_values": sum(nulls.values()),
+            "duplicate_ids": counts.transactions - distinct_ids,
+            "outlier_rows": outlier_rows,
+            "outlier_pct": 100 * outlier_rows / counts.transactions if counts.transactions else None,
+            "non_positive_quantity": counts.non_positive_quantity,
+            "non_positive_revenue": counts.non_positive_revenue,
+        }
+        sales = matched_daily(tables, daily)
+        sections = [
+            _section(spark, "quality", quality),
+            _section(spark, "correlation", {"discount_quantity": counts.correlation}),
+            _revenue_sections(sales),
+        ]
+        null_counts = pa.table({"column_name": list(nulls), "null_count": list(nulls.values())})
+        findings, *_ = update.write(
+            Replace(FINDINGS, union_all(sections)),
+            Replace(NULL_COUNTS, spark.createDataFrame(null_counts).coalesce(1)),
+            Replace(marts.DAILY_SALES, marts.daily_sales(sales)),
+            Replace(marts.STORE_SUMMARY, marts.store_summary(roll_up(sales, "store_id"), tables.stores)),
+            Replace(marts.CATEGORY_SUMMARY, marts.category_summary(roll_up(sales, "category"))),
+        )
+        summary = _summary_text(findings.read().unionByName(_section(spark, "nulls", nulls)))
+        update.write(Replace(SUMMARY, summary, file_format="text"))
+    return daily
+
+
+def _checked_totals(tables: Tables) -> tuple[DataFrame, Row]:
+    """The daily totals, and one row with the counts of all checks that add up."""
     checks = {
-        **{f"null_{name}": nulls_in(name) for name in CHECKED_FOR_NULLS},
+        **{f"null_{name}": nulls_in(name) for name in CHECKED_FOR_NULLS if name not in _SHARED_BY_DAILY_TOTALS},
         "non_positive_quantity": F.count_if(F.col("quantity_sold") <= 0),
         "non_positive_revenue": F.count_if(F.col("revenue") <= 0),
         **discount_quantity_sums(),
     }
-    daily, distinct_ids, outlier_rows, inventory_rows = concurrently(
-        warehouse.spark,
-        [
-            lambda: materialize(sales.groupBy(*marts.DAILY_GRAIN).agg(*named(**measures(), **checks))),
-            lambda: sales.select("transaction_id").distinct().count(),
-            lambda: count_outliers(tables),
-            tables.inventory.count,
-        ],
-    )
-    overall = daily.agg(*(whole_total(name).alias(name) for name in ("transactions", *checks)))
-    quality = _quality_findings(overall, distinct_ids, outlier_rows, inventory_rows)
-    null_counts = overall.select(*(F.col(f"null_{name}").alias(name) for name in CHECKED_FOR_NULLS))
-    with warehouse.update() as update:
-        findings, nulls, *_ = update.write(
-            Replace(FINDINGS, quality.unionByName(_revenue_findings(daily.join(tables.calendar, "date_id")))),
-            Replace(NULL_COUNTS, null_counts.unpivot([], None, "column_name", "null_count")),
-            Replace(marts.DAILY_SALES, marts.daily_sales(daily)),
-            Replace(marts.STORE_SUMMARY, marts.store_summary(roll_up(daily, "store_id"), tables.stores)),
-            Replace(marts.CATEGORY_SUMMARY, marts.category_summary(roll_up(daily, "category"))),
-        )
-        update.write(Replace(SUMMARY, _summary_text(findings.read(), nulls.read()), file_format="text"))
-
-
-def _quality_findings(overall: DataFrame, distinct_ids: int, outlier_rows: int, inventory_rows: int) -> DataFrame:
-    def finding(section: str, item: str, value: Column) -> Column:
-        return F.struct(*named(section=F.lit(section), item=F.lit(item), value=value.cast("double")))
-
-    rows = F.col("transactions")
-    findings = F.array(
-        finding("quality", "sales_rows", rows),
-        finding("quality", "inventory_rows", F.lit(inventory_rows)),
-        finding("quality", "null_values", sum(F.col(f"null_{name}") for name in CHECKED_FOR_NULLS)),
-        finding("quality", "duplicate_ids", rows - distinct_ids),
-        finding("quality", "outlier_rows", F.lit(outlier_rows)),
-        finding("quality", "outlier_pct", percent(F.lit(float(outlier_rows)), rows)),
-        finding("quality", "non_positive_quantity", F.col("non_positive_quantity")),
-        finding("quality", "non_positive_revenue", F.col("non_positive_revenue")),
-        finding("correlation", "discount_quantity", DISCOUNT_AND_QUANTITY.correlation()),
+    daily = stored_daily_totals(tables, **checks)
+    shared = {f"null_{name}": F.when(F.isnull(name), F.col("transactions")) for name in _SHARED_BY_DAILY_TOTALS}
+    overall = (
+        matched_daily(tables, daily)
+        .withColumns(shared)
+        .agg(*(whole_total(name).alias(name) for name in ("transactions", *checks, *shared)))
+        .withColumn("correlation", DISCOUNT_AND_QUANTITY.correlation())
     )
-    return overall.select(F.inline(findings))
+    return daily, overall.first()
+
+
+def _section(spark: SparkSession, name: str, values: dict[str, float | None]) -> DataFrame:
+    figures = pa.array(values.values(), pa.float64())
+    findings = pa.table({"section": [name] * len(values), "item": list(values), "value": figures})
+    return spark.createDataFrame(findings).coalesce(1)
 
 
-def _revenue_findings(daily: DataFrame) -> DataFrame:
+def _revenue_sections(sales: DataFrame) -> DataFrame:
     items = {
         "category": F.col("category"),
         "region": F.col("region"),
@@ -111,7 +135,7 @@ def _revenue_findings(daily: DataFrame) -> DataFrame:
     is_mean = F.col("section") == "weekend"
     value = F.when(is_mean, ratio("revenue", "revenue_rows")).otherwise(F.coalesce("revenue", F.lit(0)))
     return (
-        roll_up(daily, "category", "region", "year", "month", "is_festive_season", "is_weekend")
+        roll_up(sales, "category", "region", "year", "month", "is_festive_season", "is_weekend")
         .withColumns(items)
         .unpivot(["revenue", "revenue_rows"], list(items), "section", "item")
         .where(known("item"))
@@ -121,16 +145,12 @@ def _revenue_findings(daily: DataFrame) -> DataFrame:
     )
 
 
-def _summary_text(findings: DataFrame, null_counts: DataFrame) -> DataFrame:
-    """The findings as lines under headings. Categories and regions are ranked; all else is in order of its name."""
-    headings = findings.sparkSession.range(1).select(
-        F.posexplode(F.map_from_arrays(F.lit(list(HEADINGS)), F.lit(list(HEADINGS.values())))).alias(
-            "position", "section", "heading"
-        )
-    )
-    nulls = null_counts.toDF("item", "value").withColumn("section", F.lit("nulls"))
-    entries = union_all([findings, nulls, headings.select("section")], fill_missing=True)
-    figure = F.coalesce(F.expr("format_number(value, '#,##0.###')"), F.lit("undefined"))
-    line = F.when(F.isnull("item"), F.col("heading")).otherwise(F.format_string("  %-28s %20s", "item", figure))
+def _summary_text(findings: DataFrame) -> DataFrame:
+    """The findings as one file of lines under headings. Categories and regions are ranked; all else goes by name."""
+    headings = pa.table({"section": list(HEADINGS), "heading": list(HEADINGS.values())})
+    entries = findings.unionByName(findings.sparkSession.createDataFrame(headings), allowMissingColumns=True)
+    position = F.array_position(F.lit(list(HEADINGS)), F.col("section"))
     rank = F.when(F.col("section").isin("category", "region"), -F.col("value"))
-    return entries.join(headings, "section").orderBy("position", rank, "item").select(line.alias("value"))
+    figure = F.coalesce(F.expr("format_number(value, '#,##0.###')"), F.lit("undefined"))
+    line = F.coalesce("heading", F.format_string("  %-28s %20s", "item", figure))
+    return entries.coalesce(1).sortWithinPartitions(position, rank, "item").select(line.alias("value"))

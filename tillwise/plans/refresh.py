@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Callable, Collection
-from contextlib import suppress
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.forecasting.backtest import FORECAST_OUTPUT, publish_backtest
+from tillwise.forecasting.series import revenue_series
 from tillwise.operators.execution import union_all
 from tillwise.plans.exploration import MARTS, publish_exploration
 from tillwise.plans.views import define_views
@@ -32,20 +33,17 @@ def refresh_warehouse(spark: SparkSession, source: Source, target: str | None =
     Returns the main tables written, with their step and number of rows.
     """
     warehouse = Warehouse(spark, target)
-    loaded = Tables(warehouse.read)
-
-    def load() -> None:
+    run = Run(warehouse)
+    with run.step("load", STAR_SCHEMAS):
         tables = open_tables(spark, source)
         warehouse.publish(*(star_table(name, tables[name]) for name in STAR_SCHEMAS))
+        loaded = Tables(warehouse.read)
         define_views(spark, loaded)
-
-    run = Run(warehouse)
-    entries = [
-        run.step("load", load, STAR_SCHEMAS),
-        run.step("eda", lambda: publish_exploration(loaded, warehouse), MARTS),
-        run.step("forecast", lambda: publish_backtest(loaded, warehouse), [FORECAST_OUTPUT]),
-    ]
-    return union_all(entries).select("table_name", "step", "row_count", "status")
+    with run.step("eda", MARTS):
+        daily_totals = publish_exploration(loaded, warehouse)
+    with run.step("forecast", [FORECAST_OUTPUT]):
+        publish_backtest(revenue_series(daily_totals), warehouse)
+    return union_all(run.logged).select("table_name", "step", "row_count", "status")
 
 
 class Run:
@@ -54,13 +52,15 @@ class Run:
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.run_id = uuid.uuid4().hex
+        self.logged: list[DataFrame] = []
 
-    def step(self, name: str, work: Callable[[], None], tables: Collection[str]) -> DataFrame:
-        """Do a step's work, and log either the tables it published or its error."""
+    @contextmanager
+    def step(self, name: str, tables: Collection[str]) -> Iterator[None]:
+        """Log a block as a step: either the sizes of the tables that it published, or its error."""
         logger.info("Step %s started", name)
         started = time.time()
         try:
-            work()
+            yield
         except Exception as error:
             logger.error("Step %s failed: %s", name, error)
             # If the warehouse itself is what failed, the first error is the one to raise.
@@ -69,9 +69,9 @@ class Run:
                 self._log(name, started, no_table, f"{type(error).__name__}: {error}")
             raise
         logger.info("Step %s finished after %.1f s", name, time.time() - started)
-        return self._log(name, started, self.warehouse.row_counts(tables))
+        self._log(name, started, self.warehouse.row_counts(tables))
 
-    def _log(self, step: str, started: float, row_counts: DataFrame, error: str | None = None) -> DataFrame:
+    def _log(self, step: str, started: float, row_counts: DataFrame, error: str | None = None) -> None:
         entries = row_counts.select(
             F.lit(self.run_id).alias("run_id"),
             F.lit(step).alias("step"),
@@ -82,4 +82,4 @@ class Run:
             F.lit(error).cast("string").alias("error"),
         )
         with self.warehouse.update() as update:
-            return update.append(RUN_LOG, entries.coalesce(1))
+            self.logged.append(update.append(RUN_LOG, entries.coalesce(1)))

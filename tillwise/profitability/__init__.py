@@ -1,6 +1,11 @@
 """Profitability reports: margins, prices and discounts."""
 
-from tillwise.profitability.discounts import discount_effect_model, discount_impact, discount_margin_erosion
+from tillwise.profitability.discounts import (
+    discount_depth_response,
+    discount_effect_model,
+    discount_impact,
+    discount_margin_erosion,
+)
 from tillwise.profitability.margins import (
     product_profitability_view,
     store_performance_view,
@@ -18,6 +23,7 @@ from tillwise.profitability.quarter import (
 
 __all__ = [
     "category_profitability",
+    "discount_depth_response",
     "discount_effect_model",
     "discount_impact",
     "discount_margin_erosion",

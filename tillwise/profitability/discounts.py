@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known, named, sums_of
-from tillwise.functions.money import money, percent, ratio, rounded_mean
+from tillwise.functions.money import money, money_sum, percent, ratio, rounded_mean
 from tillwise.functions.statistics import RATE_UNITS, Moments, whole_rate
 from tillwise.operators.joins import sum_through
+from tillwise.sales.totals import profit, totals
 from tillwise.sources.tables import Source, open_tables
 
 # The discount of a sale as x, and its quantity as y.
@@ -91,5 +92,37 @@ def discount_effect_model(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def discount_depth_response(spark: SparkSession, source: Source, step_pct: int = 5) -> DataFrame:
+    """Show per category how units and profit per sale respond to ever deeper discounts, in steps of ``step_pct``.
+
+    Each discounted sale is set against the average full-price sale of the same product: a
+    ``units_index`` of 100 means no more units, and ``full_price_profit`` is what as many such sales
+    would have earned. Returns, incomplete sales and products never sold at full price are left out.
+    """
+    tables = open_tables(spark, source)
+    depth, transactions = F.col("discount_up_to_pct"), F.col("transactions")
+
+    def at_full_price(measure: Column) -> Column:
+        per_sale = F.when(depth == 0, ratio(measure, transactions))
+        return F.max(per_sale).over(Window.partitionBy("product_id")) * transactions
+
+    sales = tables.sales.where((F.col("quantity_sold") > 0) & (F.col("discount_pct") >= 0) & known("revenue", "cost"))
+    step = F.ceil(whole_rate("discount_pct") * 100 / (RATE_UNITS * step_pct))
+    stepped = sales.withColumn("discount_up_to_pct", (step * step_pct).cast("int"))
+    return (
+        totals(stepped, "product_id", "discount_up_to_pct")
+        .withColumns({"usual_units": at_full_price(F.col("units")), "usual_profit": at_full_price(profit())})
+        .where((depth > 0) & known("usual_units"))
+        .join(tables.products.where(known("category")), "product_id")
+        .groupBy("category", "discount_up_to_pct")
+        .agg(
+            F.sum(transactions).alias("transactions"),
+            percent(F.sum("units"), F.sum("usual_units")).alias("units_index"),
+            money_sum(profit()).alias("gross_profit"),
+            F.sum("usual_profit").alias("full_price_profit"),
+        )
+    )
+
+
 def _pricing_type() -> Column:
     return F.when(F.col("discount_pct") > 0, "Discounted").otherwise("Full Price")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import sums_of
 from tillwise.functions.money import compare_ratio, money, money_or_zero, percent, rounded_percent, rounded_ratio
 from tillwise.functions.stock import is_short
-from tillwise.sales.totals import profit, profit_or_zero, totals
-from tillwise.sources.tables import Source, Tables, open_tables
+from tillwise.sales.totals import profit, profit_or_zero, totals, totals_per_store
+from tillwise.sources.tables import Source, open_tables
 
 STORE_PERFORMANCE_VIEW = "vw_store_performance"
 PRODUCT_PROFITABILITY_VIEW = "vw_product_profitability"
@@ -20,7 +20,7 @@ LOW_MARGIN = 0.15
 
 def store_performance_view(spark: SparkSession, source: Source) -> DataFrame:
     """Define ``vw_store_performance``: volume, revenue, cost, profit and margin of each store that has sold."""
-    performance = _store_totals(open_tables(spark, source)).select(
+    performance = totals_per_store(open_tables(spark, source)).select(
         *("store_id", "store_name", "region", "store_type"),
         F.col("transactions").alias("total_transactions"),
         F.col("units").alias("total_units_sold"),
@@ -54,11 +54,27 @@ def product_profitability_view(spark: SparkSession, source: Source) -> DataFrame
 
 def store_type_profitability(spark: SparkSession, source: Source) -> DataFrame:
     """Compare revenue, profit and margin between store formats, with the number of selling stores in each."""
-    by_type = (
-        _store_totals(open_tables(spark, source))
-        .groupBy("store_type")
-        .agg(F.count("*").alias("num_stores"), *sums_of("revenue", "cost"))
-    )
+    return store_type_table(totals_per_store(open_tables(spark, source)))
+
+
+def store_scorecard(spark: SparkSession, source: Source, low_margin: float = LOW_MARGIN) -> DataFrame:
+    """Score each store on revenue, margin and stockouts, and flag those that sell much but earn little.
+
+    Selling much means revenue above the median store's.
+    """
+    tables = open_tables(spark, source)
+    return scorecard_table(totals_per_store(tables), tables.inventory, low_margin)
+
+
+def top_margin_products(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
+    """List the catalog products with the highest planned margin; a tie goes to the smaller id."""
+    products = open_tables(spark, source).products.select("product_id", "product_name", "category", "margin_pct")
+    return products.orderBy(F.desc_nulls_last("margin_pct"), "product_id").limit(places)
+
+
+def store_type_table(store_totals: DataFrame) -> DataFrame:
+    """The comparison of store formats, from each store's totals and attributes."""
+    by_type = store_totals.groupBy("store_type").agg(F.count("*").alias("num_stores"), *sums_of("revenue", "cost"))
     return by_type.select(
         "store_type",
         "num_stores",
@@ -68,13 +84,9 @@ def store_type_profitability(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def store_scorecard(spark: SparkSession, source: Source, low_margin: float = LOW_MARGIN) -> DataFrame:
-    """Score each store on revenue, margin and stockouts, and flag those that sell much but earn little.
-
-    Selling much means revenue above the median store's. The windows see one row per store.
-    """
-    tables = open_tables(spark, source)
-    stockouts = tables.inventory.groupBy("store_id").agg(
+def scorecard_table(store_totals: DataFrame, inventory: DataFrame, low_margin: float = LOW_MARGIN) -> DataFrame:
+    """The scorecard, from each store's totals and attributes. The windows see one row per store."""
+    stockouts = inventory.groupBy("store_id").agg(
         percent(F.count_if(is_short()), F.count("*")).alias("stockout_rate_pct")
     )
     revenue, gross_profit = money_or_zero("revenue"), profit_or_zero()
@@ -82,25 +94,11 @@ def store_scorecard(spark: SparkSession, source: Source, low_margin: float = LOW
     stores = F.count("*").over(lowest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     above_median = (F.rank().over(lowest_first) - 1) * 2 >= stores
     earns_little = compare_ratio(gross_profit, revenue, low_margin).eqNullSafe(-1)
-    return (
-        _store_totals(tables)
-        .join(stockouts, "store_id", "left")
-        .select(
-            *("store_id", "store_name", "region"),
-            revenue.alias("total_revenue"),
-            percent(gross_profit, revenue).alias("margin_pct"),
-            F.rank().over(Window.partitionBy("region").orderBy(revenue.desc())).alias("rank_in_region"),
-            "stockout_rate_pct",
-            (above_median & earns_little).alias("high_revenue_low_margin"),
-        )
+    return store_totals.join(stockouts, "store_id", "left").select(
+        *("store_id", "store_name", "region"),
+        revenue.alias("total_revenue"),
+        percent(gross_profit, revenue).alias("margin_pct"),
+        F.rank().over(Window.partitionBy("region").orderBy(revenue.desc())).alias("rank_in_region"),
+        "stockout_rate_pct",
+        (above_median & earns_little).alias("high_revenue_low_margin"),
     )
-
-
-def top_margin_products(spark: SparkSession, source: Source, places: int = 10) -> DataFrame:
-    """List the catalog products with the highest planned margin; a tie goes to the smaller id."""
-    products = open_tables(spark, source).products.select("product_id", "product_name", "category", "margin_pct")
-    return products.orderBy(F.desc_nulls_last("margin_pct"), "product_id").limit(places)
-
-
-def _store_totals(tables: Tables) -> DataFrame:
-    return totals(tables.sales, "store_id").join(tables.stores, "store_id")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import Value, column, known, sums_of
+from tillwise.functions.columns import Value, column, known
 from tillwise.functions.money import exactly, money_total, whole_total
 from tillwise.operators.execution import materialize
 from tillwise.operators.joins import join_on_groups
@@ -47,8 +47,7 @@ def revenue_outliers(spark: SparkSession, source: Source, factor: float = FENCE_
 def outliers_by_category(spark: SparkSession, source: Source, factor: float = FENCE_FACTOR) -> DataFrame:
     """Show which categories the outliers come from, and how many are unusual even for their category."""
     frequencies = materialize(revenue_histogram(open_tables(spark, source), "category"))
-    by_scope = overall_and_by_category(frequencies).groupBy(*SCOPE, "revenue").agg(*sums_of("frequency"))
-    fences = materialize(exact_fences(by_scope, SCOPE, factor))
+    fences = materialize(exact_fences(overall_and_by_category(frequencies), SCOPE, factor))
     frequency = F.col("frequency")
     return (
         _against_fences(frequencies.where(known("category")), fences)
@@ -92,14 +91,6 @@ def approx_revenue_fences(spark: SparkSession, source: Source, factor: float = F
     return join_on_groups(fences, outliers, SCOPE)
 
 
-def count_outliers(tables: Tables, factor: float = FENCE_FACTOR) -> int:
-    """The number of sales outside the exact fences, from a single pass over the sales."""
-    frequencies = materialize(revenue_histogram(tables))
-    fences = exact_fences(frequencies, [], factor).first()
-    outliers = frequencies.where(is_outside(F.lit(fences.lower_bound), F.lit(fences.upper_bound)))
-    return outliers.agg(whole_total("frequency")).first()[0]
-
-
 def revenue_histogram(tables: Tables, *product_attributes: str) -> DataFrame:
     """How often each revenue occurs. It has a row per distinct amount, far fewer than there are sales."""
     sales = matched(tables, tables.sales.where(known("revenue")), *product_attributes)
@@ -123,11 +114,8 @@ def _with_fences(quartiles: DataFrame, factor: float) -> DataFrame:
 
 def _against_fences(rows: DataFrame, fences: DataFrame) -> DataFrame:
     """Add the category's fences, and whether the revenue is ``outside_overall`` and ``outside_category``."""
-    overall = fences.where(is_overall())
+    overall = (fences.where(is_overall()).select(bound).scalar() for bound in ("lower_bound", "upper_bound"))
     own = fences.where(~is_overall()).select("category", "lower_bound", "upper_bound")
     return rows.join(own, "category", "left").withColumns(
-        {
-            "outside_overall": is_outside(overall.select("lower_bound").scalar(), overall.select("upper_bound").scalar()),
-            "outside_category": is_outside("lower_bound", "upper_bound"),
-        }
+        {"outside_overall": is_outside(*overall), "outside_category": is_outside("lower_bound", "upper_bound")}
     )

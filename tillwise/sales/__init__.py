@@ -10,6 +10,7 @@ from tillwise.sales.marts import (
 )
 from tillwise.sales.periods import (
     festive_season_lift,
+    like_for_like_growth,
     monthly_store_report,
     region_annual_revenue,
     region_sales_between,
@@ -42,6 +43,7 @@ __all__ = [
     "date_sequence_revenue",
     "enriched_sales",
     "festive_season_lift",
+    "like_for_like_growth",
     "month_over_month_growth",
     "monthly_store_report",
     "moving_avg_daily_revenue",

@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.money import money, rounded_ratio
-from tillwise.sales.totals import calendar_totals, profit, roll_up, totals
+from tillwise.functions.money import money, money_sum, money_total, percent, rounded_ratio
+from tillwise.sales.totals import profit, roll_up, totals, totals_per_day
 from tillwise.sources.tables import Source, open_tables
 
 
@@ -52,9 +52,50 @@ def region_annual_revenue(spark: SparkSession, source: Source, years: Sequence[i
     return roll_up(by_store, "region", "year").select("region", "year", money("revenue").alias("annual_revenue"))
 
 
+def like_for_like_growth(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
+    """Report each region's growth over the year before, in all and without the effect of openings and closures.
+
+    Like for like, a store's month counts only if the store sold in that month of both years.
+    """
+    tables = open_tables(spark, source)
+    in_years, is_later = F.col("year").between(year - 1, year), F.col("year") == year
+    store_months = (
+        tables.sales_spanning(in_years)
+        .join(tables.calendar.where(in_years), "date_id")
+        .groupBy("store_id", "month")
+        .agg(
+            money_total(F.when(~is_later, F.col("revenue"))).alias("before"),
+            money_total(F.when(is_later, F.col("revenue"))).alias("after"),
+            (F.min("year") < F.max("year")).alias("in_both"),
+        )
+    )
+    before, change, in_both = F.col("before"), F.col("after") - F.col("before"), F.col("in_both")
+    return (
+        store_months.join(tables.stores, "store_id")
+        .groupBy("region")
+        .agg(
+            money_sum(before).alias("previous_revenue"),
+            money_sum("after").alias("revenue"),
+            percent(F.sum(change), F.sum(before)).alias("growth_pct"),
+            F.count_if(in_both).alias("comparable_store_months"),
+            percent(F.sum(F.when(in_both, change)), F.sum(F.when(in_both, before))).alias("like_for_like_pct"),
+        )
+    )
+
+
 def weekend_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Compare weekends with weekdays. The average is over the sales whose revenue is known."""
-    return calendar_totals(open_tables(spark, source), "is_weekend").select(
+    return weekend_table(totals_per_day(open_tables(spark, source)))
+
+
+def festive_season_lift(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the festive season with the rest of the year. The average is over all sales."""
+    return festive_table(totals_per_day(open_tables(spark, source)))
+
+
+def weekend_table(day_totals: DataFrame) -> DataFrame:
+    """The weekend comparison, from totals with calendar attributes."""
+    return roll_up(day_totals, "is_weekend").select(
         "is_weekend",
         "transactions",
         money("revenue").alias("total_revenue"),
@@ -62,9 +103,9 @@ def weekend_performance(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def festive_season_lift(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the festive season with the rest of the year. The average is over all sales."""
-    return calendar_totals(open_tables(spark, source), "is_festive_season").select(
+def festive_table(day_totals: DataFrame) -> DataFrame:
+    """The festive season comparison, from totals with calendar attributes."""
+    return roll_up(day_totals, "is_festive_season").select(
         "is_festive_season",
         money("revenue").alias("total_revenue"),
         "transactions",

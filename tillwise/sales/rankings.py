@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import month_label
-from tillwise.functions.columns import known
+from tillwise.functions.columns import known, matches
 from tillwise.functions.money import compare_ratio, money, money_or_zero, money_sum, percent, rounded_ratio
 from tillwise.operators.joins import compare_members
 from tillwise.operators.ordered import ranked, tile_of
 from tillwise.sales.totals import matched, profit_or_zero, roll_up, totals, units_or_zero
 from tillwise.sources.tables import Source, open_tables
 
+_KPI_GRAIN = ("year", "month", "store_id", "region", "category")
+
 
 def product_rank_in_store(spark: SparkSession, source: Source) -> DataFrame:
     """Rank all products of every store by revenue, with and without gaps after ties."""
@@ -74,12 +76,13 @@ def top_products_by_category_region(spark: SparkSession, source: Source, places:
     return leading.select("category", "region", "product_name", money("revenue").alias("revenue"), "rnk")
 
 
-def store_pair_revenue(spark: SparkSession, source: Source) -> DataFrame:
+def store_pair_revenue(spark: SparkSession, source: Source, product_id: int | None = None) -> DataFrame:
     """Compare each product's revenue between every two stores that sell it, to spot local under-performance.
 
     Sales are added up per store first, so a product's rows depend on its stores, not on how much it sells.
+    Give ``product_id`` to look at a single product.
     """
-    sales = open_tables(spark, source).sales.where(known("product_id", "store_id"))
+    sales = open_tables(spark, source).sales.where(known("product_id", "store_id") & matches("product_id", product_id))
     pairs = compare_members(_revenue_by(sales, "product_id", "store_id"), "product_id", "store_id")
     return pairs.select(
         "product_id",
@@ -97,7 +100,12 @@ def dashboard_kpi_rollup(spark: SparkSession, source: Source) -> DataFrame:
     The sales are read once; each level is rolled up from the same totals and so adds up to the whole.
     """
     tables = open_tables(spark, source)
-    finest = totals(matched(tables, tables.sales, "category"), "year", "month", "store_id", "region", "category")
+    return kpi_table(totals(matched(tables, tables.sales, "category"), *_KPI_GRAIN))
+
+
+def kpi_table(matched_totals: DataFrame) -> DataFrame:
+    """The rollup, from totals that are at least as fine as month, store and category."""
+    finest = roll_up(matched_totals, *_KPI_GRAIN)
     members = {
         "total": F.lit("all"),
         "month": month_label("year", "month"),

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import named, sums_of
 from tillwise.functions.money import money, money_or_zero
-from tillwise.operators.joins import attach, sum_through
+from tillwise.operators.execution import materialize
+from tillwise.operators.joins import attach, lookup, sum_through
 from tillwise.sources.tables import Tables
 
 # A sum is null if no value is known. The row counts tell a mean what to divide by.
@@ -41,9 +42,31 @@ def roll_up(finer: DataFrame, *by: str) -> DataFrame:
     return finer.groupBy(*by).agg(*sums_of(*(name for name in MEASURES if name in finer.columns)))
 
 
-def calendar_totals(tables: Tables, *by: str) -> DataFrame:
-    """Totals by attributes of the calendar; days that it lacks drop out."""
-    return roll_up(totals(tables.sales, "date_id").join(tables.calendar, "date_id"), *by)
+def totals_per_day(tables: Tables) -> DataFrame:
+    """The totals of each day of the calendar that has sales, with the day's attributes."""
+    return totals(tables.sales, "date_id").join(tables.calendar, "date_id")
+
+
+def totals_per_store(tables: Tables) -> DataFrame:
+    """The totals of each known store that has sales, with the store's attributes."""
+    return totals(tables.sales, "store_id").join(tables.stores, "store_id")
+
+
+def stored_daily_totals(tables: Tables, **more_measures: Column) -> DataFrame:
+    """The totals of all sales per day, store and category, computed once for a job with several reports.
+
+    Their size does not depend on the number of sales. ``in_catalog`` is true, or null for unknown
+    products. Of a ``product_name``, further measures can see only whether there is one.
+    """
+    products = tables.products.select(
+        "product_id",
+        "category",
+        F.lit(True).alias("in_catalog"),
+        F.when(F.isnotnull("product_name"), True).alias("product_name"),
+    )
+    sales = lookup(tables.sales, products, "product_id", "left")
+    groups = sales.groupBy("date_id", "store_id", "category", "in_catalog")
+    return materialize(groups.agg(*named(**measures(), **more_measures)))
 
 
 def matched(tables: Tables, sales: DataFrame, *product_attributes: str) -> DataFrame:
@@ -51,6 +74,11 @@ def matched(tables: Tables, sales: DataFrame, *product_attributes: str) -> DataF
     return _with_store_and_day(tables, attach(sales, tables.products, *product_attributes))
 
 
+def matched_daily(tables: Tables, daily_totals: DataFrame) -> DataFrame:
+    """The `stored_daily_totals` of the `matched` sales."""
+    return _with_store_and_day(tables, daily_totals.where("in_catalog"))
+
+
 def matched_totals(tables: Tables, sales: DataFrame, *by: str) -> DataFrame:
     """Totals of the `matched` sales, for groups so coarse that each product falls into only a few."""
     return sum_through(_with_store_and_day(tables, sales), tables.products, by, **measures())

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_literal, each_day
-from tillwise.functions.columns import known
+from tillwise.functions.columns import known, matches
 from tillwise.functions.money import money, money_or_zero, rounded_percent, rounded_ratio
 from tillwise.operators.joins import sum_through
-from tillwise.sales.totals import calendar_totals, totals
+from tillwise.sales.totals import measures, roll_up, totals, totals_per_day
 from tillwise.sources.tables import Source, open_tables
 
 
@@ -35,20 +35,12 @@ def moving_avg_daily_revenue(spark: SparkSession, source: Source, days: int = 7)
 
 def month_over_month_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Report each month's revenue and its growth over the last earlier month with sales."""
-    monthly = calendar_totals(open_tables(spark, source), "year", "month")
-    compared = monthly.withColumn("previous", F.lag("revenue").over(Window.orderBy("year", "month")))
-    return compared.select(
-        "year",
-        "month",
-        money("revenue").alias("monthly_revenue"),
-        money("previous").alias("prev_month_revenue"),
-        rounded_percent(F.col("revenue") - F.col("previous"), "previous").alias("mom_growth_pct"),
-    )
+    return growth_table(totals_per_day(open_tables(spark, source)))
 
 
-def store_running_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Track every store's cumulative revenue over its sales days. Returns can make it fall."""
-    sales = open_tables(spark, source).sales.where(known("date_id"))
+def store_running_revenue(spark: SparkSession, source: Source, store_id: int | None = None) -> DataFrame:
+    """Track the cumulative revenue of every store, or of one, over its sales days. Returns can make it fall."""
+    sales = open_tables(spark, source).sales.where(known("date_id") & matches("store_id", store_id))
     so_far = Window.partitionBy("store_id").orderBy("date_id")
     return totals(sales, "store_id", "date_id").select(
         "store_id",
@@ -66,7 +58,8 @@ def date_sequence_revenue(
         raise ValueError("The sequence needs at least one day")
     tables = open_tables(spark, source)
     end = start + timedelta(days - 1)
-    store_days = tables.stores.select("store_id", each_day(date_literal(start), date_literal(end)).alias("date_id"))
+    sequence = each_day(date_literal(start), date_literal(end))
+    store_days = tables["dim_store"].select("store_id", sequence.alias("date_id"))
     sold = totals(tables.sales_between(start, end), "store_id", "date_id")
     return store_days.join(sold, ["store_id", "date_id"], "left").select(
         "store_id",
@@ -80,4 +73,22 @@ def seasonal_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Show each category's yearly demand curve: units per month of the year, all years pooled."""
     tables = open_tables(spark, source)
     dated = tables.sales.join(tables.calendar, "date_id")
-    return sum_through(dated, tables.products, ["month", "month_name", "category"], total_units=F.sum("quantity_sold"))
+    return season_table(sum_through(dated, tables.products, ["month", "month_name", "category"], **measures()))
+
+
+def growth_table(day_totals: DataFrame) -> DataFrame:
+    """Monthly revenue and growth, from totals with calendar attributes."""
+    monthly = roll_up(day_totals, "year", "month")
+    compared = monthly.withColumn("previous", F.lag("revenue").over(Window.orderBy("year", "month")))
+    return compared.select(
+        "year",
+        "month",
+        money("revenue").alias("monthly_revenue"),
+        money("previous").alias("prev_month_revenue"),
+        rounded_percent(F.col("revenue") - F.col("previous"), "previous").alias("mom_growth_pct"),
+    )
+
+
+def season_table(month_totals: DataFrame) -> DataFrame:
+    """The yearly demand curves, from totals per month of the year and category."""
+    return month_totals.select("month", "month_name", "category", F.col("units").alias("total_units"))

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs work best with."""
+"""A Spark session with the settings that the jobs work best with. Their results do not depend on any of them."""
 
 from __future__ import annotations
 
@@ -6,23 +6,38 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A refresh compiles several hundred classes, many of them more than once if the cache is small.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs several JVM round trips each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+QUERY_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join partition even if that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Recording the Python call site of every column costs several JVM round trips each.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keeps small results from being written as many tiny files.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4m",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and shuffle width are left to spark-submit."""
-    builder = SparkSession.builder.appName("tillwise").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start or reuse a session. What spark-submit or ``settings`` say about queries goes before the defaults."""
+    builder = SparkSession.builder.appName("tillwise").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in (QUERY_DEFAULTS | _single_machine_defaults(spark)).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One task per core for shuffles and for listing folders. A cluster's width is its operator's choice."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    widths = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    return dict.fromkeys(widths, str(context.defaultParallelism))

@@ -52,9 +52,10 @@ def numbered_lines(text: DataFrame, first_id: int = 0) -> DataFrame:
 
     Many tasks read one large file, a block each. A first pass counts the lines of the blocks, and
     the second numbers each block's lines on from there, so the lines themselves are never sorted.
+    They are stored in between: a cluster that has lost an executor would cut the files differently.
     """
     block = ["arrived_at", "file_name", "block"]
-    lines = text.withColumn("position", F.monotonically_increasing_id())
+    lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
     sizes = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("position").alias("last_position"))
     size, last_position = F.sum("size"), F.col("last_position")
     shifts = sizes.select(

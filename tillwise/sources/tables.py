@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_literal
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources import storage
 from tillwise.sources.csv_files import delivered_text, delivery_pattern, numbered_lines, read_export
 from tillwise.sources.schemas import FACT_TABLES, LINE_TABLES, MONTH_PARTITION, SCHEMAS
@@ -20,6 +21,7 @@ class Tables:
     """The input tables, each loaded when first used and reduced to its declared columns.
 
     ``load`` maps a table name to a DataFrame: ``Tables(spark.table)`` reads from the catalog.
+    `stores`, `suppliers` and `calendar` come ready to be joined to; ``tables[name]`` is the plain table.
     """
 
     def __init__(self, load: Callable[[str], DataFrame]) -> None:
@@ -40,17 +42,17 @@ class Tables:
     def products(self) -> DataFrame:
         return self["dim_product"]
 
-    @property
+    @cached_property
     def stores(self) -> DataFrame:
-        return self["dim_store"]
+        return broadcast_if_small(self["dim_store"])
 
-    @property
+    @cached_property
     def suppliers(self) -> DataFrame:
-        return self["dim_supplier"]
+        return broadcast_if_small(self["dim_supplier"])
 
-    @property
+    @cached_property
     def calendar(self) -> DataFrame:
-        return self["dim_date"]
+        return broadcast_if_small(self["dim_date"])
 
     @cached_property
     def last_sale_date(self) -> date | None:
@@ -70,7 +72,7 @@ class Tables:
 
     def sales_spanning(self, days: Column) -> DataFrame:
         """The sales from the first to the last calendar day that meets a condition."""
-        first, last = self.calendar.where(days).agg(F.min("date_id"), F.max("date_id")).first()
+        first, last = self["dim_date"].where(days).agg(F.min("date_id"), F.max("date_id")).first()
         return self.sales_between(first, last)
 
 

@@ -110,10 +110,10 @@ class Warehouse:
 
     def row_counts(self, tables: Collection[str]) -> DataFrame:
         """The ``table_name`` and ``row_count`` of published tables; only file footers are read."""
-        return union_all(
-            self.read(table).select(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
-            for table in tables
-        )
+        rows = [self.read(table).select(F.lit(table).alias("table_name"), F.lit(1).alias("row")) for table in tables]
+        even_if_empty = self.spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+        by_table = union_all([*rows, even_if_empty], fill_missing=True).groupBy("table_name")
+        return by_table.agg(F.count("row").alias("row_count"))
 
     def last_batch(self, stream: str) -> int:
         """The number of the last batch that a stream published, or -1."""
