@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.samples import awkward_tables, plain_dimensions, write_table
-from tillwise.operators import joins
+from tests.support import changed_settings, ways_of_large_tables
 from tillwise.session import build_session
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.warehouse import Warehouse
@@ -20,9 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     local = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        # Many short queries end before the optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", local)
@@ -77,21 +76,11 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change Spark settings for the length of one test."""
-    before = {}
-
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture
-def at_scale(settings: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make small tables take the ways of large ones: nothing fits a broadcast, and frequent keys are hot."""
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 40)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 0.5)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with ways_of_large_tables(spark):
+        yield

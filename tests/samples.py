@@ -116,7 +116,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     chance = random.Random(seed)
 
     def pick(**choices: Iterable) -> dict:
-        return {name: None if chance.random() < 0.12 else chance.choice(list(values)) for name, values in choices.items()}
+        return {
+            name: None if chance.random() < 0.12 else chance.choice(list(values)) for name, values in choices.items()
+        }
 
     def with_copies(rows: list[dict]) -> list[dict]:
         return chance.sample(rows + chance.choices(rows, k=len(rows) // 10), k=len(rows) + len(rows) // 10)
@@ -128,7 +130,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def any_sale(ids: range) -> dict:
         amounts = {"quantity_sold": [-2, 0, 1, 2, 3, 40], "unit_price": [0, 0.05, 2.5, 10], "cost": [-8, 0, 8, 8.5]}
-        values = pick(**keys, **amounts, discount_pct=[-0.1, 0, 0, 0.1, 0.125], revenue=[-10, 0, 10, 10, 10, 20, 900.01])
+        revenues = [-10, 0, 10, 10, 10, 20, 900.01]
+        values = pick(**keys, **amounts, discount_pct=[-0.1, 0, 0, 0.1, 0.125], revenue=revenues)
         return values | {"transaction_id": ids[0] if chance.random() < 0.3 else chance.choice(ids)}
 
     def any_count(inventory_id: int) -> dict:
@@ -166,8 +169,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     for night in range(3):
         first_id = 10_000 - 1000 * night
         fact_lines += delivered("fact_sales", [any_sale(range(1, 99)) for _ in range(60)], first_id, night)
-        fact_lines += delivered("fact_inventory", [any_count(chance.randrange(580, 660)) for _ in range(60)], first_id + 100, night)
-        fact_lines += delivered("dim_product", [any_product(chance.randrange(40, 80)) for _ in range(20)], first_id + 200, night)
+        counts = [any_count(chance.randrange(580, 660)) for _ in range(60)]
+        fact_lines += delivered("fact_inventory", counts, first_id + 100, night)
+        products = [any_product(chance.randrange(40, 80)) for _ in range(20)]
+        fact_lines += delivered("dim_product", products, first_id + 200, night)
     return {
         "dim_date": calendar,
         "dim_store": stores,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -12,9 +13,10 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise.definitions import sql_definitions
+from tillwise.operators import joins
 from tillwise.sources import storage
 from tillwise.sources.schemas import SCHEMAS
 
@@ -27,7 +29,8 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         for name in SCHEMAS:
             location = Path(folder, f"{name}.parquet")
             if location.exists():
-                connection.read_parquet(str(location / "*.parquet" if location.is_dir() else location)).create_view(name)
+                files = location / "*.parquet" if location.is_dir() else location
+                connection.read_parquet(str(files)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -48,9 +51,10 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both results have the same columns, types and rows. Only floating-point values may differ, in their last digits."""
+    """Both results have the same columns, types and rows, but for the last digits of floating-point values."""
     actual, expected = (result if isinstance(result, pa.Table) else result.toArrow() for result in (actual, expected))
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} != {wanted}"
@@ -66,6 +70,49 @@ def by_key(result: DataFrame, key: str, value: str) -> dict:
     return dict(result.select(key, value).collect())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change Spark settings during a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def ways_of_large_tables(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the ways of large ones: the catalog fits no broadcast, and frequent keys are hot."""
+    with (
+        patch.multiple(joins, HOT_KEY_ROWS=40, HOT_KEY_SAMPLE=0.5),
+        changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[DataFrame]]:
+    """Gather every DataFrame that is written during a block, for a look at its plan."""
+    written, start_writing = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        written.append(rows)
+        start_writing(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield written
+
+
 @contextmanager
 def stop_at_publication(number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be stopped, as by a crash, just before or after its n-th publication."""

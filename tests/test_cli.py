@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.samples import sale
+from tests.support import plan_of
 from tillwise.catalog import JOBS, READING_ORDER, leading_rows
 from tillwise.cli import main
 
@@ -25,6 +27,11 @@ def test_every_job_is_a_command_with_help(capsys):
     assert "--safety-rate" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_job():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
+
+
 def test_a_report_takes_parameters_and_prints_its_leading_rows(folder, capsys):
     assert main(["monthly_store_report", folder, "--year", "2023", "--month", "3", "--top", "1"]) == 0
     printed = capsys.readouterr().out
@@ -32,13 +39,15 @@ def test_a_report_takes_parameters_and_prints_its_leading_rows(folder, capsys):
 
 
 def test_sql_sees_the_tables_and_views(folder, capsys):
-    assert main(["sql", folder, "SELECT sum(total_revenue) FROM vw_store_performance JOIN dim_store USING (store_id)"]) == 0
+    statement = "SELECT sum(total_revenue) FROM vw_store_performance JOIN dim_store USING (store_id)"
+    assert main(["sql", folder, statement]) == 0
     assert "97.00" in capsys.readouterr().out
 
 
 def test_a_published_table_is_exported_as_csv(folder, warehouse, tmp_path):
     assert main(["store_summary_mart", folder, "--target", warehouse.root]) == 0
-    assert main(["table", warehouse.root, "store_summary", "--where", "store_id = 2", "--csv", str(tmp_path / "out")]) == 0
+    export = ["--where", "store_id = 2", "--csv", str(tmp_path / "out")]
+    assert main(["table", warehouse.root, "store_summary", *export]) == 0
     (file,) = (tmp_path / "out").glob("*.csv")
     assert file.read_text().splitlines()[1:] == ["2,Store 2,North,Mall,77.00,69.00,1"]
 
@@ -49,7 +58,6 @@ def test_a_failed_job_exits_with_an_error(spark, warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("name", READING_ORDER)
-def test_leading_rows_need_no_full_sort(spark, folder, capsys, name):
-    leading_rows(JOBS[name](spark, folder), name, 5).explain()
-    plan = capsys.readouterr().out
+def test_leading_rows_need_no_full_sort(spark, folder, name):
+    plan = plan_of(leading_rows(JOBS[name](spark, folder), name, 5))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

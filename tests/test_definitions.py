@@ -1,23 +1,49 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job whose result SQL can state returns exactly that result, on realistic, awkward and empty tables.
+
+On the awkward tables, the jobs are made to take the ways of large ones.
+"""
+
+from __future__ import annotations
+
+import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+from typing import NamedTuple
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from tests.support import DEFINITIONS, assert_meets_definition
+from tests.support import DEFINITIONS, assert_meets_definition, plan_of, recorded_writes, ways_of_large_tables
 from tillwise.catalog import JOBS
 
-every_defined_job = pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
 
+class Runs(NamedTuple):
+    comparisons: dict[str, Future]
+    computed: list[DataFrame]
+
+
+@pytest.fixture(scope="module", params=["small", "awkward", "empty"])
+def runs(request: pytest.FixtureRequest, spark: SparkSession) -> Runs:
+    """Run the jobs of the selected tests side by side, since one small job leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if "name" in case and case["runs"] == request.param]
+
+    def compare(name: str) -> None:
+        result = JOBS[name](spark, folder)
+        computed.append(result)
+        assert_meets_definition(result, name, folder)
 
-@every_defined_job
-def test_on_realistic_tables(spark, small, name):
-    assert_meets_definition(JOBS[name](spark, small), name, small)
+    ways = ways_of_large_tables(spark) if request.param == "awkward" else nullcontext()
+    with ways, recorded_writes() as computed, ThreadPoolExecutor(4) as pool:
+        return Runs({name: pool.submit(compare, name) for name in names}, computed)
 
 
-@every_defined_job
-def test_on_awkward_tables_taking_the_ways_of_large_ones(spark, awkward, at_scale, name):
-    assert_meets_definition(JOBS[name](spark, awkward), name, awkward)
+@pytest.mark.parametrize("name", [name for name in JOBS if name in DEFINITIONS])
+def test_result_equals_its_definition(runs, name):
+    runs.comparisons[name].result()
 
 
-@every_defined_job
-def test_on_empty_tables(spark, empty, name):
-    assert_meets_definition(JOBS[name](spark, empty), name, empty)
+def test_no_step_joins_all_with_all_or_runs_python_row_by_row(runs):
+    for rows in runs.computed:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))

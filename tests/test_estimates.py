@@ -12,7 +12,8 @@ from tillwise.sources.tables import Tables, open_tables
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
 def test_estimated_quartiles_are_near_their_rank_and_outliers_are_exact(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    sql = f"SELECT category, revenue::DOUBLE AS revenue FROM ({DEFINITIONS['enriched_sales']}) WHERE revenue IS NOT NULL"
+    matched_sales = DEFINITIONS["enriched_sales"]
+    sql = f"SELECT category, revenue::DOUBLE AS revenue FROM ({matched_sales}) WHERE revenue IS NOT NULL"
     sales = run_sql(folder, sql).to_pandas()
     groups = {("category", name): revenues for name, revenues in sales.groupby("category").revenue}
     if len(sales):

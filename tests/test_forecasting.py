@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date, timedelta
 
 import numpy as np
@@ -11,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import days_from, product, sale, stock_count
-from tests.support import DEFINITIONS, assert_meets_definition, assert_same_rows, by_key, run_sql
+from tests.support import DEFINITIONS, assert_meets_definition, assert_same_rows, by_key, rows_of, run_sql
 from tillwise import forecasting
 from tillwise.forecasting.backtest import ACCURACY_REPORT, FORECAST_ACCURACY
 from tillwise.forecasting.regression import raked, seasonal_curve
@@ -77,7 +76,8 @@ def test_backtest_beats_last_year_and_its_band_holds(spark, request, warehouse,
     days = daily_series(folder).merge(forecast.toPandas())
     long = days[(days.split == "train").groupby(days.category).transform("sum") >= 365]
     training = long[long.split == "train"]
-    assert training.revenue.between(training.forecast_lower, training.forecast_upper).mean() == pytest.approx(0.8, abs=0.02)
+    in_band = training.revenue.between(training.forecast_lower, training.forecast_upper)
+    assert in_band.mean() == pytest.approx(0.8, abs=0.02)
     assert error_against_last_year(long[long.split == "test"]) < 0.8
 
     scored = days[(days.split == "test") & (days.revenue != 0)]
@@ -90,6 +90,33 @@ def test_backtest_beats_last_year_and_its_band_holds(spark, request, warehouse,
     assert len(report) == len(accuracy) + 1 and f"{accuracy.average_mape.iloc[0]:.2f}" in report[0]
 
 
+def test_every_rolling_quarter_beats_last_year_and_the_latest_is_the_backtest(spark, medium):
+    folds = forecasting.rolling_forecast_accuracy(spark, medium).toPandas()
+    latest = folds.sort_values("origin").groupby("category").last()
+    backtest = by_key(forecasting.forecast_accuracy(spark, medium), "category", "mape")
+    assert latest.mape.to_dict() == pytest.approx(backtest, abs=0.005)
+
+    series = daily_series(medium).query("revenue != 0")
+    for fold in folds.itertuples():
+        ahead = series.date_id.between(fold.origin + timedelta(1), fold.origin + timedelta(90))
+        days = series[ahead & (series.category == fold.category)]
+        assert fold.scored_days == len(days)
+        assert fold.baseline_mape == pytest.approx(100 * (days.year_ago / days.revenue - 1).abs().mean())
+
+    daily_sellers = folds[folds.scored_days > 85].groupby("origin")[["mape", "baseline_mape", "bias_pct"]].mean()
+    assert len(daily_sellers) == 4
+    assert (daily_sellers.mape < 0.8 * daily_sellers.baseline_mape).all() and (daily_sellers.bias_pct.abs() < 5).all()
+
+
+def test_a_fold_needs_days_to_learn_from_and_sees_none_after_its_origin(spark, make_tables):
+    days = days_from(date(2024, 1, 1), 31)
+    rows = [sale(date_id=day, revenue=10 if day <= days[20] else 20) for day in days]
+    folder = make_tables(fact_sales=[*rows, sale(date_id=None), sale(date_id=days[3], revenue=None)])
+    folds = rows_of(forecasting.rolling_forecast_accuracy(spark, folder, folds=5, horizon_days=10))
+    assert [fold[:3] for fold in folds] == [("Toys", days[10], 10), ("Toys", days[20], 10)]
+    assert np.allclose([fold[3:] for fold in folds], [(0, 100, 0), (50, 100, -50)])
+
+
 def test_backtest_does_not_learn_from_held_out_days(spark, tiny):
     tables = open_tables(spark, tiny)
     tripled = F.when(F.col("date_id") > tables.last_sale_date - timedelta(90), 3).otherwise(1) * F.col("revenue")
@@ -111,7 +138,8 @@ def test_forecast_page_joins_actuals_and_forecast(spark, awkward):
         assert day.actual_revenue == actuals.pop((day.category, day.date_id), None)
         assert day.is_holdout == (day.date_id > splits[day.category])
         comparable = day.has_forecast and day.actual_revenue is not None
-        assert day.within_band == (day.forecast_lower <= float(day.actual_revenue) <= day.forecast_upper if comparable else None)
+        in_band = day.forecast_lower <= float(day.actual_revenue) <= day.forecast_upper if comparable else None
+        assert day.within_band == in_band
     assert not actuals
 
 
@@ -140,7 +168,12 @@ def test_forward_forecast_beats_last_year(spark, request, tables):
 def test_plan_counts_idle_days_and_subtracts_current_stock(spark, make_tables):
     days = days_from(date(2023, 1, 1), 800)
     folder = make_tables(
-        dim_product=[product(1), product(2, category="Rare"), product(3, category="Uncosted"), product(4, category="Once")],
+        dim_product=[
+            product(1),
+            product(2, category="Rare"),
+            product(3, category="Uncosted"),
+            product(4, category="Once"),
+        ],
         fact_sales=[
             *(sale(date_id=day) for day in days),
             *(sale(date_id=day, product_id=2) for day in days[::10]),
@@ -209,17 +242,27 @@ def test_product_forecasts_do_not_learn_from_held_out_days(spark, awkward, at_sc
     tables = open_tables(spark, awkward)
     unknown_later = F.when(F.col("date_id") <= tables.last_sale_date - timedelta(90), F.col("quantity_sold"))
     changed = with_sales(tables, lambda sales: sales.withColumn("quantity_sold", unknown_later))
-    assert_same_rows(*(forecasting.product_demand_forecast(spark, side).drop("actual_units") for side in (changed, tables)))
+    forecasts = [forecasting.product_demand_forecast(spark, side) for side in (changed, tables)]
+    assert_same_rows(*(forecast.drop("actual_units") for forecast in forecasts))
 
 
 def test_launched_and_delisted_products(spark, make_tables):
     days = days_from(date(2023, 1, 1), 900)
     on_sale = {1: days[700:], 2: days[:700], 3: days}
-    folder = make_tables(fact_sales=[sale(product_id=number, date_id=day) for number in on_sale for day in on_sale[number]])
+    rows = [sale(product_id=number, date_id=day) for number in on_sale for day in on_sale[number]]
+    folder = make_tables(fact_sales=rows)
     forecast = by_key(forecasting.product_demand_forecast(spark, folder), "product_id", "forecast_units")
     assert forecast == pytest.approx({1: 90, 2: 0, 3: 90}, abs=7)
 
 
+def test_one_enormous_day_does_not_inflate_the_products_that_shared_it(spark, make_tables):
+    days = days_from(date(2023, 1, 1), 900)
+    usual = [sale(product_id=number, date_id=day) for number in (1, 2) for day in days]
+    rush = [sale(product_id=number, date_id=days[700], quantity_sold=450) for number in (1, 2)]
+    forecast = forecasting.product_demand_forecast(spark, make_tables(fact_sales=usual + rush))
+    assert by_key(forecast, "product_id", "forecast_units") == pytest.approx({1: 90, 2: 90}, abs=5)
+
+
 def test_seasonal_factors_match_every_year_month_and_weekday(spark, small):
     fit = forecasting.seasonal_factor_fit(spark, small).toPandas().astype({"revenue": float})
     positive = daily_series(small).query("revenue > 0")

@@ -64,7 +64,8 @@ def test_correlation_skips_incomplete_pairs(spark):
     pairs = [(x, x + chance.randrange(400)) for x in range(200)]
     moments = Moments("pair")
     sums = spark.createDataFrame([*pairs, (None, 9), (9, None)], "x int, y int").agg(*named(**moments.sums("x", "y")))
-    assert tuple(sums.select(moments["n"], moments.correlation()).first()) == pytest.approx((200, np.corrcoef(*zip(*pairs))[0, 1]))
+    count, correlation = sums.select(moments["n"], moments.correlation()).first()
+    assert (count, correlation) == pytest.approx((200, np.corrcoef(*zip(*pairs))[0, 1]))
 
 
 @pytest.mark.parametrize("constant", ["0.100", "0.737", "99.999"])

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from tests import samples
 from tests.samples import DAY, csv_line, delivery, lines, sale, stock_count, write_csv
-from tests.support import DEFINITIONS, assert_meets_definition, assert_same_rows, by_key, rows_of, run_sql, stop_at_publication
+from tests.support import (
+    DEFINITIONS,
+    assert_meets_definition,
+    assert_same_rows,
+    by_key,
+    rows_of,
+    run_sql,
+    stop_at_publication,
+)
 from tillwise import ingest
 from tillwise.ingest.csv_load import LOAD_LOG, REJECTED_LINES
 from tillwise.ingest.merges import REJECTED_INVENTORY_LINES, REJECTED_PRODUCT_LINES
@@ -20,7 +28,8 @@ from tillwise.sources.tables import Tables, open_tables, star_table
 
 def feed_part(tables: Tables, part: int) -> Tables:
     """The tables with a third of the feed, taken from all nights."""
-    return Tables(lambda name: tables[name].where(F.col("delivery_id") % 3 == part) if name == "sales_feed" else tables[name])
+    feed = tables["sales_feed"].where(F.col("delivery_id") % 3 == part)
+    return Tables(lambda name: feed if name == "sales_feed" else tables[name])
 
 
 def bad_lines(folder: str, table: str):
@@ -71,15 +80,19 @@ def test_counts_are_added_once_also_after_a_stop(spark, awkward, warehouse):
 
 
 def test_deliveries_of_counts_build_on_each_other(spark, make_tables, warehouse):
-    for counts in ([stock_count(2, stock_on_hand=20)], [stock_count(2, stock_on_hand=99), stock_count(3, stock_on_hand=30)]):
+    first = [stock_count(2, stock_on_hand=20)]
+    second = [stock_count(2, stock_on_hand=99), stock_count(3, stock_on_hand=30)]
+    for counts in (first, second):
         delivered = lines("fact_inventory", [csv_line("fact_inventory", count) for count in counts])
         folder = make_tables(fact_inventory=[stock_count(1, stock_on_hand=10)], csv_lines=delivered)
         ingest.merge_inventory_counts(spark, folder, warehouse.root)
-    assert rows_of(warehouse.read("fact_inventory").select("inventory_id", "stock_on_hand")) == [(1, 10), (2, 20), (3, 30)]
+    merged = warehouse.read("fact_inventory")
+    assert rows_of(merged.select("inventory_id", "stock_on_hand")) == [(1, 10), (2, 20), (3, 30)]
 
 
 def test_the_calendar_gets_no_day_twice(spark, make_tables, warehouse):
-    folder = make_tables(fact_sales=[sale(date_id=date(2022, 12, 31))], sales_feed=[delivery(1, 1, date_id=date(2025, 10, 3))])
+    early, late = date(2022, 12, 31), date(2025, 10, 3)
+    folder = make_tables(fact_sales=[sale(date_id=early)], sales_feed=[delivery(1, 1, date_id=late)])
     assert ingest.extend_calendar(spark, folder, warehouse.root).count() == 2 * 365
     assert ingest.extend_calendar(spark, folder, warehouse.root).count() == 0
     days = [day.asDict() for day in warehouse.read("dim_date").orderBy("date_id").collect()]

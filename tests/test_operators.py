@@ -49,14 +49,16 @@ def test_quantiles_equal_numpy(amounts):
     assert len(results) == 3
     for label, *found in results:
         values = [float(row.amount) for row in rows if row.label == label]
-        assert [float(value) for value in found] == pytest.approx(np.quantile(values, list(fractions.values())), rel=1e-12)
+        expected = np.quantile(values, list(fractions.values()))
+        assert [float(value) for value in found] == pytest.approx(expected, rel=1e-12)
 
 
 @pytest.mark.parametrize("tiles", [1, 4, 10])
 def test_tile_of_equals_ntile(spark, tiles):
     rows = spark.range(1, 45).select(F.col("id").alias("size"), F.explode(F.sequence(F.lit(0), F.col("id") - 1)))
     plain = F.ntile(tiles).over(Window.partitionBy("size").orderBy("col"))
-    assert all(ours == sparks for ours, sparks in rows.select(tile_of(F.col("col"), F.col("size"), tiles), plain).collect())
+    compared = rows.select(tile_of(F.col("col"), F.col("size"), tiles), plain)
+    assert all(ours == sparks for ours, sparks in compared.collect())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -86,13 +88,16 @@ def test_sum_through_is_the_same_on_both_ways(spark, awkward, request):
 @pytest.mark.parametrize("block_size", [1, 3, 100])
 def test_compare_members_gives_each_pair_once(spark, block_size):
     groups = {1: range(11), 2: [4], 3: [9, 2]}
-    rows = spark.createDataFrame([(group, member) for group in groups for member in groups[group]], "team int, member int")
+    members = [(group, member) for group in groups for member in groups[group]]
+    rows = spark.createDataFrame(members, "team int, member int")
     pairs = compare_members(rows, "team", "member", block_size).select("team", "a.member", "b.member")
-    assert rows_of(pairs) == in_order((group, *pair) for group in groups for pair in combinations(sorted(groups[group]), 2))
+    expected = [(group, *pair) for group in groups for pair in combinations(sorted(groups[group]), 2)]
+    assert rows_of(pairs) == in_order(expected)
 
 
 def test_newest_and_oldest_keep_whole_rows(spark):
-    rows = spark.createDataFrame([("a", 1, 1), (None, 1, 3), ("c", 1, 2), ("d", 2, 1)], "text string, key int, version int")
+    versions = [("a", 1, 1), (None, 1, 3), ("c", 1, 2), ("d", 2, 1)]
+    rows = spark.createDataFrame(versions, "text string, key int, version int")
     assert rows_of(newest(rows, ["key"], ["version"])) == [("d", 2, 1), (None, 1, 3)]
     assert rows_of(oldest(rows, ["key"], ["version"])) == [("a", 1, 1), ("d", 2, 1)]
 

@@ -17,6 +17,7 @@ MART_DEFINITIONS = {
     "store_summary": "store_summary_mart",
     "category_summary": "category_summary_mart",
     "eda_findings": "eda_report",
+    "eda_outliers": "revenue_outliers",
 }
 
 
@@ -29,7 +30,7 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, awkward, warehouse):
     for view in ("store_performance", "product_profitability", "reorder_alerts"):
         assert all(warehouse.root in file for file in spark.table(f"vw_{view}").inputFiles())
         assert_meets_definition(spark.table(f"vw_{view}"), f"{view}_view", awkward)
-    assert sorted(by_key(warehouse.read(refresh.RUN_LOG).groupBy("run_id").count(), "run_id", "count").values()) == [6, 10]
+    assert rows_of(warehouse.read(refresh.RUN_LOG).groupBy("run_id").count().drop("run_id")) == [(6,), (10,)]
 
 
 def test_a_failed_step_is_logged_and_ends_the_refresh(spark, make_tables, warehouse, monkeypatch):
@@ -44,6 +45,15 @@ def test_a_failed_step_is_logged_and_ends_the_refresh(spark, make_tables, wareho
     assert rows_of(log) == [("eda", "failed", "RuntimeError: made-up failure"), ("load", "ok", None)]
 
 
+def test_a_delivery_with_too_many_unmatched_sales_leaves_the_marts_as_they_were(spark, make_tables, warehouse):
+    stray = sale(2, product_id=404)
+    plans.eda_report(spark, make_tables(fact_sales=[sale(), stray]), warehouse.root, max_unmatched_pct=50)
+    worse = make_tables(fact_sales=[sale(revenue=99), stray, stray])
+    with pytest.raises(exploration.QualityError, match="2 of 3 sales"):
+        plans.eda_report(spark, worse, warehouse.root, max_unmatched_pct=50)
+    assert by_key(warehouse.read("store_summary"), "store_id", "total_revenue") == {1: 10}
+
+
 def test_the_summary_reads_in_order(spark, make_tables, warehouse):
     folder = make_tables(
         dim_store=[store(1, region="East"), store(2, region="West")],
@@ -68,7 +78,12 @@ def test_the_quarter_is_a_parameter_and_a_tie_goes_to_the_first_name(spark, make
     spring = date(2023, 4, 1)
     folder = make_tables(
         dim_store=[store(1, region="east"), store(2, region="West"), store(3, region=None)],
-        fact_sales=[sale(date_id=spring), sale(date_id=spring, store_id=2), sale(date_id=spring, store_id=3, revenue=30), sale()],
+        fact_sales=[
+            sale(date_id=spring),
+            sale(date_id=spring, store_id=2),
+            sale(date_id=spring, store_id=3, revenue=30),
+            sale(),
+        ],
     )
     summary = plans.executive_summary(spark, folder, year=2023, quarter=2).first()
     assert (summary.total_revenue, summary.total_transactions, summary.top_region) == (50, 3, "West")

@@ -45,7 +45,8 @@ def test_one_failed_write_keeps_all_tables_as_they_were(spark, warehouse):
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
     warehouse.publish(Replace("days", dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)), "day"))
     untouched = warehouse.read("days", [MONDAY]).inputFiles()
-    change = ReplacePartitions("days", dated(spark, (TUESDAY, 20), (None, 40)), "day", partitions={TUESDAY, WEDNESDAY, None})
+    rows = dated(spark, (TUESDAY, 20), (None, 40))
+    change = ReplacePartitions("days", rows, "day", partitions={TUESDAY, WEDNESDAY, None})
     warehouse.publish(change)
     assert rows_of(warehouse.read("days")) == [(MONDAY, 1), (TUESDAY, 20), (None, 40)]
     assert warehouse.read("days", [MONDAY]).inputFiles() == untouched
@@ -80,7 +81,8 @@ def test_tables_survive_a_trip_through_csv(spark, awkward, tmp_path):
 
 def test_an_export_may_spell_out_its_flags(spark, tmp_path):
     day = calendar_day(date(2024, 11, 16))
-    write_csv(tmp_path / "dim_date.csv", "dim_date", [csv_line("dim_date", day | {"is_weekend": True, "is_summer": False})])
+    spelt_out = day | {"is_weekend": True, "is_summer": False}
+    write_csv(tmp_path / "dim_date.csv", "dim_date", [csv_line("dim_date", spelt_out)])
     assert open_tables(spark, str(tmp_path)).calendar.first().asDict() == day
 
 

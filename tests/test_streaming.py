@@ -10,6 +10,7 @@ import pytest
 from tests.samples import awkward_tables, csv_line, sale, write_csv, write_table
 from tests.support import DEFINITIONS, assert_meets_definition, assert_same_rows, rows_of, run_sql, stop_at_publication
 from tillwise import streaming
+from tillwise.session import CLUSTER_DEFAULTS
 from tillwise.streaming.sales_files import RAW_SALES, REJECTED_SALES_LINES
 
 STREAMED_TABLES = {
@@ -48,12 +49,18 @@ def test_batches_in_any_order_with_stops_between(spark, tmp_path, warehouse, nam
         assert_same_rows(warehouse.read(RAW_SALES).drop("ingested_at"), run_sql(source, DEFINITIONS["load_sales_csv"]))
 
 
+def test_stream_state_may_be_kept_as_on_a_cluster(spark, awkward, settings):
+    settings(CLUSTER_DEFAULTS)
+    assert_meets_definition(streaming.stream_reorder_alerts(spark, awkward), "stream_reorder_alerts", awkward)
+
+
 def test_dropped_csv_files_are_ingested_once(spark, tmp_path, warehouse):
     source = Path(tmp_path, "drop")
     source.mkdir()
     assert streaming.stream_sales_ingest(spark, str(source), warehouse.root).collect() == []
     for night in (1, 2):
-        write_csv(source / f"fact_sales_{night}.csv", "fact_sales", ["made up", *[csv_line("fact_sales", sale())] * night])
+        texts = ["made up", *[csv_line("fact_sales", sale())] * night]
+        write_csv(source / f"fact_sales_{night}.csv", "fact_sales", texts)
         files = streaming.stream_sales_ingest(spark, str(source), warehouse.root)
     assert rows_of(files) == [("fact_sales_1.csv", 1, 1, 10), ("fact_sales_2.csv", 2, 1, 20)]
     assert warehouse.read(RAW_SALES).select("line_id").distinct().count() == 3

@@ -22,6 +22,7 @@ _OPTION_KINDS = {
     "int | None": {"type": int},
     "Sequence[int]": {"type": int, "nargs": "+"},
     "float": {"type": float},
+    "float | None": {"type": float},
     "str": {},
     "date": {"type": date.fromisoformat},
     "bool": {"action": "store_true"},
@@ -58,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def add_command(name: str, described_by: Callable, run: Callable) -> argparse.ArgumentParser:
         text = inspect.getdoc(described_by).replace("`", "")
-        command = commands.add_parser(name, parents=[common], help=text.splitlines()[0].replace("%", "%%"), description=text)
+        first_line = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, parents=[common], help=first_line, description=text)
         command.set_defaults(run=run)
         return command
 

@@ -1,8 +1,8 @@
 """Backtests of forecasts for stores and products, whose own series are too thin for a model.
 
 Season and trend are learned per category. A member of the category, be it a store or a product,
-is then expected to keep the share of that curve which it has had since its first sale. This takes
-a few sums per member, so it works for any number of them.
+is then expected to keep the share of the category's sales that it has had since its first sale.
+This takes a few sums per member, so it works for any number of them.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tillwise.functions.calendar import date_literal, days_before
 from tillwise.functions.columns import known
 from tillwise.functions.money import money, ratio, whole_total
 from tillwise.operators.execution import materialize
-from tillwise.operators.joins import attach, join_on_groups
+from tillwise.operators.joins import attach, broadcast_if_small, join_on_groups
 from tillwise.sources.tables import Source, open_tables
 
 # A sale of this age counts half as much towards a member's share as one of today.
@@ -27,13 +27,16 @@ HALF_LIFE_DAYS = 365
 DAYS_BEFORE_FIRST_SALE = 7
 # The chance that a product is delisted, or a store closed, on any one day.
 DAILY_DROPOUT = 1 / 3650
+# Silence is judged as if a member sold at most this often, so that a few closed days do not write off a best seller.
+MAX_SALES_PER_DAY = 0.5
 
 
 def store_category_forecast(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Share each category's forecast for the last ``horizon_days`` out among the stores, beside what they sold."""
     tables = open_tables(spark, source)
     sales = categorized_sales(tables).where(known("store_id"))
-    stores = member_forecasts(sales, "store_id", "revenue", days_before(tables.last_sale_date, horizon_days), horizon_days)
+    cut = days_before(tables.last_sale_date, horizon_days)
+    stores = member_forecasts(sales, "store_id", "revenue", cut, horizon_days)
     category = Window.partitionBy("category")
     share = F.coalesce(ratio("forecast", F.sum("forecast").over(category)), F.lit(0.0))
     return stores.select(
@@ -63,38 +66,42 @@ def member_forecasts(sales: DataFrame, member: str, measure: str, cut: date | No
     """For each member of a category that sold up to ``cut``, its ``forecast`` sum of a measure over the days after.
 
     Also gives the ``category_forecast`` and the member's real sums ``after_cut`` and ``just_before_cut``.
+    One pass over the sales, which must all have a member and a date, adds them up by member and by day.
     """
-    age, value = _age(cut), F.col(measure)
+    age, value = _age("date_id", cut), F.col(measure)
     learned = age >= 0
-    members = (
-        sales.groupBy(member, "category")
+    sums = materialize(
+        sales.groupingSets([["category", member], ["category", "date_id"]], "category", member, "date_id")
         .agg(
-            F.min("date_id").alias("date_id"),
+            F.min("date_id").alias("first_sale"),
             F.min(F.when(learned, age)).alias("days_silent"),
             F.count_if(learned).alias("sales"),
             F.sum(F.when(learned, value * _weight(age))).alias("sold"),
-            whole_total(F.when(~learned, value)).alias("after_cut"),
+            whole_total(F.when(learned, value)).alias("before_cut"),
             whole_total(F.when(learned & (age < horizon_days), value)).alias("just_before_cut"),
+            whole_total(F.when(~learned, value)).alias("after_cut"),
         )
         .where(F.col("sales") > 0)
     )
+    days = sums.where(F.isnull(member)).select("category", "date_id", F.col("before_cut").alias("actual"))
+    members = sums.where(known(member)).drop("date_id")
     share = F.greatest(ratio("sold", "category_since"), F.lit(0.0))
-    return join_on_groups(members, _category_curves(sales, measure, cut, horizon_days), ["category", "date_id"]).withColumn(
-        "forecast", share * F.col("category_forecast") * _chance_still_selling(age)
-    )
+    forecast = share * F.col("category_forecast") * _chance_still_selling(_age("first_sale", cut))
+    curves = broadcast_if_small(_category_curves(days, cut, horizon_days)).withColumnRenamed("date_id", "first_sale")
+    return join_on_groups(members, curves, ["category", "first_sale"]).withColumn("forecast", forecast)
 
 
-def _category_curves(sales: DataFrame, measure: str, cut: date | None, horizon_days: int) -> DataFrame:
-    """Per category and day: the weighted expected sales from then to the cut, and those of the horizon."""
-    age = _age(cut)
-    daily = sales.where(age >= 0).groupBy("category", "date_id").agg(whole_total(measure).alias("actual"))
-    history = with_idle_days(materialize(daily), cut).withColumn("origin", date_literal(cut))
-    weighted = F.when(age >= 0, F.col("expected") * _weight(age))
+def _category_curves(days: DataFrame, cut: date | None, horizon_days: int) -> DataFrame:
+    """Per category and day: the weighted sales from then to the cut, and the expected sales of the horizon."""
+    age = _age("date_id", cut)
+    history = with_idle_days(days, cut).withColumn("origin", date_literal(cut))
+    weighted = F.greatest("actual", F.lit(0.0)) * _weight(age)
     since = F.sum(weighted).over(Window.partitionBy("category").orderBy(F.desc("date_id")))
+    just_before = F.col("expected") * _weight(age) * DAYS_BEFORE_FIRST_SALE
     return materialize(
         fit_and_extend(history, horizon_days).select(
             *("category", "date_id"),
-            (since + weighted * DAYS_BEFORE_FIRST_SALE).alias("category_since"),
+            (since + just_before).alias("category_since"),
             over_series(F.sum(F.when(age < 0, F.col("expected")))).alias("category_forecast"),
         )
     )
@@ -106,12 +113,13 @@ def _chance_still_selling(days_on_sale: Column) -> Column:
     This is the probability of being alive in the Pareto/NBD model (Schmittlein, Morrison and Colombo, 1987).
     """
     silence = F.col("days_silent")
-    events_per_day = F.least(F.col("sales") / (days_on_sale - silence + DAYS_BEFORE_FIRST_SALE), F.lit(0.5)) + DAILY_DROPOUT
+    sales_per_day = F.col("sales") / (days_on_sale - silence + DAYS_BEFORE_FIRST_SALE)
+    events_per_day = F.least(sales_per_day, F.lit(MAX_SALES_PER_DAY)) + DAILY_DROPOUT
     return 1 / (1 + DAILY_DROPOUT / events_per_day * F.expm1(events_per_day * silence))
 
 
-def _age(cut: date | None) -> Column:
-    return F.datediff(date_literal(cut), "date_id")
+def _age(day: str, cut: date | None) -> Column:
+    return F.datediff(date_literal(cut), day)
 
 
 def _weight(age: Column) -> Column:

@@ -22,7 +22,7 @@ FORWARD_FORECAST = "forecast_next_quarter"
 def forecast_next_quarter(
     spark: SparkSession, source: Source, target: str | None = None, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Replace ``forecast_next_quarter``: each category's daily revenue after the last sale, learned from all history."""
+    """Replace ``forecast_next_quarter``: each category's daily revenue after the last sale, from all its history."""
     tables = open_tables(spark, source)
     forecast = _look_ahead(tables, materialize(daily_revenue(tables)), horizon_days)
     return Warehouse(spark, target).replace(FORWARD_FORECAST, forecast)

@@ -19,21 +19,12 @@ def rolling_forecast_accuracy(
     """Score each category's forecast on its last ``folds`` quarters, each learned only from the days before it.
 
     ``origin`` is the last day learned from. Beside the model's error stands that of copying last
-    year, and ``bias_pct`` tells by how much the forecast of the sales days was too high in sum.
+    year, over the same days. ``bias_pct`` tells by how much the forecast was too high in sum.
     """
     revenue = daily_revenue(open_tables(spark, source))
     series = materialize(revenue.withColumn("year_ago", same_weekday_last_year()))
-    history = (
-        series.withColumn("last_day", over_series(F.max("date_id")))
-        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
-        .withColumn("origin", F.date_sub("last_day", F.col("fold") * horizon_days))
-        .where(F.col("date_id") <= F.col("origin"))
-        .withColumn("days", F.count("*").over(Window.partitionBy("category", "origin")))
-        .where(F.col("days") >= MIN_DAYS_TO_LEARN)
-        .withColumnRenamed("revenue", "actual")
-    )
     return (
-        fit_and_extend(history, horizon_days)
+        fit_and_extend(_training_days(series, folds, horizon_days), horizon_days)
         .where(F.col("date_id") > F.col("origin"))
         .join(series, ["category", "date_id"])
         .groupBy("category", "origin")
@@ -44,3 +35,17 @@ def rolling_forecast_accuracy(
             percent(F.sum("expected") - F.sum("revenue"), F.abs(F.sum("revenue"))).alias("bias_pct"),
         )
     )
+
+
+def _training_days(series: DataFrame, folds: int, horizon_days: int) -> DataFrame:
+    """Each fold's history. After a long silence two folds have the same one, which then counts once."""
+    fold = Window.partitionBy("category", "fold")
+    return (
+        series.withColumn("last_day", over_series(F.max("date_id")))
+        .withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(folds))))
+        .where(F.col("date_id") <= F.date_sub("last_day", F.col("fold") * horizon_days))
+        .withColumns({"origin": F.max("date_id").over(fold), "days": F.count("*").over(fold)})
+        .where(F.col("days") >= MIN_DAYS_TO_LEARN)
+        .select("category", "origin", "date_id", F.col("revenue").alias("actual"))
+        .distinct()
+    )

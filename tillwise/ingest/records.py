@@ -12,7 +12,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructType
 
 from tillwise.sources.schemas import LINE_SCHEMA, STAR_SCHEMAS, primary_key
 
@@ -23,12 +23,12 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|{_PLAIN_TEXT})'
 _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?((?<="){_QUOTED_TEXT}|{_PLAIN_TEXT})"?,'
 
-_WHOLE_NUMBER = r"\A-?[0-9]++\z"
+_WHOLE_NUMBER = r"-?[0-9]++"
 _NOTATIONS = {
     IntegerType: _WHOLE_NUMBER,
     LongType: _WHOLE_NUMBER,
-    DecimalType: r"\A-?[0-9]++(?:\.[0-9]++)?\z",
-    DateType: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
+    DecimalType: rf"{_WHOLE_NUMBER}(?:\.[0-9]++)?",
+    DateType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
 
 _HEADER_LINE = 1
@@ -42,18 +42,21 @@ def read_records(lines: DataFrame, table: str) -> DataFrame:
     """
     schema = STAR_SCHEMAS[table]
     texts = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
-    unreadable = reduce(or_, (F.isnull(name) & (text != "") for name, text in texts.items()))
+    well_written = F.col("well_written")
+    values = {field.name: F.when(well_written, _typed(texts[field.name], field.dataType)) for field in schema}
+    out_of_range = reduce(or_, (F.isnull(name) & (text != "") for name, text in texts.items()))
     reason = (
         F.when(F.isnull("fields"), "bad_quoting")
         .when(F.size("fields") != len(schema), "field_count")
         .when(texts[primary_key(table)] == "", "missing_key")
-        .when(unreadable, "bad_value")
+        .when(~well_written | out_of_range, "bad_value")
     )
-    is_record = (F.col("target_table") == table) & (F.col("line_no") != _HEADER_LINE) & (F.trim("line_text") != "")
+    line = F.col("line_text")
+    is_record = (F.col("target_table") == table) & (F.col("line_no") != _HEADER_LINE) & (F.trim(line) != "")
     return (
         lines.where(is_record)
-        .withColumn("fields", _fields(F.col("line_text")))
-        .withColumns({field.name: _typed(texts[field.name], field.dataType) for field in schema})
+        .withColumns({"fields": _fields(line), "well_written": line.rlike(_record_pattern(schema))})
+        .withColumns(values)
         # Spark would copy all of the above into a filter on a plain column, but not on a generated one.
         .withColumn("reason", F.explode(F.array(reason)))
         .withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
@@ -82,8 +85,20 @@ def _fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_WELL_QUOTED), quoted)
 
 
+def _record_pattern(schema: StructType) -> str:
+    """A line whose every field is empty or in the notation of its type. One match is cheaper than one per field."""
+
+    def field(kind: DataType) -> str:
+        if isinstance(kind, StringType):
+            return _FIELD
+        content = f"(?:{_NOTATIONS[type(kind)]})?+"
+        return f'(?:"{content}"|{content})'
+
+    return rf"\A{','.join(field(column.dataType) for column in schema)}\z"
+
+
 def _typed(text: Column, kind: DataType) -> Column:
-    """A field's value; null if it is empty, malformed or out of range."""
+    """A well-written field's value; null if it is empty or out of range."""
     if isinstance(kind, StringType):
         return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
-    return F.when(text.rlike(_NOTATIONS[type(kind)]), text.try_cast(kind.simpleString()))
+    return F.when(text != "", text.try_cast(kind.simpleString()))

@@ -74,7 +74,8 @@ def incremental_daily_sales_mart(
     feed = tables["sales_feed"]
     if rebuild or not warehouse.has(CURRENT_DAILY_SALES):
         mart = _one_file_per_date(daily_sales_of(tables, tables.sales))
-        warehouse.publish(Replace(CURRENT_DAILY_SALES, mart, "date_id"), Replace(APPLIED_DELIVERIES, feed.where("false")))
+        nothing_applied = Replace(APPLIED_DELIVERIES, feed.where("false"))
+        warehouse.publish(Replace(CURRENT_DAILY_SALES, mart, "date_id"), nothing_applied)
 
     pending = feed.join(warehouse.read(APPLIED_DELIVERIES), "delivery_id", "anti")
     arrival_day = F.to_date("arrived_at")

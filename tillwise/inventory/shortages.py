@@ -49,13 +49,13 @@ def reorder_level_review(
     sales count as 0. A positive ``level_gap`` means that orders go out too late.
     """
     tables = open_tables(spark, source)
-    lead_time = F.greatest("lead_time_days", F.lit(0))
+    lead_time = F.col("lead_time_days")
     safety_stock = F.col("daily_std_dev") * F.sqrt(lead_time) * NormalDist().inv_cdf(service_level)
     needed = F.greatest(F.col("daily_demand") * lead_time + safety_stock, F.lit(0.0))
     return (
         latest_counts(tables.inventory)
         .join(tables.suppliers, "supplier_id")
-        .where(known("reorder_level", "lead_time_days"))
+        .where(known("reorder_level") & (lead_time >= 0))
         .join(_daily_demand(tables, demand_days), list(POSITION), "left")
         .fillna(0.0, ["daily_demand", "daily_std_dev"])
         .select(

@@ -1,4 +1,6 @@
-WITH sold AS (SELECT store_id, product_id, sum(quantity_sold)::BIGINT AS units_sold_30d FROM (${recent_sales}) GROUP BY ALL)
+WITH sold AS (
+    SELECT store_id, product_id, sum(quantity_sold)::BIGINT AS units_sold_30d FROM (${recent_sales}) GROUP BY ALL
+)
 SELECT store_id, product_id, date_id, stock_on_hand, units_sold_30d, lead_time_days,
        units_sold_30d / 31 AS daily_velocity,
        stock_on_hand / daily_velocity AS days_of_cover,

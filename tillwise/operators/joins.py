@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import is_one_of, named, sums_of
@@ -34,8 +34,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table that does not grow with the data for broadcast, after checking that it really is small.
 
-    Stores, suppliers and days have so few keys that a shuffle by them would leave most tasks idle.
-    So they are marked even in a session that has automatic broadcasts turned off.
+    Stores, suppliers, days and categories are so few that a shuffle by them would leave most tasks
+    idle. So their tables are marked even in a session that has automatic broadcasts turned off.
     """
     return F.broadcast(table) if _estimated_bytes(table) <= SMALL_TABLE_BYTES else table
 
@@ -106,11 +106,11 @@ def join_on_groups(left: DataFrame, right: DataFrame, by: Sequence[str], how: st
 def compare_members(rows: DataFrame, group: str, member: str, block_size: int = PARTNERS_PER_BLOCK) -> DataFrame:
     """Set every two members of a group side by side, as structs ``a`` and ``b``, the smaller first.
 
-    The members of a large group are dealt into blocks of about ``block_size`` that are joined
-    separately, so the comparisons of one group spread over many tasks.
+    This is for one row per member, where the members are a bounded set such as the stores. Those of
+    a large group are dealt into blocks of about ``block_size`` that are joined separately, so the
+    comparisons of one group spread over many tasks.
     """
-    blocks = rows.groupBy(group).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    members = rows.join(blocks, group)
+    members = rows.withColumn("blocks", F.ceil(F.count("*").over(Window.partitionBy(group)) / block_size))
     values = F.struct(*(name for name in rows.columns if name != group))
     in_every_block = members.select(
         group, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), values.alias("a")

@@ -43,17 +43,25 @@ HEADINGS = {
 }
 
 
-def eda_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+class QualityError(Exception):
+    """The sales are in too poor a state for their marts to be published."""
+
+
+def eda_report(
+    spark: SparkSession, source: Source, target: str | None = None, max_unmatched_pct: float | None = None
+) -> DataFrame:
     """Check the quality of the sales, then publish the three marts, the findings and a readable summary.
 
-    The outliers are listed in ``eda_outliers``. Returns the findings, one ``value`` per ``section`` and ``item``.
+    The outliers are listed in ``eda_outliers``. If more than ``max_unmatched_pct`` percent of the
+    sales lack a known product, store or day, the job fails and the earlier marts stay in place.
+    Returns the findings, one ``value`` per ``section`` and ``item``.
     """
     warehouse = Warehouse(spark, target)
-    publish_exploration(open_tables(spark, source), warehouse)
+    publish_exploration(open_tables(spark, source), warehouse, max_unmatched_pct)
     return warehouse.read(FINDINGS)
 
 
-def publish_exploration(tables: Tables, warehouse: Warehouse) -> DataFrame:
+def publish_exploration(tables: Tables, warehouse: Warehouse, max_unmatched_pct: float | None = None) -> DataFrame:
     """Run the job, and return the `stored_daily_totals` for later steps to build on.
 
     All sums and counts come from one pass over the sales; distinct ids and outliers need their own.
@@ -69,6 +77,8 @@ def publish_exploration(tables: Tables, warehouse: Warehouse) -> DataFrame:
                 tables.inventory.count,
             ],
         )
+        if max_unmatched_pct is not None:
+            _require_matches(counts.transactions, tables.sales.count(), max_unmatched_pct)
         nulls = {name: counts[f"null_{name}"] for name in CHECKED_FOR_NULLS}
         quality = {
             "sales_rows": counts.transactions,
@@ -118,6 +128,12 @@ def _checked_totals(tables: Tables) -> tuple[DataFrame, Row]:
     return daily, overall.first()
 
 
+def _require_matches(matched_rows: int, all_rows: int, max_unmatched_pct: float) -> None:
+    unmatched = all_rows - matched_rows
+    if 100 * unmatched > max_unmatched_pct * all_rows:
+        raise QualityError(f"{unmatched} of {all_rows} sales lack a known product, store or day")
+
+
 def _section(spark: SparkSession, name: str, values: dict[str, float | None]) -> DataFrame:
     figures = pa.array(values.values(), pa.float64())
     findings = pa.table({"section": [name] * len(values), "item": list(values), "value": figures})

@@ -25,11 +25,14 @@ RUN_LOG = "run_log"
 logger = logging.getLogger(__name__)
 
 
-def refresh_warehouse(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, source: Source, target: str | None = None, max_unmatched_pct: float | None = None
+) -> DataFrame:
     """Reload the star schema, redefine the views, and rebuild the marts, the findings and the forecast.
 
     Each step publishes its tables together and adds them to ``run_log``. A step that fails is
     logged and its error raised, so later steps do not run. Running again is always safe.
+    With ``max_unmatched_pct``, the marts are kept as they are if more sales than that match no product, store or day.
     Returns the main tables written, with their step and number of rows.
     """
     warehouse = Warehouse(spark, target)
@@ -40,7 +43,7 @@ def refresh_warehouse(spark: SparkSession, source: Source, target: str | None =
         loaded = Tables(warehouse.read)
         define_views(spark, loaded)
     with run.step("eda", MARTS):
-        daily_totals = publish_exploration(loaded, warehouse)
+        daily_totals = publish_exploration(loaded, warehouse, max_unmatched_pct)
     with run.step("forecast", [FORECAST_OUTPUT]):
         publish_backtest(revenue_series(daily_totals), warehouse)
     return union_all(run.logged).select("table_name", "step", "row_count", "status")

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known
 from tillwise.functions.money import whole_total
-from tillwise.operators.execution import cached, materialize, union_all
-from tillwise.operators.joins import has_hot_key, lookup
+from tillwise.operators.execution import materialize, union_all
+from tillwise.operators.joins import attach, lookup
 from tillwise.sources.schemas import FOREIGN_KEYS, SALES_COLUMNS, STAR_SCHEMAS, ForeignKey, primary_key
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Replace, Warehouse
 
 VALIDATED_SALES = "validated_sales"
 QUARANTINED_SALES = "quarantined_sales"
+ACCEPTED = "accepted"
 
 # A product should be counted once per store and day.
 INVENTORY_GRAIN = ("date_id", "store_id", "product_id")
 
+_SALE_ID = "transaction_id"
+
 
 def primary_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Look for repeats in each table's primary key, and in the grain of the stock counts.
@@ -64,32 +67,51 @@ def enforce_sales_keys(spark: SparkSession, source: Source, target: str | None =
     Returns the rows of both tables, each with its ``status``.
     """
     tables = open_tables(spark, source)
-    sold_products = tables.sales.where(known("product_id")).select("product_id").distinct()
-    unknown_products = materialize(sold_products.join(tables.products, "product_id", "anti"))
-    found = F.lit(True)
-    status = (
-        F.when(F.col("variants") > 1, "conflicting_id")
-        .when(known("date_id") & F.isnull("known_date"), "unknown_date")
-        .when(known("store_id") & F.isnull("known_store"), "unknown_store")
-        .when(F.col("unknown_product"), "unknown_product")
-        .otherwise("accepted")
+    sales, accepted = tables.sales, F.col("status") == ACCEPTED
+
+    # A pass over the key columns finds the few doubtful ids. Only their rows are compared in full.
+    doubtful_ids = materialize(_ids_where(_with_status(tables, sales), (F.count("*") > 1) | ~F.bool_and(accepted)))
+    doubtful = materialize(_with_copies(lookup(sales, doubtful_ids, _SALE_ID, "semi")))
+    conflicts = _ids_where(doubtful, F.count("*") > 1).withColumn("conflict", F.lit("conflicting_id"))
+    settled = materialize(
+        _with_status(tables, lookup(doubtful, conflicts, _SALE_ID, "left")).select(
+            *SALES_COLUMNS, "copies", F.coalesce("conflict", "status").alias("status")
+        )
     )
-    distinct = _with_variants(tables.sales, "transaction_id")
-    checked = (
-        lookup(distinct, unknown_products.withColumn("unknown_product", found), "product_id", "left")
-        .join(tables.calendar.withColumn("known_date", found), "date_id", "left")
-        .join(tables.stores.withColumn("known_store", found), "store_id", "left")
-        .select(*SALES_COLUMNS, "copies", status.alias("status"))
+    undoubted = lookup(sales, doubtful_ids, _SALE_ID, "anti").select(
+        *SALES_COLUMNS, F.lit(1).alias("copies"), F.lit(ACCEPTED).alias("status")
     )
-    accepted = F.col("status") == "accepted"
+
     warehouse = Warehouse(spark, target)
-    with cached(checked):
-        warehouse.publish(
-            Replace(VALIDATED_SALES, checked.where(accepted)), Replace(QUARANTINED_SALES, checked.where(~accepted))
-        )
+    warehouse.publish(
+        Replace(VALIDATED_SALES, undoubted.unionByName(settled.where(accepted))),
+        Replace(QUARANTINED_SALES, settled.where(~accepted)),
+    )
     return warehouse.read(VALIDATED_SALES).unionByName(warehouse.read(QUARANTINED_SALES))
 
 
+def _with_status(tables: Tables, sales: DataFrame) -> DataFrame:
+    """Add a ``status`` that names the first foreign key that a sale breaks, if any."""
+    found = F.lit(True)
+    status = (
+        F.when(known("date_id") & F.isnull("date_found"), "unknown_date")
+        .when(known("store_id") & F.isnull("store_found"), "unknown_store")
+        .when(known("product_id") & F.isnull("product_found"), "unknown_product")
+        .otherwise(ACCEPTED)
+    )
+    return (
+        attach(sales, tables.products.withColumn("product_found", found), "product_found", how="left")
+        .join(tables.calendar.withColumn("date_found", found), "date_id", "left")
+        .join(tables.stores.withColumn("store_found", found), "store_id", "left")
+        .select(*sales.columns, status.alias("status"))
+    )
+
+
+def _ids_where(sales: DataFrame, aggregate: Column) -> DataFrame:
+    """The transaction ids over whose rows an aggregate is true."""
+    return sales.groupBy(_SALE_ID).agg(aggregate.alias("wanted")).where("wanted").select(_SALE_ID)
+
+
 def _orphan_counts(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
     child, key, parent = foreign_key
     size = F.col("count")
@@ -113,21 +135,3 @@ def _orphan_counts(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
 
 def _with_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
-def _with_variants(rows: DataFrame, key: str) -> DataFrame:
-    """The distinct rows with their ``copies``, and the number of distinct rows of their key as ``variants``.
-
-    One shuffle by key gives both numbers. Hot keys would crowd a task that way, so their rows are
-    spread by all columns instead, and learn their key's count from a broadcast of one row per hot key.
-    """
-
-    def by_key(even: DataFrame) -> DataFrame:
-        return _with_copies(even.repartition(key)).withColumn("variants", F.count("*").over(Window.partitionBy(key)))
-
-    is_hot = has_hot_key(rows, key)
-    if is_hot is None:
-        return by_key(rows)
-    hot = _with_copies(rows.where(is_hot))
-    variants = hot.groupBy(key).agg(F.count("*").alias("variants"))
-    return by_key(rows.where(~is_hot)).unionByName(hot.join(F.broadcast(variants), key))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import Value, column, known
 from tillwise.functions.money import exactly, money_total, whole_total
 from tillwise.operators.execution import materialize
-from tillwise.operators.joins import join_on_groups
+from tillwise.operators.joins import broadcast_if_small, join_on_groups
 from tillwise.operators.ordered import histogram, quantiles
 from tillwise.operators.scopes import SCOPE, is_overall, overall_and_by_category
 from tillwise.sales.totals import matched
@@ -69,15 +69,15 @@ def approx_revenue_fences(spark: SparkSession, source: Source, factor: float = F
     The numbers of rows, and of rows outside the estimated fences, are exact.
     """
     tables = open_tables(spark, source)
-    sales = matched(tables, tables.sales.where(known("revenue")), "category").select("category", "revenue")
+    sales = matched(tables, tables.sales.where(known("revenue")), "category")
+    sales = sales.select("category", F.col("revenue").cast("double"))
     estimates = F.percentile_approx("revenue", list(QUARTILES.values()), QUARTILE_ACCURACY)
     quartiles = (
         overall_and_by_category(sales)
         .groupBy(*SCOPE)
         .agg(F.count("*").alias("sales_rows"), estimates[0].alias("q1"), estimates[1].alias("q3"))
     )
-    figures = (F.col(name).cast("double") for name in ("q1", "q3", "lower_bound", "upper_bound"))
-    fences = materialize(_with_fences(quartiles, factor).select(*SCOPE, "sales_rows", *figures))
+    fences = materialize(_with_fences(quartiles, factor))
     by_category = (
         _against_fences(sales, fences)
         .groupBy("category")
@@ -116,6 +116,6 @@ def _against_fences(rows: DataFrame, fences: DataFrame) -> DataFrame:
     """Add the category's fences, and whether the revenue is ``outside_overall`` and ``outside_category``."""
     overall = (fences.where(is_overall()).select(bound).scalar() for bound in ("lower_bound", "upper_bound"))
     own = fences.where(~is_overall()).select("category", "lower_bound", "upper_bound")
-    return rows.join(own, "category", "left").withColumns(
+    return rows.join(broadcast_if_small(own), "category", "left").withColumns(
         {"outside_overall": is_outside(*overall), "outside_category": is_outside("lower_bound", "upper_bound")}
     )

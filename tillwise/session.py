@@ -23,21 +23,28 @@ QUERY_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4m",
 }
 
+CLUSTER_DEFAULTS = {
+    # One stock count per store and product is too much stream state for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. What spark-submit or ``settings`` say about queries goes before the defaults."""
     builder = SparkSession.builder.appName("tillwise").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in (QUERY_DEFAULTS | _single_machine_defaults(spark)).items():
+    for name, value in (QUERY_DEFAULTS | _defaults_for_master(spark)).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
-def _single_machine_defaults(spark: SparkSession) -> dict[str, str]:
-    """One task per core for shuffles and for listing folders. A cluster's width is its operator's choice."""
+def _defaults_for_master(spark: SparkSession) -> dict[str, str]:
+    """One machine shuffles, and lists folders, with a task per core. A cluster's width is its operator's choice."""
     context = spark.sparkContext
     if not context.master.startswith("local"):
-        return {}
+        return CLUSTER_DEFAULTS
     widths = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
     return dict.fromkeys(widths, str(context.defaultParallelism))

@@ -48,7 +48,7 @@ def stream_store_daily_revenue(
 def stream_quality_monitor(
     spark: SparkSession, source: str, target: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep ``feed_quality``: per arrival day, the files and the rows that are repeated, late, incomplete or not positive.
+    """Keep ``feed_quality``: each arrival day's files, and its repeated, late, incomplete and non-positive rows.
 
     A row is repeated unless it is the first of its transaction in the whole feed.
     """
@@ -83,7 +83,8 @@ def _update_totals(batch: DataFrame, update: Update) -> None:
         .where(F.col("transactions") > 0)
     )
     with cached(changes):
-        update.write(Append(TRANSACTION_VERSIONS, changes.select(_KEY, "after.*")), Replace(STORE_DAILY_REVENUE, totals))
+        new_versions = changes.select(_KEY, "after.*")
+        update.write(Append(TRANSACTION_VERSIONS, new_versions), Replace(STORE_DAILY_REVENUE, totals))
 
 
 def _update_quality(batch: DataFrame, update: Update) -> None:
