@@ -20,7 +20,6 @@ from tillwise.sources.warehouse import Warehouse
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     local = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

@@ -60,6 +60,11 @@ def test_curve_of_two_days_stays_near_them(days, actual):
     assert (curve >= 0).all() and (curve <= 3 * max(0, *actual)).all()
 
 
+def test_growth_is_not_carried_to_a_mistyped_year():
+    days = np.arange(800)
+    assert seasonal_curve(days, 100 * 1.2 ** (days / 365), np.array([3_000_000])) < 300
+
+
 def test_raking_reproduces_an_exact_product():
     rows, columns = np.array([0, 0, 1, 1, 2]), np.array([0, 1, 0, 1, 1])
     actual = np.array([1.0, 20.0, 300.0])[rows] * np.array([2.0, 3.0])[columns]

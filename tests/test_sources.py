@@ -52,6 +52,16 @@ def test_only_the_named_partitions_are_replaced(spark, warehouse):
     assert warehouse.read("days", [MONDAY]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize(("partition_by", "files"), [(None, 1), ("day", 2)])
+def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, partition_by, files):
+    for amount in range(3):
+        warehouse.publish(Append("days", dated(spark, (MONDAY, amount), (None, amount)), partition_by))
+    before = warehouse.read("days")
+    warehouse.compact("days")
+    assert_same_rows(warehouse.read("days"), before)
+    assert len(warehouse.read("days").inputFiles()) == files
+
+
 def test_missing_tables_are_errors(spark, warehouse, tmp_path):
     with pytest.raises(KeyError, match="fact_sales"):
         warehouse.read("fact_sales")

@@ -33,15 +33,19 @@ READING_ORDER = {
     "product_sales_slowdown": ["pct_of_usual"],
     "reorder_alerts_view": ["-date_id", "-units_short"],
     "reorder_quantities": ["store_id", "product_id", "date_id"],
+    "reorder_level_review": ["-level_gap"],
     "revenue_at_risk": ["-revenue_at_risk"],
     "revenue_outliers": ["-revenue"],
     "seasonal_demand": ["month", "-total_units"],
     "slow_movers": ["units_sold"],
+    "stock_transfer_plan": ["-units"],
+    "stockout_episodes": ["-days_short"],
     "stockout_risk": ["stock_coverage_ratio"],
     "store_pair_revenue": ["-revenue_diff"],
     "store_revenue_quartiles": ["-total_revenue"],
     "store_scorecard": ["-total_revenue"],
     "store_type_profitability": ["-total_revenue"],
+    "supplier_dependence": ["-total_revenue"],
     "supplier_stockouts": ["-stockout_rate_pct"],
     "top_margin_products": ["-margin_pct"],
     "top_products_by_category_region": ["category", "region", "rnk"],

@@ -66,6 +66,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command("sql", _run_sql, _run_sql).add_argument("statement")
     add_command("table", _read_table, _read_table).add_argument("name")
+    add_command("compact", _compact, _compact).add_argument("names", nargs="+")
     for name, job in JOBS.items():
         command = add_command(name, job, _run_job)
         for parameter in _parameters(job):
@@ -95,6 +96,14 @@ def _read_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Warehouse(spark, options.source).read(options.name)
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of tables in a warehouse. Run it while no job writes to them."""
+    warehouse = Warehouse(spark, options.source)
+    for name in options.names:
+        warehouse.compact(name)
+    return warehouse.row_counts(set(options.names))
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.where:
         result = result.where(options.where)

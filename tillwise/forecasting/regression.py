@@ -11,6 +11,8 @@ DAYS_PER_YEAR = 365.25
 YEARLY_HARMONICS = 10
 # The trend may bend this many years before the last day of the history.
 TREND_BENDS = (0.5, 1.0, 1.5, 2.0)
+# It is carried forward for at most this many years, and stays level after that.
+TREND_REACH = 2.0
 
 # How large each effect on the logarithm of demand usually is. A short or noisy series is pulled
 # towards no effect, a long and clear one hardly at all.
@@ -70,7 +72,7 @@ def raked(actual: np.ndarray, groupings: list[np.ndarray], tolerance: float = 1e
 def _terms(days_from_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The regression's columns for the given days, and the penalty on each."""
     years = days_from_end / DAYS_PER_YEAR
-    terms = [(np.ones_like(years), np.inf), (years, USUAL_YEARLY_GROWTH)]
+    terms = [(np.ones_like(years), np.inf), (np.minimum(years, TREND_REACH), USUAL_YEARLY_GROWTH)]
     terms += [(np.minimum(years + bend, 0), USUAL_BEND) for bend in TREND_BENDS]
     terms += [(days_from_end % 7 == weekday, USUAL_WEEKDAY_EFFECT) for weekday in range(7)]
     terms += [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import date_literal
 from tillwise.functions.columns import is_one_of
 from tillwise.operators.execution import materialize
-from tillwise.operators.joins import lookup, with_keys_of
+from tillwise.operators.joins import in_key_range_of, lookup, with_keys_of
 from tillwise.operators.versions import newest, successions
 from tillwise.sales.marts import daily_sales_of
 from tillwise.sources.schemas import DELIVERY_ORDER, MONTH_PARTITION, SALES_COLUMNS
@@ -77,7 +77,8 @@ def incremental_daily_sales_mart(
         nothing_applied = Replace(APPLIED_DELIVERIES, feed.where("false"))
         warehouse.publish(Replace(CURRENT_DAILY_SALES, mart, "date_id"), nothing_applied)
 
-    pending = feed.join(warehouse.read(APPLIED_DELIVERIES), "delivery_id", "anti")
+    applied = in_key_range_of(warehouse.read(APPLIED_DELIVERIES), feed, "delivery_id")
+    pending = feed.join(applied, "delivery_id", "anti")
     arrival_day = F.to_date("arrived_at")
     days = sorted(_distinct_dates(pending.withColumn("arrival_day", arrival_day), "arrival_day"))
     days_per_batch = max(1, ceil(len(days) / batches))
@@ -95,12 +96,7 @@ def apply_to_daily_mart(tables: Tables, warehouse: Warehouse, batch: DataFrame)
         applied = warehouse.read(APPLIED_DELIVERIES).unionByName(batch)
         versions = tables.sales.unionByName(applied.select(*SALES_COLUMNS))
         dates = _distinct_dates(with_keys_of(versions, batch, _KEY), "date_id") - {None}
-
-        touched = is_one_of("date_id", dates)
-        loaded = tables.sales_between(min(dates, default=None), max(dates, default=None)).where(touched)
-        not_superseded = lookup(loaded, applied.select(_KEY).distinct(), _KEY, "anti")
-        delivered = newest(applied, [_KEY], DELIVERY_ORDER).where(touched).select(*SALES_COLUMNS)
-        mart = _one_file_per_date(daily_sales_of(tables, not_superseded.unionByName(delivered)))
+        mart = _one_file_per_date(daily_sales_of(tables, _current_sales_on(dates, tables, applied)))
         audit = batch.select(
             F.current_timestamp().alias("refreshed_at"),
             F.count("*").alias("delivered_rows"),
@@ -113,6 +109,16 @@ def apply_to_daily_mart(tables: Tables, warehouse: Warehouse, batch: DataFrame)
         )
 
 
+def _current_sales_on(dates: set[date], tables: Tables, applied: DataFrame) -> DataFrame:
+    """The sales that lie on the given dates once the applied deliveries have replaced their earlier versions."""
+    on_dates = is_one_of("date_id", dates)
+    loaded = tables.sales_between(min(dates, default=None), max(dates, default=None)).where(on_dates)
+    candidates = loaded.select(_KEY).unionByName(applied.where(on_dates).select(_KEY))
+    deliveries = in_key_range_of(applied, candidates, _KEY)
+    not_replaced = lookup(loaded, deliveries.select(_KEY).distinct(), _KEY, "anti")
+    return not_replaced.unionByName(newest(deliveries, [_KEY], DELIVERY_ORDER).where(on_dates).select(*SALES_COLUMNS))
+
+
 def _with_month(sales: DataFrame) -> DataFrame:
     return sales.withColumn(MONTH_PARTITION, F.trunc("date_id", "month"))
 

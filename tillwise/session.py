@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Takes effect only if Python starts the JVM; spark-submit has its own option.
+    "spark.driver.memory": "4g",
     # A refresh compiles several hundred classes, many of them more than once if the cache is small.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs several JVM round trips each.

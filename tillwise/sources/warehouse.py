@@ -134,6 +134,7 @@ class Warehouse:
                 before = state["tables"].get(change.table, {"folders": []})["folders"]
                 state["tables"][change.table] = {
                     "format": change.file_format,
+                    "partition_by": change.partition_by,
                     "schema": change.rows.schema.jsonValue(),
                     "folders": [folder for folder in before if change.keeps(folder)] + written.folders,
                 }
@@ -151,6 +152,13 @@ class Warehouse:
         with self.update() as update:
             return update.replace(table, rows)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small batches have added to, into files of the usual size."""
+        entry = self._entry(table)
+        partition_by = entry["partition_by"]
+        rows = self.read(table).hint("rebalance", *([partition_by] if partition_by else []))
+        self.publish(Replace(table, rows, partition_by, entry["format"]))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier or unfinished writes that no table needs; housekeeping may clear them."""
         unused = []
