@@ -170,6 +170,16 @@ def test_forward_forecast_beats_last_year(spark, request, tables):
     assert totals.forecast_revenue.to_numpy() == pytest.approx(totals.revenue.to_numpy(), rel=0.3)
 
 
+@pytest.mark.parametrize("tables", ["small", "awkward"])
+def test_plan_prices_the_forward_forecast_at_the_cost_ratio_of_all_sales(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    plan = forecasting.quarterly_inventory_plan(spark, folder)
+    assert_meets_definition(plan.select("category", "cost_ratio", "stock_value"), "cost_ratio_and_stock_value", folder)
+    forecast = forecasting.forecast_next_quarter(spark, folder)
+    totals = forecast.groupBy("category").agg(F.sum("forecast_revenue").alias("forecast_revenue"))
+    assert_same_rows(plan.select(*totals.columns), totals)
+
+
 def test_plan_counts_idle_days_and_subtracts_current_stock(spark, make_tables):
     days = days_from(date(2023, 1, 1), 800)
     folder = make_tables(

@@ -152,3 +152,13 @@ def test_a_moved_sale_rewrites_its_old_and_new_date_and_no_other(spark, make_tab
     assert by_key(mart, "date_id", "total_revenue") == {quiet: 10, moved_to: 25}
     assert warehouse.read(CURRENT_DAILY_SALES, [quiet]).inputFiles() == untouched
     assert warehouse.read(REFRESH_AUDIT).first().dates_rebuilt == 2
+
+
+def test_a_correction_touches_only_the_dates_of_the_version_it_replaces(spark, make_tables, warehouse):
+    first, second, outdated = (DAY.replace(day=day) for day in (20, 21, 22))
+    feed = [delivery(1, 1, 1, date_id=first), delivery(2, 1, 2, date_id=second), delivery(3, 1, 0, date_id=outdated)]
+    for row in feed:
+        folder = make_tables(fact_sales=[sale(1)], sales_feed=[row])
+        mart = ingest.incremental_daily_sales_mart(spark, folder, warehouse.root)
+    assert by_key(mart, "date_id", "transactions") == {second: 1}
+    assert [row.dates_rebuilt for row in warehouse.read(REFRESH_AUDIT).orderBy("refreshed_at").collect()] == [2, 2, 0]

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.forecasting.model import revenue_forecast
-from tillwise.forecasting.series import HORIZON_DAYS, categorized_sales, daily_revenue, long_enough, with_idle_days
+from tillwise.forecasting.series import HORIZON_DAYS, daily_revenue, long_enough, with_idle_days
 from tillwise.functions.calendar import date_literal
 from tillwise.functions.columns import known
 from tillwise.functions.money import money_or_zero, money_total, ratio
 from tillwise.functions.stock import stock_at_cost
 from tillwise.inventory.positions import latest_counts
 from tillwise.operators.execution import materialize
+from tillwise.operators.joins import attach
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse
 
@@ -31,12 +32,12 @@ def forecast_next_quarter(
 def quarterly_inventory_plan(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Budget each category's purchases: the cost of its forecast sales, less the stock that the stores hold.
 
-    Revenue is turned into cost at the category's past ratio of the two.
+    Revenue is turned into cost at the category's past ratio of the two, undated sales included.
     """
     tables = open_tables(spark, source)
     costed = known("revenue", "cost")
-    series = materialize(
-        categorized_sales(tables)
+    days = materialize(
+        attach(tables.sales, tables.products.where(known("category")), "category")
         .groupBy("category", "date_id")
         .agg(
             money_total("revenue").alias("revenue"),
@@ -44,7 +45,7 @@ def quarterly_inventory_plan(spark: SparkSession, source: Source, horizon_days:
             F.sum(F.when(costed, F.col("revenue"))).alias("costed_revenue"),
         )
     )
-    cost_ratios = series.groupBy("category").agg(ratio(F.sum("cost"), F.sum("costed_revenue")).alias("cost_ratio"))
+    cost_ratios = days.groupBy("category").agg(ratio(F.sum("cost"), F.sum("costed_revenue")).alias("cost_ratio"))
     stock = (
         latest_counts(tables.inventory)
         .where(F.col("stock_on_hand") > 0)
@@ -54,7 +55,7 @@ def quarterly_inventory_plan(spark: SparkSession, source: Source, horizon_days:
     )
     shortfall = F.col("planned_cost") - F.col("stock_value")
     return (
-        _look_ahead(tables, series, horizon_days)
+        _look_ahead(tables, days.where(known("date_id")), horizon_days)
         .groupBy("category")
         .agg(F.sum("forecast_revenue").alias("forecast_revenue"))
         .join(cost_ratios, "category")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_literal
-from tillwise.functions.columns import is_one_of
+from tillwise.functions.columns import is_one_of, named
 from tillwise.operators.execution import materialize
 from tillwise.operators.joins import in_key_range_of, lookup, with_keys_of
 from tillwise.operators.versions import newest, successions
@@ -90,13 +90,13 @@ def incremental_daily_sales_mart(
 
 
 def apply_to_daily_mart(tables: Tables, warehouse: Warehouse, batch: DataFrame) -> None:
-    """Rebuild the dates on which a batch's transactions lie now or lay in any earlier version."""
+    """Rebuild the dates that a batch touches, and record the batch as applied in the same step."""
+    earlier = warehouse.read(APPLIED_DELIVERIES)
     with warehouse.update() as update:
         batch = update.append(APPLIED_DELIVERIES, batch)
-        applied = warehouse.read(APPLIED_DELIVERIES).unionByName(batch)
-        versions = tables.sales.unionByName(applied.select(*SALES_COLUMNS))
-        dates = _distinct_dates(with_keys_of(versions, batch, _KEY), "date_id") - {None}
-        mart = _one_file_per_date(daily_sales_of(tables, _current_sales_on(dates, tables, applied)))
+        dates = _touched_dates(tables.sales, earlier, batch)
+        sales = _current_sales_on(dates, tables, earlier.unionByName(batch))
+        mart = _one_file_per_date(daily_sales_of(tables, sales))
         audit = batch.select(
             F.current_timestamp().alias("refreshed_at"),
             F.count("*").alias("delivered_rows"),
@@ -109,6 +109,24 @@ def apply_to_daily_mart(tables: Tables, warehouse: Warehouse, batch: DataFrame)
         )
 
 
+def _touched_dates(loaded: DataFrame, earlier: DataFrame, batch: DataFrame) -> set[date]:
+    """The dates that a batch brings a sale to or takes one from. Deliveries that are outdated touch none."""
+    version = F.struct(*DELIVERY_ORDER, "date_id")
+    history = loaded.select(_KEY, "date_id").unionByName(
+        earlier.select(_KEY, version.alias("before"), version.alias("after")), allowMissingColumns=True
+    )
+    changes = (
+        with_keys_of(history, batch, _KEY)
+        .unionByName(batch.select(_KEY, version.alias("after")), allowMissingColumns=True)
+        .groupBy(_KEY)
+        .agg(*named(loaded_dates=F.collect_set("date_id"), before=F.max("before"), after=F.max("after")))
+        .where(~F.equal_null("before", "after"))
+    )
+    old_dates = F.when(F.isnull("before"), F.col("loaded_dates")).otherwise(F.array("before.date_id"))
+    dates = changes.select(F.explode(F.array_append(old_dates, F.col("after.date_id"))).alias("date_id"))
+    return _distinct_dates(dates, "date_id") - {None}
+
+
 def _current_sales_on(dates: set[date], tables: Tables, applied: DataFrame) -> DataFrame:
     """The sales that lie on the given dates once the applied deliveries have replaced their earlier versions."""
     on_dates = is_one_of("date_id", dates)
