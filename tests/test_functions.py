@@ -42,9 +42,10 @@ def test_ratios_are_rounded_once_from_the_exact_value(spark, places):
             assert side == (exact > 0.125) - (exact < 0.125)
 
 
-@pytest.mark.parametrize("safety_rate", [0.0, 0.2, 0.25, 1.5])
+@pytest.mark.parametrize("safety_rate", [0.0, 0.2, 0.25, 1 / 3, 1.5])
 def test_order_quantity_rounds_halves_up_and_is_never_negative(spark, safety_rate):
-    cases = list(product([None, 0, 2, 7, 14, 2**31 - 1], [None, 0, 3, 7, 21], [None, -(2**31), 0, 2, 500]))
+    levels, lead_times = [None, -3, 0, 2, 7, 14, 2**31 - 1], [None, 0, 3, 7, 21, 2**31 - 1]
+    cases = list(product(levels, lead_times, [None, -(2**31), 0, 2, 500]))
     rows = spark.createDataFrame(cases, "reorder_level int, lead_time_days int, stock_on_hand int")
     for level, lead_time, stock, quantity in rows.select("*", order_quantity(safety_rate)).collect():
         if None in (level, lead_time, stock):

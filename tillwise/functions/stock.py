@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwise.functions.money import exactly
+
 # A reorder level is set to this many days of planned demand.
 DAYS_IN_REORDER_LEVEL = 7
 # The buffer that an order adds, as a share of the reorder level.
@@ -38,12 +38,10 @@ def planned_daily_demand() -> Column:
 def order_quantity(safety_rate: float = SAFETY_RATE) -> Column:
     """Demand during the lead time plus safety stock, less the stock; rounded, and at least 0.
 
-    The terms are brought to one denominator, so whole-number arithmetic rounds halves exactly.
+    The terms are added up in sevenths of a unit, so the one division is exact and halves round up.
     """
-    rate = Fraction(str(safety_rate))
-    denominator = DAYS_IN_REORDER_LEVEL * rate.denominator
-    level, lead_time, stock = (
-        F.col(name).cast("long") for name in ("reorder_level", "lead_time_days", "stock_on_hand")
-    )
-    need = level * (lead_time * rate.denominator + DAYS_IN_REORDER_LEVEL * rate.numerator) - stock * denominator
-    return F.when(need < 0, 0).otherwise(F.call_function("div", 2 * need + denominator, F.lit(2 * denominator)))
+    level, days = F.col("reorder_level"), DAYS_IN_REORDER_LEVEL
+    uncovered_demand = level.cast("long") * F.col("lead_time_days") - F.col("stock_on_hand").cast("long") * days
+    safety_and_rounding = F.floor((level * exactly(safety_rate) + exactly(0.5)) * days).cast("long")
+    sevenths = uncovered_demand + safety_and_rounding
+    return F.when(sevenths < 0, 0).otherwise(F.call_function("div", sevenths, F.lit(days)))
