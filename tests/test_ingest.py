@@ -22,6 +22,7 @@ from tillwise import ingest
 from tillwise.ingest.csv_load import LOAD_LOG, REJECTED_LINES
 from tillwise.ingest.merges import REJECTED_INVENTORY_LINES, REJECTED_PRODUCT_LINES
 from tillwise.ingest.sales_feed import CURRENT_DAILY_SALES, REFRESH_AUDIT
+from tillwise.sales import daily_sales_mart
 from tillwise.sources.schemas import STAR_SCHEMAS
 from tillwise.sources.tables import Tables, open_tables, star_table
 
@@ -162,3 +163,28 @@ def test_a_correction_touches_only_the_dates_of_the_version_it_replaces(spark, m
         mart = ingest.incremental_daily_sales_mart(spark, folder, warehouse.root)
     assert by_key(mart, "date_id", "transactions") == {second: 1}
     assert [row.dates_rebuilt for row in warehouse.read(REFRESH_AUDIT).orderBy("refreshed_at").collect()] == [2, 2, 0]
+
+
+def test_a_night_of_deliveries_is_applied_to_a_loaded_warehouse(spark, make_tables, warehouse, tmp_path):
+    loaded = open_tables(spark, make_tables(fact_sales=[sale(1), sale(2)], fact_inventory=[stock_count(1)]))
+    warehouse.publish(*(star_table(name, loaded[name]) for name in STAR_SCHEMAS))
+    drop, new_year = tmp_path / "drop", date(2026, 1, 2)
+    feed = [delivery(1, 2, date_id=new_year, product_id=9, revenue=7)]
+    samples.write_table(drop / "sales_feed.parquet", "sales_feed", feed)
+    write_csv(drop / "dim_product_1.csv", "dim_product", [csv_line("dim_product", samples.product(9))])
+    write_csv(drop / "fact_inventory_1.csv", "fact_inventory", [csv_line("fact_inventory", stock_count(2))])
+
+    for job in (
+        ingest.merge_product_catalog,
+        ingest.merge_inventory_counts,
+        ingest.extend_calendar,
+        ingest.incremental_daily_sales_mart,
+        ingest.upsert_sales_feed,
+    ):
+        job(spark, str(drop), warehouse.root)
+
+    mart = warehouse.read(CURRENT_DAILY_SALES)
+    assert by_key(mart, "date_id", "total_revenue") == {DAY: 10, new_year: 7}
+    assert_same_rows(mart, daily_sales_mart(spark, warehouse.root))
+    assert warehouse.read("fact_inventory").count() == 2
+    assert ingest.extend_calendar(spark, warehouse.root, warehouse.root).isEmpty()

@@ -15,7 +15,7 @@ from tests.support import assert_same_rows, in_order, rows_of
 from tillwise.operators.execution import cached, concurrently, materialize
 from tillwise.operators.joins import compare_members, fits_broadcast, has_hot_key, lookup, sum_through
 from tillwise.operators.ordered import histogram, quantiles, ranked, tile_of
-from tillwise.operators.versions import newest, oldest, signed_rows, successions
+from tillwise.operators.versions import newest, oldest, signed_rows, successions, with_keys_of
 from tillwise.sources.tables import open_tables
 
 
@@ -76,6 +76,14 @@ def test_only_frequent_keys_are_hot(spark):
     assert has_hot_key(rows, "id") is None
 
 
+@pytest.mark.parametrize("wanted", [slice(0), slice(1), slice(0, None, 2), slice(None)])
+def test_ids_are_found_however_they_are_scattered(spark, wanted):
+    ids = [-(2**63), 0, 2**63 - 1, 2**63 - 2, *(sign * 2**power for sign in (1, -1) for power in range(63))]
+    history = spark.createDataFrame(zip([*ids, *ids, None]), "id long")
+    batch = spark.createDataFrame(zip([*ids[wanted], None]), "id long")
+    assert rows_of(with_keys_of(history, batch, "id")) == sorted(zip(2 * ids[wanted]))
+
+
 def test_sum_through_is_the_same_on_both_ways(spark, awkward, request):
     tables = open_tables(spark, awkward)
     arguments = tables.sales, tables.products, ["store_id", "category"]

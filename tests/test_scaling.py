@@ -13,6 +13,7 @@ from tillwise import inventory, plans, sales
 from tillwise.catalog import JOBS
 from tillwise.operators import joins
 from tillwise.operators.ordered import running_totals
+from tillwise.operators.versions import near_keys_of
 from tillwise.sources.tables import open_tables, star_table
 
 
@@ -55,6 +56,12 @@ def test_a_period_reaches_the_scan_and_prunes_the_other_months(spark, tiny, ware
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(date_id,2024-02-29\)", scan)
 
 
+def test_one_old_correction_does_not_bring_back_all_history(spark):
+    history = spark.range(0, 10**9, 1000)
+    batch = history.where("id = 5000 OR id >= 999000000")
+    assert near_keys_of(history, batch, "id").count() == batch.count() == 1001
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, tiny):
     assert re.search(r"rank\(.*\), 5, Partial", plan_of(sales.top_products_by_category_region(spark, tiny)))
 

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, rows_of, stop_at_publication
 from tillwise.sources.csv_files import write_export
 from tillwise.sources.schemas import STAR_SCHEMAS
 from tillwise.sources.storage import scratch_folder, shared_folder
-from tillwise.sources.tables import open_tables
+from tillwise.sources.tables import Tables, open_tables
 from tillwise.sources.warehouse import Append, Replace, ReplacePartitions
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -42,6 +42,14 @@ def test_one_failed_write_keeps_all_tables_as_they_were(spark, warehouse):
     assert warehouse.table_names() == ["first"] and warehouse.read("first").count() == 1
 
 
+def test_a_job_that_is_overtaken_publishes_on_top_of_the_other(spark, warehouse, monkeypatch):
+    outdated, current = [warehouse._latest()], warehouse._latest
+    warehouse.replace("first", spark.range(1))
+    monkeypatch.setattr(warehouse, "_latest", lambda: outdated.pop() if outdated else current())
+    warehouse.replace("second", spark.range(2))
+    assert rows_of(warehouse.row_counts(warehouse.table_names())) == [("first", 1), ("second", 2)]
+
+
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
     warehouse.publish(Replace("days", dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)), "day"))
     untouched = warehouse.read("days", [MONDAY]).inputFiles()
@@ -70,6 +78,14 @@ def test_missing_tables_are_errors(spark, warehouse, tmp_path):
             open_tables(spark, str(tmp_path))[name]
 
 
+def test_tables_may_come_from_the_catalog(spark, awkward):
+    session = spark.newSession()
+    open_tables(session, awkward).sales.createOrReplaceTempView("fact_sales")
+    tables = Tables(session.table)
+    assert "fact_sales" in tables and "sales_feed" not in tables
+    assert tables.last_sale_date == date(2025, 1, 31)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -47,11 +47,11 @@ def beside_forecast(revenue: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     """The comparison of `forecast_vs_actual`, from daily revenue per category."""
     series = materialize(with_split(revenue, horizon_days))
     return series.join(backtest(series, horizon_days), ["category", "date_id"], "full").select(
-        *("category", "date_id"),
+        "category", "date_id",
         F.col("revenue").alias("actual_revenue"),
         (F.col("date_id") > over_series(F.max("split_date"))).alias("is_holdout"),
         F.isnotnull("forecast_revenue").alias("has_forecast"),
-        *("forecast_revenue", "forecast_lower", "forecast_upper"),
+        "forecast_revenue", "forecast_lower", "forecast_upper",
         F.col("revenue").between(F.col("forecast_lower"), F.col("forecast_upper")).alias("within_band"),
     )
 

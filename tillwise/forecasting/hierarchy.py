@@ -40,7 +40,7 @@ def store_category_forecast(spark: SparkSession, source: Source, horizon_days: i
     category = Window.partitionBy("category")
     share = F.coalesce(ratio("forecast", F.sum("forecast").over(category)), F.lit(0.0))
     return stores.select(
-        *("store_id", "category"),
+        "store_id", "category",
         money("after_cut").alias("actual_revenue"),
         (share * F.col("category_forecast")).alias("forecast_revenue"),
     ).withColumn("category_forecast_revenue", F.sum("forecast_revenue").over(category))
@@ -100,7 +100,7 @@ def _category_curves(days: DataFrame, cut: date | None, horizon_days: int) -> Da
     just_before = F.col("expected") * _weight(age) * DAYS_BEFORE_FIRST_SALE
     return materialize(
         fit_and_extend(history, horizon_days).select(
-            *("category", "date_id"),
+            "category", "date_id",
             (since + just_before).alias("category_since"),
             over_series(F.sum(F.when(age < 0, F.col("expected")))).alias("category_forecast"),
         )

@@ -1 +1 @@
-"""Column expressions: money, calendar, stock, statistics and CSV records."""
+"""Column expressions: money, calendar, stock and statistics."""

@@ -1,4 +1,4 @@
-"""Correlation and regression from sums that add up across any grouping.
+"""Statistics from counts and sums that add up across any grouping.
 
 A report can therefore aggregate by product before it joins the catalog, and pool afterwards.
 """
@@ -19,6 +19,15 @@ RATE_UNITS = 1000
 # A spread below this share of the sum of squares is floating-point residue of a constant.
 _RESIDUE = 1e-13
 
+# A band spans about 0.4 % of its values, so even 38 digits make under 50,000 bands.
+BANDS_PER_E_FOLD = 256
+
+
+def band_of(value: Value) -> Column:
+    """The number of the narrow band that a value lies in. A greater value never lies in a lower band."""
+    number = column(value).cast("double")
+    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E_FOLD)
+
 
 def whole_rate(rate: Value) -> Column:
     """A rate in thousandths. Sums of whole numbers do not depend on the order of the rows."""

@@ -13,8 +13,7 @@ from tillwise.functions.calendar import calendar_attributes, each_day
 from tillwise.functions.columns import known
 from tillwise.ingest.records import accepted, read_records, rejected
 from tillwise.operators.execution import cached, union_all
-from tillwise.operators.joins import with_keys_of
-from tillwise.operators.versions import newest, oldest
+from tillwise.operators.versions import newest, oldest, with_keys_of
 from tillwise.sources.schemas import LINE_ORDER, MONTH_PARTITION
 from tillwise.sources.tables import Source, Tables, by_month, open_tables, star_table
 from tillwise.sources.warehouse import Append, Replace, Warehouse
@@ -79,9 +78,11 @@ def extend_calendar(spark: SparkSession, source: Source, target: str | None = No
 
     Without this, sales on a day that the calendar lacks drop out of every report that joins it.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    warehouse = Warehouse(spark, target)
+    tables = open_tables(spark, source).completed_from(warehouse)
     calendar = current_table(tables, warehouse, "dim_date")
-    dates = union_all(tables[name].select("date_id") for name in ("fact_sales", "fact_inventory", "sales_feed"))
+    feed = [tables["sales_feed"]] if "sales_feed" in tables else []
+    dates = union_all(rows.select("date_id") for rows in (tables.sales, tables.inventory, *feed))
     years = dates.where(known("date_id")).select(
         F.explode(F.sequence(F.year(F.min("date_id")), F.year(F.date_add(F.max("date_id"), days_ahead)))).alias("year")
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import date_literal
 from tillwise.functions.columns import is_one_of, named
 from tillwise.operators.execution import materialize
-from tillwise.operators.joins import in_key_range_of, lookup, with_keys_of
-from tillwise.operators.versions import newest, successions
+from tillwise.operators.joins import lookup
+from tillwise.operators.versions import near_keys_of, newest, successions, with_keys_of
 from tillwise.sales.marts import daily_sales_of
 from tillwise.sources.schemas import DELIVERY_ORDER, MONTH_PARTITION, SALES_COLUMNS
 from tillwise.sources.tables import Source, Tables, by_month, open_tables, star_table
@@ -39,23 +39,19 @@ def upsert_sales_feed(spark: SparkSession, source: Source, target: str | None =
     tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
     feed = tables["sales_feed"].select(*SALES_COLUMNS, *DELIVERY_ORDER, F.lit(None).cast("string").alias("action"))
     is_loaded = warehouse.has("fact_sales")
-    stored = warehouse.read("fact_sales") if is_loaded else _with_month(tables.sales)
-    sales = stored.unionByName(feed.where("false"), allowMissingColumns=True)
+    sales = warehouse.read("fact_sales") if is_loaded else _with_month(tables.sales)
+    # A table that no feed has been merged into yet gains the delivery's columns here, as nulls.
+    sales = sales.unionByName(feed.where("false"), allowMissingColumns=True)
 
-    is_new = F.isnull("before") | (F.col("before.action") == "inserted")
-    winners = materialize(
-        successions(sales, feed, _KEY, DELIVERY_ORDER)
-        .select(_KEY, "after.*", "before")
-        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-        .select(*feed.columns)
-    )
-    months = _distinct_dates(with_keys_of(sales, winners, _KEY).unionByName(_with_month(winners)), MONTH_PARTITION)
+    winners = materialize(_winning_deliveries(sales, feed))
+    changed_rows = with_keys_of(sales, winners, _KEY).unionByName(_with_month(winners))
+    months = _distinct_dates(changed_rows, MONTH_PARTITION)
     touched = is_one_of(MONTH_PARTITION, months)
-    survivors = lookup(sales.where(touched).select(*feed.columns), winners.select(_KEY), _KEY, "anti")
+    merged = lookup(sales.where(touched).select(*feed.columns), winners.select(_KEY), _KEY, "anti").unionByName(winners)
+
     first_load = [] if is_loaded else [star_table("fact_sales", sales.where(~touched).select(*feed.columns))]
     warehouse.publish(
-        *first_load,
-        ReplacePartitions("fact_sales", by_month(survivors.unionByName(winners)), MONTH_PARTITION, partitions=months),
+        *first_load, ReplacePartitions("fact_sales", by_month(merged), MONTH_PARTITION, partitions=months)
     )
     return warehouse.read("fact_sales").select(*SALES_COLUMNS, F.coalesce("action", F.lit("kept")).alias("action"))
 
@@ -69,15 +65,18 @@ def incremental_daily_sales_mart(
     dimension was reloaded. Deliveries not yet applied are then worked off in up to ``batches``
     steps. Each step publishes its dates, its deliveries and its line in ``daily_sales_refreshes``
     together, so the next run repeats a step that was stopped and skips one that was finished.
+
+    If the feed is also merged into the sales table, run this first: it needs to see where a corrected sale was.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    warehouse = Warehouse(spark, target)
+    tables = open_tables(spark, source).completed_from(warehouse)
     feed = tables["sales_feed"]
     if rebuild or not warehouse.has(CURRENT_DAILY_SALES):
         mart = _one_file_per_date(daily_sales_of(tables, tables.sales))
         nothing_applied = Replace(APPLIED_DELIVERIES, feed.where("false"))
         warehouse.publish(Replace(CURRENT_DAILY_SALES, mart, "date_id"), nothing_applied)
 
-    applied = in_key_range_of(warehouse.read(APPLIED_DELIVERIES), feed, "delivery_id")
+    applied = near_keys_of(warehouse.read(APPLIED_DELIVERIES), feed, "delivery_id")
     pending = feed.join(applied, "delivery_id", "anti")
     arrival_day = F.to_date("arrived_at")
     days = sorted(_distinct_dates(pending.withColumn("arrival_day", arrival_day), "arrival_day"))
@@ -109,6 +108,17 @@ def apply_to_daily_mart(tables: Tables, warehouse: Warehouse, batch: DataFrame)
         )
 
 
+def _winning_deliveries(sales: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each transaction's last delivery if the sales hold nothing as new, with the ``action`` that it amounts to."""
+    is_new = F.isnull("before") | (F.col("before.action") == "inserted")
+    return (
+        successions(sales, feed, _KEY, DELIVERY_ORDER)
+        .select(_KEY, "after.*", "before")
+        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
+        .select(*feed.columns)
+    )
+
+
 def _touched_dates(loaded: DataFrame, earlier: DataFrame, batch: DataFrame) -> set[date]:
     """The dates that a batch brings a sale to or takes one from. Deliveries that are outdated touch none."""
     version = F.struct(*DELIVERY_ORDER, "date_id")
@@ -132,7 +142,7 @@ def _current_sales_on(dates: set[date], tables: Tables, applied: DataFrame) -> D
     on_dates = is_one_of("date_id", dates)
     loaded = tables.sales_between(min(dates, default=None), max(dates, default=None)).where(on_dates)
     candidates = loaded.select(_KEY).unionByName(applied.where(on_dates).select(_KEY))
-    deliveries = in_key_range_of(applied, candidates, _KEY)
+    deliveries = near_keys_of(applied, candidates, _KEY)
     not_replaced = lookup(loaded, deliveries.select(_KEY).distinct(), _KEY, "anti")
     return not_replaced.unionByName(newest(deliveries, [_KEY], DELIVERY_ORDER).where(on_dates).select(*SALES_COLUMNS))
 

@@ -34,7 +34,7 @@ def slow_movers(spark: SparkSession, source: Source, slow_below: int = 20, recen
         .join(tables.stores, "store_id")
         .join(tables.products, "product_id")
         .select(
-            *("store_id", "product_id", "store_name", "product_name", "category"),
+            "store_id", "product_id", "store_name", "product_name", "category",
             F.col("recent_units").alias(f"units_sold_{recent_days}d"),
         )
     )
@@ -60,7 +60,7 @@ def dead_stock_value(
     dead = products_with_recent_units(tables, recent_days).where(is_dead(dead_below))
     dead = materialize(dead.select("product_id", "product_name", "category", "unit_cost"))
     return lookup(stock_counts(tables, latest_only), dead, "product_id").select(
-        *("inventory_id", "date_id", "store_id", "product_name", "category", "stock_on_hand", "unit_cost"),
+        "inventory_id", "date_id", "store_id", "product_name", "category", "stock_on_hand", "unit_cost",
         value_of("stock_on_hand", "unit_cost").alias("dead_stock_value"),
     )
 

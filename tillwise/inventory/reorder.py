@@ -33,9 +33,9 @@ def reorder_alerts_view(spark: SparkSession, source: Source, latest_only: bool =
         _shortages(tables, latest_only)
         .join(tables.stores, "store_id")
         .select(
-            *("date_id", "store_name", "region", "product_name", "category", "stock_on_hand", "reorder_level"),
+            "date_id", "store_name", "region", "product_name", "category", "stock_on_hand", "reorder_level",
             units_short().alias("units_short"),
-            *("supplier_name", "lead_time_days"),
+            "supplier_name", "lead_time_days",
         )
     )
     alerts.createOrReplaceTempView(REORDER_ALERTS_VIEW)
@@ -52,8 +52,8 @@ def stockout_risk(
         .where(F.col("lead_time_days") >= min_lead_days)
         .join(tables.stores, "store_id")
         .select(
-            *("inventory_id", "date_id", "store_name", "product_name"),
-            *("stock_on_hand", "reorder_level", "lead_time_days"),
+            "inventory_id", "date_id", "store_name", "product_name",
+            "stock_on_hand", "reorder_level", "lead_time_days",
             rounded_ratio("stock_on_hand", "reorder_level").alias("stock_coverage_ratio"),
         )
     )
@@ -69,8 +69,8 @@ def reorder_quantities(
     """Suggest for every short count, in all stores or in one, an order that covers lead time and safety stock."""
     shortages = _shortages(open_tables(spark, source), latest_only).where(matches("store_id", store_id))
     return shortages.select(
-        *("inventory_id", "date_id", "store_id", "product_id", "product_name"),
-        *("stock_on_hand", "reorder_level", "lead_time_days"),
+        "inventory_id", "date_id", "store_id", "product_id", "product_name",
+        "stock_on_hand", "reorder_level", "lead_time_days",
         order_quantity(safety_rate).alias("suggested_reorder_qty"),
     )
 
@@ -78,8 +78,8 @@ def reorder_quantities(
 def reorder_calculator(spark: SparkSession, source: Source, safety_rate: float = SAFETY_RATE) -> DataFrame:
     """Say for the current stock of every store and product whether to reorder now, and how much."""
     return _current_stock(open_tables(spark, source)).select(
-        *("store_id", "product_id", "date_id", "product_name", "category"),
-        *("stock_on_hand", "reorder_level", "supplier_name", "lead_time_days"),
+        "store_id", "product_id", "date_id", "product_name", "category",
+        "stock_on_hand", "reorder_level", "supplier_name", "lead_time_days",
         planned_daily_demand().alias("avg_daily_demand"),
         order_quantity(safety_rate).alias("suggested_reorder_qty"),
         F.when(is_short(), REORDER_NOW).otherwise("OK").alias("action"),
@@ -116,7 +116,7 @@ def days_of_cover(spark: SparkSession, source: Source, recent_days: int = RECENT
         .join(tables.suppliers, "supplier_id")
         .where(known("stock_on_hand", "lead_time_days"))
         .select(
-            *("store_id", "product_id", "date_id", "stock_on_hand"),
+            "store_id", "product_id", "date_id", "stock_on_hand",
             units.alias(f"units_sold_{recent_days}d"),
             "lead_time_days",
             (units / days_in_window).alias("daily_velocity"),

@@ -59,7 +59,7 @@ def reorder_level_review(
         .join(_daily_demand(tables, demand_days), list(POSITION), "left")
         .fillna(0.0, ["daily_demand", "daily_std_dev"])
         .select(
-            *("store_id", "product_id", "reorder_level", "lead_time_days", "daily_demand", "daily_std_dev"),
+            "store_id", "product_id", "reorder_level", "lead_time_days", "daily_demand", "daily_std_dev",
             needed.alias("needed_level"),
             (needed - F.col("reorder_level")).alias("level_gap"),
         )

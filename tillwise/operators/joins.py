@@ -67,20 +67,6 @@ def has_hot_key(rows: DataFrame, key: str) -> Column | None:
     return is_one_of(key, hot_keys) if hot_keys else None
 
 
-def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a long history whose key occurs in a batch."""
-    return lookup(in_key_range_of(history, batch, key), batch.select(key).distinct(), key, "semi")
-
-
-def in_key_range_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a long history whose key lies between a batch's least and greatest.
-
-    Ids are usually given out in rising order, and then this rules out most files unread.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(lowest, highest))
-
-
 def attach(rows: DataFrame, dimension: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
     """Add attributes of a dimension, whose first column is its key, to the rows that match it."""
     key = dimension.columns[0]

@@ -16,11 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known, sums_of
+from tillwise.functions.statistics import band_of
 from tillwise.operators.joins import join_on_groups
 
-# A band spans about 0.4 % of its values, so even 38 digits make under 50,000 bands per group.
-BANDS_PER_E_FOLD = 256
-
 
 def ranked(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Rank rows within their group, the greatest value first and nulls last.
@@ -48,7 +46,7 @@ def running_totals(values: DataFrame, by: Sequence[str], value: str, measures: S
     Adds ``running_<measure>``, which includes the row itself, and ``group_<measure>``. As on a page
     of a ledger, each band opens with a line that brings the earlier bands' totals forward.
     """
-    banded = _with_band(values, value)
+    banded = values.withColumn("band", band_of(value))
     opening_lines = _band_totals(banded, by, measures, F.desc_nulls_last).select(
         *by,
         "band",
@@ -105,7 +103,7 @@ def quantiles(frequencies: DataFrame, by: Sequence[str], value: str, fractions:
         covered, places = under_ruler(share), max(0, -share.as_tuple().exponent)
         return F.sum(F.when(covered > 0, F.col(value) * covered.cast(f"decimal({places + 1},{places})")))
 
-    banded = _with_band(frequencies.where(known(value)).select(*by, value, "frequency"), value)
+    banded = frequencies.where(known(value)).select(*by, value, "frequency", band_of(value).alias("band"))
     wanted_bands = (
         _band_totals(banded, by, ["frequency"], F.asc)
         .fillna({"ahead_frequency": 0})
@@ -121,11 +119,6 @@ def quantiles(frequencies: DataFrame, by: Sequence[str], value: str, fractions:
     )
 
 
-def _with_band(values: DataFrame, value: str) -> DataFrame:
-    number = F.col(value).cast("double")
-    return values.withColumn("band", F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS_PER_E_FOLD))
-
-
 def _band_totals(
     banded: DataFrame, by: Sequence[str], measures: Sequence[str], order: Callable[[str], Column]
 ) -> DataFrame:

@@ -1,13 +1,21 @@
-"""Choosing one row per key, at once or batch by batch."""
+"""Choosing one row per key, at once or batch by batch against a long history."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import with_keys_of
+from tillwise.functions.columns import known
+from tillwise.functions.statistics import band_of
+from tillwise.operators.joins import lookup
+
+# A narrower gap between a batch's ids would hardly save a page of a file. The filter stays short.
+MIN_KEY_GAP = 100_000
+MAX_KEY_GAPS = 32
 
 Choice = Callable[[Column | str], Column]
 
@@ -48,6 +56,28 @@ def signed_rows(changes: DataFrame) -> DataFrame:
     return added.unionByName(changes.where(F.isnotnull("before")).select("before.*", F.lit(-1).alias("sign")))
 
 
+def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a long history whose key occurs in a batch."""
+    return lookup(near_keys_of(history, batch, key), batch.select(key).distinct(), key, "semi")
+
+
+def near_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the rows of a long history whose id occurs in a batch, by a filter that reaches the scan.
+
+    The filter is the batch's range of ids without its widest gaps. Ids are usually given out in
+    rising order, and then it rules out most files unread, even if the batch has a few very old ids.
+    """
+    bands = batch.where(known(key)).groupBy(band_of(key)).agg(F.min(key), F.max(key))
+    spans = sorted((lowest, highest) for _, lowest, highest in bands.collect())
+    if not spans:
+        return history.where("false")
+    gaps = [(before, after) for (_, before), (after, _) in pairwise(spans) if after - before > MIN_KEY_GAP]
+    near = F.col(key).between(spans[0][0], spans[-1][1])
+    for before, after in nlargest(MAX_KEY_GAPS, gaps, key=lambda gap: gap[1] - gap[0]):
+        near &= (F.col(key) <= before) | (F.col(key) >= after)
+    return history.where(near)
+
+
 def _version(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Column:
     """A row without its key, as a struct that compares by ``order``."""
     return F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))

@@ -48,7 +48,7 @@ def executive_summary(
 def _headlines(regions: DataFrame, categories: DataFrame, calculator: DataFrame) -> DataFrame:
     is_total = F.col("is_total")
     return regions.where(is_total).select(
-        *("total_revenue", "gross_profit", "margin", "total_units"),
+        "total_revenue", "gross_profit", "margin", "total_units",
         F.col("transactions").alias("total_transactions"),
         _best_selling(regions.where(~is_total), "region").alias("top_region"),
         _best_selling(categories, "category").alias("top_category"),

@@ -46,7 +46,7 @@ def discount_margin_erosion(spark: SparkSession, source: Source) -> DataFrame:
     )
     gross, net, cost = F.col("gross"), F.col("net"), F.col("cost")
     return sums.select(
-        *("category", "pricing_type", "transactions"),
+        "category", "pricing_type", "transactions",
         money(gross).alias("gross_revenue"),
         money(net).alias("net_revenue"),
         money(gross - net).alias("discount_given"),

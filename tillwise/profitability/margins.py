@@ -21,7 +21,7 @@ LOW_MARGIN = 0.15
 def store_performance_view(spark: SparkSession, source: Source) -> DataFrame:
     """Define ``vw_store_performance``: volume, revenue, cost, profit and margin of each store that has sold."""
     performance = totals_per_store(open_tables(spark, source)).select(
-        *("store_id", "store_name", "region", "store_type"),
+        "store_id", "store_name", "region", "store_type",
         F.col("transactions").alias("total_transactions"),
         F.col("units").alias("total_units_sold"),
         money("revenue").alias("total_revenue"),
@@ -40,7 +40,7 @@ def product_profitability_view(spark: SparkSession, source: Source) -> DataFrame
         totals(tables.sales, "product_id")
         .join(tables.products, "product_id")
         .select(
-            *("product_id", "product_name", "category"),
+            "product_id", "product_name", "category",
             F.col("units").alias("total_units_sold"),
             money("revenue").alias("total_revenue"),
             profit().alias("gross_profit"),
@@ -95,7 +95,7 @@ def scorecard_table(store_totals: DataFrame, inventory: DataFrame, low_margin: f
     above_median = (F.rank().over(lowest_first) - 1) * 2 >= stores
     earns_little = compare_ratio(gross_profit, revenue, low_margin).eqNullSafe(-1)
     return store_totals.join(stockouts, "store_id", "left").select(
-        *("store_id", "store_name", "region"),
+        "store_id", "store_name", "region",
         revenue.alias("total_revenue"),
         percent(gross_profit, revenue).alias("margin_pct"),
         F.rank().over(Window.partitionBy("region").orderBy(revenue.desc())).alias("rank_in_region"),

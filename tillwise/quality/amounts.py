@@ -18,9 +18,9 @@ def sales_measure_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List the sales whose revenue or cost is missing or does not follow from quantity, price and discount."""
     tables = open_tables(spark, source)
     audited = with_expected_amounts(tables.sales, tables.products).select(
-        *("transaction_id", "product_id", "revenue", "expected_revenue"),
+        "transaction_id", "product_id", "revenue", "expected_revenue",
         _departs("revenue", "expected_revenue").alias("revenue_wrong"),
-        *("cost", "expected_cost"),
+        "cost", "expected_cost",
         _departs("cost", "expected_cost").alias("cost_wrong"),
     )
     return audited.where(F.col("revenue_wrong") | F.col("cost_wrong"))
@@ -46,9 +46,9 @@ def product_catalog_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
     has_prefix = F.startswith("product_name", "expected_prefix").eqNullSafe(True)
     audited = products.select(
-        *("product_id", "product_name", "expected_prefix"),
+        "product_id", "product_name", "expected_prefix",
         (known("expected_prefix") & ~has_prefix).alias("name_wrong"),
-        *("unit_cost", "expected_unit_cost"),
+        "unit_cost", "expected_unit_cost",
         _departs("unit_cost", "expected_unit_cost").alias("cost_wrong"),
     )
     return audited.where(F.col("name_wrong") | F.col("cost_wrong"))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import known
+from tillwise.functions.columns import known, named
 from tillwise.functions.money import whole_total
-from tillwise.operators.execution import materialize, union_all
-from tillwise.operators.joins import attach, lookup
+from tillwise.operators.execution import concurrently, materialize, union_all
+from tillwise.operators.joins import attach, fits_broadcast, lookup
 from tillwise.sources.schemas import FOREIGN_KEYS, SALES_COLUMNS, STAR_SCHEMAS, ForeignKey, primary_key
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Replace, Warehouse
@@ -32,25 +33,28 @@ def primary_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     tables = open_tables(spark, source)
     keys = [(table, [primary_key(table)]) for table in STAR_SCHEMAS] + [("fact_inventory", INVENTORY_GRAIN)]
-    return union_all(
-        duplicate_counts(tables[table], key).select(
-            F.lit(table).alias("table_name"), F.lit(",".join(key)).alias("key_columns"), "*"
-        )
-        for table, key in keys
-    )
+
+    def audit(table: str, key: Sequence[str]) -> DataFrame:
+        label = named(table_name=F.lit(table), key_columns=F.lit(",".join(key)))
+        return duplicate_counts(tables[table], key).select(*label, "*")
+
+    return union_all(concurrently(spark, [partial(audit, table, key) for table, key in keys]))
 
 
 def duplicate_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row of counts that tell how far ``key`` is from identifying the rows of any DataFrame."""
-    by_key = _with_copies(rows).groupBy(*key).agg(F.sum("copies").alias("size"), F.count("*").alias("variants"))
-    size, has_key = F.col("size"), known(*key)
-    return by_key.agg(
-        whole_total(size).alias("row_count"),
-        whole_total(F.when(~has_key, size)).alias("null_key_rows"),
-        whole_total(F.when(has_key, size - 1)).alias("duplicate_rows"),
-        F.count_if(has_key & (size > 1)).alias("repeated_keys"),
-        F.count_if(has_key & (F.col("variants") > 1)).alias("conflicting_keys"),
+    overall = rows.agg(F.count("*").alias("row_count"), F.count_if(~known(*key)).alias("null_key_rows"))
+    by_key = (
+        _with_copies(_possible_repeats(rows.where(known(*key)), key))
+        .groupBy(*key)
+        .agg(
+            (F.sum("copies") - 1).alias("duplicate_rows"),
+            (F.sum("copies") > 1).cast("long").alias("repeated_keys"),
+            (F.count("*") > 1).cast("long").alias("conflicting_keys"),
+        )
     )
+    counts = overall.unionByName(by_key.drop(*key), allowMissingColumns=True)
+    return counts.agg(*(whole_total(name).alias(name) for name in counts.columns))
 
 
 def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -133,5 +137,14 @@ def _orphan_counts(tables: Tables, foreign_key: ForeignKey) -> DataFrame:
     )
 
 
+def _possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least the rows whose key occurs twice. A large table sheds the others by a shuffle of key hashes alone."""
+    if fits_broadcast(rows):
+        return rows
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("key_hash").count().where(F.col("count") > 1).select("key_hash"))
+    return lookup(hashed, repeated, "key_hash", "semi").drop("key_hash")
+
+
 def _with_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

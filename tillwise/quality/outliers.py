@@ -37,7 +37,7 @@ def revenue_outliers(spark: SparkSession, source: Source, factor: float = FENCE_
     fences = exact_fences(revenue_histogram(tables), [], factor).first()
     lower, upper = F.lit(fences.lower_bound), F.lit(fences.upper_bound)
     return matched(tables, tables.sales.where(is_outside(lower, upper)), "category").select(
-        *("transaction_id", "date_id", "store_id", "product_id", "category", "revenue"),
+        "transaction_id", "date_id", "store_id", "product_id", "category", "revenue",
         F.when(F.col("revenue") < lower, "low").otherwise("high").alias("side"),
         lower.cast("double").alias("lower_bound"),
         upper.cast("double").alias("upper_bound"),

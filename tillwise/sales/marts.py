@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known
 from tillwise.functions.money import money_or_zero, ratio
-from tillwise.sales.totals import matched, matched_totals, profit_or_zero, totals, units_or_zero
+from tillwise.operators.joins import attach
+from tillwise.sales.totals import matched, matched_totals, profit_or_zero, totals, units_or_zero, with_store_and_day
 from tillwise.sources.schemas import SALES_COLUMNS
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse
@@ -21,7 +22,6 @@ STORE_SUMMARY = "store_summary"
 CATEGORY_SUMMARY = "category_summary"
 CATEGORIES = "dim_category"
 
-DAILY_GRAIN = ("date_id", "store_id", "region", "category")
 STORE_ATTRIBUTES = ("store_name", "region", "store_type")
 
 
@@ -30,9 +30,9 @@ def enriched_sales(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     return matched(tables, tables.sales, "category", "product_name").select(
         *SALES_COLUMNS,
-        *("category", "product_name"),
-        *("region", "store_type", "store_name"),
-        *("year", "month", "month_name", "is_weekend", "is_festive_season"),
+        "category", "product_name",
+        "region", "store_type", "store_name",
+        "year", "month", "month_name", "is_weekend", "is_festive_season",
     )
 
 
@@ -63,13 +63,14 @@ def category_bridge(spark: SparkSession, source: Source, target: str | None = No
 
 def daily_sales_of(tables: Tables, sales: DataFrame) -> DataFrame:
     """The daily mart of the given sales rows."""
-    return daily_sales(totals(matched(tables, sales, "category"), *DAILY_GRAIN))
+    by_day = totals(attach(sales, tables.products, "category"), "date_id", "store_id", "category")
+    return daily_sales(with_store_and_day(tables, by_day))
 
 
 def daily_sales(daily_totals: DataFrame) -> DataFrame:
     """The daily mart, from totals per day, store, region and category."""
     return daily_totals.where(known("region", "category")).select(
-        *DAILY_GRAIN,
+        "date_id", "store_id", "region", "category",
         money_or_zero("revenue").alias("total_revenue"),
         units_or_zero().alias("total_units"),
         money_or_zero("cost").alias("total_cost"),

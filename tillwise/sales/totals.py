@@ -71,17 +71,22 @@ def stored_daily_totals(tables: Tables, **more_measures: Column) -> DataFrame:
 
 def matched(tables: Tables, sales: DataFrame, *product_attributes: str) -> DataFrame:
     """The sales whose product, store and day are all known, with the store's and the day's attributes."""
-    return _with_store_and_day(tables, attach(sales, tables.products, *product_attributes))
+    return with_store_and_day(tables, attach(sales, tables.products, *product_attributes))
 
 
 def matched_daily(tables: Tables, daily_totals: DataFrame) -> DataFrame:
     """The `stored_daily_totals` of the `matched` sales."""
-    return _with_store_and_day(tables, daily_totals.where("in_catalog"))
+    return with_store_and_day(tables, daily_totals.where("in_catalog"))
 
 
 def matched_totals(tables: Tables, sales: DataFrame, *by: str) -> DataFrame:
     """Totals of the `matched` sales, for groups so coarse that each product falls into only a few."""
-    return sum_through(_with_store_and_day(tables, sales), tables.products, by, **measures())
+    return sum_through(with_store_and_day(tables, sales), tables.products, by, **measures())
+
+
+def with_store_and_day(tables: Tables, rows: DataFrame) -> DataFrame:
+    """The sales or totals whose store and day are known, with the attributes of both."""
+    return rows.join(tables.stores, "store_id").join(tables.calendar, "date_id")
 
 
 def profit() -> Column:
@@ -97,7 +102,3 @@ def profit_or_zero() -> Column:
 def units_or_zero() -> Column:
     """The summed units; 0 if none is known."""
     return F.coalesce("units", F.lit(0))
-
-
-def _with_store_and_day(tables: Tables, sales: DataFrame) -> DataFrame:
-    return sales.join(tables.stores, "store_id").join(tables.calendar, "date_id")

@@ -91,7 +91,8 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
     finally:
         stream.close()
     if filesystem.exists(path) or not filesystem.rename(draft, path):
-        raise FileExistsError(file)
+        filesystem.delete(draft, False)
+        raise FileExistsError(file) if filesystem.exists(path) else OSError(f"Cannot create {file}")
 
 
 def _locate(spark: SparkSession, location: str):

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import date
 from functools import cache, cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,22 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return _declared_columns(self._load(name), name)
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            self[name]
+        except (FileNotFoundError, KeyError):
+            return False
+        except AnalysisException as error:
+            if error.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+            return False
+        return True
+
+    def completed_from(self, warehouse: Warehouse) -> Tables:
+        """These tables, and the warehouse's for any that are missing, as is usual in a folder of deliveries."""
+        stored = warehouse.table_names()
+        return Tables(lambda name: warehouse.read(name) if name in stored and name not in self else self._load(name))
+
     @property
     def sales(self) -> DataFrame:
         return self["fact_sales"]

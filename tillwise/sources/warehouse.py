@@ -17,7 +17,7 @@ import json
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -32,6 +32,7 @@ from tillwise.sources import storage
 Partitions = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PUBLISHED = "_published"
 _PUBLISHING = threading.Lock()
 
 
@@ -127,20 +128,14 @@ class Warehouse:
         """
         update = Update(self)
         yield update
-        with _PUBLISHING:
-            state = self._latest()
-            for written in update.written:
-                change = written.change
-                before = state["tables"].get(change.table, {"folders": []})["folders"]
-                state["tables"][change.table] = {
-                    "format": change.file_format,
-                    "partition_by": change.partition_by,
-                    "schema": change.rows.schema.jsonValue(),
-                    "folders": [folder for folder in before if change.keeps(folder)] + written.folders,
-                }
-            state["batches"].update(batches or {})
-            state["number"] += 1
-            storage.create_text(self.spark, self.path("_published", f"{state['number']:010d}.json"), json.dumps(state))
+        while True:
+            # If another application publishes first, this update goes on top of that one.
+            with _PUBLISHING, suppress(FileExistsError):
+                state = update.applied_to(self._latest())
+                state["batches"].update(batches or {})
+                file = self.path(_PUBLISHED, f"{state['number']:010d}.json")
+                storage.create_text(self.spark, file, json.dumps(state))
+                return
 
     def publish(self, *changes: Change) -> None:
         """Write the changes side by side, then make them visible together."""
@@ -169,10 +164,10 @@ class Warehouse:
         return unused
 
     def _latest(self) -> dict:
-        name = storage.last_match(self.spark, self.path("_published", "*.json"))
+        name = storage.last_match(self.spark, self.path(_PUBLISHED, "*.json"))
         if name is None:
             return {"number": 0, "tables": {}, "batches": {}}
-        return json.loads(storage.read_text(self.spark, self.path("_published", name)))
+        return json.loads(storage.read_text(self.spark, self.path(_PUBLISHED, name)))
 
     def _entry(self, table: str) -> dict:
         tables = self._latest()["tables"]
@@ -217,6 +212,20 @@ class Update:
         """Add rows to a table and return just those, as stored."""
         return self.write(Append(table, rows))[0].read()
 
+    def applied_to(self, state: dict) -> dict:
+        """The publication that follows another once these writes are part of it."""
+        tables = dict(state["tables"])
+        for written in self.written:
+            change = written.change
+            before = tables[change.table]["folders"] if change.table in tables else []
+            tables[change.table] = {
+                "format": change.file_format,
+                "partition_by": change.partition_by,
+                "schema": change.rows.schema.jsonValue(),
+                "folders": [folder for folder in before if change.keeps(folder)] + written.folders,
+            }
+        return state | {"number": state["number"] + 1, "tables": tables}
+
     def _write(self, change: Change) -> Written:
         folder = f"write=w{uuid.uuid4().hex}"
         location = self.warehouse.path(change.table, folder)

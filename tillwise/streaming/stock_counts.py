@@ -24,7 +24,7 @@ def stream_reorder_alerts(
     """
     warehouse = Warehouse(spark, target)
     latest = latest_counts(arriving(spark, source, "fact_inventory", files_per_batch))
-    update_alerts = partial(_update_alerts, open_tables(spark, source))
+    update_alerts = partial(_update_alerts, open_tables(spark, source).completed_from(warehouse))
     run_stream("reorder_alerts", latest, warehouse, update_alerts, output_mode="update")
     return warehouse.read(OPEN_ALERTS)
 
@@ -36,9 +36,9 @@ def _update_alerts(tables: Tables, counted: DataFrame, update: Update) -> None:
         .join(tables.stores, "store_id")
         .join(tables.suppliers, "supplier_id")
         .select(
-            *("store_id", "product_id", "date_id", "store_name", "product_name", "stock_on_hand", "reorder_level"),
+            "store_id", "product_id", "date_id", "store_name", "product_name", "stock_on_hand", "reorder_level",
             units_short().alias("units_short"),
-            *("supplier_name", "lead_time_days"),
+            "supplier_name", "lead_time_days",
         )
     )
     not_counted = update.warehouse.read_or_empty(OPEN_ALERTS, opened).join(counted, list(POSITION), "anti")
