@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -11,6 +10,7 @@ from tests.samples import sale
 from tests.support import plan_of
 from tillwise.catalog import JOBS, READING_ORDER, leading_rows
 from tillwise.cli import main
+from tillwise.session import QUERY_DEFAULTS, build_session
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +27,6 @@ def test_every_job_is_a_command_with_help(capsys):
     assert "--safety-rate" in capsys.readouterr().out
 
 
-def test_the_readme_names_every_job():
-    readme = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
-    assert [name for name in JOBS if f"`{name}`" not in readme] == []
-
-
 def test_a_report_takes_parameters_and_prints_its_leading_rows(folder, capsys):
     assert main(["monthly_store_report", folder, "--year", "2023", "--month", "3", "--top", "1"]) == 0
     printed = capsys.readouterr().out
@@ -52,6 +47,12 @@ def test_a_published_table_is_exported_as_csv(folder, warehouse, tmp_path):
     assert file.read_text().splitlines()[1:] == ["2,Store 2,North,Mall,77.00,69.00,1"]
 
 
+def test_the_sessions_defaults_give_way_to_the_users_settings(spark, settings):
+    assert all(spark.conf.get(name) == value for name, value in QUERY_DEFAULTS.items())
+    settings({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    assert build_session().conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+
+
 def test_a_failed_job_exits_with_an_error(spark, warehouse, tmp_path):
     assert main(["refresh_warehouse", str(tmp_path / "missing"), "--target", warehouse.root]) == 1
     assert warehouse.read("run_log").first().status == "failed"

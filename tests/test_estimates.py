@@ -6,7 +6,7 @@ import pytest
 from tests.support import DEFINITIONS, assert_same_rows, rows_of, run_sql
 from tillwise.quality import approx_revenue_fences
 from tillwise.sales import approx_distinct_activity
-from tillwise.sources.tables import Tables, open_tables
+from tillwise.sources.tables import open_tables
 
 
 @pytest.mark.parametrize("tables", ["medium", "awkward", "empty"])
@@ -43,6 +43,5 @@ def test_distinct_estimates_are_near_the_true_counts(spark, request, tables):
 
 def test_distinct_estimates_ignore_order_and_repeats(spark, medium):
     tables = open_tables(spark, medium)
-    doubled = tables.sales.union(tables.sales).repartition(5)
-    shuffled = Tables(lambda name: doubled if name == "fact_sales" else tables[name])
+    shuffled = tables.replacing(fact_sales=tables.sales.union(tables.sales).repartition(5))
     assert_same_rows(*(approx_distinct_activity(spark, side).drop("sales_rows") for side in (shuffled, tables)))

@@ -28,7 +28,7 @@ def daily_series(folder: str) -> pd.DataFrame:
 
 
 def with_sales(tables: Tables, change) -> Tables:
-    return Tables(lambda name: change(tables[name]) if name == "fact_sales" else tables[name])
+    return tables.replacing(fact_sales=change(tables.sales))
 
 
 def error_against_last_year(days: pd.DataFrame) -> float:

@@ -29,8 +29,7 @@ from tillwise.sources.tables import Tables, open_tables, star_table
 
 def feed_part(tables: Tables, part: int) -> Tables:
     """The tables with a third of the feed, taken from all nights."""
-    feed = tables["sales_feed"].where(F.col("delivery_id") % 3 == part)
-    return Tables(lambda name: feed if name == "sales_feed" else tables[name])
+    return tables.replacing(sales_feed=tables["sales_feed"].where(F.col("delivery_id") % 3 == part))
 
 
 def bad_lines(folder: str, table: str):

@@ -7,7 +7,15 @@ from datetime import date
 import pytest
 
 from tests.samples import sale, store
-from tests.support import DEFINITIONS, assert_meets_definition, by_key, rows_of, stop_at_publication
+from tests.support import (
+    DEFINITIONS,
+    assert_meets_definition,
+    assert_same_rows,
+    by_key,
+    rows_of,
+    run_sql,
+    stop_at_publication,
+)
 from tillwise import plans
 from tillwise.plans import exploration, refresh
 from tillwise.sources.schemas import STAR_SCHEMAS
@@ -98,3 +106,7 @@ def test_the_dashboard_pages_are_published_together(spark, awkward, warehouse):
         assert table.count() == row.row_count > 0
         if row.table_name in DEFINITIONS:
             assert_meets_definition(table, row.table_name, awkward)
+    as_of_now = {"current_reorder_alerts": "reorder_alerts_view", "current_dead_stock": "dead_stock_value"}
+    for table, report in as_of_now.items():
+        over_latest_counts = DEFINITIONS[report].replace("fact_inventory", f"({DEFINITIONS['latest_counts']})")
+        assert_same_rows(warehouse.read(table), run_sql(awkward, over_latest_counts))

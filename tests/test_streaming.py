@@ -49,6 +49,12 @@ def test_batches_in_any_order_with_stops_between(spark, tmp_path, warehouse, nam
         assert_same_rows(warehouse.read(RAW_SALES).drop("ingested_at"), run_sql(source, DEFINITIONS["load_sales_csv"]))
 
 
+def test_a_small_batch_adds_one_file_however_wide_the_shuffle(spark, awkward, warehouse, settings):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    streaming.stream_store_daily_revenue(spark, awkward, warehouse.root)
+    assert [len(warehouse.read(table).inputFiles()) for table in warehouse.table_names()] == [1, 1]
+
+
 def test_stream_state_may_be_kept_as_on_a_cluster(spark, awkward, settings):
     settings(CLUSTER_DEFAULTS)
     assert_meets_definition(streaming.stream_reorder_alerts(spark, awkward), "stream_reorder_alerts", awkward)

@@ -28,16 +28,7 @@ REORDER_NOW = "Reorder Now"
 
 def reorder_alerts_view(spark: SparkSession, source: Source, latest_only: bool = False) -> DataFrame:
     """Define ``vw_reorder_alerts``: every count below its reorder level, with store, product and supplier."""
-    tables = open_tables(spark, source)
-    alerts = (
-        _shortages(tables, latest_only)
-        .join(tables.stores, "store_id")
-        .select(
-            "date_id", "store_name", "region", "product_name", "category", "stock_on_hand", "reorder_level",
-            units_short().alias("units_short"),
-            "supplier_name", "lead_time_days",
-        )
-    )
+    alerts = reorder_alerts(open_tables(spark, source), latest_only)
     alerts.createOrReplaceTempView(REORDER_ALERTS_VIEW)
     return alerts
 
@@ -126,6 +117,19 @@ def days_of_cover(spark: SparkSession, source: Source, recent_days: int = RECENT
     )
 
 
+def reorder_alerts(tables: Tables, latest_only: bool = False) -> DataFrame:
+    """The rows of `reorder_alerts_view`, without defining the view."""
+    return (
+        _shortages(tables, latest_only)
+        .join(tables.stores, "store_id")
+        .select(
+            "date_id", "store_name", "region", "product_name", "category", "stock_on_hand", "reorder_level",
+            units_short().alias("units_short"),
+            "supplier_name", "lead_time_days",
+        )
+    )
+
+
 def _shortages(tables: Tables, latest_only: bool) -> DataFrame:
     short = stock_counts(tables, latest_only).where(is_short())
     return attach(short, tables.products, "product_name", "category").join(tables.suppliers, "supplier_id")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwise.forecasting.backtest import beside_forecast
 from tillwise.forecasting.series import revenue_series
-from tillwise.inventory import dead_stock_value, inventory_health, reorder_alerts_view
-from tillwise.operators.execution import concurrently
+from tillwise.inventory import dead_stock_value, inventory_health
+from tillwise.inventory.positions import latest_counts
+from tillwise.inventory.reorder import reorder_alerts
+from tillwise.operators.execution import concurrently, materialize
 from tillwise.profitability import discount_impact, price_variance
 from tillwise.profitability.margins import scorecard_table, store_type_table
 from tillwise.profitability.quarter import category_table
@@ -35,10 +37,15 @@ def dashboard_refresh(spark: SparkSession, source: Source, target: str | None =
 
 
 def _pages(spark: SparkSession, tables: Tables) -> dict[str, dict[str, DataFrame]]:
-    """Each page's tables by name. All that need only days, stores and categories share one pass over the sales."""
-    daily, dead_stock = concurrently(
-        spark, [lambda: stored_daily_totals(tables), lambda: dead_stock_value(spark, tables)]
+    """Each page's tables by name.
+
+    All that need only days, stores and categories share one pass over the sales. Alerts and dead
+    stock are listed as of the latest counts; their history is summed up in ``inventory_health``.
+    """
+    daily, current_stock = concurrently(
+        spark, [lambda: stored_daily_totals(tables), lambda: materialize(latest_counts(tables.inventory))]
     )
+    as_of_now = tables.replacing(fact_inventory=current_stock)
     by_day = roll_up(daily, "date_id").join(tables.calendar, "date_id")
     by_store = roll_up(daily, "store_id").join(tables.stores, "store_id")
     in_catalog = daily.where("in_catalog")
@@ -54,9 +61,9 @@ def _pages(spark: SparkSession, tables: Tables) -> dict[str, dict[str, DataFrame
             "seasonal_demand": season_table(by_season),
         },
         "inventory_health": {
-            "reorder_alerts_view": reorder_alerts_view(spark, tables),
+            "current_reorder_alerts": reorder_alerts(as_of_now),
             "inventory_health": inventory_health(spark, tables),
-            "dead_stock_value": dead_stock,
+            "current_dead_stock": dead_stock_value(spark, as_of_now),
         },
         "forecast": {
             "forecast_vs_actual": beside_forecast(revenue_series(daily)),

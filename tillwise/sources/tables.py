@@ -42,6 +42,10 @@ class Tables:
             return False
         return True
 
+    def replacing(self, **others: DataFrame) -> Tables:
+        """These tables, with some of them swapped for other rows."""
+        return Tables(lambda name: others[name] if name in others else self._load(name))
+
     def completed_from(self, warehouse: Warehouse) -> Tables:
         """These tables, and the warehouse's for any that are missing, as is usual in a folder of deliveries."""
         stored = warehouse.table_names()

@@ -1,19 +1,21 @@
 """Store totals and quality counts, kept current from the sales feed.
 
 A correction may come at any time, so no transaction can ever be forgotten. That is too much for
-a state store. What is known of each transaction is appended to a table instead; a batch looks up
+a state store. Every change to a transaction is appended to a table instead; a batch looks up
 only its own ids there, and changes the totals by the difference.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known, named, sums_of
 from tillwise.functions.money import money_total, whole_total
-from tillwise.operators.execution import cached, union_all
-from tillwise.operators.versions import signed_rows, successions
+from tillwise.operators.execution import union_all
+from tillwise.operators.versions import Choice, signed_rows, successions
 from tillwise.sources.schemas import DELIVERY_ORDER, SALES_COLUMNS
 from tillwise.sources.warehouse import Append, Replace, Update, Warehouse
 from tillwise.streaming.runner import arriving, run_stream
@@ -59,8 +61,7 @@ def stream_quality_monitor(
 
 
 def _update_totals(batch: DataFrame, update: Update) -> None:
-    warehouse = update.warehouse
-    changes = successions(warehouse.read_or_empty(TRANSACTION_VERSIONS, batch), batch, _KEY, DELIVERY_ORDER)
+    changes = _log_changes(update, TRANSACTION_VERSIONS, batch, DELIVERY_ORDER, F.max)
     sign = F.col("sign").cast("long")
     differences = signed_rows(changes).select(
         "store_id",
@@ -71,7 +72,7 @@ def _update_totals(batch: DataFrame, update: Update) -> None:
         sign.alias("transactions"),
     )
     totals = (
-        warehouse.read_or_empty(STORE_DAILY_REVENUE, differences)
+        update.warehouse.read_or_empty(STORE_DAILY_REVENUE, differences)
         .unionByName(differences.where(known("store_id", "date_id")))
         .groupBy("store_id", "date_id")
         .agg(
@@ -82,15 +83,12 @@ def _update_totals(batch: DataFrame, update: Update) -> None:
         )
         .where(F.col("transactions") > 0)
     )
-    with cached(changes):
-        new_versions = changes.select(_KEY, "after.*")
-        update.write(Append(TRANSACTION_VERSIONS, new_versions), Replace(STORE_DAILY_REVENUE, totals))
+    update.write(Replace(STORE_DAILY_REVENUE, totals))
 
 
 def _update_quality(batch: DataFrame, update: Update) -> None:
     warehouse = update.warehouse
-    arrivals = batch.select(_KEY, "arrival_date")
-    firsts = successions(warehouse.read_or_empty(FIRST_ARRIVALS, arrivals), arrivals, _KEY, ["arrival_date"], F.min)
+    firsts = _log_changes(update, FIRST_ARRIVALS, batch.select(_KEY, "arrival_date"), ["arrival_date"], F.min)
     files = batch.select("arrival_date", "file_name").distinct()
     new_files = files.subtract(warehouse.read_or_empty(SEEN_FILES, files))
 
@@ -110,9 +108,11 @@ def _update_quality(batch: DataFrame, update: Update) -> None:
     ]
     so_far = [warehouse.read(FEED_QUALITY)] if warehouse.has(FEED_QUALITY) else []
     counts = union_all(so_far + parts, fill_missing=True).groupBy("arrival_date").agg(*sums_of("files", *row_checks))
-    with cached(firsts):
-        update.write(
-            Append(FIRST_ARRIVALS, firsts.select(_KEY, "after.*")),
-            Append(SEEN_FILES, new_files),
-            Replace(FEED_QUALITY, counts),
-        )
+    update.write(Append(SEEN_FILES, new_files), Replace(FEED_QUALITY, counts))
+
+
+def _log_changes(update: Update, log: str, batch: DataFrame, order: Sequence[str], choose: Choice) -> DataFrame:
+    """Append the `successions` that a batch causes to a log of all earlier ones, and return them as stored."""
+    warehouse = update.warehouse
+    held = warehouse.read(log).select(_KEY, "after.*") if warehouse.has(log) else batch.where("false")
+    return update.append(log, successions(held, batch, _KEY, order, choose))
