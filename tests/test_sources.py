@@ -50,6 +50,21 @@ def test_a_job_that_is_overtaken_publishes_on_top_of_the_other(spark, warehouse,
     assert rows_of(warehouse.row_counts(warehouse.table_names())) == [("first", 1), ("second", 2)]
 
 
+def test_a_job_that_is_always_overtaken_gives_up(spark, warehouse, monkeypatch):
+    outdated = warehouse._latest()
+    warehouse.replace("first", spark.range(1))
+    monkeypatch.setattr(warehouse, "_latest", lambda: outdated)
+    with pytest.raises(FileExistsError):
+        warehouse.replace("second", spark.range(2))
+
+
+def test_rows_cannot_be_added_in_another_layout(spark, warehouse):
+    warehouse.replace("days", dated(spark, (MONDAY, 1)))
+    with pytest.raises(ValueError, match="not partitioned like"):
+        warehouse.publish(Append("days", dated(spark, (TUESDAY, 2)), "day"))
+    assert rows_of(warehouse.read("days")) == [(MONDAY, 1)]
+
+
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
     warehouse.publish(Replace("days", dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)), "day"))
     untouched = warehouse.read("days", [MONDAY]).inputFiles()

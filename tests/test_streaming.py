@@ -49,6 +49,13 @@ def test_batches_in_any_order_with_stops_between(spark, tmp_path, warehouse, nam
         assert_same_rows(warehouse.read(RAW_SALES).drop("ingested_at"), run_sql(source, DEFINITIONS["load_sales_csv"]))
 
 
+def test_a_stream_does_not_go_on_without_its_checkpoint(spark, awkward, warehouse):
+    with warehouse.update({"quality_monitor": 0}):
+        pass
+    with pytest.raises(FileNotFoundError, match="_checkpoints/quality_monitor"):
+        streaming.stream_quality_monitor(spark, awkward, warehouse.root)
+
+
 def test_a_small_batch_adds_one_file_however_wide_the_shuffle(spark, awkward, warehouse, settings):
     settings({"spark.sql.shuffle.partitions": "500"})
     streaming.stream_store_daily_revenue(spark, awkward, warehouse.root)

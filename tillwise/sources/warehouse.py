@@ -33,6 +33,7 @@ Partitions = Collection[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHED = "_published"
+_PUBLISH_ATTEMPTS = 10
 _PUBLISHING = threading.Lock()
 
 
@@ -128,7 +129,7 @@ class Warehouse:
         """
         update = Update(self)
         yield update
-        while True:
+        for _ in range(_PUBLISH_ATTEMPTS):
             # If another application publishes first, this update goes on top of that one.
             with _PUBLISHING, suppress(FileExistsError):
                 state = update.applied_to(self._latest())
@@ -136,6 +137,7 @@ class Warehouse:
                 file = self.path(_PUBLISHED, f"{state['number']:010d}.json")
                 storage.create_text(self.spark, file, json.dumps(state))
                 return
+        raise FileExistsError(f"Other jobs keep publishing first in {self.root}")
 
     def publish(self, *changes: Change) -> None:
         """Write the changes side by side, then make them visible together."""
@@ -217,12 +219,15 @@ class Update:
         tables = dict(state["tables"])
         for written in self.written:
             change = written.change
-            before = tables[change.table]["folders"] if change.table in tables else []
+            before = tables.get(change.table, {"folders": []})
+            kept = [folder for folder in before["folders"] if change.keeps(folder)]
+            if kept and before["partition_by"] != change.partition_by:
+                raise ValueError(f"The new rows of {change.table} are not partitioned like the table")
             tables[change.table] = {
                 "format": change.file_format,
                 "partition_by": change.partition_by,
                 "schema": change.rows.schema.jsonValue(),
-                "folders": [folder for folder in before if change.keeps(folder)] + written.folders,
+                "folders": kept + written.folders,
             }
         return state | {"number": state["number"] + 1, "tables": tables}
 

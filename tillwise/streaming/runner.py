@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.sources.schemas import SCHEMAS
-from tillwise.sources.storage import join_path, scratch_folder
+from tillwise.sources.storage import exists, join_path, scratch_folder
 from tillwise.sources.warehouse import Update, Warehouse
 
 
@@ -39,7 +39,9 @@ def run_stream(
     offers the last batch again, and the number tells whether it was applied. The checkpoint lies
     in the warehouse, so the two stay together.
     """
-    spark = warehouse.spark
+    spark, checkpoint = warehouse.spark, warehouse.path("_checkpoints", name)
+    if warehouse.last_batch(name) >= 0 and not exists(spark, checkpoint):
+        raise FileNotFoundError(f"Without {checkpoint} there is no telling which files were applied")
 
     def on_batch(batch: DataFrame, number: int) -> None:
         with scratch_folder(spark) as folder:
@@ -51,7 +53,7 @@ def run_stream(
                     apply(spark.read.schema(prepared.schema).parquet(folder), update)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(availableNow=True)
-    writer.option("checkpointLocation", warehouse.path("_checkpoints", name)).start().awaitTermination()
+    writer.option("checkpointLocation", checkpoint).start().awaitTermination()
 
     nothing_ever_arrived = warehouse.last_batch(name) < 0
     if nothing_ever_arrived:
