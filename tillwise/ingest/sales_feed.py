@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import date_literal
 from tillwise.functions.columns import is_one_of, named
 from tillwise.operators.execution import materialize
-from tillwise.operators.joins import lookup
+from tillwise.operators.joins import fits_broadcast, lookup
 from tillwise.operators.versions import near_keys_of, newest, successions, with_keys_of
 from tillwise.sales.marts import daily_sales_of
 from tillwise.sources.schemas import DELIVERY_ORDER, MONTH_PARTITION, SALES_COLUMNS
@@ -142,7 +142,7 @@ def _current_sales_on(dates: set[date], tables: Tables, applied: DataFrame) -> D
     on_dates = is_one_of("date_id", dates)
     loaded = tables.sales_between(min(dates, default=None), max(dates, default=None)).where(on_dates)
     candidates = loaded.select(_KEY).unionByName(applied.where(on_dates).select(_KEY))
-    deliveries = near_keys_of(applied, candidates, _KEY)
+    deliveries = applied if fits_broadcast(applied) else near_keys_of(applied, candidates, _KEY)
     not_replaced = lookup(loaded, deliveries.select(_KEY).distinct(), _KEY, "anti")
     return not_replaced.unionByName(newest(deliveries, [_KEY], DELIVERY_ORDER).where(on_dates).select(*SALES_COLUMNS))
 
