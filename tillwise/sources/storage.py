@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,13 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, which means the same on every machine and outside Spark."""
+    filesystem, path = _locate(spark, location)
+    uri = filesystem.makeQualified(path).toUri()
+    return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at a location."""
     filesystem, path = _locate(spark, location)
