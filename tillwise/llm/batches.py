@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import re
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -27,9 +28,19 @@ def slices(sizes: np.ndarray, limit: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array) -> Iterator[pa.LargeStringArray]:
-    """The texts of a batch, about a megabyte at a time. No text is cut, and null becomes empty."""
+    """The texts of a batch as `valid_texts`, about a megabyte at a time. No text is cut, and null becomes empty."""
     for rows in slices(pc.binary_length(texts).fill_null(0).to_numpy()):
-        yield texts[rows].fill_null("").cast(pa.large_string())
+        yield valid_texts(texts[rows].fill_null("").cast(pa.large_string()))
+
+
+def valid_texts(texts: pa.LargeStringArray) -> pa.LargeStringArray:
+    """The texts with U+FFFD for each byte that is no part of a UTF-8 character."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        escaped = (data.decode(errors="surrogateescape") for data in texts.view(pa.large_binary()).to_pylist())
+        return pa.array([re.sub(r"[\udc80-\udcff]", "\ufffd", text) for text in escaped], pa.large_string())
+    return texts
 
 
 def map_texts(compute: Callable[[pa.LargeStringArray], pa.Array], returns: str, text: Column | str = "text") -> Column:

@@ -11,8 +11,35 @@ from pyspark.sql import functions as F
 
 from tillwise.llm.corpus import in_fold, read_table
 from tillwise.llm.decontamination import find_contamination
+from tillwise.llm.html_extraction import extract_main_text
+from tillwise.llm.language_model import score_texts, train_language_model
+from tillwise.llm.piece_coding import decode, encode
+from tillwise.llm.piece_model import load_piece_model
+from tillwise.llm.pii import find_personal_data, train_pii_detector
+from tillwise.llm.pii_candidates import CERTAIN
+from tillwise.llm.pii_examples import planted_examples
 from tillwise.llm.simhash import near_duplicate_groups
+from tillwise.llm.token_counts import count_tokens
 from tillwise.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from tillwise.llm.warc import Archive
+from tillwise.sources.storage import new_scratch_folder
+
+CONTEXT_TOKENS = 4_096
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a model of the corpus, of which a seventh is held out."""
+    docs, held_out = _texts(spark, folder), in_fold(2, 7)
+    model = train_language_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,12 +72,66 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's certain personal data, counted by kind and as a digest, and all its spans as kind:start:end."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs, certain = _texts(spark, folder), F.filter("spans", lambda span: F.isnull(span.probability))
+    return find_personal_data(docs, train_pii_detector(planted_examples(docs))).select(
+        "doc_id",
+        *(count(generator.kind) for generator in CERTAIN),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def piece_encodings(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = load_piece_model(model_file)
+    docs = _texts(spark, folder).withColumn("digest", F.md5(F.coalesce("text", F.lit(""))))
+    return encode(docs, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "token_ids",
+        (F.md5(decode("token_ids", model)) == F.col("digest")).alias("round_trip"),
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Archive all pages as WARC, by default in a scratch folder; then look up and read back every one."""
+    pages, archive = read_table(spark, folder, "pages"), Archive(spark, target or new_scratch_folder(spark))
+    archive.write(pages)
+    size = F.length("payload").cast("long").alias("payload_bytes")
+    return archive.fetch(archive.find(pages)).select("page_id", size, "payload_digest", "record_type", "refers_to")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's article, without its site's template."""
+    texts = extract_main_text(read_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(_texts(spark, folder))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def token_counts(spark: SparkSession, folder: str, model_file: str | None = None, limit: int = CONTEXT_TOKENS) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it has more tokens than the limit."""
+    return count_tokens(_texts(spark, folder), load_piece_model(model_file)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > limit).alias("over_limit"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 
