@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import share
 from tillwise.llm.member_files import Location, MemberReader, write_members
 from tillwise.llm.urls import url_key
-from tillwise.sources.storage import join_path
+from tillwise.sources.storage import join_path, qualified
 
 BLOCK_LINES = 1_024
 # Blocks grow with the index so that there are at most this many full ones, and the directory keeps
@@ -35,7 +35,8 @@ _LINES_AT_ONCE = 8_192
 
 def write_index(captures: DataFrame, count: int, folder: str, block_lines: int = BLOCK_LINES) -> None:
     """Index ``count`` rows with the columns of `CAPTURE`. The captures of one address may span many blocks and tasks."""
-    block_lines, blocks_folder = max(block_lines, count // MAX_BLOCKS + 1), join_path(folder, "blocks")
+    block_lines = max(block_lines, count // MAX_BLOCKS + 1)
+    blocks_folder = qualified(captures.sparkSession, join_path(folder, "blocks"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in zip(batch["key"].to_pylist(), batch["capture"].to_pylist()))
@@ -67,7 +68,8 @@ def captures_of_domains(domains: DataFrame, folder: str) -> DataFrame:
 
 def _captures_between(wanted: DataFrame, low: Column, high: Column, folder: str) -> DataFrame:
     """The captures with keys from ``low`` up to but without ``high``. A task reads each of its blocks once."""
-    spark, blocks_folder = wanted.sparkSession, join_path(folder, "blocks")
+    spark = wanted.sparkSession
+    blocks_folder = qualified(spark, join_path(folder, "blocks"))
     rows = spark.read.schema(_DIRECTORY).parquet(join_path(folder, "directory")).toArrow()
     directory = share(spark, rows.sort_by([("first_key", "ascending"), ("last_key", "ascending")]).to_pydict())
 

@@ -39,8 +39,9 @@ class Archive:
     """The WARC files and the index in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = storage.qualified(spark, folder)
-        self._records, self._index = (storage.join_path(self.folder, name) for name in ("records", "index"))
+        self.folder = folder
+        self._records = storage.qualified(spark, storage.join_path(folder, "records"))
+        self._index = storage.join_path(folder, "index")
 
     def write(
         self,
