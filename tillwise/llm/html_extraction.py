@@ -21,8 +21,8 @@ MIN_PAGES = 3
 MIN_SHARE = 0.5
 # Articles are copied and share lines, so a plain paragraph beside a page's own text needs a greater share.
 MIN_PROSE_SHARE = 0.9
-# A box with this share of its text in links is a menu.
-MENU_LINK_SHARE = 0.8
+# A box is a menu if each of its blocks has this share of its text in links.
+MENU_LINK_SHARE = 2 / 3
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
@@ -71,7 +71,8 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
 
 def main_text(page: Outline, template: Mapping[int, float]) -> str:
     """The blocks of a page's article that belong to no menu and not to the template, given as shares by subtree."""
-    sizes, linked = (list(accumulate(values, initial=0)) for values in (map(len, page.blocks), page.linked))
+    is_text = (linked < MENU_LINK_SHARE * len(block) for block, linked in zip(page.blocks, page.linked))
+    sizes, text_blocks = (list(accumulate(values, initial=0)) for values in (map(len, page.blocks), is_text))
 
     def size(element: Element) -> int:
         return sizes[element.end] - sizes[element.first]
@@ -84,7 +85,7 @@ def main_text(page: Outline, template: Mapping[int, float]) -> str:
 
     def is_menu(element: Element) -> bool:
         may_be = not element.is_prose or element.tag in ("ul", "ol", "td") and not element.in_article
-        return may_be and linked[element.end] - linked[element.first] >= MENU_LINK_SHARE * size(element)
+        return may_be and text_blocks[element.end] == text_blocks[element.first]
 
     if not page.blocks:
         return ""

@@ -80,11 +80,15 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     def decode_slice(lists: pa.ListArray) -> pa.StringArray:
         ids, bounds = lists.flatten().fill_null(unknown_id).to_numpy(), offsets_of(_lengths(lists))
         ids = np.where((ids >= 0) & (ids < size), ids, unknown_id)
-        visible = np.flatnonzero(is_visible.take(ids))
+        shown = is_visible.take(ids)
+        visible = np.flatnonzero(shown)
         firsts = np.searchsorted(visible, bounds[:-1])
         ids[visible[firsts[firsts < len(visible)]]] += size
         data, offsets = utf8_of(surfaces.take(ids))
-        return valid_texts(texts_of(data, offsets[bounds])).cast(pa.string())
+        # No character is put together from bytes on both sides of a control id.
+        cuts = np.union1d(bounds, np.flatnonzero(~shown))
+        data, offsets = utf8_of(valid_texts(texts_of(data, offsets[cuts])))
+        return texts_of(data, offsets[np.searchsorted(cuts, bounds)]).cast(pa.string())
 
     def decoded(lists: pa.Array) -> pa.Array:
         return pa.concat_arrays([decode_slice(lists[rows]) for rows in slices(_lengths(lists))])

@@ -94,7 +94,9 @@ def _example(draw: random.Random, prose: list[list[str]]) -> tuple[str, list[tup
 
     words = draw.choice(prose)
     cut = draw.randint(0, len(words))
-    before = " ".join([*words[:cut], cue + opening])
+    # A value may follow another number, as in a table. A phone number could not be told from a part of both.
+    number = [_fill("<d1-4>", draw)] if kind != "phone" and draw.random() < 0.2 else []
+    before = " ".join([*words[:cut], *number, cue + opening])
     text = " ".join([before + value + closing + draw.choice(["", "", ".", ","]), *words[cut:]])
     return text, [(kind, len(before), len(before) + len(value))] if kind else []
 
