@@ -29,6 +29,8 @@ MAX_EXAMPLES = 100_000
 MAX_TERMS = 20_000
 MAX_POSTINGS = 4_000_000
 STEM_LENGTHS = (4, 6)
+# A term must be this many times as common in toxic examples. Given enough labels, any everyday word is a little so.
+MIN_LIFT = 2
 # Each toxic example names this many terms, so that a much-copied one cannot bring in all its words.
 TERMS_PER_EXAMPLE = 4
 # The base rate votes with this weight, which is that of a neighbour at a cosine of 0.5.
@@ -137,8 +139,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
 def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int) -> Vocabulary:
     """The terms that are among the strongest signs in some toxic example.
 
-    A sign is a term in so many more toxic than clean examples that, by the likelihood-ratio test,
-    chance would hardly bring this about for any of the terms tried.
+    A sign is a term that is much more common in toxic than in clean examples, and so clearly that,
+    by the likelihood-ratio test, chance would hardly bring this about for any of the terms tried.
     """
     in_toxic, in_clean = (
         count_words(labelled.where(F.col("toxic") == label), _distinct_terms).withColumnRenamed("count", name)
@@ -154,7 +156,7 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
     toxic_with, clean_with, clean = F.col("in_toxic"), F.col("in_clean"), total - toxic
     apart = entropy(toxic_with, clean_with) + entropy(toxic - toxic_with, clean - clean_with)
     gain = entropy(F.lit(toxic), F.lit(clean)) - apart
-    signs = tried.where((toxic_with * clean > clean_with * toxic) & (gain > math.log(tried.count() + 1)))
+    signs = tried.where((toxic_with * clean > MIN_LIFT * clean_with * toxic) & (gain > math.log(tried.count() + 1)))
     ranked = signs.orderBy(gain.desc(), "word").limit(max_terms).toArrow()["word"].combine_chunks()
 
     strongest = F.slice(_term_counts(labelled, Vocabulary(ranked))["term"], 1, TERMS_PER_EXAMPLE)
