@@ -6,10 +6,22 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import lists_of, map_texts, offsets_of, share, slices, texts_of, utf8_of, valid_texts
+from tillwise.llm.batches import (
+    SLICE_SIZE,
+    lists_of,
+    map_texts,
+    offsets_of,
+    ranges,
+    share,
+    slices,
+    texts_of,
+    utf8_of,
+    valid_texts,
+)
 from tillwise.llm.corpus import row_key, unused_name
 from tillwise.llm.lattice import Lattice, piece_starts
 from tillwise.llm.piece_model import PieceModel, code_points
@@ -35,13 +47,14 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
     lattice, cutter = Lattice(spark, model), share(spark, WordCutter(model))
 
     counts = materialize(count_words(docs, lambda texts: cutter.value.cut(texts), min_in_batch=2))
-    common = lattice.encode(most_frequent(counts, common_words).repartition(width, "word"), ["word"]).toArrow()
+    common = lattice.encode(most_frequent(counts, common_words).repartition(width, "word"), ["word", "count"])
+    common = common.toArrow().sort_by([("count", "descending")])
     vocabulary = share(spark, Vocabulary(common["word"].combine_chunks()))
     common_ids = share(spark, common["ids"].combine_chunks())
 
-    def word_numbers(texts: pa.LargeStringArray) -> pa.ListArray:
+    def word_numbers(texts: pa.LargeStringArray) -> pa.BinaryArray:
         words = cutter.value.cut(texts)
-        return lists_of(vocabulary.value.find(words.values), words.counts)
+        return _pack(vocabulary.value.find(words.values) + 1, words.counts)
 
     def rare_words(texts: pa.LargeStringArray) -> pa.ListArray:
         words = cutter.value.cut(texts)
@@ -49,7 +62,7 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
         return lists_of(rare.values.cast(pa.string()), rare.counts)
 
     def spliced(numbers: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        parts = slices(numbers.value_lengths().to_numpy())
+        parts = slices(pc.binary_length(numbers).to_numpy(), SLICE_SIZE // 4)
         return pa.concat_arrays([_splice(numbers[rows], common_ids.value, rare_ids[rows]) for rows in parts])
 
     key, numbers, rare_ids = (unused_name(docs, name) for name in ("key", "numbers", "rare_ids"))
@@ -58,9 +71,10 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))["ids"]
     per_row = lattice.encode(rare, [key, "place"]).groupBy(key).agg(in_order.alias(rare_ids))
 
-    rows = docs.withColumns({key: row_key(), numbers: map_texts(word_numbers, "array<int>")})
+    rows = docs.withColumns({key: row_key(), numbers: map_texts(word_numbers, "binary")})
     joined = rows.join(per_row.hint("merge"), key, "left")
-    token_ids = F.arrow_udf(spliced, "array<int>").asNondeterministic()(numbers, rare_ids)
+    # Left deterministic, so that Spark can run it in one Python process with what follows, such as `decode`.
+    token_ids = F.arrow_udf(spliced, "array<int>")(numbers, rare_ids)
     return joined.withColumn("token_ids", token_ids).drop(key, numbers, rare_ids)
 
 
@@ -129,12 +143,29 @@ class WordCutter:
         return Words(texts_of(data, first_bytes[cuts]), np.diff(np.searchsorted(cuts, text_starts)))
 
 
-def _splice(numbers: pa.ListArray, common_ids: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
-    """The ids of each text's words end to end. A word numbered -1 is the next of the rare ones."""
-    places, rare = numbers.flatten().to_numpy().copy(), rare_ids.flatten()
-    places[places < 0] = len(common_ids) + np.arange(len(rare))
-    per_word = pa.concat_arrays([common_ids, rare.cast(common_ids.type)]).take(places)
-    return lists_of(per_word.flatten(), np.diff(offsets_of(_lengths(per_word))[offsets_of(_lengths(numbers))]))
+def _pack(numbers: np.ndarray, counts: np.ndarray) -> pa.BinaryArray:
+    """Each text's numbers at seven bits to the byte, so that frequent words take the least room in the shuffle."""
+    sizes = 1 + sum(numbers >= 1 << bits for bits in (7, 14, 21, 28))
+    remaining = np.repeat(numbers, sizes) >> 7 * ranges(np.zeros_like(sizes), sizes)
+    data = (remaining & 127 | (remaining > 127) << 7).astype(np.uint8)
+    return texts_of(data, offsets_of(sizes)[offsets_of(counts)]).view(pa.large_binary()).cast(pa.binary())
+
+
+def _unpack(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of `_pack` end to end, and the offsets that divide them by text."""
+    data, offsets = utf8_of(packed.cast(pa.large_binary()))
+    groups = np.frombuffer(data, np.uint8)
+    starts = np.append(0, np.flatnonzero(groups < 128) + 1)
+    values = (groups & 127) << 7 * ranges(np.zeros_like(starts[1:]), np.diff(starts))
+    return np.diff(offsets_of(values)[starts]), np.searchsorted(starts, offsets)
+
+
+def _splice(packed: pa.BinaryArray, common_ids: pa.ListArray, rare_ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text's words end to end. Common words are numbered from 1, and 0 is the next rare one."""
+    (numbers, text_starts), rare = _unpack(packed), rare_ids.flatten()
+    numbers[numbers == 0] = len(common_ids) + 1 + np.arange(len(rare))
+    per_word = pa.concat_arrays([common_ids, rare.cast(common_ids.type)]).take(numbers - 1)
+    return lists_of(per_word.flatten(), np.diff(offsets_of(_lengths(per_word))[text_starts]))
 
 
 def _lengths(lists: pa.ListArray) -> np.ndarray:
