@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise.definitions import sql_definitions
 from tillwise.operators import joins
-from tillwise.sources import storage
 from tillwise.sources.schemas import SCHEMAS
 
 DEFINITIONS = sql_definitions()
@@ -114,21 +113,32 @@ def recorded_writes() -> Iterator[list[DataFrame]]:
 
 
 @contextmanager
-def stop_at_publication(number: int, after: bool = False) -> Iterator[None]:
-    """Expect the block to be stopped, as by a crash, just before or after its n-th publication."""
-    publications, create_text = count(1), storage.create_text
-
-    def create_or_stop(*arguments) -> None:
-        stops = next(publications) >= number
-        if after or not stops:
-            create_text(*arguments)
-        if stops:
-            raise OSError("stopped on purpose")
-
-    with patch.object(storage, "create_text", create_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+def stop_at_write(table: str, number: int = 1, after: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped, as by a crash, in or just after its n-th write to a table.
+
+    A table that is stopped while it is being replaced is gone, as Spark would leave it.
+    """
+    writes, save = count(1), DataFrameWriter.save
+
+    def save_or_stop(writer: DataFrameWriter, path: str) -> None:
+        if not path.endswith(f"/{table}") or next(writes) < number:
+            return save(writer, path)
+        if after:
+            save(writer, path)
+        else:
+            with suppress(Exception):
+                save(writer.option("parquet.block.size", "no number"), path)
+        raise OSError("stopped on purpose")
+
+    with patch.object(DataFrameWriter, "save", save_or_stop), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 
+def data_files(folder: str) -> set[Path]:
+    """The Parquet, CSV and text files anywhere under a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def _agree(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-11)

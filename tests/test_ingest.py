@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import samples
-from tests.samples import DAY, csv_line, delivery, lines, sale, stock_count, write_csv
+from tests.samples import DAY, csv_line, delivery, lines, product, sale, stock_count, write_csv
 from tests.support import (
     DEFINITIONS,
     assert_meets_definition,
     assert_same_rows,
     by_key,
+    data_files,
+    plan_of,
+    recorded_writes,
     rows_of,
     run_sql,
-    stop_at_publication,
+    stop_at_write,
 )
 from tillwise import ingest
 from tillwise.ingest.csv_load import LOAD_LOG, REJECTED_LINES
+from tillwise.ingest.daily_mart import CURRENT_DAILY_SALES, REFRESH_AUDIT
 from tillwise.ingest.merges import REJECTED_INVENTORY_LINES, REJECTED_PRODUCT_LINES
-from tillwise.ingest.sales_feed import CURRENT_DAILY_SALES, REFRESH_AUDIT
+from tillwise.ingest.sales_feed import DELIVERY_LOG
 from tillwise.sales import daily_sales_mart
-from tillwise.sources.schemas import STAR_SCHEMAS
-from tillwise.sources.tables import Tables, open_tables, star_table
+from tillwise.sources.schemas import MONTH_PARTITION, SALES_COLUMNS, STAR_SCHEMAS
+from tillwise.sources.tables import Tables, load_star_tables, open_tables
+
+MARCH_1, MARCH_2 = date(2024, 3, 1), date(2024, 3, 2)
 
 
 def feed_part(tables: Tables, part: int) -> Tables:
@@ -36,6 +43,14 @@ def bad_lines(folder: str, table: str):
     return run_sql(folder, f"SELECT * FROM ({DEFINITIONS['quarantine_csv_lines']}) WHERE target_table = '{table}'")
 
 
+def dates_rebuilt(warehouse) -> list[int]:
+    """By each refresh of the mart that was no full build."""
+    return [
+        row.dates_rebuilt
+        for row in warehouse.read(REFRESH_AUDIT).dropna(subset="dates_rebuilt").orderBy("refreshed_at").collect()
+    ]
+
+
 def test_loading_twice_gives_the_same_tables_and_a_longer_log(spark, awkward, warehouse):
     ingest.load_csv_drop(spark, awkward, warehouse.root)
     report = ingest.load_csv_drop(spark, awkward, warehouse.root)
@@ -61,21 +76,23 @@ def test_a_drop_folder_of_real_files_is_loaded(spark, tmp_path, warehouse):
 
 def test_merging_the_catalog_again_changes_no_value(spark, awkward, warehouse):
     first = ingest.merge_product_catalog(spark, awkward, warehouse.root)
+    with stop_at_write("dim_product", 2):
+        ingest.merge_product_catalog(spark, awkward, warehouse.root)
     second = ingest.merge_product_catalog(spark, awkward, warehouse.root)
     assert_same_rows(second, first.withColumn("action", F.lit("unchanged")))
-    assert_same_rows(open_tables(spark, warehouse.root).products, first.drop("action"))
+    assert_same_rows(warehouse.read("dim_product"), first.drop("action"))
     assert_same_rows(warehouse.read(REJECTED_PRODUCT_LINES), bad_lines(awkward, "dim_product"))
 
 
 def test_counts_are_added_once_also_after_a_stop(spark, awkward, warehouse):
-    with stop_at_publication(1):
+    with stop_at_write("fact_inventory", 2):
         ingest.merge_inventory_counts(spark, awkward, warehouse.root)
     first = ingest.merge_inventory_counts(spark, awkward, warehouse.root)
     assert_meets_definition(first, "merge_inventory_counts", awkward)
-    folders = warehouse.folders("fact_inventory")
+    files = data_files(warehouse.path("fact_inventory"))
     second = ingest.merge_inventory_counts(spark, awkward, warehouse.root)
     assert rows_of(second) == [(day, before + added, 0) for day, before, added in rows_of(first)]
-    assert warehouse.folders("fact_inventory") == folders
+    assert data_files(warehouse.path("fact_inventory")) == files
     assert_same_rows(warehouse.read(REJECTED_INVENTORY_LINES), bad_lines(awkward, "fact_inventory"))
 
 
@@ -103,12 +120,13 @@ def test_the_calendar_gets_no_day_twice(spark, make_tables, warehouse):
 def test_the_feed_may_be_upserted_in_parts_out_of_order_and_twice(spark, awkward, warehouse, already_loaded):
     tables = open_tables(spark, awkward)
     if already_loaded:
-        warehouse.publish(star_table("fact_sales", tables.sales))
-    with stop_at_publication(1):
+        load_star_tables(tables, warehouse, ["fact_sales"])
+    with stop_at_write("fact_sales", after=already_loaded):
         ingest.upsert_sales_feed(spark, feed_part(tables, 1), warehouse.root)
     for part in (2, 0, 1, 2):
         merged = ingest.upsert_sales_feed(spark, feed_part(tables, part), warehouse.root)
     assert_meets_definition(merged, "upsert_sales_feed", awkward)
+    assert spark.read.parquet(warehouse.path("fact_sales")).columns == [*SALES_COLUMNS, MONTH_PARTITION]
 
 
 def test_an_upsert_rewrites_only_the_months_it_changes(spark, make_tables, warehouse):
@@ -117,11 +135,11 @@ def test_an_upsert_rewrites_only_the_months_it_changes(spark, make_tables, wareh
         fact_sales=[sale(number, date_id=month) for number, month in enumerate(months[:3])],
         sales_feed=[delivery(1, 1, date_id=months[3])],
     )
-    warehouse.publish(star_table("fact_sales", open_tables(spark, folder).sales))
-    january, _, march = warehouse.folders("fact_sales")
+    load_star_tables(open_tables(spark, folder), warehouse, ["fact_sales"])
+    january, _, march = sorted(data_files(warehouse.root))
     merged = ingest.upsert_sales_feed(spark, folder, warehouse.root)
     assert by_key(merged, "date_id", "action") == {months[0]: "kept", months[2]: "kept", months[3]: "updated"}
-    assert warehouse.folders("fact_sales")[:-1] == [january, march]
+    assert {january, march} < data_files(warehouse.root)
 
 
 def test_the_mart_equals_a_rebuild_whatever_the_order_of_deliveries(spark, awkward, warehouse):
@@ -129,13 +147,13 @@ def test_the_mart_equals_a_rebuild_whatever_the_order_of_deliveries(spark, awkwa
     for part in (2, 0, 2, 1):
         mart = ingest.incremental_daily_sales_mart(spark, feed_part(tables, part), warehouse.root, batches=1)
     assert_meets_definition(mart, "incremental_daily_sales_mart", awkward)
-    assert warehouse.read(REFRESH_AUDIT).count() == 3
+    assert len(dates_rebuilt(warehouse)) == 3
 
 
 def test_the_mart_finishes_the_batch_in_which_it_was_stopped(spark, awkward, warehouse):
-    with stop_at_publication(3):
+    with stop_at_write(DELIVERY_LOG, 2, after=True):
         ingest.incremental_daily_sales_mart(spark, awkward, warehouse.root)
-    assert warehouse.read(REFRESH_AUDIT).count() == 1
+    assert len(dates_rebuilt(warehouse)) == 1
     mart = ingest.incremental_daily_sales_mart(spark, awkward, warehouse.root)
     assert_meets_definition(mart, "incremental_daily_sales_mart", awkward)
     applied = warehouse.read(REFRESH_AUDIT).agg(F.sum("delivered_rows")).first()[0]
@@ -143,15 +161,15 @@ def test_the_mart_finishes_the_batch_in_which_it_was_stopped(spark, awkward, war
 
 
 def test_a_moved_sale_rewrites_its_old_and_new_date_and_no_other(spark, make_tables, warehouse):
-    quiet, moved_to = date(2024, 11, 16), date(2024, 11, 17)
+    quiet, moved_to = date(2024, 12, 16), date(2025, 1, 17)
     sales = [sale(1, date_id=DAY), sale(2, date_id=quiet)]
     ingest.incremental_daily_sales_mart(spark, make_tables(fact_sales=sales), warehouse.root)
-    untouched = warehouse.read(CURRENT_DAILY_SALES, [quiet]).inputFiles()
+    untouched = data_files(warehouse.path(CURRENT_DAILY_SALES, f"{MONTH_PARTITION}=2024-12-01"))
     corrected = make_tables(fact_sales=sales, sales_feed=[delivery(1, 1, date_id=moved_to, revenue=25)])
     mart = ingest.incremental_daily_sales_mart(spark, corrected, warehouse.root)
     assert by_key(mart, "date_id", "total_revenue") == {quiet: 10, moved_to: 25}
-    assert warehouse.read(CURRENT_DAILY_SALES, [quiet]).inputFiles() == untouched
-    assert warehouse.read(REFRESH_AUDIT).first().dates_rebuilt == 2
+    assert untouched and untouched < data_files(warehouse.root)
+    assert dates_rebuilt(warehouse) == [2]
 
 
 def test_a_correction_touches_only_the_dates_of_the_version_it_replaces(spark, make_tables, warehouse):
@@ -161,12 +179,12 @@ def test_a_correction_touches_only_the_dates_of_the_version_it_replaces(spark, m
         folder = make_tables(fact_sales=[sale(1)], sales_feed=[row])
         mart = ingest.incremental_daily_sales_mart(spark, folder, warehouse.root)
     assert by_key(mart, "date_id", "transactions") == {second: 1}
-    assert [row.dates_rebuilt for row in warehouse.read(REFRESH_AUDIT).orderBy("refreshed_at").collect()] == [2, 2, 0]
+    assert dates_rebuilt(warehouse) == [2, 2, 0]
 
 
 def test_a_night_of_deliveries_is_applied_to_a_loaded_warehouse(spark, make_tables, warehouse, tmp_path):
     loaded = open_tables(spark, make_tables(fact_sales=[sale(1), sale(2)], fact_inventory=[stock_count(1)]))
-    warehouse.publish(*(star_table(name, loaded[name]) for name in STAR_SCHEMAS))
+    load_star_tables(loaded, warehouse)
     drop, new_year = tmp_path / "drop", date(2026, 1, 2)
     feed = [delivery(1, 2, date_id=new_year, product_id=9, revenue=7)]
     samples.write_table(drop / "sales_feed.parquet", "sales_feed", feed)
@@ -182,8 +200,77 @@ def test_a_night_of_deliveries_is_applied_to_a_loaded_warehouse(spark, make_tabl
     ):
         job(spark, str(drop), warehouse.root)
 
-    mart = warehouse.read(CURRENT_DAILY_SALES)
+    mart = warehouse.read(CURRENT_DAILY_SALES).drop(MONTH_PARTITION)
     assert by_key(mart, "date_id", "total_revenue") == {DAY: 10, new_year: 7}
     assert_same_rows(mart, daily_sales_mart(spark, warehouse.root))
     assert warehouse.read("fact_inventory").count() == 2
     assert ingest.extend_calendar(spark, warehouse.root, warehouse.root).isEmpty()
+
+
+@pytest.fixture
+def loaded(spark, make_tables, warehouse):
+    """A warehouse with two products' sales in March and one sale in May, and its mart."""
+    sales = [
+        sale(1, date_id=MARCH_1), sale(2, date_id=MARCH_2, product_id=2, revenue=500), sale(3, date_id=date(2024, 5, 5))
+    ]
+    folder = make_tables(fact_sales=sales)
+    load_star_tables(open_tables(spark, folder), warehouse)
+    ingest.incremental_daily_sales_mart(spark, folder, warehouse.root)
+    return warehouse
+
+
+def drop_of(folder, *feed: dict) -> str:
+    samples.write_table(folder / "sales_feed.parquet", "sales_feed", feed)
+    return str(folder)
+
+
+def test_a_product_that_changes_category_takes_its_history_along_and_others_stay(spark, loaded, tmp_path):
+    drop = drop_of(tmp_path, delivery(1, 9, date_id=MARCH_2))
+    write_csv(tmp_path / "dim_product.csv", "dim_product", [csv_line("dim_product", product(1, category="Games"))])
+    ingest.merge_product_catalog(spark, drop, loaded.root)
+    mart = ingest.incremental_daily_sales_mart(spark, drop, loaded.root)
+    in_march = mart.where("month(date_id) = 3").select("date_id", "category", "total_revenue")
+    assert rows_of(in_march) == [(MARCH_1, "Games", 10), (MARCH_2, "Games", 10), (MARCH_2, "Toys", 500)]
+    ingest.upsert_sales_feed(spark, drop, loaded.root)
+    assert_same_rows(mart, daily_sales_mart(spark, loaded.root))
+
+
+def test_a_sale_that_the_upsert_has_moved_already_counts_once(spark, loaded, tmp_path):
+    drop = drop_of(tmp_path, delivery(1, 1, date_id=MARCH_2))
+    ingest.upsert_sales_feed(spark, drop, loaded.root)
+    mart = ingest.incremental_daily_sales_mart(spark, drop, loaded.root)
+    assert by_key(mart, "date_id", "total_revenue") == {MARCH_2: 510, date(2024, 5, 5): 10}
+
+
+def test_one_old_correction_does_not_sum_the_months_between(spark, loaded, tmp_path):
+    drop = drop_of(tmp_path, delivery(1, 1, date_id=MARCH_1, revenue=11), delivery(2, 9))
+    with recorded_writes() as written:
+        ingest.incremental_daily_sales_mart(spark, drop, loaded.root)
+    (plan,) = (plan_of(rows) for rows in written if "total_revenue" in rows.columns)
+    (scan,) = (step for step in plan.split("\n\n") if "/fact_sales]" in step)
+    assert set(re.findall(r"\d+-\d+-01", re.search("PartitionFilters.*", scan)[0])) == {"2024-03-01", "2024-11-01"}
+
+
+def test_the_mart_follows_a_reload_and_a_changed_store(spark, loaded, make_tables, tmp_path):
+    reloaded = open_tables(spark, make_tables(fact_sales=[sale(7)], dim_store=[samples.store(1, region="South")]))
+    for table, region in (("fact_sales", "North"), ("dim_store", "South")):
+        load_star_tables(reloaded, loaded, [table])
+        mart = ingest.incremental_daily_sales_mart(spark, drop_of(tmp_path), loaded.root)
+        assert rows_of(mart.select("date_id", "region")) == [(DAY, region)]
+
+
+def test_a_late_file_can_make_a_version_of_a_record_that_changed_nothing(spark, make_tables, warehouse):
+    for night, price in ((5, 10), (2, 12), (5, 10)):
+        delivered = lines(
+            "dim_product", [csv_line("dim_product", product(1, unit_price=price)), "made up"], night=night
+        )
+        history = ingest.product_history(
+            spark, make_tables(dim_product=[product(1)], csv_lines=delivered), warehouse.root
+        )
+    raised, lowered = date(2024, 11, 18), date(2024, 11, 21)
+    assert rows_of(history.select("version_no", "unit_price", "valid_from", "valid_to", "is_current")) == [
+        (1, 10, None, raised, False),
+        (2, 12, raised, lowered, False),
+        (3, 10, lowered, None, True),
+    ]
+    assert warehouse.read(REJECTED_PRODUCT_LINES).count() == 2

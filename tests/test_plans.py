@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import csv
 from datetime import date
 
 import pytest
 
-from tests.samples import sale, store
+from tests.samples import csv_line, product, sale, stock_count, store, write_csv
 from tests.support import (
     DEFINITIONS,
     assert_meets_definition,
     assert_same_rows,
     by_key,
+    data_files,
     rows_of,
     run_sql,
-    stop_at_publication,
+    stop_at_write,
 )
-from tillwise import plans
+from tillwise import plans, sales
 from tillwise.plans import exploration, refresh
+from tillwise.plans.nightly import CURRENT_ALERTS
+from tillwise.plans.publishing import copy_through_csv
+from tillwise.plans.run_log import RUN_LOG, Run
 from tillwise.sources.schemas import STAR_SCHEMAS
+from tillwise.sources.storage import shared_folder
+from tillwise.sources.tables import open_tables
 
 MART_DEFINITIONS = {
     "daily_sales_agg": "daily_sales_mart",
@@ -30,7 +37,7 @@ MART_DEFINITIONS = {
 
 
 def test_a_stopped_refresh_is_completed_by_the_next(spark, awkward, warehouse):
-    with stop_at_publication(3):
+    with stop_at_write("store_summary"):
         plans.refresh_warehouse(spark, awkward, warehouse.root)
     assert_meets_definition(plans.refresh_warehouse(spark, awkward, warehouse.root), "refresh_warehouse", awkward)
     for table, definition in MART_DEFINITIONS.items():
@@ -38,7 +45,31 @@ def test_a_stopped_refresh_is_completed_by_the_next(spark, awkward, warehouse):
     for view in ("store_performance", "product_profitability", "reorder_alerts"):
         assert all(warehouse.root in file for file in spark.table(f"vw_{view}").inputFiles())
         assert_meets_definition(spark.table(f"vw_{view}"), f"{view}_view", awkward)
-    assert rows_of(warehouse.read(refresh.RUN_LOG).groupBy("run_id").count().drop("run_id")) == [(6,), (10,)]
+    assert rows_of(
+        refresh.refresh_history(spark, warehouse.root).select("run_no", "step", "status", "tables_written")
+    ) == [
+        (1, "eda", "failed", None),
+        (1, "forecast", "not_started", None),
+        (1, "load", "ok", 6),
+        (2, "eda", "ok", 3),
+        (2, "forecast", "ok", 1),
+        (2, "load", "ok", 6),
+    ]
+
+
+def test_after_three_refreshes_only_the_log_has_grown(spark, make_tables, warehouse):
+    folder, scratch, sizes = make_tables(fact_sales=[sale()]), data_files(shared_folder(spark)), set()
+    for _ in range(3):
+        plans.refresh_warehouse(spark, folder, warehouse.root)
+        sizes.add(len(data_files(warehouse.root) - data_files(warehouse.path(RUN_LOG))))
+    assert len(sizes) == 1 and data_files(shared_folder(spark)) == scratch
+    assert [spark.read.parquet(warehouse.path(mart)).count() for mart in exploration.MARTS] == [1, 1, 1]
+
+
+def test_a_killed_step_is_told_from_a_failed_one(spark, warehouse):
+    with pytest.raises(KeyboardInterrupt), Run(refresh.REFRESH, warehouse).step("load", []):
+        raise KeyboardInterrupt
+    assert by_key(refresh.refresh_history(spark, warehouse.root), "step", "status")["load"] == "unfinished"
 
 
 def test_a_failed_step_is_logged_and_ends_the_refresh(spark, make_tables, warehouse, monkeypatch):
@@ -48,8 +79,8 @@ def test_a_failed_step_is_logged_and_ends_the_refresh(spark, make_tables, wareho
     monkeypatch.setattr(refresh, "publish_exploration", fail)
     with pytest.raises(RuntimeError, match="made-up failure"):
         plans.refresh_warehouse(spark, make_tables(fact_sales=[sale()]), warehouse.root)
-    assert warehouse.table_names() == sorted([*STAR_SCHEMAS, refresh.RUN_LOG])
-    log = warehouse.read(refresh.RUN_LOG).where("started_at <= ended_at").select("step", "status", "error").distinct()
+    assert warehouse.table_names() == sorted([*STAR_SCHEMAS, RUN_LOG])
+    log = warehouse.read(RUN_LOG).where("started_at <= ended_at").select("step", "status", "error").distinct()
     assert rows_of(log) == [("eda", "failed", "RuntimeError: made-up failure"), ("load", "ok", None)]
 
 
@@ -110,3 +141,63 @@ def test_the_dashboard_pages_are_published_together(spark, awkward, warehouse):
     for table, report in as_of_now.items():
         over_latest_counts = DEFINITIONS[report].replace("fact_inventory", f"({DEFINITIONS['latest_counts']})")
         assert_same_rows(warehouse.read(table), run_sql(awkward, over_latest_counts))
+
+
+def test_the_nightly_job_equals_a_rebuild_wherever_it_is_stopped(spark, awkward, warehouse):
+    for table, number, after in (("fact_inventory", 2, True), ("daily_totals", 2, False)):
+        with stop_at_write(table, number, after):
+            plans.nightly_warehouse_update(spark, awkward, warehouse.root)
+    overview = plans.nightly_warehouse_update(spark, awkward, warehouse.root, runs=1)
+    assert_meets_definition(overview, "nightly_warehouse_update", awkward)
+    for table in exploration.MARTS:
+        assert_same_rows(warehouse.read(table), getattr(sales, MART_DEFINITIONS[table])(spark, warehouse.root))
+
+
+def test_the_nightly_job_takes_only_new_files_from_a_drop_folder(spark, make_tables, warehouse, tmp_path):
+    plans.nightly_warehouse_update(
+        spark, make_tables(fact_sales=[sale()], fact_inventory=[stock_count()]), warehouse.root
+    )
+    first, second = tmp_path / "first", tmp_path / "second"
+    for drop, category in ((first, "Games"), (second, "Books")):
+        drop.mkdir()
+        write_csv(
+            drop / f"dim_product_{category}.csv", "dim_product", [csv_line("dim_product", product(category=category))]
+        )
+    write_csv(
+        second / "fact_inventory.csv", "fact_inventory", [csv_line("fact_inventory", stock_count(2, stock_on_hand=6))]
+    )
+    for drop in (first, second, first):
+        overview = plans.nightly_warehouse_update(spark, str(drop), warehouse.root)
+    assert rows_of(overview) == [(1, "Books", 1, 10, 1, 8, 1, 1, 1)] and warehouse.read(CURRENT_ALERTS).count() == 1
+
+
+def test_exports_are_replaced_whole_and_an_empty_one_keeps_its_header(spark, make_tables, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    stores = [store(1), store(2, store_name=' two,\n"lines"')]
+    for store_id in (1, 2):
+        plans.publish_bi_exports(
+            spark, make_tables(dim_store=stores, fact_sales=[sale(store_id=store_id)]), str(tmp_path)
+        )
+    (summary,), (forecast,) = (data_files(tmp_path / f"{name}.csv") for name in ("store_summary", "forecast_output"))
+    with summary.open(newline="") as file:
+        assert [row["store_name"] for row in csv.DictReader(file)] == [' two,\n"lines"']
+    assert forecast.read_text().startswith("date_id,category,") and (tmp_path / "notes.txt").read_text() == "mine"
+
+
+def test_published_views_last_beyond_the_session_and_follow_their_tables(spark, awkward, make_tables, tmp_path):
+    plans.publish_catalog(spark, make_tables(fact_sales=[sale()]), str(tmp_path), "shop")
+    spark.range(1).write.saveAsTable("shop.own_table")
+    plans.publish_catalog(spark, awkward, str(tmp_path), "shop")
+    analyst = spark.newSession()
+    for view in ("store_performance", "product_profitability", "reorder_alerts"):
+        assert_meets_definition(analyst.table(f"shop.vw_{view}"), f"{view}_view", awkward)
+    assert analyst.table("shop.own_table").count() == 1
+
+
+def test_names_with_line_breaks_survive_export_and_reload(spark, make_tables, warehouse, tmp_path):
+    names = ["a\nb", "\n", ' "q",\\ \r\nü ', "x\r", None]
+    tables = open_tables(
+        spark, make_tables(dim_product=[product(key, product_name=name) for key, name in enumerate(names)])
+    )
+    assert_same_rows(copy_through_csv(tables, str(tmp_path), warehouse).products, tables.products)
+    assert_same_rows(open_tables(spark, str(tmp_path)).products, tables.products)

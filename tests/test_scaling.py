@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, recorded_writes
+from tests.samples import sale, stock_count
+from tests.support import data_files, plan_of, recorded_writes
 from tillwise import inventory, plans, sales
 from tillwise.catalog import JOBS
 from tillwise.operators import joins
 from tillwise.operators.ordered import running_totals
 from tillwise.operators.versions import near_keys_of
-from tillwise.sources.tables import open_tables, star_table
+from tillwise.sources.tables import load_star_tables, open_tables
 
 
 def sales_scans(rows: DataFrame) -> list[str]:
@@ -49,19 +51,46 @@ def test_a_report_reads_only_its_columns_and_only_once(spark, tiny, name, column
 
 
 def test_a_period_reaches_the_scan_and_prunes_the_other_months(spark, tiny, warehouse):
-    tables = open_tables(spark, tiny)
-    warehouse.publish(*(star_table(name, tables[name]) for name in ("fact_sales", "dim_date", "dim_store")))
+    load_star_tables(open_tables(spark, tiny), warehouse, ["fact_sales", "dim_date", "dim_store"])
     (scan,) = sales_scans(sales.monthly_store_report(spark, warehouse.root, 2024, 2))
     assert re.search(r"PartitionFilters: .*month_start#\d+ >= 2024-02-01", scan)
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(date_id,2024-02-29\)", scan)
 
 
-def test_one_old_correction_does_not_bring_back_all_history(spark):
-    history = spark.range(0, 10**9, 1000)
-    batch = history.where("id = 5000 OR id >= 999000000")
+def test_reports_on_recent_days_open_no_earlier_month(spark, make_tables, warehouse):
+    folder = make_tables(fact_sales=[sale(1, date_id=date(2024, 3, 1)), sale(2)], fact_inventory=[stock_count()])
+    load_star_tables(open_tables(spark, folder), warehouse)
+    for file in data_files(warehouse.path("fact_sales", "month_start=2024-03-01")):
+        file.write_text("corrupted on purpose, so that opening it fails")
+    for name in (
+        "slow_movers",
+        "dead_stock_value",
+        "dead_stock_threshold",
+        "days_of_cover",
+        "revenue_at_risk",
+        "reorder_level_review",
+    ):
+        assert JOBS[name](spark, warehouse.root).collect()
+
+
+@pytest.mark.parametrize("first_id", [0, 10**12, -(2**63)])
+def test_one_old_correction_does_not_bring_back_all_history(spark, first_id):
+    history = spark.range(first_id, first_id + 10**9, 1000)
+    batch = history.where((F.col("id") == first_id + 5000) | (F.col("id") >= first_id + 999_000_000))
     assert near_keys_of(history, batch, "id").count() == batch.count() == 1001
 
 
+@pytest.mark.parametrize(("name", "most_scans"), [("eda_report", 2), ("enforce_sales_keys", 1)])
+def test_a_large_catalog_is_joined_once_and_whole_sales_are_shuffled_once(spark, tiny, at_scale, name, most_scans):
+    with recorded_writes() as written:
+        JOBS[name](spark, tiny)
+    plans_run = list(map(plan_of, written))
+    assert sum("dim_product.parquet" in plan for plan in plans_run) == 1
+    assert sum(len(sales_scans(rows)) for rows in written) <= most_scans
+    shuffles = [step for plan in plans_run for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert sum("transaction_id" in step and "revenue" in step for step in shuffles) == 1
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, tiny):
     assert re.search(r"rank\(.*\), 5, Partial", plan_of(sales.top_products_by_category_region(spark, tiny)))
 

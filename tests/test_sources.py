@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import calendar_day, csv_line, sale, write_csv
-from tests.support import assert_same_rows, rows_of, stop_at_publication
-from tillwise.sources.csv_files import write_export
+from tests.support import assert_same_rows, data_files, rows_of, stop_at_write
+from tillwise.operators.execution import concurrently, freeing_scratch, materialize
+from tillwise.sources.csv_files import replace_export, write_export
 from tillwise.sources.schemas import STAR_SCHEMAS
 from tillwise.sources.storage import scratch_folder, shared_folder
 from tillwise.sources.tables import Tables, open_tables
-from tillwise.sources.warehouse import Append, Replace, ReplacePartitions
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
 
@@ -24,67 +24,77 @@ def dated(spark, *rows):
     return spark.createDataFrame(rows, "day date, amount int")
 
 
-def test_a_table_can_be_replaced_by_a_function_of_itself(spark, warehouse):
-    before = warehouse.replace("numbers", spark.range(2))
-    warehouse.publish(Replace("numbers", before.withColumn("id", F.col("id") + 10)), Append("numbers", spark.range(1)))
-    assert rows_of(warehouse.read("numbers")) == [(0,), (10,), (11,)]
-    assert rows_of(before) == [(0,), (1,)]
-    assert len(warehouse.folders("numbers")) == 2 and len(warehouse.unused_folders()) == 1
+def test_replacing_leaves_one_copy_that_plain_spark_reads(spark, warehouse):
+    for size in (5, 3, 2):
+        warehouse.replace("numbers", spark.range(size, numPartitions=1))
+    assert rows_of(spark.read.parquet(warehouse.path("numbers"))) == [(0,), (1,)]
+    assert len(data_files(warehouse.root)) == 1
 
 
-def test_one_failed_write_keeps_all_tables_as_they_were(spark, warehouse):
-    warehouse.replace("first", spark.range(1))
-    failing = spark.range(1).select(F.raise_error("broken on purpose").cast("int").alias("id"))
-    with pytest.raises(Exception, match="broken on purpose"):
-        warehouse.publish(Replace("first", spark.range(5)), Replace("second", failing))
-    with stop_at_publication(1):
-        warehouse.publish(Append("first", spark.range(5)))
-    assert warehouse.table_names() == ["first"] and warehouse.read("first").count() == 1
+@pytest.mark.parametrize(("stopped_write", "first"), [(1, 0), (2, 10)])
+def test_a_table_that_is_replaced_by_a_function_of_itself_survives_a_stop(spark, warehouse, stopped_write, first):
+    def add_ten():
+        return warehouse.replace("numbers", warehouse.read("numbers").withColumn("id", F.col("id") + 10))
 
+    warehouse.replace("numbers", spark.range(2))
+    with stop_at_write("numbers", stopped_write):
+        add_ten()
+    assert rows_of(warehouse.read("numbers")) == [(first,), (first + 1,)]
+    assert rows_of(add_ten()) == [(first + 10,), (first + 11,)]
+    assert spark.read.parquet(warehouse.path("_staged", "numbers", "*.parquet")).count() == 0
 
-def test_a_job_that_is_overtaken_publishes_on_top_of_the_other(spark, warehouse, monkeypatch):
-    outdated, current = [warehouse._latest()], warehouse._latest
-    warehouse.replace("first", spark.range(1))
-    monkeypatch.setattr(warehouse, "_latest", lambda: outdated.pop() if outdated else current())
-    warehouse.replace("second", spark.range(2))
-    assert rows_of(warehouse.row_counts(warehouse.table_names())) == [("first", 1), ("second", 2)]
 
+def test_a_table_whose_replacement_was_stopped_is_missing_rather_than_wrong(spark, warehouse):
+    warehouse.replace("numbers", spark.range(2))
+    with stop_at_write("numbers"):
+        warehouse.replace("numbers", spark.range(5))
+    assert not warehouse.has("numbers")
 
-def test_a_job_that_is_always_overtaken_gives_up(spark, warehouse, monkeypatch):
-    outdated = warehouse._latest()
-    warehouse.replace("first", spark.range(1))
-    monkeypatch.setattr(warehouse, "_latest", lambda: outdated)
+
+def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, warehouse):
+    own_file = Path(warehouse.path("numbers", "notes.txt"))
+    own_file.parent.mkdir(parents=True)
+    own_file.write_text("mine")
+    with pytest.raises(FileExistsError):
+        warehouse.replace("numbers", spark.range(1))
     with pytest.raises(FileExistsError):
-        warehouse.replace("second", spark.range(2))
+        replace_export(spark.range(1), str(own_file.parent))
+    assert own_file.read_text() == "mine"
 
 
 def test_rows_cannot_be_added_in_another_layout(spark, warehouse):
     warehouse.replace("days", dated(spark, (MONDAY, 1)))
     with pytest.raises(ValueError, match="not partitioned like"):
-        warehouse.publish(Append("days", dated(spark, (TUESDAY, 2)), "day"))
+        warehouse.append("days", dated(spark, (TUESDAY, 2)), "day")
     assert rows_of(warehouse.read("days")) == [(MONDAY, 1)]
 
 
 def test_only_the_named_partitions_are_replaced(spark, warehouse):
-    warehouse.publish(Replace("days", dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)), "day"))
-    untouched = warehouse.read("days", [MONDAY]).inputFiles()
-    rows = dated(spark, (TUESDAY, 20), (None, 40))
-    change = ReplacePartitions("days", rows, "day", partitions={TUESDAY, WEDNESDAY, None})
-    warehouse.publish(change)
+    warehouse.replace("days", dated(spark, (MONDAY, 1), (TUESDAY, 2), (WEDNESDAY, 3), (None, 4)), "day")
+    untouched = data_files(warehouse.path("days", f"day={MONDAY}"))
+    warehouse.replace_partitions("days", dated(spark, (TUESDAY, 20), (None, 40)), "day", {TUESDAY, WEDNESDAY, None})
     assert rows_of(warehouse.read("days")) == [(MONDAY, 1), (TUESDAY, 20), (None, 40)]
-    assert warehouse.read("days", [MONDAY]).inputFiles() == untouched
+    assert untouched < data_files(warehouse.root)
 
 
 @pytest.mark.parametrize(("partition_by", "files"), [(None, 1), ("day", 2)])
 def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, partition_by, files):
     for amount in range(3):
-        warehouse.publish(Append("days", dated(spark, (MONDAY, amount), (None, amount)), partition_by))
-    before = warehouse.read("days")
+        warehouse.append("days", dated(spark, (MONDAY, amount), (None, amount)), partition_by)
+    before = warehouse.read("days").toArrow()
     warehouse.compact("days")
     assert_same_rows(warehouse.read("days"), before)
     assert len(warehouse.read("days").inputFiles()) == files
 
 
+def test_scratch_tables_are_freed_when_their_block_ends(spark):
+    before = data_files(shared_folder(spark))
+    with freeing_scratch():
+        concurrently(spark, [lambda: materialize(spark.range(1))])
+        assert data_files(shared_folder(spark)) > before
+    assert data_files(shared_folder(spark)) == before
+
+
 def test_missing_tables_are_errors(spark, warehouse, tmp_path):
     with pytest.raises(KeyError, match="fact_sales"):
         warehouse.read("fact_sales")

@@ -7,22 +7,31 @@ from pathlib import Path
 
 import pytest
 
-from tests.samples import awkward_tables, csv_line, sale, write_csv, write_table
-from tests.support import DEFINITIONS, assert_meets_definition, assert_same_rows, rows_of, run_sql, stop_at_publication
+from tests.samples import awkward_tables, csv_line, sale, stock_count, write_csv, write_table
+from tests.support import (
+    DEFINITIONS,
+    assert_meets_definition,
+    assert_same_rows,
+    data_files,
+    rows_of,
+    run_sql,
+    stop_at_write,
+)
 from tillwise import streaming
 from tillwise.session import CLUSTER_DEFAULTS
+from tillwise.sources.tables import load_star_tables, open_tables
 from tillwise.streaming.sales_files import RAW_SALES, REJECTED_SALES_LINES
 
-STREAMED_TABLES = {
-    "stream_sales_ingest": "csv_lines",
-    "stream_store_daily_revenue": "sales_feed",
-    "stream_quality_monitor": "sales_feed",
-    "stream_reorder_alerts": "fact_inventory",
-}
+STREAMS = [
+    ("stream_sales_ingest", "csv_lines", "ingested_sales_files"),
+    ("stream_store_daily_revenue", "sales_feed", "store_daily_revenue"),
+    ("stream_quality_monitor", "sales_feed", "feed_quality"),
+    ("stream_reorder_alerts", "fact_inventory", "open_reorder_alerts"),
+]
 
 
-@pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
-def test_batches_in_any_order_with_stops_between(spark, tmp_path, warehouse, name, table):
+@pytest.mark.parametrize(("name", "table", "result"), STREAMS)
+def test_batches_in_any_order_with_stops_between(spark, tmp_path, warehouse, name, table, result):
     source, tables = tmp_path / "source", awkward_tables()
     rows = tables.pop(table)
     random.Random(1).shuffle(rows)
@@ -37,29 +46,41 @@ def test_batches_in_any_order_with_stops_between(spark, tmp_path, warehouse, nam
         return getattr(streaming, name)(spark, str(source), warehouse.root, files_per_batch=1)
 
     drop(0, 1)
-    with stop_at_publication(2):
+    with stop_at_write(result, 2):
         run()
     assert_meets_definition(run(), name, source)
     drop(2, 3)
-    with stop_at_publication(1, after=True):
+    with stop_at_write(result, after=True):
         run()
     run()
     assert_meets_definition(run(), name, source)
     if name == "stream_sales_ingest":
-        assert_same_rows(warehouse.read(RAW_SALES).drop("ingested_at"), run_sql(source, DEFINITIONS["load_sales_csv"]))
+        assert_same_rows(
+            warehouse.read(RAW_SALES).drop("ingested_at", "batch"), run_sql(source, DEFINITIONS["load_sales_csv"])
+        )
 
 
 def test_a_stream_does_not_go_on_without_its_checkpoint(spark, awkward, warehouse):
-    with warehouse.update({"quality_monitor": 0}):
-        pass
-    with pytest.raises(FileNotFoundError, match="_checkpoints/quality_monitor"):
+    warehouse.replace("feed_quality", spark.range(1))
+    with pytest.raises(FileNotFoundError, match="_checkpoints/feed_quality"):
         streaming.stream_quality_monitor(spark, awkward, warehouse.root)
 
 
 def test_a_small_batch_adds_one_file_however_wide_the_shuffle(spark, awkward, warehouse, settings):
     settings({"spark.sql.shuffle.partitions": "500"})
     streaming.stream_store_daily_revenue(spark, awkward, warehouse.root)
-    assert [len(warehouse.read(table).inputFiles()) for table in warehouse.table_names()] == [1, 1]
+    assert [len(warehouse.read(table).inputFiles()) for table in warehouse.table_names()] == [1, 1, 1]
+
+
+def test_a_batch_of_counts_rewrites_only_the_alerts_of_its_stores(spark, make_tables, tmp_path, warehouse):
+    load_star_tables(open_tables(spark, make_tables()), warehouse, ["dim_product", "dim_store", "dim_supplier"])
+    batches = [stock_count(1), stock_count(2, store_id=2)], [stock_count(3, store_id=2, stock_on_hand=50)]
+    files = []
+    for number, counts in enumerate(batches):
+        write_table(tmp_path / "fact_inventory.parquet" / f"{number}.parquet", "fact_inventory", counts)
+        alerts = streaming.stream_reorder_alerts(spark, str(tmp_path), warehouse.root)
+        files += data_files(warehouse.path("open_reorder_alerts", "store_id=1"))
+    assert rows_of(alerts.select("store_id")) == [(1,)] and files == files[:1] * 2
 
 
 def test_stream_state_may_be_kept_as_on_a_cluster(spark, awkward, settings):

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.catalog import JOBS, leading_rows
+from tillwise.plans.refresh import refresh_history
 from tillwise.plans.views import define_views
 from tillwise.session import build_session
 from tillwise.sources.csv_files import write_export
@@ -66,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command("sql", _run_sql, _run_sql).add_argument("statement")
     add_command("table", _read_table, _read_table).add_argument("name")
+    add_command("history", refresh_history, lambda spark, options: refresh_history(spark, options.source))
     add_command("compact", _compact, _compact).add_argument("names", nargs="+")
     for name, job in JOBS.items():
         command = add_command(name, job, _run_job)

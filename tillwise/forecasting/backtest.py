@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillwise.forecasting.accuracy import accuracy_text, scores
 from tillwise.forecasting.model import revenue_forecast
 from tillwise.forecasting.series import HORIZON_DAYS, daily_revenue, is_held_out, long_enough, over_series, with_split
-from tillwise.operators.execution import materialize
+from tillwise.operators.execution import freeing_scratch, materialize
 from tillwise.sources.tables import Source, open_tables
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.warehouse import Warehouse
 
 FORECAST_OUTPUT = "forecast_output"
 FORECAST_ACCURACY = "forecast_accuracy"
@@ -56,15 +56,15 @@ def beside_forecast(revenue: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
     )
 
 
+@freeing_scratch()
 def publish_backtest(revenue: DataFrame, warehouse: Warehouse, horizon_days: int = HORIZON_DAYS) -> None:
-    """From daily revenue per category, publish the forecast, its scores and their readable report together."""
+    """From daily revenue per category, publish the forecast, its scores and their readable report."""
     series = materialize(with_split(revenue, horizon_days))
-    with warehouse.update() as update:
-        forecast = update.replace(FORECAST_OUTPUT, backtest(series, horizon_days))
-        scored = scores(forecast.join(series, ["category", "date_id"]))
-        errors = {name: F.col(name).cast("double") for name in ("mape", "average_mape")}
-        accuracy = update.replace(FORECAST_ACCURACY, scored.withColumns(errors))
-        update.write(Replace(ACCURACY_REPORT, accuracy_text(accuracy), file_format="text"))
+    forecast = warehouse.replace(FORECAST_OUTPUT, backtest(series, horizon_days))
+    scored = scores(forecast.join(series, ["category", "date_id"]))
+    errors = {name: F.col(name).cast("double") for name in ("mape", "average_mape")}
+    accuracy = warehouse.replace(FORECAST_ACCURACY, scored.withColumns(errors))
+    warehouse.replace(ACCURACY_REPORT, accuracy_text(accuracy), file_format="text")
 
 
 def backtest(series: DataFrame, horizon_days: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -27,6 +28,11 @@ def days_before(day: date | None, days: int) -> date | None:
     return day and day - timedelta(days)
 
 
+def months_of(days: Iterable[date | None]) -> set[date | None]:
+    """The first days of the months that the days lie in. No date lies in no month."""
+    return {day and day.replace(day=1) for day in days}
+
+
 def each_day(first: Value, last: Value) -> Column:
     """One row for every day from ``first`` to ``last``."""
     return F.explode(F.sequence(first, last))

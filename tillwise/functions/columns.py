@@ -37,9 +37,9 @@ def matches(name: str, wanted: object | None) -> Column:
     return F.lit(True) if wanted is None else F.col(name) == wanted
 
 
-def is_one_of(name: str, values: Collection) -> Column:
+def is_one_of(name: Value, values: Collection) -> Column:
     """Like ``isin``, but never null: None among the values matches null."""
-    among_known = F.col(name).isin([value for value in values if value is not None])
+    among_known = column(name).isin([value for value in values if value is not None])
     return F.isnull(name) | among_known if None in values else F.isnotnull(name) & among_known
 
 

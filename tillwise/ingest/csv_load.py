@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import whole_total
-from tillwise.ingest.records import accepted, is_rejected, read_records, rejected
-from tillwise.operators.execution import cached, union_all
+from tillwise.ingest.records import accepted, delivered_records, is_rejected, read_records, rejected
+from tillwise.operators.execution import concurrently, freeing_scratch, union_all
 from tillwise.sources.schemas import LINE_TABLES, STAR_SCHEMAS
-from tillwise.sources.tables import Source, open_tables, star_table
-from tillwise.sources.warehouse import Append, Replace, Warehouse
+from tillwise.sources.storage import join_path, last_match
+from tillwise.sources.tables import Source, Tables, load_star_tables, open_tables
+from tillwise.sources.warehouse import Warehouse
 
 LOAD_LOG = "load_log"
 REJECTED_LINES = "rejected_lines"
@@ -23,23 +25,28 @@ TYPED_SALES = "typed_sales"
 logger = logging.getLogger(__name__)
 
 
+@freeing_scratch()
 def load_csv_drop(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Replace all six tables of the star schema with a delivery, and report what was loaded into each.
 
     Lines that cannot be loaded go to ``rejected_lines``, and the counts are added to ``load_log``.
     Repeats are loaded as they come; the key audits find them.
     """
-    tables = open_tables(spark, source)
-    lines = union_all(tables[name] for name in LINE_TABLES)
-    records = {table: read_records(lines, table) for table in STAR_SCHEMAS}
-    warehouse = Warehouse(spark, target)
-    with cached(*records.values()), warehouse.update() as update:
-        *_, logged = update.write(
-            *(star_table(table, accepted(rows, table)) for table, rows in records.items()),
-            Replace(REJECTED_LINES, union_all(map(rejected, records.values()))),
-            Append(LOAD_LOG, _load_counts(records).withColumn("loaded_at", F.current_timestamp())),
-        )
-    return logged.read().drop("loaded_at")
+    if isinstance(source, str) and not last_match(spark, join_path(source, "*csv*")):
+        raise FileNotFoundError(f"Nothing has been delivered to {source}")
+    reads = [partial(delivered_records, spark, source, table, LINE_TABLES) for table in STAR_SCHEMAS]
+    records, warehouse = dict(zip(STAR_SCHEMAS, concurrently(spark, reads))), Warehouse(spark, target)
+    *_, counts = concurrently(
+        spark,
+        [
+            partial(load_star_tables, Tables(lambda table: accepted(records[table], table)), warehouse),
+            partial(warehouse.replace, REJECTED_LINES, union_all(map(rejected, records.values()))),
+            _load_counts(records).toArrow,
+        ],
+    )
+    report = spark.createDataFrame(counts).coalesce(1)
+    warehouse.append(LOAD_LOG, report.withColumn("loaded_at", F.current_timestamp()))
+    return report
 
 
 def load_sales_csv(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

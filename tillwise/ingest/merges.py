@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import calendar_attributes, each_day
 from tillwise.functions.columns import known
-from tillwise.ingest.records import accepted, read_records, rejected
-from tillwise.operators.execution import cached, union_all
+from tillwise.ingest.records import accepted, delivered_records, keep_rejected
+from tillwise.operators.execution import materialize, union_all
 from tillwise.operators.versions import newest, oldest, with_keys_of
 from tillwise.sources.schemas import LINE_ORDER, MONTH_PARTITION
 from tillwise.sources.tables import Source, Tables, by_month, open_tables, star_table
-from tillwise.sources.warehouse import Append, Replace, Warehouse
+from tillwise.sources.warehouse import Warehouse
 
 REJECTED_PRODUCT_LINES = "rejected_product_lines"
 REJECTED_INVENTORY_LINES = "rejected_inventory_lines"
@@ -27,23 +27,9 @@ def merge_product_catalog(spark: SparkSession, source: Source, target: str | Non
 
     Returns the merged catalog, each product marked ``inserted``, ``updated`` or ``unchanged``.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    catalog = current_table(tables, warehouse, "dim_product")
-    records = read_records(tables["csv_lines"], "dim_product")
-    delivered = newest(accepted(records, "dim_product", *LINE_ORDER), ["product_id"], LINE_ORDER)
-
-    values = F.struct(*catalog.columns[1:])
-    old, new = F.col("old"), F.col("new")
-    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    merged = (
-        catalog.select("product_id", values.alias("old"))
-        .join(delivered.select("product_id", values.alias("new")), "product_id", "full")
-        .select("product_id", F.coalesce(new, old).alias("values"), action.alias("action"))
-        .select("product_id", "values.*", "action")
-    )
-    with cached(records):
-        warehouse.publish(Replace("dim_product", merged), Replace(REJECTED_PRODUCT_LINES, rejected(records)))
-    return warehouse.read("dim_product")
+    warehouse = Warehouse(spark, target)
+    tables = open_tables(spark, source).delivered_to(warehouse)
+    return merge_products(delivered_records(spark, source, "dim_product"), tables, warehouse)
 
 
 def merge_inventory_counts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
@@ -52,22 +38,12 @@ def merge_inventory_counts(spark: SparkSession, source: Source, target: str | No
     Only new files are written; the target's history stays where it is. Returns how many rows each
     date had before and how many were added.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    history = current_table(tables, warehouse, "fact_inventory")
-    first_load = [] if warehouse.has("fact_inventory") else [star_table("fact_inventory", history)]
-    records = read_records(tables["csv_lines"], "fact_inventory")
-    with cached(records), warehouse.update() as update:
-        delivered = accepted(records, "fact_inventory", *LINE_ORDER)
-        held_ids = with_keys_of(history, delivered, "inventory_id").select("inventory_id").distinct()
-        new = oldest(delivered, ["inventory_id"], LINE_ORDER).join(held_ids, "inventory_id", "anti")
-        *_, added = update.write(
-            *first_load,
-            Replace(REJECTED_INVENTORY_LINES, rejected(records)),
-            Append("fact_inventory", by_month(new.drop(*LINE_ORDER)), MONTH_PARTITION),
-        )
+    warehouse = Warehouse(spark, target)
+    tables = open_tables(spark, source).delivered_to(warehouse)
+    added = merge_counts(delivered_records(spark, source, "fact_inventory"), tables, warehouse)
     return (
-        history.select("date_id", F.lit(False).alias("is_new"))
-        .unionByName(added.read().select("date_id", F.lit(True).alias("is_new")))
+        tables.inventory.select("date_id", F.lit(False).alias("is_new"))
+        .unionByName(added.select("date_id", F.lit(True).alias("is_new")))
         .groupBy("date_id")
         .agg(F.count_if(~F.col("is_new")).alias("rows_before"), F.count_if("is_new").alias("rows_added"))
     )
@@ -79,17 +55,46 @@ def extend_calendar(spark: SparkSession, source: Source, target: str | None = No
     Without this, sales on a day that the calendar lacks drop out of every report that joins it.
     """
     warehouse = Warehouse(spark, target)
-    tables = open_tables(spark, source).completed_from(warehouse)
-    calendar = current_table(tables, warehouse, "dim_date")
+    tables = open_tables(spark, source).delivered_to(warehouse)
     feed = [tables["sales_feed"]] if "sales_feed" in tables else []
     dates = union_all(rows.select("date_id") for rows in (tables.sales, tables.inventory, *feed))
     years = dates.where(known("date_id")).select(
         F.explode(F.sequence(F.year(F.min("date_id")), F.year(F.date_add(F.max("date_id"), days_ahead)))).alias("year")
     )
-    missing = calendar_of(years).join(calendar, "date_id", "anti")
-    with warehouse.update() as update:
-        _, added = update.write(Replace("dim_date", calendar), Append("dim_date", missing))
-    return added.read()
+    missing = materialize(calendar_of(years).join(tables["dim_date"], "date_id", "anti"))
+    warehouse.append("dim_date", missing if warehouse.has("dim_date") else tables["dim_date"].unionByName(missing))
+    return missing
+
+
+def merge_products(records: DataFrame, tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """`merge_product_catalog` for parsed records."""
+    catalog = tables.products
+    delivered = newest(accepted(records, "dim_product", *LINE_ORDER), ["product_id"], LINE_ORDER)
+    values = F.struct(*catalog.columns[1:])
+    old, new = F.col("old"), F.col("new")
+    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
+    merged = materialize(
+        catalog.select("product_id", values.alias("old"))
+        .join(delivered.select("product_id", values.alias("new")), "product_id", "full")
+        .select("product_id", F.coalesce(new, old).alias("values"), action.alias("action"))
+        .select("product_id", "values.*", "action")
+    )
+    keep_rejected(records, warehouse, REJECTED_PRODUCT_LINES)
+    warehouse.replace("dim_product", merged.drop("action"), only_copy=True)
+    return merged
+
+
+def merge_counts(records: DataFrame, tables: Tables, warehouse: Warehouse) -> DataFrame:
+    """`merge_inventory_counts` for parsed records; returns the counts that were added."""
+    history, delivered = tables.inventory, accepted(records, "fact_inventory", *LINE_ORDER)
+    held_ids = with_keys_of(history, delivered, "inventory_id").select("inventory_id").distinct()
+    new = oldest(delivered, ["inventory_id"], LINE_ORDER).join(held_ids, "inventory_id", "anti")
+    new = materialize(new.drop(*LINE_ORDER))
+    if not warehouse.has("fact_inventory"):
+        warehouse.replace(*star_table("fact_inventory", history))
+    keep_rejected(records, warehouse, REJECTED_INVENTORY_LINES)
+    warehouse.append("fact_inventory", by_month(new), MONTH_PARTITION)
+    return new
 
 
 def calendar_of(years: DataFrame) -> DataFrame:
@@ -97,8 +102,3 @@ def calendar_of(years: DataFrame) -> DataFrame:
     new_year = F.make_date("year", F.lit(1), F.lit(1))
     days = years.select(each_day(new_year, F.make_date("year", F.lit(12), F.lit(31))).alias("date_id"))
     return days.select("date_id", *calendar_attributes("date_id"))
-
-
-def current_table(tables: Tables, warehouse: Warehouse, table: str) -> DataFrame:
-    """The state of a table that a merge starts from."""
-    return Tables(warehouse.read)[table] if warehouse.has(table) else tables[table]

@@ -7,14 +7,20 @@ of entering the books with a guessed value. Each line is judged on its own.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType, StringType, StructType
 
-from tillwise.sources.schemas import LINE_SCHEMA, STAR_SCHEMAS, primary_key
+from tillwise.operators.execution import materialize, union_all
+from tillwise.sources import storage
+from tillwise.sources.csv_files import delivered_text, numbered_lines
+from tillwise.sources.schemas import LINE_SCHEMA, LINE_TABLES, STAR_SCHEMAS, primary_key
+from tillwise.sources.tables import Source, open_tables
+from tillwise.sources.warehouse import Warehouse
 
 # RFC 4180. The possessive quantifiers keep matching linear and flat on lines of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -32,6 +38,22 @@ _NOTATIONS = {
 }
 
 _HEADER_LINE = 1
+_BLANK = "blank"
+
+
+def delivered_records(
+    spark: SparkSession, source: Source, table: str, lines: Collection[str] = ("csv_lines",)
+) -> DataFrame:
+    """The `read_records` of a table in a source's tables of ``lines``, parsed once and stored.
+
+    A drop folder has the files themselves instead, and only the table's own are read.
+    """
+    if not isinstance(source, str) or storage.last_match(
+        spark, storage.join_path(source, f"{{{','.join(LINE_TABLES)}}}*")
+    ):
+        tables = open_tables(spark, source)
+        return materialize(read_records(union_all(tables[name] for name in lines), table))
+    return _without_headers_and_blanks(numbered_lines(_parsed(delivered_text(spark, source, [table]), table)), table)
 
 
 def read_records(lines: DataFrame, table: str) -> DataFrame:
@@ -40,28 +62,7 @@ def read_records(lines: DataFrame, table: str) -> DataFrame:
     The reason is null for a good record, else the first of ``bad_quoting``, ``field_count``,
     ``missing_key`` and ``bad_value`` that applies. Only a rejected line keeps its text.
     """
-    schema = STAR_SCHEMAS[table]
-    texts = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
-    well_written = F.col("well_written")
-    values = {field.name: F.when(well_written, _typed(texts[field.name], field.dataType)) for field in schema}
-    out_of_range = reduce(or_, (F.isnull(name) & (text != "") for name, text in texts.items()))
-    reason = (
-        F.when(F.isnull("fields"), "bad_quoting")
-        .when(F.size("fields") != len(schema), "field_count")
-        .when(texts[primary_key(table)] == "", "missing_key")
-        .when(~well_written | out_of_range, "bad_value")
-    )
-    line = F.col("line_text")
-    is_record = (F.col("target_table") == table) & (F.col("line_no") != _HEADER_LINE) & (F.trim(line) != "")
-    return (
-        lines.where(is_record)
-        .withColumns({"fields": _fields(line), "well_written": line.rlike(_record_pattern(schema))})
-        .withColumns(values)
-        # Spark would copy all of the above into a filter on a plain column, but not on a generated one.
-        .withColumn("reason", F.explode(F.array(reason)))
-        .withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
-        .select(*LINE_SCHEMA.names, *schema.names, "reason")
-    )
+    return _without_headers_and_blanks(_parsed(lines.where(F.col("target_table") == table), table), table)
 
 
 def is_rejected() -> Column:
@@ -79,6 +80,43 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where(is_rejected()).select("line_id", "target_table", "file_name", "line_no", "line_text", "reason")
 
 
+def keep_rejected(records: DataFrame, warehouse: Warehouse, table: str) -> None:
+    """Add the bad lines to a table, but for those that an earlier run has put there."""
+    bad_lines = rejected(records)
+    if warehouse.has(table):
+        known_lines = ["file_name", "line_no", "line_text"]
+        bad_lines = bad_lines.join(warehouse.read(table), known_lines, "anti").select(*bad_lines.columns)
+    warehouse.append(table, bad_lines)
+
+
+def _without_headers_and_blanks(parsed: DataFrame, table: str) -> DataFrame:
+    is_record = (F.col("line_no") != _HEADER_LINE) & ~F.col("reason").eqNullSafe(_BLANK)
+    return parsed.where(is_record).select(*LINE_SCHEMA.names, *STAR_SCHEMAS[table].names, "reason")
+
+
+def _parsed(lines: DataFrame, table: str) -> DataFrame:
+    schema, line = STAR_SCHEMAS[table], F.col("line_text")
+    texts = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
+    well_written = F.col("well_written")
+    values = {field.name: F.when(well_written, _typed(texts[field.name], field.dataType)) for field in schema}
+    out_of_range = reduce(or_, (F.isnull(name) & (text != "") for name, text in texts.items()))
+    reason = (
+        F.when(F.trim(line) == "", _BLANK)
+        .when(F.isnull("fields"), "bad_quoting")
+        .when(F.size("fields") != len(schema), "field_count")
+        .when(texts[primary_key(table)] == "", "missing_key")
+        .when(~well_written | out_of_range, "bad_value")
+    )
+    return (
+        lines.withColumns({"fields": _fields(line), "well_written": line.rlike(_record_pattern(schema))})
+        .withColumns(values)
+        # Spark would copy all of the above into a filter on a plain column, but not on a generated one.
+        .withColumn("reason", F.explode(F.array(reason)))
+        .withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
+        .drop("fields", "well_written")
+    )
+
+
 def _fields(line: Column) -> Column:
     """The fields of a line without their outer quotes; null if the quoting is broken."""
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))

@@ -2,29 +2,32 @@
 
 A feed row is a whole version of its transaction. The version that arrived last counts, and it
 replaces every row that the sales table has under that id.
+
+Deliveries are first logged in numbered batches, each with the dates that it takes a sale from.
+The sales table and the marts then follow that log, each in its own time. Taking a batch in twice
+changes nothing, so any of these jobs can be stopped and run again, and they can run in any order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
 from datetime import date
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import date_literal
-from tillwise.functions.columns import is_one_of, named
-from tillwise.operators.execution import materialize
-from tillwise.operators.joins import fits_broadcast, lookup
-from tillwise.operators.versions import near_keys_of, newest, successions, with_keys_of
-from tillwise.sales.marts import daily_sales_of
-from tillwise.sources.schemas import DELIVERY_ORDER, MONTH_PARTITION, SALES_COLUMNS
-from tillwise.sources.tables import Source, Tables, by_month, open_tables, star_table
-from tillwise.sources.warehouse import Append, Replace, ReplacePartitions, Warehouse
+from tillwise.functions.calendar import date_literal, months_of
+from tillwise.functions.columns import is_one_of, known
+from tillwise.operators.execution import freeing_scratch, materialize
+from tillwise.operators.joins import lookup
+from tillwise.operators.versions import near_keys_of, newest, with_keys_of
+from tillwise.sources.schemas import DELIVERY_ORDER, MONTH_PARTITION, SALES_COLUMNS, SALES_LOG_SCHEMA
+from tillwise.sources.tables import Source, Tables, by_month, open_tables, record_about
+from tillwise.sources.warehouse import Warehouse
 
-CURRENT_DAILY_SALES = "daily_sales_current"
-APPLIED_DELIVERIES = "daily_sales_deliveries"
-REFRESH_AUDIT = "daily_sales_refreshes"
+DELIVERY_LOG = record_about("fact_sales", "deliveries")
+MERGED_BATCHES = record_about("fact_sales", "merges")
 
 _KEY = "transaction_id"
 
@@ -32,129 +35,114 @@ _KEY = "transaction_id"
 def upsert_sales_feed(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Merge the feed into the target's ``fact_sales``, rewriting only the months in which a row changes.
 
-    A target without sales starts from the source's. Merged rows remember their delivery, so a feed
-    may be applied in parts, in any order, or twice. Returns the whole table, each row marked
-    ``inserted``, ``updated`` or ``kept`` against the sales as they were first loaded.
+    A target without sales starts from the source's. A feed may be applied in parts, in any order,
+    or twice. Returns the whole table, each row marked ``inserted``, ``updated`` or ``kept`` against
+    the sales as they were last loaded.
     """
-    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
-    feed = tables["sales_feed"].select(*SALES_COLUMNS, *DELIVERY_ORDER, F.lit(None).cast("string").alias("action"))
-    is_loaded = warehouse.has("fact_sales")
-    sales = warehouse.read("fact_sales") if is_loaded else _with_month(tables.sales)
-    # A table that no feed has been merged into yet gains the delivery's columns here, as nulls.
-    sales = sales.unionByName(feed.where("false"), allowMissingColumns=True)
-
-    winners = materialize(_winning_deliveries(sales, feed))
-    changed_rows = with_keys_of(sales, winners, _KEY).unionByName(_with_month(winners))
-    months = _distinct_dates(changed_rows, MONTH_PARTITION)
-    touched = is_one_of(MONTH_PARTITION, months)
-    merged = lookup(sales.where(touched).select(*feed.columns), winners.select(_KEY), _KEY, "anti").unionByName(winners)
-
-    first_load = [] if is_loaded else [star_table("fact_sales", sales.where(~touched).select(*feed.columns))]
-    warehouse.publish(
-        *first_load, ReplacePartitions("fact_sales", by_month(merged), MONTH_PARTITION, partitions=months)
-    )
-    return warehouse.read("fact_sales").select(*SALES_COLUMNS, F.coalesce("action", F.lit("kept")).alias("action"))
+    warehouse = Warehouse(spark, target)
+    tables = open_tables(spark, source).delivered_to(warehouse)
+    log_deliveries(tables, warehouse, not_yet_logged(tables["sales_feed"], warehouse))
+    merge_logged_sales(tables, warehouse)
+    actions = delivery_log(warehouse).where(known("action")).select(_KEY, "action").distinct()
+    marked = lookup(warehouse.read("fact_sales"), materialize(actions), _KEY, "left")
+    return marked.select(*SALES_COLUMNS, F.coalesce("action", F.lit("kept")).alias("action"))
 
 
-def incremental_daily_sales_mart(
-    spark: SparkSession, source: Source, target: str | None = None, batches: int = 3, rebuild: bool = False
-) -> DataFrame:
-    """Keep ``daily_sales_current``, the daily mart with the feed applied, by rebuilding only the touched dates.
+def delivery_log(warehouse: Warehouse) -> DataFrame:
+    """Every delivery taken in since the sales were loaded."""
+    return warehouse.read_or_empty(DELIVERY_LOG, warehouse.spark.read.schema(SALES_LOG_SCHEMA).parquet())
 
-    The first run builds the mart from the sales table; pass ``rebuild`` after that table or a
-    dimension was reloaded. Deliveries not yet applied are then worked off in up to ``batches``
-    steps. Each step publishes its dates, its deliveries and its line in ``daily_sales_refreshes``
-    together, so the next run repeats a step that was stopped and skips one that was finished.
 
-    If the feed is also merged into the sales table, run this first: it needs to see where a corrected sale was.
-    """
-    warehouse = Warehouse(spark, target)
-    tables = open_tables(spark, source).completed_from(warehouse)
-    feed = tables["sales_feed"]
-    if rebuild or not warehouse.has(CURRENT_DAILY_SALES):
-        mart = _one_file_per_date(daily_sales_of(tables, tables.sales))
-        nothing_applied = Replace(APPLIED_DELIVERIES, feed.where("false"))
-        warehouse.publish(Replace(CURRENT_DAILY_SALES, mart, "date_id"), nothing_applied)
-
-    applied = near_keys_of(warehouse.read(APPLIED_DELIVERIES), feed, "delivery_id")
-    pending = feed.join(applied, "delivery_id", "anti")
-    arrival_day = F.to_date("arrived_at")
-    days = sorted(_distinct_dates(pending.withColumn("arrival_day", arrival_day), "arrival_day"))
-    days_per_batch = max(1, ceil(len(days) / batches))
-    for start in range(0, len(days), days_per_batch):
-        batch_days = days[start : start + days_per_batch]
-        in_batch = arrival_day.between(date_literal(batch_days[0]), date_literal(batch_days[-1]))
-        apply_to_daily_mart(tables, warehouse, pending.where(in_batch))
-    return warehouse.read(CURRENT_DAILY_SALES)
-
-
-def apply_to_daily_mart(tables: Tables, warehouse: Warehouse, batch: DataFrame) -> None:
-    """Rebuild the dates that a batch touches, and record the batch as applied in the same step."""
-    earlier = warehouse.read(APPLIED_DELIVERIES)
-    with warehouse.update() as update:
-        batch = update.append(APPLIED_DELIVERIES, batch)
-        dates = _touched_dates(tables.sales, earlier, batch)
-        sales = _current_sales_on(dates, tables, earlier.unionByName(batch))
-        mart = _one_file_per_date(daily_sales_of(tables, sales))
-        audit = batch.select(
-            F.current_timestamp().alias("refreshed_at"),
-            F.count("*").alias("delivered_rows"),
-            F.min("arrived_at").alias("first_arrival"),
-            F.max("arrived_at").alias("last_arrival"),
-            F.lit(len(dates)).alias("dates_rebuilt"),
-        )
-        update.write(
-            ReplacePartitions(CURRENT_DAILY_SALES, mart, "date_id", partitions=dates), Append(REFRESH_AUDIT, audit)
-        )
+def last_logged_batch(warehouse: Warehouse) -> int:
+    """The number of the log's latest batch; they count from 1."""
+    return max(map(int, warehouse.partitions(DELIVERY_LOG)), default=0) if warehouse.has(DELIVERY_LOG) else 0
 
 
-def _winning_deliveries(sales: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each transaction's last delivery if the sales hold nothing as new, with the ``action`` that it amounts to."""
-    is_new = F.isnull("before") | (F.col("before.action") == "inserted")
-    return (
-        successions(sales, feed, _KEY, DELIVERY_ORDER)
-        .select(_KEY, "after.*", "before")
-        .withColumn("action", F.when(is_new, "inserted").otherwise("updated"))
-        .select(*feed.columns)
-    )
+def not_yet_logged(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The deliveries of a feed that the log lacks."""
+    if not last_logged_batch(warehouse):
+        return feed
+    return feed.join(near_keys_of(delivery_log(warehouse), feed, "delivery_id"), "delivery_id", "anti")
+
 
+def arrival_periods(deliveries: DataFrame, parts: int) -> Iterator[Column]:
+    """Conditions on ``arrived_at`` that cut deliveries into at most so many runs of whole days, earliest first."""
+    day = F.to_date("arrived_at")
+    days = sorted(distinct_dates(deliveries.select(day)))
+    days_per_part = max(1, ceil(len(days) / parts))
+    for start in range(0, len(days), days_per_part):
+        yield day.between(date_literal(days[start]), date_literal(days[: start + days_per_part][-1]))
 
-def _touched_dates(loaded: DataFrame, earlier: DataFrame, batch: DataFrame) -> set[date]:
-    """The dates that a batch brings a sale to or takes one from. Deliveries that are outdated touch none."""
-    version = F.struct(*DELIVERY_ORDER, "date_id")
-    history = loaded.select(_KEY, "date_id").unionByName(
-        earlier.select(_KEY, version.alias("before"), version.alias("after")), allowMissingColumns=True
+
+@freeing_scratch()
+def log_deliveries(tables: Tables, warehouse: Warehouse, deliveries: DataFrame) -> None:
+    """Add new deliveries to the log as one batch.
+
+    One that becomes the current version of its transaction gets its ``action`` and its ``vacated_dates``.
+    """
+    if deliveries.isEmpty():
+        return
+    version = F.struct(*DELIVERY_ORDER, "date_id", "action")
+    history = tables.sales.select(_KEY, F.struct("date_id").alias("stored")).unionByName(
+        delivery_log(warehouse).where(known("action")).select(_KEY, version.alias("logged")), allowMissingColumns=True
+    )
+    offered = deliveries.select(_KEY, F.struct(*DELIVERY_ORDER).alias("offered"))
+    rivals = with_keys_of(history, deliveries, _KEY).unionByName(offered, allowMissingColumns=True).groupBy(_KEY)
+    rivals = rivals.agg(
+        F.collect_set("stored").alias("stored"), *(F.max(name).alias(name) for name in ("logged", "offered"))
     )
-    changes = (
-        with_keys_of(history, batch, _KEY)
-        .unionByName(batch.select(_KEY, version.alias("after")), allowMissingColumns=True)
-        .groupBy(_KEY)
-        .agg(*named(loaded_dates=F.collect_set("date_id"), before=F.max("before"), after=F.max("after")))
-        .where(~F.equal_null("before", "after"))
+
+    is_first = F.isnull("logged")
+    winners = rivals.where(is_first | (F.col("offered") > F.col("logged").dropFields("date_id", "action"))).select(
+        "offered.delivery_id",
+        F.coalesce("logged.action", F.when(F.size("stored") > 0, "updated").otherwise("inserted")).alias("action"),
+        F.when(is_first, F.col("stored.date_id")).otherwise(F.array("logged.date_id")).alias("vacated_dates"),
     )
-    old_dates = F.when(F.isnull("before"), F.col("loaded_dates")).otherwise(F.array("before.date_id"))
-    dates = changes.select(F.explode(F.array_append(old_dates, F.col("after.date_id"))).alias("date_id"))
-    return _distinct_dates(dates, "date_id") - {None}
+    number = last_logged_batch(warehouse) + 1
+    batch = deliveries.join(winners, "delivery_id", "left").withColumn("batch", F.lit(number))
+    warehouse.replace_partitions(DELIVERY_LOG, batch.select(*SALES_LOG_SCHEMA.names), "batch", [number])
+
+
+@freeing_scratch()
+def merge_logged_sales(tables: Tables, warehouse: Warehouse) -> None:
+    """Bring the warehouse's ``fact_sales`` up to the end of the log."""
+    merged, logged = _last_merged_batch(warehouse), last_logged_batch(warehouse)
+    if not warehouse.has("fact_sales"):
+        warehouse.replace("fact_sales", by_month(current_sales(tables, warehouse)), MONTH_PARTITION)
+    elif merged < logged and (months := months_of(dates_touched_after(merged, warehouse))):
+        sales = by_month(current_sales(tables, warehouse, months))
+        warehouse.replace_partitions("fact_sales", sales, MONTH_PARTITION, months)
+    if merged < logged:
+        done = warehouse.spark.range(1, numPartitions=1).select(
+            F.lit(logged).alias("batch"), F.now().alias("merged_at")
+        )
+        warehouse.append(MERGED_BATCHES, done)
+
+
+def current_sales(tables: Tables, warehouse: Warehouse, months: Collection[date | None] | None = None) -> DataFrame:
+    """The sales, or those of some months, with the logged batches applied that have not been merged yet."""
+    sales, merged = tables.sales if months is None else tables.sales_in(months), _last_merged_batch(warehouse)
+    if merged == last_logged_batch(warehouse):
+        return sales
+    versions = materialize(newest(_winners_after(merged, warehouse), [_KEY], DELIVERY_ORDER).select(*SALES_COLUMNS))
+    wanted = versions if months is None else versions.where(is_one_of(F.trunc("date_id", "month"), months))
+    return lookup(sales, versions.select(_KEY), _KEY, "anti").unionByName(wanted)
 
 
-def _current_sales_on(dates: set[date], tables: Tables, applied: DataFrame) -> DataFrame:
-    """The sales that lie on the given dates once the applied deliveries have replaced their earlier versions."""
-    on_dates = is_one_of("date_id", dates)
-    loaded = tables.sales_between(min(dates, default=None), max(dates, default=None)).where(on_dates)
-    candidates = loaded.select(_KEY).unionByName(applied.where(on_dates).select(_KEY))
-    deliveries = applied if fits_broadcast(applied) else near_keys_of(applied, candidates, _KEY)
-    not_replaced = lookup(loaded, deliveries.select(_KEY).distinct(), _KEY, "anti")
-    return not_replaced.unionByName(newest(deliveries, [_KEY], DELIVERY_ORDER).where(on_dates).select(*SALES_COLUMNS))
+def dates_touched_after(batch: int, warehouse: Warehouse) -> set[date | None]:
+    """The dates that later batches bring a sale to or take one from. Deliveries that were outdated touch none."""
+    dates = F.explode(F.array_append("vacated_dates", F.col("date_id")))
+    return distinct_dates(_winners_after(batch, warehouse).select(dates))
 
 
-def _with_month(sales: DataFrame) -> DataFrame:
-    return sales.withColumn(MONTH_PARTITION, F.trunc("date_id", "month"))
+def distinct_dates(dates: DataFrame) -> set[date | None]:
+    """The values of a single date column; the calendar bounds their number."""
+    return {day for (day,) in dates.distinct().collect()}
 
 
-def _distinct_dates(rows: DataFrame, name: str) -> set[date | None]:
-    """The values of a date column; the calendar bounds their number."""
-    return {day for (day,) in rows.select(name).distinct().collect()}
+def _winners_after(batch: int, warehouse: Warehouse) -> DataFrame:
+    return delivery_log(warehouse).where((F.col("batch") > batch) & known("action"))
 
 
-def _one_file_per_date(mart: DataFrame) -> DataFrame:
-    return mart.repartition(mart.sparkSession.sparkContext.defaultParallelism, "date_id")
+def _last_merged_batch(warehouse: Warehouse) -> int:
+    return warehouse.has(MERGED_BATCHES) and warehouse.read(MERGED_BATCHES).agg(F.max("batch")).first()[0] or 0

@@ -130,6 +130,21 @@ def reorder_alerts(tables: Tables, latest_only: bool = False) -> DataFrame:
     )
 
 
+def open_alerts(tables: Tables, latest: DataFrame) -> DataFrame:
+    """The positions whose count among some `latest_counts` is short, with store, product and supplier."""
+    return (
+        latest.where(is_short())
+        .join(tables.products.select("product_id", "product_name"), "product_id")
+        .join(tables.stores, "store_id")
+        .join(tables.suppliers, "supplier_id")
+        .select(
+            "store_id", "product_id", "date_id", "store_name", "product_name", "stock_on_hand", "reorder_level",
+            units_short().alias("units_short"),
+            "supplier_name", "lead_time_days",
+        )
+    )
+
+
 def _shortages(tables: Tables, latest_only: bool) -> DataFrame:
     short = stock_counts(tables, latest_only).where(is_short())
     return attach(short, tables.products, "product_name", "category").join(tables.suppliers, "supplier_id")

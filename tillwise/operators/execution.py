@@ -4,40 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.storage import join_path, new_scratch_folder
+from tillwise.sources.storage import join_path, new_scratch_folder, scratch_folder
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+_SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them as a table in the shared folder, where they outlive any executor.
 
     Unlike a checkpoint, a written table also has a known size, by which later joins are planned.
+    It lasts until the enclosing `freeing_scratch` ends, or else the application.
     """
-    spark = rows.sparkSession
-    location = join_path(new_scratch_folder(spark), "rows")
+    spark, scope = rows.sparkSession, _SCRATCH_SCOPE.get()
+    location = join_path(scope.enter_context(scratch_folder(spark)) if scope else new_scratch_folder(spark), "rows")
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
 @contextmanager
-def cached(*shared: DataFrame) -> Iterator[None]:
-    """Compute DataFrames once and keep them on the executors during a block; lost parts are recomputed."""
-    try:
-        concurrently(shared[0].sparkSession, [rows.persist().count for rows in shared])
+def freeing_scratch() -> Iterator[None]:
+    """Free what a block or function has materialized when it ends. For work whose results are stored elsewhere."""
+    with ExitStack() as scope:
+        scope.callback(_SCRATCH_SCOPE.reset, _SCRATCH_SCOPE.set(scope))
         yield
-    finally:
-        for rows in reversed(shared):
-            rows.unpersist()
 
 
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -46,7 +47,7 @@ def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) ->
     All tasks end before the first failure is raised, so nothing keeps writing afterwards.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]
 
 

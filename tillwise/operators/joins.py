@@ -31,13 +31,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= limit
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `SMALL_TABLE_BYTES`, whatever the session's threshold."""
+    return _estimated_bytes(table) <= SMALL_TABLE_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table that does not grow with the data for broadcast, after checking that it really is small.
 
     Stores, suppliers, days and categories are so few that a shuffle by them would leave most tasks
     idle. So their tables are marked even in a session that has automatic broadcasts turned off.
     """
-    return F.broadcast(table) if _estimated_bytes(table) <= SMALL_TABLE_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -56,6 +61,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return hot.unionByName(rows.where(~is_hot).join(table, key, how))
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`lookup` in a stored list of exceptions, which is broadcast whenever it `is_small`."""
+    return rows.join(F.broadcast(table), key, how) if is_small(table) else lookup(rows, table, key, how)
+
+
 def has_hot_key(rows: DataFrame, key: str) -> Column | None:
     """A condition that is true for the most frequent keys and false for all others; None if no key is hot.
 

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known
-from tillwise.functions.statistics import band_of
 from tillwise.operators.joins import lookup
 
 # A narrower gap between a batch's ids would hardly save a page of a file. The filter stays short.
 MIN_KEY_GAP = 100_000
 MAX_KEY_GAPS = 32
+# Gaps are looked for between this many equal bands of the batch's range of ids.
+KEY_BANDS = 4_096
 
 Choice = Callable[[Column | str], Column]
 
@@ -67,12 +68,15 @@ def near_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     The filter is the batch's range of ids without its widest gaps. Ids are usually given out in
     rising order, and then it rules out most files unread, even if the batch has a few very old ids.
     """
-    bands = batch.where(known(key)).groupBy(band_of(key)).agg(F.min(key), F.max(key))
-    spans = sorted((lowest, highest) for _, lowest, highest in bands.collect())
-    if not spans:
+    first, last = batch.agg(F.min(key), F.max(key)).first()
+    if first is None:
         return history.where("false")
+    near = F.col(key).between(first, last)
+    if last - first <= MIN_KEY_GAP:
+        return history.where(near)
+    band = F.floor((F.col(key).cast("decimal(20,0)") - first) / ((last - first) // KEY_BANDS + 1))
+    spans = sorted(span for _, *span in batch.where(known(key)).groupBy(band).agg(F.min(key), F.max(key)).collect())
     gaps = [(before, after) for (_, before), (after, _) in pairwise(spans) if after - before > MIN_KEY_GAP]
-    near = F.col(key).between(spans[0][0], spans[-1][1])
     for before, after in nlargest(MAX_KEY_GAPS, gaps, key=lambda gap: gap[1] - gap[0]):
         near &= (F.col(key) <= before) | (F.col(key) >= after)
     return history.where(near)

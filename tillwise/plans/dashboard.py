@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tillwise.forecasting.series import revenue_series
 from tillwise.inventory import dead_stock_value, inventory_health
 from tillwise.inventory.positions import latest_counts
 from tillwise.inventory.reorder import reorder_alerts
-from tillwise.operators.execution import concurrently, materialize
+from tillwise.operators.execution import concurrently, freeing_scratch, materialize
 from tillwise.profitability import discount_impact, price_variance
 from tillwise.profitability.margins import scorecard_table, store_type_table
 from tillwise.profitability.quarter import category_table
@@ -20,18 +22,20 @@ from tillwise.sales.rankings import kpi_table
 from tillwise.sales.totals import matched_daily, roll_up, stored_daily_totals
 from tillwise.sales.trends import growth_table, season_table
 from tillwise.sources.tables import Source, Tables, open_tables
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.warehouse import Table, Warehouse
 
 
+@freeing_scratch()
 def dashboard_refresh(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
-    """Publish the tables of all dashboard pages in one step, so that no page is newer than another.
+    """Publish the tables of all dashboard pages together. None is replaced until all are computed.
 
     Returns each table's ``page``, ``table_name`` and ``row_count``.
     """
     pages = _pages(spark, open_tables(spark, source))
     warehouse = Warehouse(spark, target)
-    warehouse.publish(*(Replace(table, rows) for on_page in pages.values() for table, rows in on_page.items()))
     page_of = {table: page for page, on_page in pages.items() for table in on_page}
+    computed = concurrently(spark, [partial(materialize, pages[page][table]) for table, page in page_of.items()])
+    warehouse.replace_all(*map(Table, page_of, computed))
     counts = warehouse.row_counts(page_of)
     return counts.select(F.col("table_name").alias("page"), "*").replace(page_of, subset="page")
 

@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import month_label
 from tillwise.functions.columns import known, nulls_in, sums_of
 from tillwise.functions.money import ratio, whole_total
-from tillwise.operators.execution import concurrently, union_all
+from tillwise.operators.execution import concurrently, freeing_scratch, materialize, union_all
+from tillwise.operators.joins import fits_broadcast
 from tillwise.profitability.discounts import DISCOUNT_AND_QUANTITY, discount_quantity_sums
-from tillwise.quality.outliers import revenue_outliers
+from tillwise.quality.outliers import outliers_among
 from tillwise.sales import marts
-from tillwise.sales.totals import matched, matched_daily, roll_up, stored_daily_totals
+from tillwise.sales.totals import daily_totals, matched_daily, roll_up, with_catalog
 from tillwise.sources.schemas import SALES_COLUMNS
 from tillwise.sources.tables import Source, Tables, open_tables
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.warehouse import Table, Warehouse
 
 FINDINGS = "eda_findings"
 NULL_COUNTS = "eda_null_counts"
@@ -47,6 +48,7 @@ class QualityError(Exception):
     """The sales are in too poor a state for their marts to be published."""
 
 
+@freeing_scratch()
 def eda_report(
     spark: SparkSession, source: Source, target: str | None = None, max_unmatched_pct: float | None = None
 ) -> DataFrame:
@@ -62,70 +64,65 @@ def eda_report(
 
 
 def publish_exploration(tables: Tables, warehouse: Warehouse, max_unmatched_pct: float | None = None) -> DataFrame:
-    """Run the job, and return the `stored_daily_totals` for later steps to build on.
+    """Run the job, and return the stored `daily_totals` for later steps to build on.
 
     All sums and counts come from one pass over the sales; distinct ids and outliers need their own.
+    If joining the catalog takes a shuffle, the joined rows are stored so that it is done only once.
     """
     spark = warehouse.spark
-    with warehouse.update() as update:
-        (daily, counts), distinct_ids, outlier_rows, inventory_rows = concurrently(
-            spark,
-            [
-                lambda: _checked_totals(tables),
-                lambda: matched(tables, tables.sales).select("transaction_id").distinct().count(),
-                lambda: update.replace(OUTLIERS, revenue_outliers(spark, tables)).count(),
-                tables.inventory.count,
-            ],
-        )
-        if max_unmatched_pct is not None:
-            _require_matches(counts.transactions, tables.sales.count(), max_unmatched_pct)
-        nulls = {name: counts[f"null_{name}"] for name in CHECKED_FOR_NULLS}
-        quality = {
-            "sales_rows": counts.transactions,
-            "inventory_rows": inventory_rows,
-            "null_values": sum(nulls.values()),
-            "duplicate_ids": counts.transactions - distinct_ids,
-            "outlier_rows": outlier_rows,
-            "outlier_pct": 100 * outlier_rows / counts.transactions if counts.transactions else None,
-            "non_positive_quantity": counts.non_positive_quantity,
-            "non_positive_revenue": counts.non_positive_revenue,
-        }
-        sales = matched_daily(tables, daily)
-        sections = [
-            _section(spark, "quality", quality),
-            _section(spark, "correlation", {"discount_quantity": counts.correlation}),
-            _revenue_sections(sales),
-        ]
-        null_counts = pa.table({"column_name": list(nulls), "null_count": list(nulls.values())})
-        findings, *_ = update.write(
-            Replace(FINDINGS, union_all(sections)),
-            Replace(NULL_COUNTS, spark.createDataFrame(null_counts).coalesce(1)),
-            Replace(marts.DAILY_SALES, marts.daily_sales(sales)),
-            Replace(marts.STORE_SUMMARY, marts.store_summary(roll_up(sales, "store_id"), tables.stores)),
-            Replace(marts.CATEGORY_SUMMARY, marts.category_summary(roll_up(sales, "category"))),
-        )
-        summary = _summary_text(findings.read().unionByName(_section(spark, "nulls", nulls)))
-        update.write(Replace(SUMMARY, summary, file_format="text"))
+    joined = with_catalog(tables) if fits_broadcast(tables.products) else materialize(with_catalog(tables))
+    matched = matched_daily(tables, joined)
+    (daily, counts), distinct_ids, outlier_rows, inventory_rows = concurrently(
+        spark,
+        [
+            lambda: _checked_totals(tables, joined),
+            lambda: matched.select("transaction_id").distinct().count(),
+            lambda: warehouse.replace(OUTLIERS, outliers_among(matched)).count(),
+            tables.inventory.count,
+        ],
+    )
+    if max_unmatched_pct is not None:
+        _require_matches(counts.transactions, tables.sales.count(), max_unmatched_pct)
+    nulls = {name: counts[f"null_{name}"] for name in CHECKED_FOR_NULLS}
+    quality = {
+        "sales_rows": counts.transactions,
+        "inventory_rows": inventory_rows,
+        "null_values": sum(nulls.values()),
+        "duplicate_ids": counts.transactions - distinct_ids,
+        "outlier_rows": outlier_rows,
+        "outlier_pct": 100 * outlier_rows / counts.transactions if counts.transactions else None,
+        "non_positive_quantity": counts.non_positive_quantity,
+        "non_positive_revenue": counts.non_positive_revenue,
+    }
+    sales = matched_daily(tables, daily)
+    sections = [
+        _section(spark, "quality", quality),
+        _section(spark, "correlation", {"discount_quantity": counts.correlation}),
+        _revenue_sections(sales),
+    ]
+    null_counts = pa.table({"column_name": list(nulls), "null_count": list(nulls.values())})
+    findings, *_ = warehouse.replace_all(
+        Table(FINDINGS, union_all(sections)),
+        Table(NULL_COUNTS, spark.createDataFrame(null_counts).coalesce(1)),
+        *marts.mart_tables(tables, sales),
+    )
+    warehouse.replace(SUMMARY, _summary_text(findings.unionByName(_section(spark, "nulls", nulls))), file_format="text")
     return daily
 
 
-def _checked_totals(tables: Tables) -> tuple[DataFrame, Row]:
-    """The daily totals, and one row with the counts of all checks that add up."""
+def _checked_totals(tables: Tables, sales: DataFrame) -> tuple[DataFrame, Row]:
+    """The daily totals of sales `with_catalog`, and one row with the results of all checks that add up."""
     checks = {
         **{f"null_{name}": nulls_in(name) for name in CHECKED_FOR_NULLS if name not in _SHARED_BY_DAILY_TOTALS},
         "non_positive_quantity": F.count_if(F.col("quantity_sold") <= 0),
         "non_positive_revenue": F.count_if(F.col("revenue") <= 0),
         **discount_quantity_sums(),
     }
-    daily = stored_daily_totals(tables, **checks)
+    daily = materialize(daily_totals(sales, **checks))
     shared = {f"null_{name}": F.when(F.isnull(name), F.col("transactions")) for name in _SHARED_BY_DAILY_TOTALS}
-    overall = (
-        matched_daily(tables, daily)
-        .withColumns(shared)
-        .agg(*(whole_total(name).alias(name) for name in ("transactions", *checks, *shared)))
-        .withColumn("correlation", DISCOUNT_AND_QUANTITY.correlation())
-    )
-    return daily, overall.first()
+    totals = (whole_total(name).alias(name) for name in ("transactions", *checks, *shared))
+    overall = matched_daily(tables, daily).withColumns(shared).agg(*totals)
+    return daily, overall.withColumn("correlation", DISCOUNT_AND_QUANTITY.correlation()).first()
 
 
 def _require_matches(matched_rows: int, all_rows: int, max_unmatched_pct: float) -> None:

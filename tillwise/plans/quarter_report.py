@@ -11,7 +11,7 @@ from tillwise.inventory.reorder import REORDER_NOW, reorder_calculator
 from tillwise.profitability.quarter import QUARTER, QUARTER_EXTRACT, YEAR, category_table, extract_of, regional_table
 from tillwise.sales.totals import roll_up
 from tillwise.sources.tables import Source, open_tables
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.warehouse import Table, Warehouse
 
 REGIONAL_SUMMARY = "regional_summary"
 CATEGORY_PROFITABILITY = "category_profitability"
@@ -32,17 +32,16 @@ def executive_summary(
     Each table is computed from the stored one before it, so they cannot disagree. Returns the one
     row of headline figures; ``items_to_reorder`` is as of now, whatever the quarter.
     """
-    tables = open_tables(spark, source)
-    with Warehouse(spark, target).update() as update:
-        extract, calculator = update.write(
-            Replace(QUARTER_EXTRACT, extract_of(tables, year, quarter)),
-            Replace(REORDER_CALCULATOR, reorder_calculator(spark, tables, safety_rate)),
-        )
-        regions, categories = update.write(
-            Replace(REGIONAL_SUMMARY, regional_table(roll_up(extract.read(), "region"))),
-            Replace(CATEGORY_PROFITABILITY, category_table(roll_up(extract.read(), "category"))),
-        )
-        return update.replace(EXECUTIVE_SUMMARY, _headlines(regions.read(), categories.read(), calculator.read()))
+    tables, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    extract, calculator = warehouse.replace_all(
+        Table(QUARTER_EXTRACT, extract_of(tables, year, quarter)),
+        Table(REORDER_CALCULATOR, reorder_calculator(spark, tables, safety_rate)),
+    )
+    regions, categories = warehouse.replace_all(
+        Table(REGIONAL_SUMMARY, regional_table(roll_up(extract, "region"))),
+        Table(CATEGORY_PROFITABILITY, category_table(roll_up(extract, "category"))),
+    )
+    return warehouse.replace(EXECUTIVE_SUMMARY, _headlines(regions, categories, calculator))
 
 
 def _headlines(regions: DataFrame, categories: DataFrame, calculator: DataFrame) -> DataFrame:

@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-import logging
-import time
-import uuid
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager, suppress
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwise.forecasting.backtest import FORECAST_OUTPUT, publish_backtest
 from tillwise.forecasting.series import revenue_series
-from tillwise.operators.execution import union_all
+from tillwise.operators.execution import freeing_scratch
 from tillwise.plans.exploration import MARTS, publish_exploration
+from tillwise.plans.run_log import Run, run_history
 from tillwise.plans.views import define_views
 from tillwise.sources.schemas import STAR_SCHEMAS
-from tillwise.sources.tables import Source, Tables, open_tables, star_table
+from tillwise.sources.tables import Source, load_star_tables, open_tables, stored_tables
 from tillwise.sources.warehouse import Warehouse
 
-RUN_LOG = "run_log"
-
-logger = logging.getLogger(__name__)
+REFRESH = "refresh_warehouse"
+STEPS = {"load": tuple(STAR_SCHEMAS), "eda": MARTS, "forecast": (FORECAST_OUTPUT,)}
 
 
 def refresh_warehouse(
@@ -30,59 +23,30 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Reload the star schema, redefine the views, and rebuild the marts, the findings and the forecast.
 
-    Each step publishes its tables together and adds them to ``run_log``. A step that fails is
-    logged and its error raised, so later steps do not run. Running again is always safe.
+    Each step's start and end go to ``run_log``. A step that fails is logged and its error raised,
+    so later steps do not run. Running again is always safe, and only the log grows.
     With ``max_unmatched_pct``, the marts are kept as they are if more sales than that match no product, store or day.
     Returns the main tables written, with their step and number of rows.
     """
-    warehouse = Warehouse(spark, target)
-    run = Run(warehouse)
-    with run.step("load", STAR_SCHEMAS):
-        tables = open_tables(spark, source)
-        warehouse.publish(*(star_table(name, tables[name]) for name in STAR_SCHEMAS))
-        loaded = Tables(warehouse.read)
-        define_views(spark, loaded)
-    with run.step("eda", MARTS):
-        daily_totals = publish_exploration(loaded, warehouse, max_unmatched_pct)
-    with run.step("forecast", [FORECAST_OUTPUT]):
-        publish_backtest(revenue_series(daily_totals), warehouse)
-    return union_all(run.logged).select("table_name", "step", "row_count", "status")
+    run = Run(REFRESH, Warehouse(spark, target))
+    run_refresh(run, source, max_unmatched_pct)
+    return run.tables_written().select("table_name", "step", "row_count", "status")
 
 
-class Run:
-    """One run of a job of several steps, as recorded in ``run_log``."""
+def refresh_history(spark: SparkSession, source: str) -> DataFrame:
+    """Report from a warehouse's log how each step of each refresh ended; one that was killed is ``unfinished``."""
+    return run_history(Warehouse(spark, source), REFRESH, STEPS)
 
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
-        self.run_id = uuid.uuid4().hex
-        self.logged: list[DataFrame] = []
 
-    @contextmanager
-    def step(self, name: str, tables: Collection[str]) -> Iterator[None]:
-        """Log a block as a step: either the sizes of the tables that it published, or its error."""
-        logger.info("Step %s started", name)
-        started = time.time()
-        try:
-            yield
-        except Exception as error:
-            logger.error("Step %s failed: %s", name, error)
-            # If the warehouse itself is what failed, the first error is the one to raise.
-            with suppress(Exception):
-                no_table = self.warehouse.spark.sql("SELECT string(NULL) AS table_name, bigint(NULL) AS row_count")
-                self._log(name, started, no_table, f"{type(error).__name__}: {error}")
-            raise
-        logger.info("Step %s finished after %.1f s", name, time.time() - started)
-        self._log(name, started, self.warehouse.row_counts(tables))
-
-    def _log(self, step: str, started: float, row_counts: DataFrame, error: str | None = None) -> None:
-        entries = row_counts.select(
-            F.lit(self.run_id).alias("run_id"),
-            F.lit(step).alias("step"),
-            F.timestamp_seconds(F.lit(started)).alias("started_at"),
-            F.current_timestamp().alias("ended_at"),
-            F.lit("failed" if error else "ok").alias("status"),
-            "*",
-            F.lit(error).cast("string").alias("error"),
-        )
-        with self.warehouse.update() as update:
-            self.logged.append(update.append(RUN_LOG, entries.coalesce(1)))
+@freeing_scratch()
+def run_refresh(run: Run, source: Source, max_unmatched_pct: float | None = None) -> None:
+    """The steps of `refresh_warehouse`."""
+    warehouse = run.warehouse
+    with run.step("load", STEPS["load"]):
+        load_star_tables(open_tables(warehouse.spark, source), warehouse)
+        loaded = stored_tables(warehouse)
+        define_views(warehouse.spark, loaded)
+    with run.step("eda", STEPS["eda"]):
+        daily_totals = publish_exploration(loaded, warehouse, max_unmatched_pct)
+    with run.step("forecast", STEPS["forecast"]):
+        publish_backtest(revenue_series(daily_totals), warehouse)

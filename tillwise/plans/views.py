@@ -10,6 +10,41 @@ from tillwise.sources.schemas import STAR_SCHEMAS
 from tillwise.sources.tables import Source, open_tables
 
 
+def _rounded(numerator: str, denominator: str, places: int) -> str:
+    """SQL for the exact quotient, halves rounded away from zero. It is cut one place further, and rounded only then."""
+    shift = 10 ** (places + 1)
+    cut = f"CAST(({numerator}) * {shift} DIV nullif({denominator}, 0) AS DECIMAL(20, 0))"
+    return f"CAST(round({cut} / {shift}, {places}) AS DECIMAL(38, {places}))"
+
+
+_TOTALS = """count(*) AS transactions, sum(quantity_sold) AS units, sum(revenue) AS revenue, sum(cost) AS cost,
+    sum(discount_pct) AS discount, count(discount_pct) AS discount_rows FROM {database}.fact_sales"""
+
+# A lasting view is kept as Spark SQL. These state the same as the DataFrames of the session's views.
+VIEW_STATEMENTS = {
+    "vw_store_performance": f"""
+        SELECT store_id, store_name, region, store_type, transactions AS total_transactions, units AS total_units_sold,
+               CAST(revenue AS DECIMAL(38, 2)) AS total_revenue, CAST(cost AS DECIMAL(38, 2)) AS total_cost,
+               CAST(revenue - cost AS DECIMAL(38, 2)) AS gross_profit,
+               {_rounded("(revenue - cost) * 100", "revenue", 2)} AS gross_margin_pct
+        FROM (SELECT store_id, {_TOTALS} GROUP BY store_id) JOIN {{database}}.dim_store USING (store_id)""",
+    "vw_product_profitability": f"""
+        SELECT product_id, product_name, category, units AS total_units_sold,
+               CAST(revenue AS DECIMAL(38, 2)) AS total_revenue, CAST(revenue - cost AS DECIMAL(38, 2)) AS gross_profit,
+               {_rounded("discount", "discount_rows", 3)} AS avg_discount_pct,
+               {_rounded("(revenue - cost) * 100", "revenue", 2)} AS margin_pct
+        FROM (SELECT product_id, {_TOTALS} GROUP BY product_id) JOIN {{database}}.dim_product USING (product_id)""",
+    "vw_reorder_alerts": """
+        SELECT date_id, store_name, region, product_name, category, stock_on_hand, reorder_level,
+               CAST(reorder_level AS BIGINT) - stock_on_hand AS units_short, supplier_name, lead_time_days
+        FROM {database}.fact_inventory
+        JOIN {database}.dim_supplier USING (supplier_id)
+        JOIN {database}.dim_store USING (store_id)
+        JOIN {database}.dim_product USING (product_id)
+        WHERE stock_on_hand < reorder_level""",
+}
+
+
 def define_views(spark: SparkSession, source: Source) -> None:
     """Make the six tables and the three reporting views available to ``spark.sql`` in this session."""
     tables = open_tables(spark, source)

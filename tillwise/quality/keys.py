@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known, named
 from tillwise.functions.money import whole_total
-from tillwise.operators.execution import concurrently, materialize, union_all
-from tillwise.operators.joins import attach, fits_broadcast, lookup
+from tillwise.operators.execution import concurrently, freeing_scratch, materialize, union_all
+from tillwise.operators.joins import fits_broadcast, is_small, lookup, lookup_few
 from tillwise.sources.schemas import FOREIGN_KEYS, SALES_COLUMNS, STAR_SCHEMAS, ForeignKey, primary_key
 from tillwise.sources.tables import Source, Tables, open_tables
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.warehouse import Table, Warehouse
 
 VALIDATED_SALES = "validated_sales"
 QUARANTINED_SALES = "quarantined_sales"
@@ -63,57 +63,44 @@ def foreign_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     return union_all(_orphan_counts(tables, foreign_key) for foreign_key in FOREIGN_KEYS)
 
 
+@freeing_scratch()
 def enforce_sales_keys(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Split the sales into ``validated_sales``, in which all keys hold, and ``quarantined_sales``.
 
     Exact copies become one row that tells their number. If different rows claim one transaction
     id, none of them is trusted. A missing date, store or product is allowed; an unknown one is not.
     Returns the rows of both tables, each with its ``status``.
+
+    Whole rows are shuffled once, by all their columns. The conflicting ids and the unknown products
+    are found from single columns, and are usually few enough to be broadcast back.
     """
     tables = open_tables(spark, source)
-    sales, accepted = tables.sales, F.col("status") == ACCEPTED
-
-    # A pass over the key columns finds the few doubtful ids. Only their rows are compared in full.
-    doubtful_ids = materialize(_ids_where(_with_status(tables, sales), (F.count("*") > 1) | ~F.bool_and(accepted)))
-    doubtful = materialize(_with_copies(lookup(sales, doubtful_ids, _SALE_ID, "semi")))
-    conflicts = _ids_where(doubtful, F.count("*") > 1).withColumn("conflict", F.lit("conflicting_id"))
-    settled = materialize(
-        _with_status(tables, lookup(doubtful, conflicts, _SALE_ID, "left")).select(
-            *SALES_COLUMNS, "copies", F.coalesce("conflict", "status").alias("status")
-        )
-    )
-    undoubted = lookup(sales, doubtful_ids, _SALE_ID, "anti").select(
-        *SALES_COLUMNS, F.lit(1).alias("copies"), F.lit(ACCEPTED).alias("status")
-    )
-
-    warehouse = Warehouse(spark, target)
-    warehouse.publish(
-        Replace(VALIDATED_SALES, undoubted.unionByName(settled.where(accepted))),
-        Replace(QUARANTINED_SALES, settled.where(~accepted)),
+    sales, flag = materialize(_with_copies(tables.sales)), F.lit(True)
+    conflicts = sales.groupBy(_SALE_ID).count().where(F.col("count") > 1).select(_SALE_ID, flag.alias("conflict"))
+    strays = sales.select("product_id").distinct().join(
+        tables.products.select("product_id", flag.alias("found")), "product_id", "left"
     )
-    return warehouse.read(VALIDATED_SALES).unionByName(warehouse.read(QUARANTINED_SALES))
+    strays = strays.where(known("product_id") & F.isnull("found")).select("product_id", flag.alias("stray"))
+    conflicts, strays = concurrently(spark, [partial(materialize, rows) for rows in (conflicts, strays)])
 
-
-def _with_status(tables: Tables, sales: DataFrame) -> DataFrame:
-    """Add a ``status`` that names the first foreign key that a sale breaks, if any."""
-    found = F.lit(True)
     status = (
-        F.when(known("date_id") & F.isnull("date_found"), "unknown_date")
+        F.when(F.col("conflict"), "conflicting_id")
+        .when(known("date_id") & F.isnull("date_found"), "unknown_date")
         .when(known("store_id") & F.isnull("store_found"), "unknown_store")
-        .when(known("product_id") & F.isnull("product_found"), "unknown_product")
+        .when(F.col("stray"), "unknown_product")
         .otherwise(ACCEPTED)
     )
-    return (
-        attach(sales, tables.products.withColumn("product_found", found), "product_found", how="left")
-        .join(tables.calendar.withColumn("date_found", found), "date_id", "left")
-        .join(tables.stores.withColumn("store_found", found), "store_id", "left")
-        .select(*sales.columns, status.alias("status"))
+    judged = (
+        lookup_few(lookup_few(sales, conflicts, _SALE_ID, "left"), strays, "product_id", "left")
+        .join(tables.calendar.withColumn("date_found", flag), "date_id", "left")
+        .join(tables.stores.withColumn("store_found", flag), "store_id", "left")
+        .select(*SALES_COLUMNS, "copies", status.alias("status"))
     )
-
-
-def _ids_where(sales: DataFrame, aggregate: Column) -> DataFrame:
-    """The transaction ids over whose rows an aggregate is true."""
-    return sales.groupBy(_SALE_ID).agg(aggregate.alias("wanted")).where("wanted").select(_SALE_ID)
+    if not all(map(is_small, (conflicts, strays))):
+        judged = materialize(judged)
+    accepted = F.col("status") == ACCEPTED
+    both = Table(VALIDATED_SALES, judged.where(accepted)), Table(QUARANTINED_SALES, judged.where(~accepted))
+    return union_all(Warehouse(spark, target).replace_all(*both))
 
 
 def _orphan_counts(tables: Tables, foreign_key: ForeignKey) -> DataFrame:

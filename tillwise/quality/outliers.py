@@ -29,14 +29,16 @@ QUARTILE_ACCURACY = 5_000
 
 
 def revenue_outliers(spark: SparkSession, source: Source, factor: float = FENCE_FACTOR) -> DataFrame:
-    """List the sales below or above the exact fences of all revenues, for someone to look into.
-
-    The fences reach the second scan as constants, so only the outliers are joined again.
-    """
+    """List the sales below or above the exact fences of all revenues, for someone to look into."""
     tables = open_tables(spark, source)
-    fences = exact_fences(revenue_histogram(tables), [], factor).first()
+    return outliers_among(matched(tables, tables.sales, "category"), factor)
+
+
+def outliers_among(sales: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:
+    """The `revenue_outliers` of sales that have their category. The fences reach the second scan as constants."""
+    fences = exact_fences(histogram(sales.where(known("revenue")), [], "revenue"), [], factor).first()
     lower, upper = F.lit(fences.lower_bound), F.lit(fences.upper_bound)
-    return matched(tables, tables.sales.where(is_outside(lower, upper)), "category").select(
+    return sales.where(is_outside(lower, upper)).select(
         "transaction_id", "date_id", "store_id", "product_id", "category", "revenue",
         F.when(F.col("revenue") < lower, "low").otherwise("high").alias("side"),
         lower.cast("double").alias("lower_bound"),

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import nulls_in
+from tillwise.functions.columns import named, nulls_in
+from tillwise.functions.money import money_or_zero
 from tillwise.operators.execution import union_all
+from tillwise.sales.totals import totals
 from tillwise.sources.schemas import STAR_SCHEMAS
 from tillwise.sources.tables import Source, open_tables
 
@@ -18,6 +20,30 @@ def null_profile(spark: SparkSession, source: Source) -> DataFrame:
     return profile.select("table_name", "column_name", "row_count", "null_count")
 
 
+def member_activity(spark: SparkSession, source: Source) -> DataFrame:
+    """List every product, store and supplier with its stock counts, sales and revenue.
+
+    This shows idle members, and tells whether two copies of the data agree. A supplier's sales are null.
+    """
+    tables = open_tables(spark, source)
+
+    def activity(member: str) -> DataFrame:
+        key, has_sales = f"{member}_id", member != "supplier"
+        counted = tables.inventory.groupBy(key).agg(F.count("*").alias("stock_counts"))
+        members = tables[f"dim_{member}"].join(counted, key, "left")
+        figures = [F.coalesce("stock_counts", F.lit(0)).alias("stock_counts")]
+        if has_sales:
+            members = members.join(totals(tables.sales, key), key, "left")
+            figures += [
+                F.coalesce("transactions", F.lit(0)).alias("sales_rows"),
+                money_or_zero("revenue").alias("total_revenue"),
+            ]
+        labels = named(table_name=F.lit(f"dim_{member}"), member_id=F.col(key), member_name=F.col(f"{member}_name"))
+        return members.select(*labels, *figures)
+
+    return union_all(map(activity, ("product", "store", "supplier")), fill_missing=True)
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """The ``row_count`` and ``null_count`` of each column of any DataFrame."""
     counts = rows.agg(F.count("*").alias("row_count"), *(nulls_in(name).alias(name) for name in rows.columns))

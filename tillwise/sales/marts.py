@@ -12,10 +12,18 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import known
 from tillwise.functions.money import money_or_zero, ratio
 from tillwise.operators.joins import attach
-from tillwise.sales.totals import matched, matched_totals, profit_or_zero, totals, units_or_zero, with_store_and_day
+from tillwise.sales.totals import (
+    matched,
+    matched_totals,
+    profit_or_zero,
+    roll_up,
+    totals,
+    units_or_zero,
+    with_store_and_day,
+)
 from tillwise.sources.schemas import SALES_COLUMNS
 from tillwise.sources.tables import Source, Tables, open_tables
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Table, Warehouse
 
 DAILY_SALES = "daily_sales_agg"
 STORE_SUMMARY = "store_summary"
@@ -61,6 +69,15 @@ def category_bridge(spark: SparkSession, source: Source, target: str | None = No
     return Warehouse(spark, target).replace(CATEGORIES, categories(open_tables(spark, source).products))
 
 
+def mart_tables(tables: Tables, daily_totals: DataFrame) -> list[Table]:
+    """The daily, store and category marts, from the matched totals per day, store, region and category."""
+    return [
+        Table(DAILY_SALES, daily_sales(daily_totals)),
+        Table(STORE_SUMMARY, store_summary(roll_up(daily_totals, "store_id"), tables.stores)),
+        Table(CATEGORY_SUMMARY, category_summary(roll_up(daily_totals, "category"))),
+    ]
+
+
 def daily_sales_of(tables: Tables, sales: DataFrame) -> DataFrame:
     """The daily mart of the given sales rows."""
     by_day = totals(attach(sales, tables.products, "category"), "date_id", "store_id", "category")

@@ -52,11 +52,10 @@ def totals_per_store(tables: Tables) -> DataFrame:
     return totals(tables.sales, "store_id").join(tables.stores, "store_id")
 
 
-def stored_daily_totals(tables: Tables, **more_measures: Column) -> DataFrame:
-    """The totals of all sales per day, store and category, computed once for a job with several reports.
+def with_catalog(tables: Tables) -> DataFrame:
+    """All sales with their ``category``, and ``in_catalog`` true, or null for unknown products.
 
-    Their size does not depend on the number of sales. ``in_catalog`` is true, or null for unknown
-    products. Of a ``product_name``, further measures can see only whether there is one.
+    Of a ``product_name`` they show only whether there is one, which keeps the rows narrow.
     """
     products = tables.products.select(
         "product_id",
@@ -64,9 +63,17 @@ def stored_daily_totals(tables: Tables, **more_measures: Column) -> DataFrame:
         F.lit(True).alias("in_catalog"),
         F.when(F.isnotnull("product_name"), True).alias("product_name"),
     )
-    sales = lookup(tables.sales, products, "product_id", "left")
-    groups = sales.groupBy("date_id", "store_id", "category", "in_catalog")
-    return materialize(groups.agg(*named(**measures(), **more_measures)))
+    return lookup(tables.sales, products, "product_id", "left")
+
+
+def daily_totals(sales: DataFrame, **more_measures: Column) -> DataFrame:
+    """The totals of sales `with_catalog` per day, store and category. Their size does not depend on the sales."""
+    return sales.groupBy("date_id", "store_id", "category", "in_catalog").agg(*named(**measures(), **more_measures))
+
+
+def stored_daily_totals(tables: Tables) -> DataFrame:
+    """The `daily_totals` of all sales, computed once for a job with several reports."""
+    return materialize(daily_totals(with_catalog(tables)))
 
 
 def matched(tables: Tables, sales: DataFrame, *product_attributes: str) -> DataFrame:
@@ -74,9 +81,9 @@ def matched(tables: Tables, sales: DataFrame, *product_attributes: str) -> DataF
     return with_store_and_day(tables, attach(sales, tables.products, *product_attributes))
 
 
-def matched_daily(tables: Tables, daily_totals: DataFrame) -> DataFrame:
-    """The `stored_daily_totals` of the `matched` sales."""
-    return with_store_and_day(tables, daily_totals.where("in_catalog"))
+def matched_daily(tables: Tables, rows: DataFrame) -> DataFrame:
+    """Those of some `daily_totals`, or of sales `with_catalog`, that are `matched`."""
+    return with_store_and_day(tables, rows.where("in_catalog"))
 
 
 def matched_totals(tables: Tables, sales: DataFrame, *by: str) -> DataFrame:

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from tillwise.operators.execution import materialize
+from tillwise.sources import storage
 from tillwise.sources.schemas import SCHEMAS, STAR_SCHEMAS, TEXT
 
 # RFC 4180: a header line, and quotes inside a quoted field are doubled.
@@ -23,23 +23,48 @@ def read_export(spark: SparkSession, location: str, table: str) -> DataFrame:
     """
     flags = [name for name in SCHEMAS[table].names if name.startswith("is_")]
     schema = StructType([StructField(field.name, TEXT) if field.name in flags else field for field in SCHEMAS[table]])
-    rows = spark.read.options(**_DIALECT).csv(location, schema, mode="FAILFAST", enforceSchema=False)
+    rows = read_csv(spark, location, schema)
     return rows.withColumns({name: F.col(name).cast("boolean").cast("int") for name in flags})
 
 
+def read_csv(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read CSV strictly against a schema. Empty text becomes null.
+
+    Quoted text may hold line breaks, so a file with text is read by one task. The facts have none and are split.
+    """
+    has_text = any(field.dataType == TEXT for field in schema)
+    return spark.read.options(**_DIALECT).csv(
+        location, schema, mode="FAILFAST", enforceSchema=False, multiLine=has_text
+    )
+
+
 def write_export(rows: DataFrame, folder: str) -> None:
     """Write rows as CSV files into a folder that does not exist yet."""
     rows.write.options(**_DIALECT).csv(folder)
 
 
+def replace_export(rows: DataFrame, folder: str) -> None:
+    """Like `write_export`, in place of an earlier export. Any other content of the folder is an error, and stays."""
+    others = [name for name in storage.names_in(rows.sparkSession, folder) if not name.startswith("part-")]
+    if others or storage.is_read_by(rows, folder):
+        raise FileExistsError(f"{folder} holds more than an earlier export")
+    rows.write.mode("overwrite").options(**_DIALECT).csv(folder)
+
+
 def delivery_pattern(tables: Sequence[str]) -> str:
     """The glob pattern of delivered files, whose names begin with the table they are meant for."""
     return f"{{{','.join(tables)}}}*.csv"
 
 
-def delivered_text(reader: DataFrameReader | DataStreamReader, folder: str, tables: Sequence[str]) -> DataFrame:
-    """The lines of the tables' delivered files, each with the file and the block of it that it was read from."""
-    return reader.text(folder, pathGlobFilter=delivery_pattern(tables)).select(
+def delivered_text(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
+    """The lines of the tables' files directly in a drop folder, `with_origin`; none if there are no such files."""
+    pattern = storage.join_path(folder, delivery_pattern(tables))
+    return with_origin(spark.read.text([pattern] if storage.last_match(spark, pattern) else []))
+
+
+def with_origin(lines: DataFrame) -> DataFrame:
+    """Lines read as text, each with the file and the block of it that it was read from."""
+    return lines.select(
         "_metadata.file_name",
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -53,6 +78,7 @@ def numbered_lines(text: DataFrame, first_id: int = 0) -> DataFrame:
     Many tasks read one large file, a block each. A first pass counts the lines of the blocks, and
     the second numbers each block's lines on from there, so the lines themselves are never sorted.
     They are stored in between: a cluster that has lost an executor would cut the files differently.
+    Further columns are kept, so lines may be parsed first and then stored only once.
     """
     block = ["arrived_at", "file_name", "block"]
     lines = materialize(text.withColumn("position", F.monotonically_increasing_id()))
@@ -69,5 +95,5 @@ def numbered_lines(text: DataFrame, first_id: int = 0) -> DataFrame:
         "file_name",
         "arrived_at",
         (F.col("position") + F.col("to_line_no")).cast("int").alias("line_no"),
-        "line_text",
+        *(name for name in text.columns if name not in block),
     )

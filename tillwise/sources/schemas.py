@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DateType,
     DecimalType,
@@ -110,6 +111,9 @@ DELIVERY_SCHEMAS = {
 
 SCHEMAS = STAR_SCHEMAS | DELIVERY_SCHEMAS
 
+# A logged delivery of the sales feed. Only one that became its transaction's current version has an action.
+SALES_LOG_SCHEMA = StructType([*SCHEMAS["sales_feed"], *_table(action=TEXT, vacated_dates=ArrayType(DATE), batch=INT)])
+
 # Which tables' files each table of delivered lines holds.
 LINE_TABLES = {
     "csv_lines": ("fact_sales", "fact_inventory", "dim_product"),

@@ -6,9 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,6 +52,12 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """A location as Spark spells it in full, whatever the working folder."""
+    filesystem, path = _locate(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A location as a full URI, which means the same on every machine and outside Spark."""
     filesystem, path = _locate(spark, location)
@@ -72,11 +78,17 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
-def names_in(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The names directly inside a folder that start with a prefix."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, without hidden ones; none if there is no such folder."""
     filesystem, path = _locate(spark, folder)
-    names = (entry.getPath().getName() for entry in filesystem.listStatus(path))
-    return sorted(name for name in names if name.startswith(prefix))
+    names = (entry.getPath().getName() for entry in (filesystem.listStatus(path) if filesystem.exists(path) else ()))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def is_read_by(rows: DataFrame, location: str) -> bool:
+    """Whether computing the rows takes a file at or under a location."""
+    wanted = unquote(urlsplit(qualified(rows.sparkSession, location)).path) + "/"
+    return any(f"{unquote(urlsplit(file).path)}/".startswith(wanted) for file in rows.inputFiles())
 
 
 def read_text(spark: SparkSession, file: str) -> str:
@@ -89,18 +101,16 @@ def read_text(spark: SparkSession, file: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a small file so that readers see all of it or nothing; never replace one."""
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Make a text the content of a small file. A file that has it already is left alone."""
     filesystem, path = _locate(spark, file)
-    draft = path.suffix(f".draft-{uuid.uuid4().hex}")
-    stream = filesystem.create(draft, False)
+    if filesystem.exists(path) and read_text(spark, file) == text:
+        return
+    stream = filesystem.create(path, True)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if filesystem.exists(path) or not filesystem.rename(draft, path):
-        filesystem.delete(draft, False)
-        raise FileExistsError(file) if filesystem.exists(path) else OSError(f"Cannot create {file}")
 
 
 def _locate(spark: SparkSession, location: str):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 from functools import cache, cached_property
 
@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_literal
+from tillwise.functions.columns import is_one_of
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources import storage
 from tillwise.sources.csv_files import delivered_text, delivery_pattern, numbered_lines, read_export
-from tillwise.sources.schemas import FACT_TABLES, LINE_TABLES, MONTH_PARTITION, SCHEMAS
-from tillwise.sources.warehouse import Replace, Warehouse
+from tillwise.sources.schemas import FACT_TABLES, LINE_TABLES, MONTH_PARTITION, SCHEMAS, STAR_SCHEMAS
+from tillwise.sources.warehouse import Table, Warehouse
 
 
 class Tables:
@@ -23,10 +24,11 @@ class Tables:
 
     ``load`` maps a table name to a DataFrame: ``Tables(spark.table)`` reads from the catalog.
     `stores`, `suppliers` and `calendar` come ready to be joined to; ``tables[name]`` is the plain table.
+    ``sales_months`` lists the partitions of the sales, if they are stored by month.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame]) -> None:
-        self._load = cache(load)
+    def __init__(self, load: Callable[[str], DataFrame], sales_months: Callable[[], Iterable[str]] = tuple) -> None:
+        self._load, self._sales_months = cache(load), sales_months
 
     def __getitem__(self, name: str) -> DataFrame:
         return _declared_columns(self._load(name), name)
@@ -44,12 +46,18 @@ class Tables:
 
     def replacing(self, **others: DataFrame) -> Tables:
         """These tables, with some of them swapped for other rows."""
-        return Tables(lambda name: others[name] if name in others else self._load(name))
+        months = tuple if "fact_sales" in others else self._sales_months
+        return Tables(lambda name: others[name] if name in others else self._load(name), months)
 
-    def completed_from(self, warehouse: Warehouse) -> Tables:
-        """These tables, and the warehouse's for any that are missing, as is usual in a folder of deliveries."""
-        stored = warehouse.table_names()
-        return Tables(lambda name: warehouse.read(name) if name in stored and name not in self else self._load(name))
+    def delivered_to(self, warehouse: Warehouse) -> Tables:
+        """These deliveries, with the star schema of the warehouse that they are for.
+
+        A file among them may be named like a table and hold just changes to it. So it stands for
+        the table only if the warehouse has none yet.
+        """
+        return Tables(
+            lambda name: warehouse.read(name) if name in STAR_SCHEMAS and warehouse.has(name) else self._load(name)
+        )
 
     @property
     def sales(self) -> DataFrame:
@@ -78,8 +86,17 @@ class Tables:
     @cached_property
     def last_sale_date(self) -> date | None:
         """The latest date of any sale, from which recent windows and forecasts are counted."""
+        for month in sorted(map(date.fromisoformat, self._sales_months()), reverse=True):
+            if last := self.sales_in([month]).agg(F.max("date_id")).first()[0]:
+                return last
         return self.sales.agg(F.max("date_id")).first()[0]
 
+    def sales_in(self, months: Collection[date | None]) -> DataFrame:
+        """The sales of the months with the given first days; None stands for undated sales."""
+        sales = self._load("fact_sales")
+        month = F.col(MONTH_PARTITION) if MONTH_PARTITION in sales.columns else F.trunc("date_id", "month")
+        return _declared_columns(sales.where(is_one_of(month, months)), "fact_sales")
+
     def sales_between(self, first: date | None, last: date | None) -> DataFrame:
         """The sales from ``first`` to ``last``, both included; none if either is missing.
 
@@ -104,9 +121,16 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables in ``source``: a warehouse, a folder of Parquet or CSV files, or `Tables` as they are."""
     if isinstance(source, Tables):
         return source
-    warehouse = Warehouse(spark, source)
-    published = warehouse.table_names()
-    return Tables(lambda name: warehouse.read(name) if name in published else _read_files(spark, source, name))
+    return stored_tables(Warehouse(spark, source))
+
+
+def stored_tables(warehouse: Warehouse) -> Tables:
+    """A warehouse's tables as they are when first used, and for any that it lacks, the files in its folder."""
+
+    def load(name: str) -> DataFrame:
+        return warehouse.read(name) if warehouse.has(name) else _read_files(warehouse.spark, warehouse.root, name)
+
+    return Tables(load, lambda: warehouse.partitions("fact_sales") if warehouse.has("fact_sales") else ())
 
 
 def by_month(facts: DataFrame) -> DataFrame:
@@ -118,11 +142,23 @@ def by_month(facts: DataFrame) -> DataFrame:
     return dated.sortWithinPartitions(MONTH_PARTITION, "date_id")
 
 
-def star_table(table: str, rows: DataFrame) -> Replace:
-    """The change that stores a whole table of the star schema in its usual layout."""
-    if table in FACT_TABLES:
-        return Replace(table, by_month(rows), MONTH_PARTITION)
-    return Replace(table, rows)
+def star_table(name: str, rows: DataFrame) -> Table:
+    """A table of the star schema in its usual layout."""
+    return Table(name, by_month(rows), MONTH_PARTITION) if name in FACT_TABLES else Table(name, rows)
+
+
+def record_about(table: str, subject: str) -> str:
+    """The name for a table that tracks changes to one of the star schema, and so is void once that is reloaded."""
+    return f"{table}__{subject}"
+
+
+def load_star_tables(tables: Tables, warehouse: Warehouse, names: Collection[str] = STAR_SCHEMAS) -> None:
+    """Replace tables of the star schema whole, after emptying every `record_about` them."""
+    loads = [star_table(name, tables[name]) for name in names]
+    for record in warehouse.table_names():
+        if record.startswith(tuple(record_about(name, "") for name in names)):
+            warehouse.clear(record)
+    warehouse.replace_all(*loads)
 
 
 def _read_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -134,7 +170,7 @@ def _read_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
         return read_export(spark, csv, table)
     delivered_for = LINE_TABLES.get(table)
     if delivered_for and storage.last_match(spark, storage.join_path(folder, delivery_pattern(delivered_for))):
-        return numbered_lines(delivered_text(spark.read, folder, delivered_for))
+        return numbered_lines(delivered_text(spark, folder, delivered_for))
     raise FileNotFoundError(f"No table {table} in {folder}")
 
 

@@ -1,78 +1,43 @@
-"""A folder of Parquet tables in which a job's results appear all at once or not at all.
+"""A folder of plain Parquet tables under fixed names, which any tool can read::
 
-Spark writes every result to a new folder. When all of them are complete, one small JSON file
-names the folders that now make up each table::
+    <root>/<table>/[<partition>=<value>/]part-*.parquet
 
-    <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
-    <root>/_published/0000000007.json
-
-Nothing is overwritten or deleted. A job that stops halfway leaves the tables as they were, a job
-may read the table that it replaces, and readers are not disturbed by a refresh. A table takes one
-writing job at a time.
+Spark's own writers replace, add to and overwrite parts of them. ``_schemas`` records each table's
+columns, so that an empty one can be read too, and ``_staged`` holds a table's next rows while
+they depend on its present ones. A table takes one writing job at a time, and is missing while it
+is being replaced.
 """
 
 from __future__ import annotations
 
 import json
-import threading
-import uuid
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Collection
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise.operators.execution import concurrently, union_all
 from tillwise.sources import storage
 
-Partitions = Collection[date | None]
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_PUBLISHED = "_published"
-_PUBLISH_ATTEMPTS = 10
-_PUBLISHING = threading.Lock()
+_SCHEMAS, _STAGED = "_schemas", "_staged"
 
 
-@dataclass(frozen=True)
-class Change:
-    """Rows to be written to a table, optionally in one folder per value of a date column."""
+class Table(NamedTuple):
+    """Rows for the table of a name, optionally stored in one folder per value of a column."""
 
-    table: str
+    name: str
     rows: DataFrame
     partition_by: str | None = None
     file_format: str = "parquet"
 
-    def keeps(self, folder: str) -> bool:
-        """Whether a folder that the table had before remains part of it."""
-        raise NotImplementedError
-
-
-class Replace(Change):
-    """Make the rows the whole table."""
-
-    def keeps(self, folder: str) -> bool:
-        return False
-
-
-class Append(Change):
-    """Add the rows to the table."""
-
-    def keeps(self, folder: str) -> bool:
-        return True
-
-
-@dataclass(frozen=True)
-class ReplacePartitions(Change):
-    """Make the rows the content of the given partitions; one that gets no rows vanishes."""
-
-    partitions: Partitions = ()
-
-    def keeps(self, folder: str) -> bool:
-        return _partition_of(folder) not in self.partitions
+    def writer(self, mode: str, overwrites: str = "static") -> DataFrameWriter:
+        options = {"partitionOverwriteMode": overwrites, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        writer = self.rows.write.format(self.file_format).mode(mode).options(**options)
+        return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
 
 class Warehouse:
@@ -87,160 +52,138 @@ class Warehouse:
         return storage.join_path(self.root, *names)
 
     def table_names(self) -> list[str]:
-        """The published tables."""
-        return sorted(self._latest()["tables"])
-
-    def has(self, table: str) -> bool:
-        """Whether a table has been published."""
-        return table in self._latest()["tables"]
-
-    def folders(self, table: str) -> list[str]:
-        """The folders that hold a table's rows now, for tools that read the files directly."""
-        return [self.path(table, folder) for folder in self._entry(table)["folders"]]
-
-    def read(self, table: str, partitions: Partitions | None = None) -> DataFrame:
-        """A table as it is now, or only some of its partitions. Later writes do not change it."""
-        entry = self._entry(table)
-        folders = [name for name in entry["folders"] if partitions is None or _partition_of(name) in partitions]
-        schema = StructType.fromJson(entry["schema"])
-        reader = self.spark.read.format(entry["format"]).schema(schema).option("basePath", self.path(table))
-        return reader.load([self.path(table, folder) for folder in folders]).select(*schema.names)
-
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """A table, or no rows with the columns of ``like`` if it has not been published yet."""
-        return self.read(table) if self.has(table) else like.where("false")
-
-    def row_counts(self, tables: Collection[str]) -> DataFrame:
-        """The ``table_name`` and ``row_count`` of published tables; only file footers are read."""
-        rows = [self.read(table).select(F.lit(table).alias("table_name"), F.lit(1).alias("row")) for table in tables]
-        even_if_empty = self.spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+        """The tables that have been written, or begun."""
+        return [file.removesuffix(".json") for file in storage.names_in(self.spark, self.path(_SCHEMAS))]
+
+    def has(self, name: str) -> bool:
+        """Whether a table is there in full. One that was stopped on its way out of staging is completed first."""
+        if self._is_complete(name):
+            return True
+        staging = self._staging()
+        if not staging._is_complete(name):
+            return False
+        self._write(staging._as_stored(name))
+        staging._give_up(name)
+        return True
+
+    def read(self, name: str) -> DataFrame:
+        """A table's rows, which can be used until the table is next changed."""
+        if not self.has(name):
+            raise KeyError(f"No table {name} in {self.root}")
+        return self._as_stored(name).rows
+
+    def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
+        """A table, or no rows with the columns of ``like`` if there is none yet."""
+        return self.read(name) if self.has(name) else like.where("false")
+
+    def partitions(self, name: str) -> list[str]:
+        """The values, as text and without null, for which a table has a folder."""
+        folders = (folder.partition("=") for folder in storage.names_in(self.spark, self.path(name)))
+        return [value for _, _, value in folders if value not in ("", _NULL_PARTITION)]
+
+    def row_counts(self, names: Collection[str]) -> DataFrame:
+        """The ``table_name`` and ``row_count`` of tables; only file footers are read."""
+        rows = [self.read(name).select(F.lit(name).alias("table_name"), F.lit(1).alias("row")) for name in names]
+        even_if_empty = self.spark.range(1).select(F.explode(F.lit(list(names))).alias("table_name"))
         by_table = union_all([*rows, even_if_empty], fill_missing=True).groupBy("table_name")
         return by_table.agg(F.count("row").alias("row_count"))
 
-    def last_batch(self, stream: str) -> int:
-        """The number of the last batch that a stream published, or -1."""
-        return self._latest()["batches"].get(stream, -1)
-
-    @contextmanager
-    def update(self, batches: Mapping[str, int] | None = None) -> Iterator[Update]:
-        """Gather writes, and publish them together if the block ends without an error.
-
-        ``batches`` records, in the same step, how far a stream has come.
+    def replace(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        only_copy: bool = False,
+    ) -> DataFrame:
+        """Make the rows the whole table, and return them as stored.
+
+        They are staged first, so that no stop can lose the table, if they are computed from it or
+        it is the ``only_copy`` of its data.
         """
-        update = Update(self)
-        yield update
-        for _ in range(_PUBLISH_ATTEMPTS):
-            # If another application publishes first, this update goes on top of that one.
-            with _PUBLISHING, suppress(FileExistsError):
-                state = update.applied_to(self._latest())
-                state["batches"].update(batches or {})
-                file = self.path(_PUBLISHED, f"{state['number']:010d}.json")
-                storage.create_text(self.spark, file, json.dumps(state))
-                return
-        raise FileExistsError(f"Other jobs keep publishing first in {self.root}")
-
-    def publish(self, *changes: Change) -> None:
-        """Write the changes side by side, then make them visible together."""
-        with self.update() as update:
-            update.write(*changes)
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Publish one table and return it as stored."""
-        with self.update() as update:
-            return update.replace(table, rows)
-
-    def compact(self, table: str) -> None:
+        table = Table(name, rows, partition_by, file_format)
+        if not (self.has(name) and (only_copy or storage.is_read_by(rows, self.path(name)))):
+            return self._write(table)
+        staging = self._staging()
+        stored = self._write(table._replace(rows=staging._write(table)))
+        staging._give_up(name)
+        return stored
+
+    def replace_all(self, *tables: Table) -> list[DataFrame]:
+        """Replace independent tables side by side."""
+        return concurrently(self.spark, [partial(self.replace, *table) for table in tables])
+
+    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows to a table, or start it with them."""
+        table = Table(name, rows, partition_by)
+        if self._goes_on(table):
+            table.writer("append").save(self.path(name))
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, values: Collection) -> None:
+        """Make the rows the content of the partitions with the given values, also of those that get none."""
+        table = Table(name, rows, partition_by)
+        if not self._goes_on(table):
+            return
+        folders = (self.path(name, f"{partition_by}={_NULL_PARTITION if value is None else value}") for value in values)
+        before = {folder: storage.names_in(self.spark, folder) for folder in folders}
+        table.writer("overwrite", "dynamic").save(self.path(name))
+        for folder, files in before.items():
+            if files and files == storage.names_in(self.spark, folder):
+                Table(name, self._no_rows(rows.drop(partition_by))).writer("overwrite").save(folder)
+
+    def clear(self, name: str) -> None:
+        """Leave a table without rows."""
+        table = self._as_stored(name)
+        self._write(table._replace(rows=self._no_rows(table.rows)))
+
+    def compact(self, name: str) -> None:
         """Rewrite a table that many small batches have added to, into files of the usual size."""
-        entry = self._entry(table)
-        partition_by = entry["partition_by"]
-        rows = self.read(table).hint("rebalance", *([partition_by] if partition_by else []))
-        self.publish(Replace(table, rows, partition_by, entry["format"]))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of earlier or unfinished writes that no table needs; housekeeping may clear them."""
-        unused = []
-        for table, entry in sorted(self._latest()["tables"].items()):
-            in_use = {folder.split("/")[0] for folder in entry["folders"]}
-            writes = storage.names_in(self.spark, self.path(table), "write=")
-            unused += [self.path(table, write) for write in writes if write not in in_use]
-        return unused
-
-    def _latest(self) -> dict:
-        name = storage.last_match(self.spark, self.path(_PUBLISHED, "*.json"))
-        if name is None:
-            return {"number": 0, "tables": {}, "batches": {}}
-        return json.loads(storage.read_text(self.spark, self.path(_PUBLISHED, name)))
-
-    def _entry(self, table: str) -> dict:
-        tables = self._latest()["tables"]
-        if table not in tables:
-            raise KeyError(f"No table {table} in {self.root}")
-        return tables[table]
-
-
-@dataclass(frozen=True)
-class Written:
-    """A change whose rows are stored, in ``folders`` of its table."""
-
-    change: Change
-    location: str
-    folders: list[str]
-
-    def read(self) -> DataFrame:
-        """Just the rows of this change, so that a job can build on them without computing them again."""
-        rows = self.change.rows
-        stored = rows.sparkSession.read.load(self.location, format=self.change.file_format, schema=rows.schema)
-        return stored.select(*rows.columns)
-
-
-class Update:
-    """The writes of one job, which nobody else sees until the job is complete."""
-
-    def __init__(self, warehouse: Warehouse) -> None:
-        self.warehouse = warehouse
-        self.written: list[Written] = []
-
-    def write(self, *changes: Change) -> list[Written]:
-        """Write independent changes side by side."""
-        written = concurrently(self.warehouse.spark, [partial(self._write, change) for change in changes])
-        self.written += written
-        return written
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a whole table and return it as stored."""
-        return self.write(Replace(table, rows))[0].read()
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return just those, as stored."""
-        return self.write(Append(table, rows))[0].read()
-
-    def applied_to(self, state: dict) -> dict:
-        """The publication that follows another once these writes are part of it."""
-        tables = dict(state["tables"])
-        for written in self.written:
-            change = written.change
-            before = tables.get(change.table, {"folders": []})
-            kept = [folder for folder in before["folders"] if change.keeps(folder)]
-            if kept and before["partition_by"] != change.partition_by:
-                raise ValueError(f"The new rows of {change.table} are not partitioned like the table")
-            tables[change.table] = {
-                "format": change.file_format,
-                "partition_by": change.partition_by,
-                "schema": change.rows.schema.jsonValue(),
-                "folders": kept + written.folders,
-            }
-        return state | {"number": state["number"] + 1, "tables": tables}
-
-    def _write(self, change: Change) -> Written:
-        folder = f"write=w{uuid.uuid4().hex}"
-        location = self.warehouse.path(change.table, folder)
-        change.rows.write.save(location, format=change.file_format, partitionBy=change.partition_by)
-        if change.partition_by is None:
-            return Written(change, location, [folder])
-        partitions = storage.names_in(self.warehouse.spark, location, f"{change.partition_by}=")
-        return Written(change, location, [f"{folder}/{partition}" for partition in partitions])
-
-
-def _partition_of(folder: str) -> date | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+        rows, table = self.read(name), self._as_stored(name)
+        self.replace(*table._replace(rows=rows.hint("rebalance", *filter(None, [table.partition_by]))))
+
+    def _write(self, table: Table) -> DataFrame:
+        description, folder = self.path(_SCHEMAS, f"{table.name}.json"), self.path(table.name)
+        if not storage.exists(self.spark, description) and storage.exists(self.spark, folder):
+            raise FileExistsError(f"{folder} is in the way, and is not a table of this warehouse")
+        layout = {
+            "partition_by": table.partition_by, "format": table.file_format, "schema": table.rows.schema.jsonValue()
+        }
+        storage.write_text(self.spark, description, json.dumps(layout))
+        table.writer("overwrite").save(folder)
+        return self._load(table.name, layout)
+
+    def _goes_on(self, table: Table) -> bool:
+        """Whether there is a table to change. If not, it is started with the rows."""
+        if not self.has(table.name):
+            self._write(table)
+            return False
+        if self._layout(table.name)["partition_by"] != table.partition_by:
+            raise ValueError(f"The new rows of {table.name} are not partitioned like the table")
+        return True
+
+    def _give_up(self, name: str) -> None:
+        """Free the room of a staged table, and take away the mark that it is complete."""
+        writer = Table(name, self._no_rows(self.spark.range(0))).writer("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(self.path(name))
+
+    def _as_stored(self, name: str) -> Table:
+        layout = self._layout(name)
+        return Table(name, self._load(name, layout), layout["partition_by"], layout["format"])
+
+    def _load(self, name: str, layout: dict) -> DataFrame:
+        schema = StructType.fromJson(layout["schema"])
+        return self.spark.read.load(self.path(name), layout["format"], schema).select(*schema.names)
+
+    def _layout(self, name: str) -> dict:
+        return json.loads(storage.read_text(self.spark, self.path(_SCHEMAS, f"{name}.json")))
+
+    def _is_complete(self, name: str) -> bool:
+        return all(
+            storage.exists(self.spark, self.path(*file)) for file in ((name, "_SUCCESS"), (_SCHEMAS, f"{name}.json"))
+        )
+
+    def _no_rows(self, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet()
+
+    def _staging(self) -> Warehouse:
+        return Warehouse(self.spark, self.path(_STAGED))

@@ -1,15 +1,39 @@
-"""Running a stream so that each batch changes the warehouse exactly once."""
+"""Running a stream whose batches may be offered twice, and so are written such that the second time changes nothing."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillwise.operators.execution import freeing_scratch
 from tillwise.sources.schemas import SCHEMAS
 from tillwise.sources.storage import exists, join_path, scratch_folder
-from tillwise.sources.warehouse import Update, Warehouse
+from tillwise.sources.warehouse import Warehouse
+
+BATCH = "batch"
+
+
+class Batch(NamedTuple):
+    """The rows that have arrived, the batch's number, and the warehouse that they go to."""
+
+    rows: DataFrame
+    number: int
+    warehouse: Warehouse
+
+    def log(self, table: str, rows: DataFrame) -> DataFrame:
+        """Make rows this batch's partition of a table, and return them as stored."""
+        self.warehouse.replace_partitions(table, rows.withColumn(BATCH, F.lit(self.number)), BATCH, [self.number])
+        return self.warehouse.read(table).where(F.col(BATCH) == self.number).drop(BATCH)
+
+    def logged_before(self, table: str) -> DataFrame | None:
+        """What earlier batches have logged in a table, if there is one."""
+        if not self.warehouse.has(table):
+            return None
+        return self.warehouse.read(table).where(F.col(BATCH) < self.number).drop(BATCH)
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -25,37 +49,33 @@ def arriving(spark: SparkSession, source: str, table: str, files_per_batch: int
 
 
 def run_stream(
-    name: str,
+    table: str,
     rows: DataFrame,
     warehouse: Warehouse,
-    apply: Callable[[DataFrame, Update], None],
+    apply: Callable[[Batch], None],
     prepare: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch,
     output_mode: str = "append",
-) -> None:
-    """Apply what has arrived since the last run, batch by batch, and stop.
+) -> DataFrame:
+    """Apply what has arrived since the last run, batch by batch; then stop, and return the table that this keeps.
 
     Each batch is passed through ``prepare`` and stored, so it is computed once however often
-    ``apply`` uses it. Its tables and its number are published in one step. After a stop, Spark
-    offers the last batch again, and the number tells whether it was applied. The checkpoint lies
-    in the warehouse, so the two stay together.
+    ``apply`` uses it. After a stop, Spark offers the last batch again under the same number. The
+    checkpoint lies in the warehouse, so the two stay together.
     """
-    spark, checkpoint = warehouse.spark, warehouse.path("_checkpoints", name)
-    if warehouse.last_batch(name) >= 0 and not exists(spark, checkpoint):
+    spark, checkpoint = warehouse.spark, warehouse.path("_checkpoints", table)
+    if warehouse.has(table) and not exists(spark, checkpoint):
         raise FileNotFoundError(f"Without {checkpoint} there is no telling which files were applied")
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with scratch_folder(spark) as folder:
-            # Even a batch that was applied must be computed again, for Spark to save the stream's state.
+        with freeing_scratch(), scratch_folder(spark) as folder:
             prepared = prepare(batch, number)
             prepared.write.mode("append").parquet(folder)
-            if number > warehouse.last_batch(name):
-                with warehouse.update({name: number}) as update:
-                    apply(spark.read.schema(prepared.schema).parquet(folder), update)
+            apply(Batch(spark.read.schema(prepared.schema).parquet(folder), number, warehouse))
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(availableNow=True)
     writer.option("checkpointLocation", checkpoint).start().awaitTermination()
 
-    nothing_ever_arrived = warehouse.last_batch(name) < 0
+    nothing_ever_arrived = not warehouse.has(table)
     if nothing_ever_arrived:
-        with warehouse.update() as update:
-            apply(prepare(spark.createDataFrame([], rows.schema), 0), update)
+        on_batch(spark.createDataFrame([], rows.schema), 0)
+    return warehouse.read(table)

@@ -2,7 +2,7 @@
 
 A correction may come at any time, so no transaction can ever be forgotten. That is too much for
 a state store. Every change to a transaction is appended to a table instead; a batch looks up
-only its own ids there, and changes the totals by the difference.
+only its own ids there and logs the difference that it makes. The totals are the sum of those.
 """
 
 from __future__ import annotations
@@ -17,12 +17,14 @@ from tillwise.functions.money import money_total, whole_total
 from tillwise.operators.execution import union_all
 from tillwise.operators.versions import Choice, signed_rows, successions
 from tillwise.sources.schemas import DELIVERY_ORDER, SALES_COLUMNS
-from tillwise.sources.warehouse import Append, Replace, Update, Warehouse
-from tillwise.streaming.runner import arriving, run_stream
+from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.runner import Batch, arriving, run_stream
 
 STORE_DAILY_REVENUE = "store_daily_revenue"
+STORE_DAILY_CHANGES = "store_daily_revenue_changes"
 TRANSACTION_VERSIONS = "transaction_versions"
 FEED_QUALITY = "feed_quality"
+FEED_QUALITY_CHANGES = "feed_quality_changes"
 FIRST_ARRIVALS = "transaction_first_arrivals"
 SEEN_FILES = "feed_files"
 
@@ -39,12 +41,10 @@ def stream_store_daily_revenue(
 
     A correction takes back what the version before it added, also from another day or store.
     """
-    warehouse = Warehouse(spark, target)
     versions = arriving(spark, source, "sales_feed", files_per_batch).select(
         _KEY, *DELIVERY_ORDER, "store_id", "date_id", "revenue", "quantity_sold", "cost"
     )
-    run_stream("store_daily_revenue", versions, warehouse, _update_totals)
-    return warehouse.read(STORE_DAILY_REVENUE)
+    return run_stream(STORE_DAILY_REVENUE, versions, Warehouse(spark, target), _update_totals)
 
 
 def stream_quality_monitor(
@@ -54,14 +54,12 @@ def stream_quality_monitor(
 
     A row is repeated unless it is the first of its transaction in the whole feed.
     """
-    warehouse = Warehouse(spark, target)
     feed = arriving(spark, source, "sales_feed", files_per_batch).withColumn("arrival_date", F.to_date("arrived_at"))
-    run_stream("quality_monitor", feed, warehouse, _update_quality)
-    return warehouse.read(FEED_QUALITY)
+    return run_stream(FEED_QUALITY, feed, Warehouse(spark, target), _update_quality)
 
 
-def _update_totals(batch: DataFrame, update: Update) -> None:
-    changes = _log_changes(update, TRANSACTION_VERSIONS, batch, DELIVERY_ORDER, F.max)
+def _update_totals(batch: Batch) -> None:
+    changes = _log_changes(batch, TRANSACTION_VERSIONS, batch.rows, DELIVERY_ORDER, F.max)
     sign = F.col("sign").cast("long")
     differences = signed_rows(changes).select(
         "store_id",
@@ -71,26 +69,24 @@ def _update_totals(batch: DataFrame, update: Update) -> None:
         (sign * F.col("cost")).alias("total_cost"),
         sign.alias("transactions"),
     )
-    totals = (
-        update.warehouse.read_or_empty(STORE_DAILY_REVENUE, differences)
-        .unionByName(differences.where(known("store_id", "date_id")))
-        .groupBy("store_id", "date_id")
-        .agg(
-            money_total("total_revenue").alias("total_revenue"),
-            whole_total("total_units").alias("total_units"),
-            money_total("total_cost").alias("total_cost"),
-            whole_total("transactions").alias("transactions"),
-        )
-        .where(F.col("transactions") > 0)
+    batch.log(STORE_DAILY_CHANGES, _by_store_and_day(differences.where(known("store_id", "date_id"))))
+    totals = _by_store_and_day(batch.warehouse.read(STORE_DAILY_CHANGES))
+    batch.warehouse.replace(STORE_DAILY_REVENUE, totals.where(F.col("transactions") > 0))
+
+
+def _by_store_and_day(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("store_id", "date_id").agg(
+        money_total("total_revenue").alias("total_revenue"),
+        whole_total("total_units").alias("total_units"),
+        money_total("total_cost").alias("total_cost"),
+        whole_total("transactions").alias("transactions"),
     )
-    update.write(Replace(STORE_DAILY_REVENUE, totals))
 
 
-def _update_quality(batch: DataFrame, update: Update) -> None:
-    warehouse = update.warehouse
-    firsts = _log_changes(update, FIRST_ARRIVALS, batch.select(_KEY, "arrival_date"), ["arrival_date"], F.min)
-    files = batch.select("arrival_date", "file_name").distinct()
-    new_files = files.subtract(warehouse.read_or_empty(SEEN_FILES, files))
+def _update_quality(batch: Batch) -> None:
+    firsts = _log_changes(batch, FIRST_ARRIVALS, batch.rows.select(_KEY, "arrival_date"), ["arrival_date"], F.min)
+    files, seen = batch.rows.select("arrival_date", "file_name").distinct(), batch.logged_before(SEEN_FILES)
+    new_files = batch.log(SEEN_FILES, files if seen is None else files.subtract(seen))
 
     # Every row counts as repeated at first. The day that holds a transaction's first row gets one back.
     row_checks = {
@@ -102,17 +98,19 @@ def _update_quality(batch: DataFrame, update: Update) -> None:
         "non_positive_revenue": F.count_if(F.col("revenue") <= 0),
     }
     parts = [
-        batch.groupBy("arrival_date").agg(*named(**row_checks)),
+        batch.rows.groupBy("arrival_date").agg(*named(**row_checks)),
         signed_rows(firsts).select("arrival_date", (-F.col("sign")).alias("repeated_id_rows")),
         new_files.select("arrival_date", F.lit(1).alias("files")),
     ]
-    so_far = [warehouse.read(FEED_QUALITY)] if warehouse.has(FEED_QUALITY) else []
-    counts = union_all(so_far + parts, fill_missing=True).groupBy("arrival_date").agg(*sums_of("files", *row_checks))
-    update.write(Append(SEEN_FILES, new_files), Replace(FEED_QUALITY, counts))
+    counts = sums_of("files", *row_checks)
+    batch.log(FEED_QUALITY_CHANGES, union_all(parts, fill_missing=True).groupBy("arrival_date").agg(*counts))
+    batch.warehouse.replace(
+        FEED_QUALITY, batch.warehouse.read(FEED_QUALITY_CHANGES).groupBy("arrival_date").agg(*counts)
+    )
 
 
-def _log_changes(update: Update, log: str, batch: DataFrame, order: Sequence[str], choose: Choice) -> DataFrame:
-    """Append the `successions` that a batch causes to a log of all earlier ones, and return them as stored."""
-    warehouse = update.warehouse
-    held = warehouse.read(log).select(_KEY, "after.*") if warehouse.has(log) else batch.where("false")
-    return update.append(log, successions(held, batch, _KEY, order, choose))
+def _log_changes(batch: Batch, log: str, rows: DataFrame, order: Sequence[str], choose: Choice) -> DataFrame:
+    """Add the `successions` that rows of a batch cause to a log of all earlier ones, and return them as stored."""
+    earlier = batch.logged_before(log)
+    held = rows.where("false") if earlier is None else earlier.select(_KEY, "after.*")
+    return batch.log(log, successions(held, rows, _KEY, order, choose))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import sums_of
 from tillwise.functions.money import money_total
 from tillwise.ingest.records import accepted, is_rejected, read_records, rejected
-from tillwise.sources.csv_files import delivered_text, numbered_lines
+from tillwise.operators.execution import concurrently
+from tillwise.sources.csv_files import delivery_pattern, numbered_lines, with_origin
 from tillwise.sources.storage import exists, join_path
-from tillwise.sources.warehouse import Append, Update, Warehouse
-from tillwise.streaming.runner import arriving, file_stream, run_stream
+from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.runner import Batch, arriving, file_stream, run_stream
 
 RAW_SALES = "raw_sales"
 REJECTED_SALES_LINES = "rejected_sales_lines"
@@ -32,10 +35,10 @@ def stream_sales_ingest(
     if exists(spark, join_path(source, "csv_lines.parquet")):
         stream, prepare = arriving(spark, source, "csv_lines", files_per_batch), _records_of_lines
     else:
-        stream, prepare = delivered_text(file_stream(spark, files_per_batch), source, ["fact_sales"]), _records_of_files
-    run_stream("sales_ingest", stream, warehouse, _ingest, prepare)
+        lines = file_stream(spark, files_per_batch).text(source, pathGlobFilter=delivery_pattern(["fact_sales"]))
+        stream, prepare = with_origin(lines), _records_of_files
     return (
-        warehouse.read(INGESTED_FILES)
+        run_stream(INGESTED_FILES, stream, warehouse, _ingest, prepare)
         .groupBy("file_name")
         .agg(*sums_of("loaded_rows", "rejected_rows"), money_total("total_revenue").alias("total_revenue"))
     )
@@ -49,13 +52,13 @@ def _records_of_files(text: DataFrame, batch_number: int) -> DataFrame:
     return read_records(numbered_lines(text, first_id=batch_number * _LINE_IDS_PER_BATCH), "fact_sales")
 
 
-def _ingest(records: DataFrame, update: Update) -> None:
+def _ingest(batch: Batch) -> None:
+    records = batch.rows
     sales = accepted(records, "fact_sales", "line_id", "file_name").withColumn("ingested_at", F.current_timestamp())
     files = records.groupBy("file_name").agg(
         F.count_if(~is_rejected()).alias("loaded_rows"),
         F.count_if(is_rejected()).alias("rejected_rows"),
         money_total(F.when(~is_rejected(), F.col("revenue"))).alias("total_revenue"),
     )
-    update.write(
-        Append(RAW_SALES, sales), Append(REJECTED_SALES_LINES, rejected(records)), Append(INGESTED_FILES, files)
-    )
+    logs = {RAW_SALES: sales, REJECTED_SALES_LINES: rejected(records), INGESTED_FILES: files}
+    concurrently(records.sparkSession, [partial(batch.log, *log) for log in logs.items()])

@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillwise.functions.stock import is_short, units_short
 from tillwise.inventory.positions import POSITION, latest_counts
+from tillwise.inventory.reorder import open_alerts
 from tillwise.sources.tables import Tables, open_tables
-from tillwise.sources.warehouse import Replace, Update, Warehouse
-from tillwise.streaming.runner import arriving, run_stream
+from tillwise.sources.warehouse import Warehouse
+from tillwise.streaming.runner import Batch, arriving, run_stream
 
 OPEN_ALERTS = "open_reorder_alerts"
 
@@ -20,26 +21,18 @@ def stream_reorder_alerts(
 ) -> DataFrame:
     """Keep ``open_reorder_alerts``: the products whose latest count in a store is below the reorder level.
 
-    The stream's state is one count per store and product, so an old count that arrives late changes nothing.
+    The stream's state is one count per store and product, so an old count that arrives late changes
+    nothing. The table is stored by store, and a batch rewrites only the stores that it has counts of.
     """
     warehouse = Warehouse(spark, target)
     latest = latest_counts(arriving(spark, source, "fact_inventory", files_per_batch))
-    update_alerts = partial(_update_alerts, open_tables(spark, source).completed_from(warehouse))
-    run_stream("reorder_alerts", latest, warehouse, update_alerts, output_mode="update")
-    return warehouse.read(OPEN_ALERTS)
-
-
-def _update_alerts(tables: Tables, counted: DataFrame, update: Update) -> None:
-    opened = (
-        counted.where(is_short())
-        .join(tables.products.select("product_id", "product_name"), "product_id")
-        .join(tables.stores, "store_id")
-        .join(tables.suppliers, "supplier_id")
-        .select(
-            "store_id", "product_id", "date_id", "store_name", "product_name", "stock_on_hand", "reorder_level",
-            units_short().alias("units_short"),
-            "supplier_name", "lead_time_days",
-        )
-    )
-    not_counted = update.warehouse.read_or_empty(OPEN_ALERTS, opened).join(counted, list(POSITION), "anti")
-    update.write(Replace(OPEN_ALERTS, opened.unionByName(not_counted)))
+    update_alerts = partial(_update_alerts, open_tables(spark, source).delivered_to(warehouse))
+    return run_stream(OPEN_ALERTS, latest, warehouse, update_alerts, output_mode="update")
+
+
+def _update_alerts(tables: Tables, batch: Batch) -> None:
+    stores = [store for (store,) in batch.rows.join(tables.stores, "store_id").select("store_id").distinct().collect()]
+    opened = open_alerts(tables, batch.rows)
+    held = batch.warehouse.read_or_empty(OPEN_ALERTS, opened).where(F.col("store_id").isin(stores))
+    alerts = opened.unionByName(held.join(batch.rows, list(POSITION), "anti"))
+    batch.warehouse.replace_partitions(OPEN_ALERTS, alerts.hint("rebalance", "store_id"), "store_id", stores)
