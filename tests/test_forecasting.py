@@ -7,11 +7,14 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.samples import days_from, product, sale, stock_count
 from tests.support import DEFINITIONS, assert_meets_definition, assert_same_rows, by_key, rows_of, run_sql
 from tillwise import forecasting
+from tillwise.forecasting import regression
 from tillwise.forecasting.backtest import ACCURACY_REPORT, FORECAST_ACCURACY
 from tillwise.forecasting.regression import raked, seasonal_curve
 from tillwise.sources.tables import Tables, open_tables
@@ -47,10 +50,36 @@ def test_curve_recovers_trend_weekday_and_season():
     assert seasonal_curve(days[:-90], noisy[:-90], days[-90:]) == pytest.approx(truth[-90:], rel=0.05)
 
 
-def test_curve_is_not_thrown_by_one_enormous_day():
+def test_curve_recovers_the_quarter_of_a_recurring_three_day_peak():
+    days = np.arange(1_090)
+    actual = np.where((days % 365 >= 320) & (days % 365 < 323), 3_000.0, 100.0)
+    assert actual[-90:].sum() == 17_700
+    assert seasonal_curve(days[:-90], actual[:-90], days[-90:]).sum() == pytest.approx(17_700, rel=0.1)
+
+
+def test_curve_cuts_neither_an_enormous_day_nor_one_of_returns():
     days, actual = np.arange(800), np.full(800, 100.0)
-    actual[450] = 40_000
-    assert seasonal_curve(days, actual, np.arange(800, 890)) == pytest.approx(100, rel=0.05)
+    actual[[450, 600]] = 40_000, -3_000
+    assert seasonal_curve(days, actual, days).sum() == pytest.approx(actual.sum())
+
+
+def test_a_fit_that_does_not_converge_is_an_error(monkeypatch):
+    monkeypatch.setattr(regression, "_MAX_NEWTON_STEPS", 1)
+    monkeypatch.setattr(regression, "_MAX_RAKING_PASSES", 1)
+    days = np.arange(800)
+    with pytest.raises(ArithmeticError):
+        seasonal_curve(days, 1.01**days, days)
+    with pytest.raises(ArithmeticError):
+        raked(days + 1.0, [days % 7, days // 30])
+
+
+@settings(deadline=None, max_examples=300)
+@given(
+    st.dictionaries(st.integers(-3_000, 3_000), st.floats(-1e12, 1e12).map(lambda value: round(value, 2)), min_size=1)
+)
+def test_any_series_gives_a_finite_curve(series):
+    days, actual = np.array(list(series)), np.array(list(series.values()))
+    assert np.isfinite(seasonal_curve(days, actual, days.max() + np.arange(90))).all()
 
 
 @pytest.mark.parametrize("days", [[0, 1], [0, 20_000], [-700_000, 3]])
@@ -170,6 +199,18 @@ def test_forward_forecast_beats_last_year(spark, request, tables):
     assert totals.forecast_revenue.to_numpy() == pytest.approx(totals.revenue.to_numpy(), rel=0.3)
 
 
+def test_the_forward_forecast_is_the_backtested_model_whatever_else_is_sold(spark, make_tables):
+    days = days_from(date(2023, 1, 1), 901)
+    sparse = [sale(date_id=day, revenue=100 + day.month) for day in days[::3]]
+    unrelated = [sale(date_id=day, product_id=2) for day in days[:-90]]
+    catalog = [product(1), product(2, category="Daily")]
+    backtest = forecasting.category_forecast(spark, make_tables(dim_product=catalog, fact_sales=sparse))
+    forward = forecasting.forecast_next_quarter(
+        spark, make_tables(dim_product=catalog, fact_sales=sparse[:-30] + unrelated)
+    )
+    assert_same_rows(forward.where("category = 'Toys'"), backtest.where(F.col("date_id") > days[-91]))
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward"])
 def test_plan_prices_the_forward_forecast_at_the_cost_ratio_of_all_sales(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -180,7 +221,7 @@ def test_plan_prices_the_forward_forecast_at_the_cost_ratio_of_all_sales(spark,
     assert_same_rows(plan.select(*totals.columns), totals)
 
 
-def test_plan_counts_idle_days_and_subtracts_current_stock(spark, make_tables):
+def test_plan_subtracts_current_stock(spark, make_tables):
     days = days_from(date(2023, 1, 1), 800)
     folder = make_tables(
         dim_product=[
@@ -205,7 +246,7 @@ def test_plan_counts_idle_days_and_subtracts_current_stock(spark, make_tables):
     plan = {row.category: row for row in forecasting.quarterly_inventory_plan(spark, folder).collect()}
     assert plan.keys() == {"Toys", "Rare", "Uncosted"}
     assert [float(value) for value in plan["Toys"][1:]] == pytest.approx([900, 0.8, 80, 720, 640])
-    assert plan["Rare"].forecast_revenue == pytest.approx(90, rel=0.1) and plan["Rare"].purchase_budget == 0
+    assert plan["Rare"].forecast_revenue == pytest.approx(900) and plan["Rare"].purchase_budget == 0
     assert plan["Uncosted"][2:] == (None, 0, None, None)
 
 
@@ -270,12 +311,13 @@ def test_launched_and_delisted_products(spark, make_tables):
     assert forecast == pytest.approx({1: 90, 2: 0, 3: 90}, abs=7)
 
 
-def test_one_enormous_day_does_not_inflate_the_products_that_shared_it(spark, make_tables):
+def test_a_product_that_sells_every_third_day_and_a_best_seller_that_pauses(spark, make_tables):
     days = days_from(date(2023, 1, 1), 900)
-    usual = [sale(product_id=number, date_id=day) for number in (1, 2) for day in days]
-    rush = [sale(product_id=number, date_id=days[700], quantity_sold=450) for number in (1, 2)]
-    forecast = forecasting.product_demand_forecast(spark, make_tables(fact_sales=usual + rush))
-    assert by_key(forecast, "product_id", "forecast_units") == pytest.approx({1: 90, 2: 90}, abs=5)
+    sparse = [sale(product_id=1, date_id=day) for day in days[::3]]
+    paused = [sale(product_id=2, date_id=day) for day in days[:807] + days[810:]] * 5
+    folder = make_tables(dim_product=[product(1), product(2, category="Daily")], fact_sales=sparse + paused)
+    forecast = forecasting.product_demand_forecast(spark, folder)
+    assert by_key(forecast, "product_id", "forecast_units") == pytest.approx({1: 30, 2: 450}, rel=0.05)
 
 
 def test_seasonal_factors_match_every_year_month_and_weekday(spark, small):

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.forecasting.model import fit_and_extend
-from tillwise.forecasting.series import HORIZON_DAYS, categorized_sales, over_series, with_idle_days
+from tillwise.forecasting.series import HORIZON_DAYS, categorized_sales, over_series
 from tillwise.functions.calendar import date_literal, days_before
 from tillwise.functions.columns import known
 from tillwise.functions.money import money, ratio, whole_total
@@ -27,8 +27,9 @@ HALF_LIFE_DAYS = 365
 DAYS_BEFORE_FIRST_SALE = 7
 # The chance that a product is delisted, or a store closed, on any one day.
 DAILY_DROPOUT = 1 / 3650
-# Silence is judged as if a member sold at most this often, so that a few closed days do not write off a best seller.
-MAX_SALES_PER_DAY = 0.5
+# The chance that it pauses instead, as for holidays or a gap in supply, and how many days that usually lasts.
+DAILY_PAUSE = 1 / 60
+PAUSE_DAYS = 5
 
 
 def store_category_forecast(spark: SparkSession, source: Source, horizon_days: int = HORIZON_DAYS) -> DataFrame:
@@ -94,15 +95,16 @@ def member_forecasts(sales: DataFrame, member: str, measure: str, cut: date | No
 def _category_curves(days: DataFrame, cut: date | None, horizon_days: int) -> DataFrame:
     """Per category and day: the weighted sales from then to the cut, and the expected sales of the horizon."""
     age = _age("date_id", cut)
-    history = with_idle_days(days, cut).withColumn("origin", date_literal(cut))
-    weighted = F.greatest("actual", F.lit(0.0)) * _weight(age)
-    since = F.sum(weighted).over(Window.partitionBy("category").orderBy(F.desc("date_id")))
-    just_before = F.col("expected") * _weight(age) * DAYS_BEFORE_FIRST_SALE
+    history = days.withColumn("origin", date_literal(cut))
+    # The curve is that of a day with sales, and not every day has any.
+    selling_share = over_series(F.count("actual")) / (over_series(F.max(age)) + 1)
+    since = F.sum(F.col("actual") * _weight(age)).over(Window.partitionBy("category").orderBy(F.desc("date_id")))
+    just_before = selling_share * F.col("expected") * _weight(age) * DAYS_BEFORE_FIRST_SALE
     return materialize(
         fit_and_extend(history, horizon_days).select(
             "category", "date_id",
             (since + just_before).alias("category_since"),
-            over_series(F.sum(F.when(age < 0, F.col("expected")))).alias("category_forecast"),
+            (selling_share * over_series(F.sum(F.when(age < 0, F.col("expected"))))).alias("category_forecast"),
         )
     )
 
@@ -110,12 +112,15 @@ def _category_curves(days: DataFrame, cut: date | None, horizon_days: int) -> Da
 def _chance_still_selling(days_on_sale: Column) -> Column:
     """How likely a member is still there, given how often it used to sell and how long it has been silent.
 
-    This is the probability of being alive in the Pareto/NBD model (Schmittlein, Morrison and Colombo, 1987).
+    This is the probability of being alive in the Pareto/NBD model (Schmittlein, Morrison and Colombo,
+    1987), with a pause as a third explanation of silence beside chance and dropping out.
     """
     silence = F.col("days_silent")
     sales_per_day = F.col("sales") / (days_on_sale - silence + DAYS_BEFORE_FIRST_SALE)
-    events_per_day = F.least(sales_per_day, F.lit(MAX_SALES_PER_DAY)) + DAILY_DROPOUT
-    return 1 / (1 + DAILY_DROPOUT / events_per_day * F.expm1(events_per_day * silence))
+    by_chance = F.exp(-sales_per_day * silence)
+    days_at_risk = (1 - by_chance) / sales_per_day
+    still_there = by_chance + days_at_risk * DAILY_PAUSE * F.exp(-silence / PAUSE_DAYS)
+    return still_there / (still_there + days_at_risk * DAILY_DROPOUT)
 
 
 def _age(day: str, cut: date | None) -> Column:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.forecasting.model import revenue_forecast
-from tillwise.forecasting.series import HORIZON_DAYS, daily_revenue, long_enough, with_idle_days
+from tillwise.forecasting.series import HORIZON_DAYS, daily_revenue, long_enough
 from tillwise.functions.calendar import date_literal
 from tillwise.functions.columns import known
 from tillwise.functions.money import money_or_zero, money_total, ratio
 from tillwise.functions.stock import stock_at_cost
 from tillwise.inventory.positions import latest_counts
-from tillwise.operators.execution import materialize
+from tillwise.operators.execution import freeing_scratch, materialize
 from tillwise.operators.joins import attach
 from tillwise.sources.tables import Source, Tables, open_tables
 from tillwise.sources.warehouse import Warehouse
@@ -20,10 +20,15 @@ from tillwise.sources.warehouse import Warehouse
 FORWARD_FORECAST = "forecast_next_quarter"
 
 
+@freeing_scratch()
 def forecast_next_quarter(
     spark: SparkSession, source: Source, target: str | None = None, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
-    """Replace ``forecast_next_quarter``: each category's daily revenue after the last sale, from all its history."""
+    """Replace ``forecast_next_quarter``: each category's daily revenue after the last sale, from all its history.
+
+    This is the model that the backtest scores. It learns from the category's own sales days alone,
+    so for one that sells only now and then, it tells what a day with sales brings.
+    """
     tables = open_tables(spark, source)
     forecast = _look_ahead(tables, materialize(daily_revenue(tables)), horizon_days)
     return Warehouse(spark, target).replace(FORWARD_FORECAST, forecast)
@@ -68,6 +73,5 @@ def quarterly_inventory_plan(spark: SparkSession, source: Source, horizon_days:
 
 def _look_ahead(tables: Tables, series: DataFrame, horizon_days: int) -> DataFrame:
     today = date_literal(tables.last_sale_date)
-    sales_days = long_enough(series).select("category", "date_id", F.col("revenue").alias("actual"))
-    history = with_idle_days(sales_days, tables.last_sale_date).withColumn("origin", today)
+    history = long_enough(series).withColumns({"actual": F.col("revenue"), "origin": today})
     return revenue_forecast(history, horizon_days).where(F.col("date_id") > today)

@@ -11,8 +11,8 @@ DAYS_PER_YEAR = 365.25
 YEARLY_HARMONICS = 10
 # The trend may bend this many years before the last day of the history.
 TREND_BENDS = (0.5, 1.0, 1.5, 2.0)
-# It is carried forward for at most this many years, and stays level after that.
-TREND_REACH = 2.0
+# After that day it is a damped trend, whose growth fades with this mean lifetime in years.
+TREND_LIFETIME = 3.0
 
 # How large each effect on the logarithm of demand usually is. A short or noisy series is pulled
 # towards no effect, a long and clear one hardly at all.
@@ -21,33 +21,29 @@ USUAL_BEND = 0.03
 USUAL_WEEKDAY_EFFECT = 0.3
 USUAL_FIRST_HARMONIC = 0.15
 
-# A bulk order counts as no more than this multiple of the 99th percentile of the selling days.
-BULK_DAY_LIMIT = 2.0
+# The noise, by which the effects are pulled, is estimated anew from each of this many fits.
+NOISE_ESTIMATES = 4
 
-_MAX_NEWTON_STEPS = 100
+# A fit that takes more steps than this is an error.
+_MAX_NEWTON_STEPS = 500
 _MAX_RAKING_PASSES = 100_000
 
 
 def seasonal_curve(days: np.ndarray, actual: np.ndarray, wanted_days: np.ndarray) -> np.ndarray:
     """The expected demand on ``wanted_days``: a trend, times a weekday factor, times a yearly curve.
 
-    This is a ridge-penalised quasi-Poisson regression, solved by Newton's method. Days are day
-    numbers. A day of net returns counts as one without demand.
+    This is a ridge-penalised quasi-Poisson regression. Days are day numbers. Every value counts as
+    it is, peaks and net returns too; a series that adds up to no demand has none to expect.
     """
-    if not (actual > 0).any():
+    level = actual.mean()
+    if level <= 0:
         return np.zeros(len(wanted_days))
-    demand = actual.clip(0, BULK_DAY_LIMIT * np.quantile(actual[actual > 0], 0.99))
-    level = demand.mean()
-    terms, penalties = _terms(days - days.max())
+    demand, (terms, penalties) = actual / level, _terms(days - days.max())
     effects = np.zeros(len(penalties))
-    for _ in range(_MAX_NEWTON_STEPS):
+    for _ in range(NOISE_ESTIMATES):
         fitted = np.exp(terms @ effects)
-        errors = demand / level - fitted
-        ridge = penalties * max(np.mean(errors**2 / fitted), 1e-6)
-        step = np.linalg.solve((terms.T * fitted) @ terms + np.diag(ridge), terms.T @ errors - ridge * effects)
-        effects += step / max(1.0, np.abs(terms @ step).max())
-        if np.abs(step).max() < 1e-9:
-            break
+        noise = np.mean((demand - fitted) ** 2 / (fitted + 1e-12)) + 1e-6
+        effects = _maximize(terms, demand, penalties * noise, effects)
     return level * np.exp(_terms(wanted_days - days.max())[0] @ effects)
 
 
@@ -65,14 +61,34 @@ def raked(actual: np.ndarray, groupings: list[np.ndarray], tolerance: float = 1e
             fitted *= correction[group]
             largest_gap = max(largest_gap, np.abs(correction - 1).max())
         if largest_gap < tolerance:
-            break
-    return fitted
+            return fitted
+    raise ArithmeticError("The seasonal factors did not converge")
+
+
+def _maximize(terms: np.ndarray, demand: np.ndarray, ridge: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """The effects with the greatest penalised quasi-likelihood, by Newton's method from a first guess."""
+
+    def merit(guess: np.ndarray) -> float:
+        with np.errstate(over="ignore"):
+            return demand @ terms @ guess - np.exp(terms @ guess).sum() - ridge @ guess**2 / 2
+
+    for _ in range(_MAX_NEWTON_STEPS):
+        fitted = np.exp(terms @ effects)
+        slope = terms.T @ (demand - fitted) - ridge * effects
+        step = np.linalg.solve((terms.T * fitted) @ terms + np.diag(ridge), slope)
+        if slope @ step < 1e-11 * np.abs(demand).sum():
+            return effects + step
+        while merit(effects + step) < merit(effects):
+            step /= 2
+        effects = effects + step
+    raise ArithmeticError("The demand model did not converge")
 
 
 def _terms(days_from_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The regression's columns for the given days, and the penalty on each."""
     years = days_from_end / DAYS_PER_YEAR
-    terms = [(np.ones_like(years), np.inf), (np.minimum(years, TREND_REACH), USUAL_YEARLY_GROWTH)]
+    trend = np.where(years > 0, -TREND_LIFETIME * np.expm1(-np.abs(years) / TREND_LIFETIME), years)
+    terms = [(np.ones_like(years), np.inf), (trend, USUAL_YEARLY_GROWTH)]
     terms += [(np.minimum(years + bend, 0), USUAL_BEND) for bend in TREND_BENDS]
     terms += [(days_from_end % 7 == weekday, USUAL_WEEKDAY_EFFECT) for weekday in range(7)]
     terms += [

@@ -6,12 +6,9 @@ therefore see a few thousand rows at most.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.calendar import date_literal, each_day
 from tillwise.functions.columns import known
 from tillwise.functions.money import money_total
 from tillwise.operators.joins import attach
@@ -62,20 +59,3 @@ def is_held_out() -> Column:
 def over_series(aggregate: Column) -> Column:
     """An aggregate over all days of the row's category."""
     return aggregate.over(Window.partitionBy("category"))
-
-
-def with_idle_days(history: DataFrame, last_day: date | None) -> DataFrame:
-    """Give a category an ``actual`` of 0 on the days, since its first sale, on which only others sold.
-
-    A model of sales days alone would overrate a category that sells now and then. Days on which
-    nothing sold at all stay out: the chain was closed, or their data is missing.
-    """
-    first_days = history.groupBy("category").agg(F.min("date_id").alias("first_day"))
-    days = first_days.select("category", each_day("first_day", date_literal(last_day)).alias("date_id"))
-    merged = history.unionByName(days, allowMissingColumns=True).groupBy("category", "date_id")
-    return (
-        merged.agg(F.sum("actual").alias("actual"))
-        .withColumn("sellers", F.count("actual").over(Window.partitionBy("date_id")))
-        .where(F.col("sellers") > 0)
-        .select("category", "date_id", F.coalesce("actual", F.lit(0)).alias("actual"))
-    )
