@@ -69,6 +69,13 @@ def test_correlation_skips_incomplete_pairs(spark):
     assert (count, correlation) == pytest.approx((200, np.corrcoef(*zip(*pairs))[0, 1]))
 
 
+@pytest.mark.parametrize("level", [10_000_000, 2**31 - 2, -(2**31)])
+def test_correlation_of_large_values_that_differ_by_one(spark, level):
+    moments, bit = Moments("pair"), F.col("id") % 2
+    sums = spark.range(100_001).agg(*named(**moments.sums(bit * 100, bit + level)))
+    assert sums.select(moments.correlation()).first()[0] == pytest.approx(1, abs=1e-12)
+
+
 @pytest.mark.parametrize("constant", ["0.100", "0.737", "99.999"])
 def test_correlation_with_a_constant_is_undefined(spark, constant):
     moments = Moments("pair")

@@ -99,4 +99,4 @@ def test_dependence_on_the_biggest_and_on_slow_suppliers(spark, make_tables):
         dim_product=[product(1), product(2, supplier_id=2)],
         fact_sales=[sale(revenue=25), sale(product_id=2, revenue=75)],
     )
-    assert rows_of(inventory.supplier_dependence(spark, folder)) == [("Toys", 100, 2, 1.6, 2, "Supplier 2", 75, 25)]
+    assert rows_of(inventory.supplier_dependence(spark, folder)) == [("Toys", 100, 2, 1.6, 2, "Supplier 2", 75, 25, 0)]

@@ -58,11 +58,24 @@ def test_growth_is_undefined_in_the_first_month_and_after_a_month_of_nothing(spa
 
 
 def test_a_new_store_lifts_growth_but_not_like_for_like_growth(spark, make_tables):
-    before, after = date(2023, 5, 1), date(2024, 5, 20)
+    before, after = date(2023, 5, 1), date(2024, 5, 31)
     rows = [sale(date_id=before, revenue=100), sale(date_id=after, revenue=110), sale(date_id=after, store_id=2)]
     assert rows_of(sales.like_for_like_growth(spark, make_tables(fact_sales=rows))) == [("North", 100, 120, 20, 1, 10)]
 
 
+def test_the_months_in_which_a_store_opens_or_closes_are_not_like_for_like(spark, make_tables):
+    opened, closed = days_from(date(2023, 11, 30), 398), days_from(date(2023, 1, 1), 400)
+    rows = [sale(date_id=day) for day in opened] + [sale(date_id=day, store_id=2) for day in closed]
+    growth = sales.like_for_like_growth(spark, make_tables(fact_sales=rows)).first()
+    assert (growth.comparable_store_months, growth.like_for_like_pct) == (2, 0)
+
+
+def test_tied_products_are_split_into_equally_large_groups(spark, make_tables):
+    rows = [sale(product_id=10**12 + number, revenue=amount) for number, amount in enumerate([9] * 6 + [2, 1])]
+    quartiles = rows_of(sales.product_revenue_quartiles(spark, make_tables(fact_sales=rows)))
+    assert [quartile for _, _, quartile in quartiles] == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
 def test_a_date_range_includes_both_ends_and_a_region_without_sales_has_no_row(spark, make_tables):
     days = days_from(date(2024, 1, 1), 4)
     folder = make_tables(dim_store=[store(1), store(2, region="South")], fact_sales=[sale(date_id=day) for day in days])

@@ -16,9 +16,6 @@ from tillwise.functions.money import ratio
 # Rates have three decimal places, so counted in thousandths they are whole numbers.
 RATE_UNITS = 1000
 
-# A spread below this share of the sum of squares is floating-point residue of a constant.
-_RESIDUE = 1e-13
-
 # A band spans about 0.4 % of its values, so even 38 digits make under 50,000 bands.
 BANDS_PER_E_FOLD = 256
 
@@ -36,16 +33,20 @@ def whole_rate(rate: Value) -> Column:
 
 @dataclass(frozen=True)
 class Moments:
-    """The count, sums, squares and cross product of pairs (x, y), in columns that start with ``prefix``."""
+    """The count, sums, squares and cross product of pairs (x, y), in columns that start with ``prefix``.
+
+    Both must be whole numbers of 32 bits. The sums are exact, so a column counts as constant only if it is.
+    """
 
     prefix: str
 
     def sums(self, x: Value, y: Value) -> dict[str, Column]:
         """The aggregates to store, by column name. Pairs with a null take no part."""
-        x, y = column(x).cast("double"), column(y).cast("double")
+        x, y = column(x).cast("long"), column(y).cast("long")
         complete = x.isNotNull() & y.isNotNull()
-        terms = {"n": 1, "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
-        return {f"{self.prefix}_{name}": F.sum(F.when(complete, term)) for name, term in terms.items()}
+        terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+        sums = {name: F.sum(F.when(complete, term.cast("decimal(19,0)"))) for name, term in terms.items()}
+        return {f"{self.prefix}_{name}": total for name, total in ({"n": F.count_if(complete)} | sums).items()}
 
     def __getitem__(self, name: str) -> Column:
         return F.col(f"{self.prefix}_{name}")
@@ -56,8 +57,7 @@ class Moments:
 
     def spread(self, side: str) -> Column:
         """The sum of the squared deviations of ``"x"`` or ``"y"`` from its mean; 0 for a constant."""
-        spread = self._centred(side, side)
-        return F.when(spread <= self[side + side] * _RESIDUE, 0.0).otherwise(spread)
+        return self._centred(side, side)
 
     def co_spread(self) -> Column:
         """The sum of the products of both deviations."""
@@ -68,5 +68,9 @@ class Moments:
         return F.try_divide(self.co_spread(), F.sqrt(self.spread("x") * self.spread("y")))
 
     def _centred(self, first: str, second: str) -> Column:
-        count = self["n"]
-        return F.try_divide(count * self[first + second] - self[first] * self[second], count)
+        """The large terms cancel exactly, around the whole parts of the means; only the remainders are rounded."""
+        count = F.nullif(self["n"], F.lit(0))
+        whole = {side: F.call_function("div", self[side], count).cast("decimal(10,0)") for side in (first, second)}
+        rest = {side: self[side] % count for side in (first, second)}
+        around_whole = self[first + second] - whole[first] * self[second] - whole[second] * rest[first]
+        return around_whole.cast("double") - rest[first].cast("double") * ratio(rest[second], count)

@@ -13,6 +13,7 @@ from tillwise.inventory.health import (
     revenue_at_risk,
     sales_inventory_discrepancies,
 )
+from tillwise.inventory.movements import month_end_stock_value, stock_movement_ledger
 from tillwise.inventory.reorder import (
     days_of_cover,
     reorder_alerts_view,
@@ -31,6 +32,7 @@ __all__ = [
     "inventory_health",
     "inventory_turnover",
     "lead_time_stockout_correlation",
+    "month_end_stock_value",
     "never_sold_in_region",
     "product_sales_slowdown",
     "reorder_alerts_view",
@@ -40,6 +42,7 @@ __all__ = [
     "revenue_at_risk",
     "sales_inventory_discrepancies",
     "slow_movers",
+    "stock_movement_ledger",
     "stock_transfer_plan",
     "stockout_episodes",
     "stockout_risk",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known, sums_of
-from tillwise.functions.money import money_sum, money_total, percent, rounded_percent
+from tillwise.functions.money import money_total, percent, rounded_percent
 from tillwise.functions.statistics import Moments, whole_rate
 from tillwise.functions.stock import SLOW_LEAD_DAYS, is_short
 from tillwise.operators.joins import sum_through
@@ -52,25 +52,31 @@ def supplier_dependence(spark: SparkSession, source: Source, min_lead_days: int
     """Show how much of each category's revenue rests on its biggest supplier and on slow ones.
 
     ``effective_suppliers`` is the number of equally large suppliers that would spread the risk as
-    widely. Sales go to their product's present supplier; one without positive revenue is left out.
+    widely; suppliers without positive revenue do not count. Sales go to their product's present
+    supplier, and ``unassigned_pct`` is the share of those whose supplier is missing or unknown.
     """
     tables = open_tables(spark, source)
-    revenue = F.col("revenue")
-    amount = revenue.cast("double")
-    biggest_first = F.struct(-revenue, "supplier_id")
-    from_slow = F.when(F.col("lead_time_days") >= min_lead_days, revenue)
+    revenue, is_assigned = F.col("revenue"), F.isnotnull("is_known")
+    supplied = F.when(is_assigned & (revenue > 0), revenue)
+    amount = supplied.cast("double")
+    biggest_first = F.when(supplied.isNotNull(), F.struct(-revenue, "supplier_id"))
+
+    def share_where(condition: Column) -> Column:
+        return percent(money_total(F.when(condition, revenue)), F.sum(revenue))
+
     return (
         sum_through(tables.sales, tables.products, ["category", "supplier_id"], revenue=F.sum(revenue))
-        .where(known("category") & (revenue > 0))
-        .join(tables.suppliers, "supplier_id")
+        .where(known("category"))
+        .join(tables.suppliers.withColumn("is_known", F.lit(True)), "supplier_id", "left")
         .groupBy("category")
         .agg(
-            money_sum(revenue).alias("total_revenue"),
-            F.count("*").alias("suppliers"),
+            money_total(revenue).alias("total_revenue"),
+            F.count(supplied).alias("suppliers"),
             (F.sum(amount) ** 2 / F.sum(amount**2)).alias("effective_suppliers"),
             F.min_by("supplier_id", biggest_first).alias("top_supplier_id"),
             F.min_by("supplier_name", biggest_first).alias("top_supplier_name"),
-            percent(F.max(revenue), F.sum(revenue)).alias("top_supplier_pct"),
-            percent(money_total(from_slow), F.sum(revenue)).alias("slow_supplier_pct"),
+            percent(F.max(supplied), F.sum(revenue)).alias("top_supplier_pct"),
+            share_where(F.col("lead_time_days") >= min_lead_days).alias("slow_supplier_pct"),
+            share_where(~is_assigned).alias("unassigned_pct"),
         )
     )

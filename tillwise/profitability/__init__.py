@@ -1,5 +1,6 @@
 """Profitability reports: margins, prices and discounts."""
 
+from tillwise.profitability.changes import profit_change_drivers
 from tillwise.profitability.discounts import (
     discount_depth_response,
     discount_effect_model,
@@ -29,6 +30,7 @@ __all__ = [
     "discount_margin_erosion",
     "price_variance",
     "product_profitability_view",
+    "profit_change_drivers",
     "quarter_extract",
     "regional_price_index",
     "regional_summary",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.money import money, money_sum, money_total, percent, rounded_ratio
@@ -55,19 +55,29 @@ def region_annual_revenue(spark: SparkSession, source: Source, years: Sequence[i
 def like_for_like_growth(spark: SparkSession, source: Source, year: int = 2024) -> DataFrame:
     """Report each region's growth over the year before, in all and without the effect of openings and closures.
 
-    Like for like, a store's month counts only if the store sold in that month of both years.
+    Like for like, a store's month counts only if the store sold in that month of both years, and
+    neither opened after the start of the first nor closed before the end of the second. A store is
+    open from its first to its last sale in these years and the month on either side.
     """
     tables = open_tables(spark, source)
-    in_years, is_later = F.col("year").between(year - 1, year), F.col("year") == year
+    is_earlier, is_later, of_store = F.col("year") == year - 1, F.col("year") == year, Window.partitionBy("store_id")
+    first_day = F.make_date(F.lit(year - 1), "month", F.lit(1))
+    was_open = (F.min("first").over(of_store) <= first_day) & (
+        F.max("last").over(of_store) >= F.last_day(F.add_months(first_day, 12))
+    )
     store_months = (
-        tables.sales_spanning(in_years)
-        .join(tables.calendar.where(in_years), "date_id")
+        tables.sales_between(date(year - 2, 12, 1), date(year + 1, 1, 31))
+        .join(tables.calendar.where(is_earlier | is_later), "date_id", "left")
         .groupBy("store_id", "month")
         .agg(
-            money_total(F.when(~is_later, F.col("revenue"))).alias("before"),
+            money_total(F.when(is_earlier, F.col("revenue"))).alias("before"),
             money_total(F.when(is_later, F.col("revenue"))).alias("after"),
             (F.min("year") < F.max("year")).alias("in_both"),
+            F.min("date_id").alias("first"),
+            F.max("date_id").alias("last"),
         )
+        .withColumn("in_both", F.col("in_both") & was_open)
+        .where(F.isnotnull("month"))
     )
     before, change, in_both = F.col("before"), F.col("after") - F.col("before"), F.col("in_both")
     return (

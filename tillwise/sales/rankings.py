@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.calendar import month_label
 from tillwise.functions.columns import known, matches
 from tillwise.functions.money import compare_ratio, money, money_or_zero, money_sum, percent, rounded_ratio
+from tillwise.operators.execution import materialize
 from tillwise.operators.joins import compare_members
-from tillwise.operators.ordered import ranked, tile_of
+from tillwise.operators.ordered import ranked, running_totals, tile_of
 from tillwise.sales.totals import matched, profit_or_zero, roll_up, totals, units_or_zero
 from tillwise.sources.tables import Source, open_tables
 
@@ -56,11 +57,16 @@ def store_revenue_quartiles(spark: SparkSession, source: Source, groups: int = 4
 def product_revenue_quartiles(spark: SparkSession, source: Source, groups: int = 4) -> DataFrame:
     """Split the products into equally large performance groups by revenue, 1 being the best.
 
-    Products with equal revenue stay together, in the best group that any of them reaches.
+    Of products with equal revenue, the smaller id comes first. Their places are counted in bands
+    of ids, so even a huge tie is not sorted in one task.
     """
-    revenue = _revenue_by(open_tables(spark, source).sales, "product_id")
-    tile = tile_of(F.col("rank") - 1, F.col("group_size"), groups)
-    return ranked(revenue, [], "total_revenue").select(*revenue.columns, tile.alias("performance_quartile"))
+    revenue = materialize(_revenue_by(open_tables(spark, source).sales, "product_id"))
+    earliness = revenue.select(F.min("product_id")).scalar() - F.col("product_id").cast("decimal(20,0)")
+    ranks = ranked(revenue, [], "total_revenue").withColumns({"earliness": earliness, "one": F.lit(1)})
+    tile = tile_of(F.col("rank") + F.col("running_one") - 2, F.col("group_size"), groups)
+    return running_totals(ranks, ["rank"], "earliness", ["one"]).select(
+        *revenue.columns, tile.alias("performance_quartile")
+    )
 
 
 def top_products_by_category_region(spark: SparkSession, source: Source, places: int = 5) -> DataFrame:

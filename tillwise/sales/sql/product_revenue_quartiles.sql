@@ -1,7 +1,4 @@
-WITH tiled AS (
-    SELECT product_id, sum(revenue) AS total_revenue, ntile(4) OVER (ORDER BY sum(revenue) DESC NULLS LAST) AS tile
-    FROM fact_sales
-    GROUP BY product_id
-)
-SELECT product_id, total_revenue, (min(tile) OVER (PARTITION BY total_revenue))::INT AS performance_quartile
-FROM tiled
+SELECT product_id, sum(revenue) AS total_revenue,
+       (ntile(4) OVER (ORDER BY sum(revenue) DESC NULLS LAST, product_id NULLS LAST))::INT AS performance_quartile
+FROM fact_sales
+GROUP BY product_id
