@@ -9,7 +9,16 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_TEXTS, by_definition, documents, prose, rows, stored, with_clashing_columns, write_corpus
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_definition,
+    documents,
+    prose,
+    rows,
+    stored,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import assert_same_rows, plan_of, rows_of
 from tillwise.llm.batches import offsets_of
 from tillwise.llm.decontamination import drop_contaminated, find_contamination
@@ -31,7 +40,9 @@ def search_for(patterns) -> WuManber:
 def test_the_search_finds_every_occurrence_once(patterns, length):
     text = random.Random(length).choices([-1, 0, 0, 1, 1, 2], k=length)
     found = [pair for batch in search_for(patterns).find(np.array(text, int)) for pair in zip(*batch)]
-    expected = [(at, number) for at in range(length) for number, one in enumerate(patterns) if text[at : at + len(one)] == one]
+    expected = [
+        (at, number) for at in range(length) for number, one in enumerate(patterns) if text[at : at + len(one)] == one
+    ]
     assert sorted(found) == expected
 
 
@@ -51,14 +62,18 @@ def test_the_query_equals_its_definition(spark, tiny, tmp_path):
         benchmark=pa.table({"item_id": item_ids, "text": passages}),
     )
     for folder in (tiny, odd):
-        expected = by_definition("benchmark_contamination", **{name: stored(folder, name) for name in ("documents", "benchmark")})
+        expected = by_definition(
+            "benchmark_contamination", **{name: stored(folder, name) for name in ("documents", "benchmark")}
+        )
         assert any(expected["contaminated"].to_pylist())
         assert_same_rows(benchmark_contamination(spark, folder), expected)
 
 
 def test_a_benchmark_in_parts_gives_the_same_findings(spark):
     benchmark = items(spark, "a b c", "c d", "e", "b", "x y z", "z a")
-    docs = with_clashing_columns(rows(spark, [(1, "A b-c d e q x y z"), (1, "q"), (None, "e"), (None, "e"), (2, None)]), "hits")
+    docs = with_clashing_columns(
+        rows(spark, [(1, "A b-c d e q x y z"), (1, "q"), (None, "e"), (None, "e"), (2, None)]), "hits"
+    )
     whole, in_parts = (find_contamination(docs, benchmark, part_bytes=size) for size in (1_000, 20))
     assert "Exchange" not in plan_of(whole)
     assert sorted(map(str, in_parts.select(*whole.columns).collect())) == sorted(map(str, whole.collect()))

@@ -30,7 +30,10 @@ COLUMNS = "page_id long, url string, html string"
         ('<p>a <span class="ad"><span>no</span> no</span>b<i hidden>no</i></p><h2 id="ad-hoc">c</h2>', "a b c"),
         ("<div><a href=/a>Home</a> | <a href=/b>Contact</a></div><p>see <a href=/c>this page</a></p>", "see this page"),
         ("<p>no</p><main><article><header><h1>Title</h1></header><p>the body</article>no</main>", "Title the body"),
-        ("<article>teaser</article><article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></article>", "one two a b"),
+        (
+            "<article>teaser</article><article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></article>",
+            "one two a b",
+        ),
     ],
 )
 def test_a_single_page(markup, text):
@@ -50,8 +53,8 @@ def test_what_a_host_repeats_goes_there_and_only_there(spark, request, large):
         request.getfixturevalue("at_scale")
 
     def page(body: str) -> str:
-        frame = '<div class="x1">Welcome to our site</div><div><p>{}</p><div><p>Buy our book</div><p>Thanks for reading</div>'
-        return frame.format(body)
+        closing = "<div><p>Buy our book</div><p>Thanks for reading"
+        return f'<div class="x1">Welcome to our site</div><div><p>{body}</p>{closing}</div>'
 
     bodies = [prose(number, 30) + "</p><p>A shared line" * (number % 3 > 0) for number in range(90)]
     rows = [(number, f"https://Big.example/{number}", page(body)) for number, body in enumerate(bodies)]

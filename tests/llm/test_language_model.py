@@ -30,7 +30,9 @@ def counting(seed: int, words: int = 200) -> str:
 def test_counts_are_exact_and_the_model_beats_them_on_held_out_documents(spark, tiny):
     docs = stored(tiny, "documents")
     held_out = [zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in docs["doc_id"].to_pylist()]
-    expected = by_definition("unigram_scores", documents=docs, folds=docs.select(["doc_id"]).append_column("held_out", [held_out]))
+    expected = by_definition(
+        "unigram_scores", documents=docs, folds=docs.select(["doc_id"]).append_column("held_out", [held_out])
+    )
     scores = language_model_scores(spark, tiny).toArrow()
     assert_same_rows(scores.drop_columns("score"), expected)
     unseen = scores.filter(scores["held_out"]).to_pandas()

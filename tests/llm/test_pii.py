@@ -121,7 +121,9 @@ def test_the_query_keeps_certain_spans_and_leaves_plain_prose_alone(spark, small
         text = texts.pop(row.doc_id)
         certain = [":".join(map(str, span)) for span in certain_spans(text)]
         assert row.base_sha256 == hashlib.sha256(",".join(certain).encode()).hexdigest()
-        assert row[1:5] == tuple(sum(span.startswith(kind) for span in certain) for kind in ("email", "ip", "card", "phone"))
+        assert row[1:5] == tuple(
+            sum(span.startswith(kind) for span in certain) for kind in ("email", "ip", "card", "phone")
+        )
         assert set(certain) <= set(row.spans.split(","))
         assert re.search("[0-9]|AKIA", text) or not row.spans
     assert not texts

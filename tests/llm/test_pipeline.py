@@ -25,7 +25,10 @@ TEXTS = {
 
 @pytest.fixture(scope="module")
 def corpus(tmp_path_factory) -> str:
-    docs = [{"doc_id": key, "text": text, "lang": None if key % 2 else "en", "n_chars": len(text or "")} for key, text in TEXTS.items()]
+    docs = [
+        {"doc_id": key, "text": text, "lang": None if key % 2 else "en", "n_chars": len(text or "")}
+        for key, text in TEXTS.items()
+    ]
     return write_corpus(
         tmp_path_factory.mktemp("corpus"),
         documents=pa.Table.from_pylist(docs + docs[1:2]),
@@ -44,7 +47,9 @@ def test_every_decision_takes_effect_and_clean_documents_stay(spark, corpus):
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_without_documents_keeps_their_columns(spark, corpus, name, stage):
-    docs = with_clashing_columns(spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 0"), "score", "spans")
+    docs = with_clashing_columns(
+        spark.read.parquet(f"{corpus}/documents.parquet").where("doc_id < 0"), "score", "spans"
+    )
     result = stage(spark, docs, corpus)
     added = [("token_ids", "array<int>"), ("n_tokens", "bigint")] if name == "sentencepiece" else []
     assert result.dtypes == docs.dtypes + added and result.collect() == []

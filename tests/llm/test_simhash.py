@@ -90,10 +90,22 @@ def test_the_query_equals_a_comparison_of_all_pairs(spark, small):
 
 def test_one_row_of_each_group_stays(spark):
     long, other = prose(1, 3_000), prose(2, 50)
-    pairs = [(5, long), (3, long.upper() + " more"), (None, long), (7, other), (7, other), (7, "own"), (9, None), (8, " "), (None, "x")]
+    pairs = [
+        (5, long),
+        (3, long.upper() + " more"),
+        (None, long),
+        (7, other),
+        (7, other),
+        (7, "own"),
+        (9, None),
+        (8, " "),
+        (None, "x"),
+    ]
     docs = with_clashing_columns(rows(spark, pairs), "fingerprint", "least", "stays")
     staying = [pairs[number] for number in (1, 3, 5, 7, 8)]
-    assert rows_of(drop_near_duplicates(docs)) == list(dict.fromkeys(row for row in rows_of(docs) if row[:2] in staying))
+    assert rows_of(drop_near_duplicates(docs)) == list(
+        dict.fromkeys(row for row in rows_of(docs) if row[:2] in staying)
+    )
 
 
 def test_no_documents(spark):

@@ -17,8 +17,12 @@ def plain_sketch(*texts: str | None, k: int = 128) -> list[int]:
 
 
 def compared(spark, pairs, k: int = 128):
-    sketches = spark.createDataFrame(pairs, "a string, b string").select(sketch("a", k).alias("a"), sketch("b", k).alias("b"))
-    return sketches.select(resemblance("a", "b", k), containment("a", "b", k), distinct_shingles("a", k), merge("a", "b", k)).collect()
+    sketches = spark.createDataFrame(pairs, "a string, b string").select(
+        sketch("a", k).alias("a"), sketch("b", k).alias("b")
+    )
+    return sketches.select(
+        resemblance("a", "b", k), containment("a", "b", k), distinct_shingles("a", k), merge("a", "b", k)
+    ).collect()
 
 
 def test_a_sketch_is_the_smallest_distinct_hashes(spark):
@@ -46,5 +50,9 @@ def test_estimates_of_large_sets_keep_within_their_error(spark):
 
 def test_a_groups_sketch_is_that_of_all_its_texts(spark):
     texts = [prose(seed % 20, 100) for seed in range(30)] + ODD_TEXTS
-    sources = documents(spark, texts).select(F.nullif(F.col("doc_id") % 2, F.lit(0)).alias("source"), sketch().alias("sketch"))
-    assert by_key(merge_groups(sources, "source"), "source", "sketch") == {None: plain_sketch(*texts[::2]), 1: plain_sketch(*texts[1::2])}
+    sources = documents(spark, texts).select(
+        F.nullif(F.col("doc_id") % 2, F.lit(0)).alias("source"), sketch().alias("sketch")
+    )
+    assert by_key(merge_groups(sources, "source"), "source", "sketch") == {
+        None: plain_sketch(*texts[::2]), 1: plain_sketch(*texts[1::2])
+    }

@@ -66,7 +66,10 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark, model_file, t
     @cache
     def best_score(word: str) -> float:
         firsts = (word[:length] for length in range(1, len(word) + 1))
-        return max((model.pieces[first].score + best_score(word[len(first) :]) for first in firsts if first in model.pieces), default=0)
+        return max(
+            (model.pieces[first].score + best_score(word[len(first) :]) for first in firsts if first in model.pieces),
+            default=0,
+        )
 
     words = [" " + prose(seed, 3).replace(" ", "") for seed in range(100)]
     table = documents(spark, words).withColumnRenamed("text", "word")
@@ -86,8 +89,12 @@ def test_a_model_of_another_kind_is_refused(model_file, tmp_path):
 
 def test_any_ids_decode_as_in_the_library(spark, model, library):
     draw = random.Random(0)
-    lists = [draw.choices([0, 1, 2, 35, 229, 153, 132, 259, 264, 28705, 30575], k=draw.randrange(6)) for _ in range(500)]
-    table = spark.createDataFrame([*enumerate(lists), (-1, None), (-2, [None, 32_000, -5])], "number int, ids array<int>")
+    lists = [
+        draw.choices([0, 1, 2, 35, 229, 153, 132, 259, 264, 28705, 30575], k=draw.randrange(6)) for _ in range(500)
+    ]
+    table = spark.createDataFrame(
+        [*enumerate(lists), (-1, None), (-2, [None, 32_000, -5])], "number int, ids array<int>"
+    )
     decoded = by_key(table.withColumn("text", decode("ids", model)), "number", "text")
     assert decoded == dict(enumerate(map(library.decode, lists))) | {-1: "", -2: library.decode([0, 0, 0])}
 
@@ -97,7 +104,9 @@ def test_odd_rows_are_encoded_and_counted_each_for_itself(spark, model, library)
     docs = with_clashing_columns(rows(spark, pairs), "token_ids", "n_tokens", "numbers", "rare_ids")
     results = count_tokens(encode(docs, model), model).collect()
     assert len(results) == len(pairs) and {(row.key, row.numbers, row.rare_ids) for row in results} == {("mine",) * 3}
-    assert all(row.token_ids == library.encode(row.text or "") and row.n_tokens == len(row.token_ids) for row in results)
+    assert all(
+        row.token_ids == library.encode(row.text or "") and row.n_tokens == len(row.token_ids) for row in results
+    )
     assert count_tokens(encode(documents(spark, []), model), model).collect() == []
 
 
@@ -117,6 +126,8 @@ def test_the_transducer_may_forget_what_it_has_compiled(model, library, hard_tex
 def test_the_queries_over_a_corpus(spark, tiny, library):
     docs = stored(tiny, "documents").to_pylist()
     ids = {doc["doc_id"]: library.encode(doc["text"]) for doc in docs}
-    assert sorted(map(tuple, piece_encodings(spark, tiny).collect())) == [(key, len(ids[key]), ids[key], True) for key in sorted(ids)]
+    assert sorted(map(tuple, piece_encodings(spark, tiny).collect())) == [
+        (key, len(ids[key]), ids[key], True) for key in sorted(ids)
+    ]
     sizes = [(doc["doc_id"], len(doc["text"].encode()), len(ids[doc["doc_id"]])) for doc in docs]
     assert sorted(map(tuple, token_counts(spark, tiny).collect())) == sorted((*size, size[2] > 4_096) for size in sizes)

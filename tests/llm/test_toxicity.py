@@ -33,9 +33,13 @@ def labels_for(spark, pairs):
 @pytest.fixture(scope="module")
 def model(spark):
     # One toxic text has many near copies, whose harmless words must not become signs of toxicity.
-    texts = [text_of(number) for number in range(300)] + [f"{prose(7, 80)} snarfle copy{n}" for n in range(30)] + ODD_TEXTS
+    texts = [text_of(number) for number in range(300)] + [
+        f"{prose(7, 80)} snarfle copy{n}" for n in range(30)
+    ] + ODD_TEXTS
     labels = [(number, int(number % 5 == 0 if number < 300 else number < 330)) for number in range(len(texts))]
-    return train_toxicity(documents(spark, texts), labels_for(spark, [*labels, *labels[:9], (1, None), (None, 1), (9_999, 1)]))
+    return train_toxicity(
+        documents(spark, texts), labels_for(spark, [*labels, *labels[:9], (1, None), (None, 1), (9_999, 1)])
+    )
 
 
 @pytest.mark.parametrize("block_size", [1, 7, 64])
@@ -79,7 +83,9 @@ def test_the_whole_text_counts_and_so_do_new_forms_of_a_word(spark, model):
 
 
 def test_kept_rows_are_unchanged(spark, model):
-    docs = with_clashing_columns(rows(spark, [(1, None), (1, None), (None, "fine"), (2, "snarfle")]), "score", "evidence")
+    docs = with_clashing_columns(
+        rows(spark, [(1, None), (1, None), (None, "fine"), (2, "snarfle")]), "score", "evidence"
+    )
     assert rows_of(drop_toxic(docs, model)) == rows_of(docs.where("doc_id IS DISTINCT FROM 2"))
     assert drop_toxic(documents(spark, []), model).collect() == []
 

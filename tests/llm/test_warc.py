@@ -35,7 +35,9 @@ COLUMNS = "page_id long, url string, html string"
 def folder(spark, tmp_path_factory) -> Path:
     folder = tmp_path_factory.mktemp("web archive")
     pages = spark.createDataFrame([*PAGES, PAGES[60], (None, "http://example.org/hot", COPIED)], COLUMNS)
-    Archive(spark, str(folder)).write(with_clashing_columns(pages, "digest", "original"), file_bytes=5_000, block_lines=5)
+    Archive(spark, str(folder)).write(
+        with_clashing_columns(pages, "digest", "original"), file_bytes=5_000, block_lines=5
+    )
     return folder
 
 
@@ -53,7 +55,9 @@ def test_every_row_comes_back_with_its_whole_payload(spark, folder):
     archive = Archive(spark, str(folder))
     fetched = archive.fetch(archive.find(wanted(spark, "url", *(url for _, url, _ in PAGES))))
     written = [*PAGES, PAGES[60], (None, "http://example.org/hot", COPIED)]
-    assert rows_of(fetched.select("page_id", "url", "payload")) == in_order((*page[:2], (page[2] or "").encode()) for page in written)
+    assert rows_of(fetched.select("page_id", "url", "payload")) == in_order(
+        (*page[:2], (page[2] or "").encode()) for page in written
+    )
 
 
 def test_addresses_and_domains_are_found_exactly(spark, folder):
@@ -85,7 +89,9 @@ def test_an_archive_is_written_once_and_may_be_empty(spark, tmp_path):
 
 
 def test_a_repeated_task_writes_the_same_files(tmp_path):
-    first, second = (list(write_members(tmp_path.as_uri(), ".gz", enumerate([b"a", b"b"]), file_bytes=1)) for _ in range(2))
+    first, second = (
+        list(write_members(tmp_path.as_uri(), ".gz", enumerate([b"a", b"b"]), file_bytes=1)) for _ in range(2)
+    )
     assert first == second and len(list(tmp_path.iterdir())) == 2
 
 

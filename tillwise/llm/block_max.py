@@ -93,7 +93,9 @@ class BlockMaxIndex:
         return _sums(queries, end - first, self.seats[postings], self.weights[postings], self.block_size)
 
 
-def _sums(queries: SparseRows, partners: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:
+def _sums(
+    queries: SparseRows, partners: np.ndarray, columns: np.ndarray, weights: np.ndarray, width: int
+) -> np.ndarray:
     """Add up, by query and column, the products of each query term's weight with those of its partners."""
     cells = np.repeat(queries.owners() * width, partners) + columns
     sums = np.bincount(cells, np.repeat(queries.weights, partners) * weights, len(queries.counts) * width)

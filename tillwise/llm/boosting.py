@@ -57,5 +57,7 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, trees: int = TREES, depth: i
 
 def _split_gains(cells: np.ndarray, nodes: int, pulls: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """By node and bin of one feature, how much the loss falls by a split after that bin, up to a constant."""
-    pull, weight = (np.bincount(cells, values, nodes * _BINS).reshape(nodes, -1).cumsum(1) for values in (pulls, weights))
+    pull, weight = (
+        np.bincount(cells, values, nodes * _BINS).reshape(nodes, -1).cumsum(1) for values in (pulls, weights)
+    )
     return pull**2 / (weight + _RIDGE) + (pull[:, -1:] - pull) ** 2 / (weight[:, -1:] - weight + _RIDGE)

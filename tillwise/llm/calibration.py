@@ -40,7 +40,9 @@ def calibrate(scores: np.ndarray, labels: np.ndarray) -> Calibration:
     curve = np.zeros(2)
     for _ in range(_MAX_STEPS):
         fitted = sigmoid(design @ curve)
-        step = np.linalg.solve(design.T * (fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2), (targets - fitted) @ design)
+        step = np.linalg.solve(
+            design.T * (fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2), (targets - fitted) @ design
+        )
         while loss(curve + step) > loss(curve):
             step /= 2
         curve += step

@@ -27,26 +27,21 @@ BLOCK_LINES = 1_024
 MAX_BLOCKS = 2**17
 DIRECTORY_KEY_LENGTH = 200
 
-_LOCATION = "struct<file: string, offset: long, length: long>"
-CAPTURE = f"page_id long, url string, record_type string, payload_digest string, record {_LOCATION}, original {_LOCATION}"
+_PLACE = "struct<file: string, offset: long, length: long>"
+CAPTURE = f"page_id long, url string, record_type string, payload_digest string, record {_PLACE}, original {_PLACE}"
 _DIRECTORY = "first_key string, last_key string, file string, offset long, length long"
 _LINES_AT_ONCE = 8_192
 
 
 def write_index(captures: DataFrame, count: int, folder: str, block_lines: int = BLOCK_LINES) -> None:
-    """Index ``count`` rows with the columns of `CAPTURE`. The captures of one address may span many blocks and tasks."""
+    """Index ``count`` rows with the columns of `CAPTURE`. One address may span many blocks and tasks."""
     block_lines = max(block_lines, count // MAX_BLOCKS + 1)
     blocks_folder = qualified(captures.sparkSession, join_path(folder, "blocks"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lines = (line for batch in batches for line in zip(batch["key"].to_pylist(), batch["capture"].to_pylist()))
-        blocks = iter(lambda: list(islice(lines, block_lines)), [])
-        contents = (((block[0][0], block[-1][0]), "".join(f"{key} {capture}\n" for key, capture in block).encode()) for block in blocks)
-        for placed in write_members(blocks_folder, ".cdxj.gz", contents):
-            yield pa.RecordBatch.from_pylist([
-                {"first_key": first[:DIRECTORY_KEY_LENGTH], "last_key": last[:DIRECTORY_KEY_LENGTH]} | location._asdict()
-                for (first, last), location in placed
-            ])
+        for placed in write_members(blocks_folder, ".cdxj.gz", _blocks(lines, block_lines)):
+            yield pa.RecordBatch.from_pylist([keys | location._asdict() for keys, location in placed])
 
     lines = captures.select(url_key("url").alias("key"), F.to_json(F.struct("*")).alias("capture"))
     in_order = lines.repartitionByRange("key", "capture").sortWithinPartitions("key", "capture")
@@ -66,6 +61,13 @@ def captures_of_domains(domains: DataFrame, folder: str) -> DataFrame:
     return _captures_between(domains, F.concat(labels, F.lit(")")), F.concat(labels, F.lit("-")), folder)
 
 
+def _blocks(lines: Iterator[tuple[str, str]], block_lines: int) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The keys for the directory, and the content, of each block of sorted lines."""
+    while block := list(islice(lines, block_lines)):
+        keys = {"first_key": block[0][0][:DIRECTORY_KEY_LENGTH], "last_key": block[-1][0][:DIRECTORY_KEY_LENGTH]}
+        yield keys, "".join(f"{key} {capture}\n" for key, capture in block).encode()
+
+
 def _captures_between(wanted: DataFrame, low: Column, high: Column, folder: str) -> DataFrame:
     """The captures with keys from ``low`` up to but without ``high``. A task reads each of its blocks once."""
     spark = wanted.sparkSession

@@ -18,12 +18,16 @@ _INLINE = set(
 )
 _VOID = set("area base br col embed frame hr img input link meta param source track wbr".split())
 _PROSE = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split())
-_FURNITURE = set("aside audio button canvas dialog footer form header menu nav object select svg template video".split())
+_FURNITURE = set(
+    "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
+)
 # A start tag ends the innermost element while that is one of these.
 _ENDS_OPEN = {"li": "p li", "dd": "p dd dt", "dt": "p dd dt", "td": "p td th", "th": "p td th", "tr": "p td th tr"}
 
 # Roles, and words in classes and ids, by which sites name what surrounds an article.
-_FURNITURE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+_FURNITURE_ROLES = set(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 _FURNITURE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
@@ -107,10 +111,12 @@ class Outline:
             self._end_block()
             while tag != "br" and self._open.tag in _ENDS_OPEN.get(tag, "p").split():
                 self._close()
-        if tag in _VOID or attributes.endswith(("\"/", " /")) or tag in _INLINE and not attributes and not self._open_tags[tag]:
+        # Inline elements matter only if they may be dropped, or lie in a dropped one that they could seem to end.
+        is_plain_inline = tag in _INLINE and not attributes and not self._open_tags[tag]
+        if is_plain_inline or tag in _VOID or attributes[-2:] in ('"/', "'/", " /", "/"):
             return
         parent, named = self._open, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        is_article = tag in ("article", "main") or named.get("role") in ("article", "main") or named.get("itemprop") == "articleBody"
+        is_article = bool({tag, named.get("role"), named.get("itemprop")} & {"article", "main", "articleBody"})
         is_dropped = parent.is_dropped or _is_furniture(tag, named, parent.in_article)
         if tag in _INLINE and not is_dropped:
             return

@@ -40,6 +40,7 @@ SHARD_TOKENS = 2**21
 MAX_SHARDS = 4_096
 
 _ROWS_PER_BLOCK = 1_024
+_PARTIAL_SCORES = "n_tokens long, n_common long, log_shares double, log_counts double, rare array<string>"
 _SYMBOL = np.dtype("<u2")
 
 
@@ -108,7 +109,8 @@ def train_language_model(
     shards = min(max(math.ceil(tokens.sum() / STEPS / shard_tokens), 1), MAX_SHARDS)
     drawn = docs.select("text", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1).alias("draw"))
     for step in range(STEPS):
-        part = drawn.where(F.col("draw") % STEPS == step).select("draw", map_texts(packed_symbols, "binary").alias("symbols"))
+        part = drawn.where(F.col("draw") % STEPS == step)
+        part = part.select("draw", map_texts(packed_symbols, "binary").alias("symbols"))
         dealt = part.repartitionById(shards, (F.shiftright("draw", 32) % shards).cast("int"))
         _update(maxent, dealt.sortWithinPartitions("draw").select("symbols"))
     return LanguageModel(counts, int(tokens.sum()), int(distinct.sum()), masses, lexicon, share(spark, maxent))
@@ -138,7 +140,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             rare=lists_of(rare.values.cast(pa.string()), rare.counts),
         )
 
-    scores = map_texts(partial_scores, "n_tokens long, n_common long, log_shares double, log_counts double, rare array<string>")
+    scores = map_texts(partial_scores, _PARTIAL_SCORES)
     numbered = docs.select("doc_id", scores.alias("scores")).withColumn("row", F.monotonically_increasing_id())
     rows = materialize(numbered.select("row", "doc_id", "scores.*"))
     rare = rows.select("row", F.explode("rare").alias("word")).join(model.counts, "word").groupBy("row")
@@ -169,14 +171,14 @@ def _update(maxent: MaxEnt, shards: DataFrame) -> None:
     schema = "block int, uses binary, change binary"
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = copy.deepcopy(current.value)
+        start, own = current.value, copy.deepcopy(current.value)
         for batch in batches:
             for rows in slices(pc.binary_length(batch["symbols"]).to_numpy()):
                 data, offsets = utf8_of(batch["symbols"][rows].cast(pa.large_binary()))
                 own.learn(np.frombuffer(data, _SYMBOL), np.diff(offsets) // _SYMBOL.itemsize)
         for block in range(0, len(own.uses), _ROWS_PER_BLOCK):
             rows = slice(block, block + _ROWS_PER_BLOCK)
-            yield _pack(block, own.uses[rows] - current.value.uses[rows], own.weights[rows] - current.value.weights[rows])
+            yield _pack(block, own.uses[rows] - start.uses[rows], own.weights[rows] - start.weights[rows])
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = weighted = voters = 0
@@ -184,7 +186,8 @@ def _update(maxent: MaxEnt, shards: DataFrame) -> None:
             total, weighted, voters = total + uses, weighted + uses[:, None] * change, voters + 1
         yield _pack(block, total / voters, weighted / np.maximum(total, 1)[:, None])
 
-    for block, uses, change in _unpack(shards.mapInArrow(learn, schema).groupBy("block").applyInArrow(average, schema).toArrow()):
+    averaged = shards.mapInArrow(learn, schema).groupBy("block").applyInArrow(average, schema)
+    for block, uses, change in _unpack(averaged.toArrow()):
         maxent.weights[block : block + _ROWS_PER_BLOCK] += change
         maxent.uses[block : block + _ROWS_PER_BLOCK] += uses
     current.destroy()

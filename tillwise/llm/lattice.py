@@ -117,7 +117,9 @@ def _best_by_score() -> Column:
     def relax(best: Column, number: Column) -> Column:
         edge = _edge(number)
         total = F.coalesce(F.get(best, edge["end"] - edge["length"] - 1)["total"], F.lit(0.0)) + edge["score"]
-        improved = F.concat(F.slice(best, 1, edge["end"] - 1), F.array(F.struct(number.alias("edge"), total.alias("total"))))
+        improved = F.concat(
+            F.slice(best, 1, edge["end"] - 1), F.array(F.struct(number.alias("edge"), total.alias("total")))
+        )
         return F.when(total < F.get(best, edge["end"] - 1)["total"], best).otherwise(improved)
 
     return F.aggregate(_edge_numbers(), F.array().cast("array<struct<edge: int, total: double>>"), relax)["edge"]

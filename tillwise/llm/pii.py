@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,13 @@ MAX_CANDIDATES = 100_000
 PRECISION = 0.98
 
 _CANDIDATES_AT_ONCE = 4_096
-_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
+_LABELLED = "value string, features array<double>, label boolean"
+_SPANS = pa.list_(
+    pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())])
+)
+
+# A span and its probability, which a certain one does not have.
+Finding = tuple[str, int, int, float | None]
 
 
 @dataclass(frozen=True)
@@ -36,7 +43,7 @@ class PiiDetector:
     calibration: Calibration
     thresholds: dict[str, float]
 
-    def spans(self, texts: pa.LargeStringArray) -> list[list[tuple[str, int, int, float | None]]]:
+    def spans(self, texts: pa.LargeStringArray) -> list[list[Finding]]:
         """For each text, its certain spans and the accepted ones that overlap no other, in order."""
         found = [{} for _ in range(len(texts))]
         accepted = [{} for _ in range(len(texts))]
@@ -51,7 +58,9 @@ class PiiDetector:
         return [_without_overlaps(*spans) for spans in zip(found, accepted)]
 
 
-def train_pii_detector(examples: DataFrame, max_candidates: int = MAX_CANDIDATES, precision: float = PRECISION) -> PiiDetector:
+def train_pii_detector(
+    examples: DataFrame, max_candidates: int = MAX_CANDIDATES, precision: float = PRECISION
+) -> PiiDetector:
     """Learn from texts with all their true ``spans`` (``kind``, ``start``, ``end``), such as `planted_examples`.
 
     The trees are fitted to two thirds of a fixed pseudo-random sample of at most ``max_candidates``
@@ -59,19 +68,7 @@ def train_pii_detector(examples: DataFrame, max_candidates: int = MAX_CANDIDATES
     probability, from one half up, at which the given share of what passes is right. A null list of
     spans is an empty one. Examples with fewer than three candidates in all are an error.
     """
-
-    def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            truths = ({Span(span["kind"], span["start"], span["end"]) for span in spans or ()} for spans in batch["spans"].to_pylist())
-            for texts in text_slices(batch["text"]):
-                true, candidates = list(islice(truths, len(texts))), list(dict.fromkeys(_proposals(texts, POSSIBLE)))
-                features = [list(map(float, features_of(text, span))) for _, text, span in candidates]
-                labels = [span in true[row] for row, _, span in candidates]
-                draws = [text[span.start : span.end] for _, text, span in candidates]
-                if candidates:
-                    yield pa.record_batch({"value": draws, "features": features, "label": labels})
-
-    candidates = examples.select("text", "spans").mapInArrow(labelled, "value string, features array<double>, label boolean")
+    candidates = examples.select("text", "spans").mapInArrow(_labelled_candidates, _LABELLED)
     sample = candidates.orderBy(F.xxhash64("value", "features"), "label").limit(max_candidates).drop("value").toArrow()
     if len(sample) < 3:
         raise ValueError("The examples hold too few candidates to learn from")
@@ -83,7 +80,8 @@ def train_pii_detector(examples: DataFrame, max_candidates: int = MAX_CANDIDATES
     calibration = calibrate(trees.margins(rows), labels)
     probabilities = calibration.probability(trees.margins(rows))
     of_kind = zip(KINDS, rows[:, : len(KINDS)].T == 1)
-    return PiiDetector(trees, calibration, {kind: _threshold(probabilities[own], labels[own], precision) for kind, own in of_kind})
+    thresholds = {kind: _threshold(probabilities[own], labels[own], precision) for kind, own in of_kind}
+    return PiiDetector(trees, calibration, thresholds)
 
 
 def find_personal_data(docs: DataFrame, detector: PiiDetector) -> DataFrame:
@@ -105,6 +103,19 @@ def redact_personal_data(docs: DataFrame, detector: PiiDetector) -> DataFrame:
     return docs.withColumn("text", F.when(F.isnotnull("text"), map_texts(redacted, "string")))
 
 
+def _labelled_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The candidates of examples, each with whether it is exactly one of the true spans."""
+    for batch in batches:
+        true_spans = iter(batch["spans"].to_pylist())
+        for texts in text_slices(batch["text"]):
+            true = [set(map(itemgetter(*Span._fields), spans or ())) for spans in islice(true_spans, len(texts))]
+            if candidates := list(dict.fromkeys(_proposals(texts, POSSIBLE))):
+                values = [text[span.start : span.end] for _, text, span in candidates]
+                features = [list(map(float, features_of(text, span))) for _, text, span in candidates]
+                labels = [span in true[row] for row, _, span in candidates]
+                yield pa.record_batch({"value": values, "features": features, "label": labels})
+
+
 def _proposals(texts: pa.LargeStringArray, generators: Sequence[Generator]) -> Iterator[tuple[int, str, Span]]:
     """Each generator's spans, with the number and text of their row."""
     for generator in generators:
@@ -113,7 +124,7 @@ def _proposals(texts: pa.LargeStringArray, generators: Sequence[Generator]) -> I
             yield from ((row, text, span) for span in generator.spans(text))
 
 
-def _without_overlaps(certain: dict[Span, None], accepted: dict[Span, float]) -> list[tuple[str, int, int, float | None]]:
+def _without_overlaps(certain: dict[Span, None], accepted: dict[Span, float]) -> list[Finding]:
     """Of accepted spans that overlap, the longest stays, so that no digits are left over."""
     chosen = dict(certain)
     taken = bytearray(max((span.end for span in (*certain, *accepted)), default=0))
@@ -130,7 +141,7 @@ def _threshold(probabilities: np.ndarray, labels: np.ndarray, precision: float)
     return next((level for level, passed in passing if passed.sum() >= precision * len(passed)), 1.0)
 
 
-def _redact(text: str, spans: list[tuple[str, int, int, float | None]]) -> str:
+def _redact(text: str, spans: list[Finding]) -> str:
     parts, done = [], 0
     for kind, start, end, _ in spans:
         if start >= done:

@@ -88,12 +88,14 @@ def _is_address(value: str) -> bool:
         return False
 
 
-# Forms that are personal data wherever they stand. A run that fails is passed over whole, which keeps the search linear.
+# Forms that are personal data wherever they stand. A run that fails is passed over whole, so the search is linear.
 CERTAIN = (
     Generator(
         "email", "@", r"(?P<span>[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]{32,}"
     ),
-    Generator("ip", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", r"(?P<span>[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3})", _is_dotted_quad),
+    Generator(
+        "ip", r"[0-9]\.[0-9]+\.[0-9]+\.[0-9]", r"(?P<span>[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3})", _is_dotted_quad
+    ),
     Generator("card", r"(?:[0-9][ -]?){12}", r"(?P<span>[0-9](?:[ -]?[0-9])+)", _is_card),
     Generator("phone", r"\+[0-9]", r"(?P<span>\+[0-9][ ().0-9-]+[0-9])", _is_phone),
 )
@@ -133,7 +135,11 @@ POSSIBLE = (
         "|".join([r"[0-9][A-Za-z]", r"[A-Za-z][0-9]", *KEY_PREFIXES]),
         r"(?<![\w+/-])(?P<span>[A-Za-z0-9_+/-]{16,512})(?![\w+/-])",
     ),
-    Generator("secret", rf"(?i)(?:{'|'.join(CUES['secret'])})\W? ?[:=]", r"""[:=] ?["']?(?P<span>[^\s"',;]{5,127}[^\s"',;.])"""),
+    Generator(
+        "secret",
+        rf"(?i)(?:{'|'.join(CUES['secret'])})\W? ?[:=]",
+        r"""[:=] ?["']?(?P<span>[^\s"',;]{5,127}[^\s"',;.])""",
+    ),
 )
 
 _VALID = {
@@ -146,7 +152,8 @@ _VALID = {
     "secret": lambda value: value.startswith(KEY_PREFIXES),
 }
 _CUE_PATTERNS = {
-    kind: re.compile(rf"(?<![a-z])(?:{'|'.join(words)})(?![a-z])") for kind, words in (CUES | {"": HARMLESS_CUES}).items()
+    kind: re.compile(rf"(?<![a-z])(?:{'|'.join(words)})(?![a-z])")
+    for kind, words in (CUES | {"": HARMLESS_CUES}).items()
 }
 
 

@@ -39,7 +39,9 @@ _PERSONAL = {
         "2<x3>:<x1-4>:<x4>:<x1-4>:<x4>:<x4>:<x2-4>:<x4>", "2<x3>:<x3-4>::<x1-4>", "fe80::<x4>:<x4>:<x3>:<x4>",
         "1<d1-2>[.]<d2>[.]1<d2>[.]<d1-2>", "<n1><d1>.<d2>.<d1-2>[.]1<d2>",
     ),
-    "card": ("4<d15>", "5<d15>", "4<d3> <d4> <d4> <d4>", "5<d3>-<d4>-<d4>-<d4>", "4<d3>.<d4>.<d4>.<d4>", "37<d2> <d6> <d5>"),
+    "card": (
+        "4<d15>", "5<d15>", "4<d3> <d4> <d4> <d4>", "5<d3>-<d4>-<d4>-<d4>", "4<d3>.<d4>.<d4>.<d4>", "37<d2> <d6> <d5>"
+    ),
     "phone": (
         "+1 (<n1><d2>) <d3>-<d4>", "(<n1><d2>) <d3>-<d4>", "<n1><d2>-<d3>-<d4>", "<n1><d2>.<d3>.<d4>", "+<d11-12>",
         "+<d2> <d2-4> <d3-4> <d4>", "0<n1> <d2> <d2> <d2> <d2>", "0<n1><d1-3>/<d6-8>", "0<n1><d1-3> <d6-7>",
@@ -48,6 +50,8 @@ _PERSONAL = {
     "national_id": ("<n1><d2>-<n1><d1>-<d4>",),
     "secret": ("AKIA<b16>", "ASIA<b16>", *(f"{prefix}<a20-40>" for prefix in KEY_PREFIXES)),
 }
+# What stands between an announcing word and its value, and after the value.
+_AROUND_VALUES = ((" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" is ", ""))
 # Personal only after a word that says so.
 _ANNOUNCED = {
     "phone": ("<n1><d9>", "<d3>-<d4>", "<d3> <d3> <d3>"),
@@ -89,7 +93,7 @@ def _example(draw: random.Random, prose: list[list[str]]) -> tuple[str, list[tup
     announced = draw.random() < 0.5
     forms = _PERSONAL[kind] + (_ANNOUNCED.get(kind, ()) if announced else ()) if kind else _HARMLESS
     value = _with_check_digits(kind, _fill(draw.choice(forms), draw))
-    opening, closing = draw.choice([(" ", ""), (": ", ""), ("=", ""), (' = "', '"'), (" is ", "")]) if announced else ("", "")
+    opening, closing = draw.choice(_AROUND_VALUES) if announced else ("", "")
     cue = draw.choice(CUES.get(kind, HARMLESS_CUES)) if announced else ""
 
     words = draw.choice(prose)

@@ -122,7 +122,9 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_counts(spark: SparkSession, folder: str, model_file: str | None = None, limit: int = CONTEXT_TOKENS) -> DataFrame:
+def token_counts(
+    spark: SparkSession, folder: str, model_file: str | None = None, limit: int = CONTEXT_TOKENS
+) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it has more tokens than the limit."""
     return count_tokens(_texts(spark, folder), load_piece_model(model_file)).select(
         "doc_id",

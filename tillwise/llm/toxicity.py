@@ -94,7 +94,7 @@ def train_toxicity(
     base_rate = (toxic + 0.5) / (total + 2)
     nearest = labelled.select("doc_id", "toxic", _evidence(examples, neighbours + 1).alias("evidence"))
     others = F.slice(F.filter("evidence", lambda example: example["doc_id"] != F.col("doc_id")), 1, neighbours)
-    votes = nearest.select(_log_odds(others, base_rate).alias("vote"), "toxic").toArrow().sort_by("toxic").sort_by("vote")
+    votes = nearest.select(_log_odds(others, base_rate).alias("vote"), "toxic").toArrow().sort_by("vote")
     calibration = calibrate(*(column.to_numpy() for column in votes)) if total else Calibration(1.0, 0.0)
     return ToxicityModel(examples, neighbours, base_rate, calibration)
 
@@ -124,7 +124,9 @@ def _log_odds(evidence: Column, base_rate: float) -> Column:
 
     def weight(label: bool, share_of_prior: float) -> Column:
         side = F.filter(evidence, lambda example: example["toxic"] == label)
-        return F.aggregate(side, F.lit(PRIOR_WEIGHT * share_of_prior), lambda total, one: total + one["similarity"] ** 2)
+        return F.aggregate(
+            side, F.lit(PRIOR_WEIGHT * share_of_prior), lambda total, one: total + one["similarity"] ** 2
+        )
 
     return F.log(weight(True, base_rate) / weight(False, 1 - base_rate))
 

@@ -31,6 +31,8 @@ from tillwise.sources import storage
 # A revisit record is larger than a smaller payload would be.
 MIN_REVISIT_BYTES = 100
 
+# Records within one stretch of a file are fetched by the same task, in order.
+_STRETCH_BYTES = 2**18
 _WRITTEN = "page_id long, url string, record_type string, payload_digest string, file string, offset long, length long"
 _FETCHED = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary"
 
@@ -70,8 +72,11 @@ class Archive:
                     record = capture_record(page, payload.as_py(), date, original)
                     yield (page.page_id, page.url, record.fields["WARC-Type"], page.digest), record.to_bytes()
 
+        def opening() -> bytes:
+            return info_record(date).to_bytes()
+
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for placed in write_members(folder, ".warc.gz", records(batches), lambda: info_record(date).to_bytes(), file_bytes):
+            for placed in write_members(folder, ".warc.gz", records(batches), opening, file_bytes):
                 yield pa.record_batch(list(zip(*(capture + location for capture, location in placed))), schema)
 
         written = materialize(_with_originals(pages).mapInArrow(store, _WRITTEN))
@@ -111,17 +116,22 @@ class Archive:
 
         # A capture is far smaller than its page, so Spark must not merge these partitions.
         width = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        near_together = captures.select("url", "record", "original").repartition(width, "record.file", F.shiftright("record.offset", 18))
+        stretch = F.floor(F.col("record.offset") / _STRETCH_BYTES)
+        near_together = captures.select("url", "record", "original").repartition(width, "record.file", stretch)
         return near_together.sortWithinPartitions("record").mapInArrow(read, _FETCHED)
 
 
 def _with_originals(pages: DataFrame) -> DataFrame:
     """Each page's payload and digest, and for a revisit the id and address of the ``original``."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.sha2(payload, 256).alias("digest"), payload.alias("payload"))
+    rows = pages.select(
+        F.col("page_id").cast("long"), "url", F.sha2(payload, 256).alias("digest"), payload.alias("payload")
+    )
     may_repeat = F.isnotnull("page_id") & (F.length("payload") >= MIN_REVISIT_BYTES)
     digests = materialize(rows.where(may_repeat).drop("payload"))
-    groups = digests.groupBy("digest").agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages"))
+    groups = digests.groupBy("digest").agg(
+        F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("pages")
+    )
     copies = lookup(digests, materialize(groups.where(F.col("pages") > 1).drop("pages")), "digest")
     revisits = copies.where(F.col("page_id") != F.col("original.page_id")).select("page_id", "digest", "original")
     return rows.join(materialize(revisits.distinct()), ["page_id", "digest"], "left")
