@@ -32,6 +32,9 @@ from tillwise.operators.execution import materialize
 COMMON_WORDS = 2**19
 # A word of more characters is cut between two of its pieces, which bounds the size of a lattice.
 MAX_WORD_LENGTH = 128
+# A lattice is hundreds of times the size of its word, so tasks are kept much smaller than Spark would make them.
+WORDS_PER_TASK = 2**19
+MAX_TASKS = 200_000
 
 
 def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS) -> DataFrame:
@@ -42,11 +45,11 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
     skew a task. Each row is shuffled once, by ``doc_id`` and text, with its words as numbers.
     """
     spark = docs.sparkSession
-    # A lattice is a hundred times the size of its word, so Spark must not merge partitions of words.
-    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
     lattice, cutter = Lattice(spark, model), share(spark, WordCutter(model))
 
     counts = materialize(count_words(docs, lambda texts: cutter.value.cut(texts), min_in_batch=2))
+    wanted_width = min((counts.agg(F.sum("count")).first()[0] or 0) // WORDS_PER_TASK, MAX_TASKS)
+    width = max(wanted_width, int(spark.conf.get("spark.sql.shuffle.partitions")))
     common = lattice.encode(most_frequent(counts, common_words).repartition(width, "word"), ["word", "count"])
     common = common.toArrow().sort_by([("count", "descending")])
     vocabulary = share(spark, Vocabulary(common["word"].combine_chunks()))
