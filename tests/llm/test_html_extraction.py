@@ -29,6 +29,8 @@ COLUMNS = "page_id long, url string, html string"
         ('<div class="cookie-bar">no</div><div id="userComments"><p>no</div><div class="has-sidebar">yes</div>', "yes"),
         ('<p>a <span class="ad"><span>no</span> no</span>b<i hidden>no</i></p><h2 id="ad-hoc">c</h2>', "a b c"),
         ("<div><a href=/a>Home</a> | <a href=/b>Contact</a></div><p>see <a href=/c>this page</a></p>", "see this page"),
+        ('<section id="cookie-recipes">yes</section><section id="comments"><article>no, longer</article>', "yes"),
+        ('<form>no<div class="content-sidebar-wrap"><main>yes</main>no</div></form>', "yes"),
         ("<p>no</p><main><article><header><h1>Title</h1></header><p>the body</article>no</main>", "Title the body"),
         (
             "<article>teaser</article><article><ul><li>one<li>two</ul><table><tr><td>a<td>b</table></article>",

@@ -17,7 +17,8 @@ _INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 _VOID = set("area base br col embed frame hr img input link meta param source track wbr".split())
-_PROSE = set("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote dd dl dt li ol p pre table tbody td th thead tr ul".split())
 _FURNITURE = set(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
@@ -117,7 +118,9 @@ class Outline:
             return
         parent, named = self._open, {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         is_article = bool({tag, named.get("role"), named.get("itemprop")} & {"article", "main", "articleBody"})
-        is_dropped = parent.is_dropped or _is_furniture(tag, named, parent.in_article)
+        # Some sites put the whole page in a form, or in a box that is named after its sidebar.
+        is_main = "main" in (tag, named.get("role"))
+        is_dropped = parent.is_dropped and not is_main or _is_furniture(tag, named, parent.in_article)
         if tag in _INLINE and not is_dropped:
             return
         self._open = Element(
@@ -167,10 +170,11 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     """Whether markup hides an element or names it as part of the frame. An article's own header holds its title."""
     if not attributes or tag in ("html", "body", "main"):
         return tag in _FURNITURE and not (tag == "header" and in_article)
-    # The ids of headings and sections are usually made of their titles.
-    named_by_title = tag == "section" or tag[0] == "h" and tag[1:].isdigit()
-    names = _DESCRIPTIVE.sub("", f"{attributes.get('class', '')} {'' if named_by_title else attributes.get('id', '')}")
-    signs = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)} & _FURNITURE_WORDS | {tag} & _FURNITURE
+    in_id, in_classes = (_words_of(attributes.get(name, "")) for name in ("id", "class"))
+    # The ids of headings and sections are usually made of their titles, which may have any word in them.
+    if tag in _HEADINGS or tag == "section" and not in_id <= _FURNITURE_WORDS:
+        in_id = set()
+    signs = (in_id | in_classes) & _FURNITURE_WORDS | {tag} & _FURNITURE
     return bool(
         signs - ({"header"} if in_article else set())
         or attributes.get("role") in _FURNITURE_ROLES
@@ -178,3 +182,7 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         or attributes.get("aria-hidden") == "true"
         or re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", attributes.get("style", ""))
     )
+
+
+def _words_of(names: str) -> set[str]:
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE.sub("", names))}
