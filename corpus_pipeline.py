@@ -19,7 +19,8 @@ from tillwise.llm.pii_examples import planted_examples
 from tillwise.llm.queries import toxicity_model
 from tillwise.llm.simhash import drop_near_duplicates
 from tillwise.llm.toxicity import drop_toxic
-from tillwise.operators.execution import materialize
+from tillwise.operators.execution import freeing_scratch
+from tillwise.sources.storage import join_path, new_scratch_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,9 +60,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each one's result is stored as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's documents, and return what the last one gives.
+
+    Each stage's result is written as ``<stage>.parquet`` to a new ``target``, by default in the
+    shared folder, and the next stage reads it from there.
+    """
+    docs, folder = read_table(spark, sf_dir, "documents"), target or new_scratch_folder(spark)
+    for name, stage in STAGES:
+        with freeing_scratch():
+            stage(spark, docs, sf_dir).write.parquet(join_path(folder, f"{name}.parquet"))
+        docs = read_table(spark, folder, name)
     return docs
