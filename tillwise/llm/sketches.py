@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import lists_of, map_texts, offsets_of, texts_of
+from tillwise.llm.batches import lists_of, map_texts, offsets_of
 from tillwise.llm.words import shingle_hashes, spaced_words
 
 SKETCH_SIZE = 128
@@ -84,13 +84,8 @@ def distinct_shingles(hashes: Column | str, k: int = SKETCH_SIZE) -> Column:
 
 
 def to_hex(hashes: Column | str) -> Column:
-    """A sketch as text, for stores without arrays: 16 hexadecimal digits for each hash. Null gives none."""
-
-    def spell(sketches: pa.Array) -> pa.Array:
-        digits = sketches.flatten().to_numpy().astype(">i8").tobytes().hex().encode()
-        return texts_of(digits, 16 * offsets_of(sketches.value_lengths().fill_null(0).to_numpy())).cast(pa.string())
-
-    return F.arrow_udf(spell, "string")(hashes)
+    """A sketch as text, for stores without arrays: 16 hexadecimal digits for each hash."""
+    return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
 def _smallest(hashes: np.ndarray, k: int) -> np.ndarray:
