@@ -82,6 +82,14 @@ def test_the_whole_text_counts_and_so_do_new_forms_of_a_word(spark, model):
     assert [scores[number] > 0.5 for number in range(len(texts))] == [True, True] + [False] * len(ODD_TEXTS)
 
 
+def test_a_stray_use_of_a_word_differs_from_a_tirade(spark):
+    texts = [prose(number, 100, 400) + " snarfle" * [6, 1, 0, 0, 0][number % 5] for number in range(205)]
+    labels = labels_for(spark, ((number, int(number % 5 == 0)) for number in range(200)))
+    docs = documents(spark, texts)
+    kept = drop_toxic(docs.where("doc_id >= 200"), train_toxicity(docs, labels))
+    assert rows_of(kept.select("doc_id")) == [(201,), (202,), (203,), (204,)]
+
+
 def test_kept_rows_are_unchanged(spark, model):
     docs = with_clashing_columns(
         rows(spark, [(1, None), (1, None), (None, "fine"), (2, "snarfle")]), "score", "evidence"

@@ -3,6 +3,8 @@
 Texts are compared by the cosine of their TF-IDF vectors. Over all words, a text's neighbours would
 share its subject and not its insults, so the vectors hold only the terms that the labels mark as
 signs of toxicity. A term is a word or its beginning, which also matches forms that no example has.
+Each sign has a companion term that counts all words of a text with that sign, so that a stray use
+in a long text differs from a tirade.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ NEIGHBOURS = 10
 MAX_EXAMPLES = 100_000
 MAX_TERMS = 20_000
 MAX_POSTINGS = 4_000_000
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (3, 5)
 # A term must be this many times as common in toxic examples. Given enough labels, any everyday word is a little so.
 MIN_LIFT = 2
 # Each toxic example names this many terms, so that a much-copied one cannot bring in all its words.
@@ -162,17 +164,19 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
     ranked = signs.orderBy(gain.desc(), "word").limit(max_terms).toArrow()["word"].combine_chunks()
 
     strongest = F.slice(_term_counts(labelled, Vocabulary(ranked))["term"], 1, TERMS_PER_EXAMPLE)
-    named = labelled.where("toxic").select(strongest.alias("terms")).select(F.explode("terms")).distinct()
-    return Vocabulary(ranked.take(np.sort(named.toArrow()[0].to_numpy())))
+    named = labelled.where("toxic").select(strongest.alias("terms")).select(F.explode("terms").alias("term"))
+    return Vocabulary(
+        ranked.take(named.where(F.col("term") < len(ranked)).distinct().toArrow()["term"].sort().to_numpy())
+    )
 
 
 def _idf(docs: DataFrame, terms: Vocabulary) -> np.ndarray:
-    """The smoothed inverse document frequency of each term. One more term, in every text, counts the documents."""
-    present = docs.select(F.array_append(_term_counts(docs, terms)["term"], len(terms)).alias("terms"))
+    """The smoothed inverse document frequency of each sign, and 1 for each companion. Term -1 counts the documents."""
+    present = docs.select(F.array_append(_term_counts(docs, terms)["term"], -1).alias("terms"))
     counted = present.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.ones(len(terms) + 1)
+    frequencies = np.ones(2 * len(terms) + 1)
     frequencies[counted["term"].to_numpy()] += counted["count"].to_numpy()
-    return 1 + np.log(frequencies[-1] / frequencies[:-1])
+    return np.append(1 + np.log(frequencies[-1] / frequencies[: len(terms)]), np.ones(len(terms)))
 
 
 def _index(labelled: DataFrame, terms: Vocabulary, idf: np.ndarray, max_postings: int) -> Examples:
@@ -185,11 +189,12 @@ def _index(labelled: DataFrame, terms: Vocabulary, idf: np.ndarray, max_postings
     lists = rows["counts"].combine_chunks()
     term, count = (field.to_numpy() for field in lists.flatten().flatten())
     vectors = _unit_vectors(SparseRows(term, count, lists.value_lengths().to_numpy()), idf)
-    # Examples with the same heaviest term share blocks, which tightens the blocks' bounds.
-    heaviest = np.lexsort((-vectors.weights, vectors.owners()))[offsets_of(vectors.counts)[:-1]]
+    # Examples with the same heaviest sign share blocks, which tightens the blocks' bounds.
+    by_weight = np.lexsort((-vectors.weights, vectors.terms >= len(terms), vectors.owners()))
+    heaviest = by_weight[offsets_of(vectors.counts)[:-1]]
     order = np.lexsort((-vectors.weights[heaviest], vectors.terms[heaviest]))
     doc_ids, toxic = rows["doc_id"].to_numpy().astype(np.int64), rows["toxic"].to_numpy()
-    return Examples(terms, idf, BlockMaxIndex(vectors.take(order), len(terms)), doc_ids[order], toxic[order])
+    return Examples(terms, idf, BlockMaxIndex(vectors.take(order), len(idf)), doc_ids[order], toxic[order])
 
 
 def _term_counts(docs: DataFrame, terms: Vocabulary) -> Column:
@@ -204,11 +209,14 @@ def _term_counts(docs: DataFrame, terms: Vocabulary) -> Column:
 
 
 def _count_terms(texts: pa.LargeStringArray, terms: Vocabulary) -> SparseRows:
+    """How often each text has each sign, and then the companions of those signs, numbered on after the last."""
     spellings, used, owners = _all_terms(texts)
     numbers = terms.find(spellings).take(used)
     form, word = np.nonzero(numbers >= 0)
     pairs, counts = np.unique((owners[word] << 32) + numbers[form, word], return_counts=True)
-    return SparseRows(pairs % 2**32, counts, np.bincount(pairs >> 32, minlength=len(texts)))
+    pairs, counts = np.hstack([[pairs, counts], [pairs + len(terms), np.bincount(owners)[pairs >> 32]]])
+    order = np.argsort(pairs)
+    return SparseRows(pairs[order] % 2**32, counts[order], np.bincount(pairs >> 32, minlength=len(texts)))
 
 
 def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
