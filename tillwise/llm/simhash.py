@@ -67,8 +67,8 @@ def drop_near_duplicates(
     rows = with_whole_row(docs).withColumn("key", row_key())
     prints = materialize(rows.select("doc_id", "key", simhash("text", shingle_words).alias("fingerprint")))
     grouped = _with_least_of_group(prints, F.struct(F.isnull("doc_id"), "doc_id", "key"), max_distance, cell_rows)
-    verdicts = grouped.groupBy("key", (F.col("key") == F.col("least.key")).alias("stays")).count()
-    listed = materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
+    fates = grouped.groupBy("key", (F.col("key") == F.col("least.key")).alias("stays")).count()
+    listed = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)).drop("count"))
 
     single = rows.join(broadcast_if_small(listed), "key", "anti").select("row.*")
     repeated = listed.where("stays")
