@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise.definitions import sql_definitions
 from tillwise.operators import joins
-from tillwise.sources.schemas import SCHEMAS
 
 DEFINITIONS = sql_definitions()
 
@@ -25,11 +24,10 @@ DEFINITIONS = sql_definitions()
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            location = Path(folder, f"{name}.parquet")
-            if location.exists():
+        for location in Path(folder).glob("*.parquet"):
+            if location.stem in sql:
                 files = location / "*.parquet" if location.is_dir() else location
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(location.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -87,11 +87,12 @@ def test_compaction_keeps_the_rows_in_fewer_files(spark, warehouse, partition_by
     assert len(warehouse.read("days").inputFiles()) == files
 
 
-def test_scratch_tables_are_freed_when_their_block_ends(spark):
+def test_scratch_tables_are_freed_even_after_an_error(spark):
     before = data_files(shared_folder(spark))
-    with freeing_scratch():
+    with pytest.raises(ZeroDivisionError), freeing_scratch():
         concurrently(spark, [lambda: materialize(spark.range(1))])
         assert data_files(shared_folder(spark)) > before
+        raise ZeroDivisionError
     assert data_files(shared_folder(spark)) == before
 
 

@@ -48,12 +48,12 @@ def delivered_records(
 
     A drop folder has the files themselves instead, and only the table's own are read.
     """
-    if not isinstance(source, str) or storage.last_match(
-        spark, storage.join_path(source, f"{{{','.join(LINE_TABLES)}}}*")
-    ):
-        tables = open_tables(spark, source)
-        return materialize(read_records(union_all(tables[name] for name in lines), table))
-    return _without_headers_and_blanks(numbered_lines(_parsed(delivered_text(spark, source, [table]), table)), table)
+    tables_of_lines = f"{{{','.join(LINE_TABLES)}}}*"
+    if isinstance(source, str) and not storage.last_match(spark, storage.join_path(source, tables_of_lines)):
+        parsed = _parsed(delivered_text(spark, source, [table]), table)
+        return _without_headers_and_blanks(numbered_lines(parsed), table)
+    tables = open_tables(spark, source)
+    return materialize(read_records(union_all(tables[name] for name in lines), table))
 
 
 def read_records(lines: DataFrame, table: str) -> DataFrame:

@@ -145,4 +145,6 @@ def _winners_after(batch: int, warehouse: Warehouse) -> DataFrame:
 
 
 def _last_merged_batch(warehouse: Warehouse) -> int:
-    return warehouse.has(MERGED_BATCHES) and warehouse.read(MERGED_BATCHES).agg(F.max("batch")).first()[0] or 0
+    if not warehouse.has(MERGED_BATCHES):
+        return 0
+    return warehouse.read(MERGED_BATCHES).agg(F.max("batch")).first()[0] or 0

@@ -22,9 +22,8 @@ def profit_change_drivers(spark: SparkSession, source: Source, base_year: int =
     measures = {
         "units": (whole_total, "quantity_sold"), "revenue": (money_total, "revenue"), "cost": (money_total, "cost")
     }
-    sales = open_tables(spark, source).sales_between(
-        date(min(base_year, year), 1, 1), date(max(base_year, year), 12, 31)
-    )
+    first, last = sorted(years.values())
+    sales = open_tables(spark, source).sales_between(date(first, 1, 1), date(last, 12, 31))
     complete = sales.where(known("store_id", "product_id", "quantity_sold", "revenue", "cost"))
     products = complete.where(F.year("date_id").isin(base_year, year)).groupBy("store_id", "product_id").agg(
         *(

@@ -77,9 +77,9 @@ def enforce_sales_keys(spark: SparkSession, source: Source, target: str | None =
     tables = open_tables(spark, source)
     sales, flag = materialize(_with_copies(tables.sales)), F.lit(True)
     conflicts = sales.groupBy(_SALE_ID).count().where(F.col("count") > 1).select(_SALE_ID, flag.alias("conflict"))
-    strays = sales.select("product_id").distinct().join(
-        tables.products.select("product_id", flag.alias("found")), "product_id", "left"
-    )
+    catalog = tables.products.select("product_id", flag.alias("found"))
+    # An anti join would be moved below the distinct, where a hot product has all its rows.
+    strays = sales.select("product_id").distinct().join(catalog, "product_id", "left")
     strays = strays.where(known("product_id") & F.isnull("found")).select("product_id", flag.alias("stray"))
     conflicts, strays = concurrently(spark, [partial(materialize, rows) for rows in (conflicts, strays)])
 

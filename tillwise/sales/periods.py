@@ -62,9 +62,8 @@ def like_for_like_growth(spark: SparkSession, source: Source, year: int = 2024)
     tables = open_tables(spark, source)
     is_earlier, is_later, of_store = F.col("year") == year - 1, F.col("year") == year, Window.partitionBy("store_id")
     first_day = F.make_date(F.lit(year - 1), "month", F.lit(1))
-    was_open = (F.min("first").over(of_store) <= first_day) & (
-        F.max("last").over(of_store) >= F.last_day(F.add_months(first_day, 12))
-    )
+    last_day = F.last_day(F.add_months(first_day, 12))
+    was_open = (F.min("first").over(of_store) <= first_day) & (F.max("last").over(of_store) >= last_day)
     store_months = (
         tables.sales_between(date(year - 2, 12, 1), date(year + 1, 1, 31))
         .join(tables.calendar.where(is_earlier | is_later), "date_id", "left")

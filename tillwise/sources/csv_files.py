@@ -58,6 +58,8 @@ def delivery_pattern(tables: Sequence[str]) -> str:
 
 def delivered_text(spark: SparkSession, folder: str, tables: Sequence[str]) -> DataFrame:
     """The lines of the tables' files directly in a drop folder, `with_origin`; none if there are no such files."""
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}")
     pattern = storage.join_path(folder, delivery_pattern(tables))
     return with_origin(spark.read.text([pattern] if storage.last_match(spark, pattern) else []))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
+from contextvars import Context
 from datetime import date
 from functools import cache, cached_property
 
@@ -170,7 +171,8 @@ def _read_files(spark: SparkSession, folder: str, table: str) -> DataFrame:
         return read_export(spark, csv, table)
     delivered_for = LINE_TABLES.get(table)
     if delivered_for and storage.last_match(spark, storage.join_path(folder, delivery_pattern(delivered_for))):
-        return numbered_lines(delivered_text(spark, folder, delivered_for))
+        # The numbered lines are kept for later jobs, so they must not be freed with this one's scratch tables.
+        return Context().run(numbered_lines, delivered_text(spark, folder, delivered_for))
     raise FileNotFoundError(f"No table {table} in {folder}")
 
 

@@ -23,6 +23,7 @@ from tillwise.operators.execution import concurrently, union_all
 from tillwise.sources import storage
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _SCHEMAS, _STAGED = "_schemas", "_staged"
 
 
@@ -35,7 +36,7 @@ class Table(NamedTuple):
     file_format: str = "parquet"
 
     def writer(self, mode: str, overwrites: str = "static") -> DataFrameWriter:
-        options = {"partitionOverwriteMode": overwrites, "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        options = {"partitionOverwriteMode": overwrites, _MARK_SUCCESS: "true"}
         writer = self.rows.write.format(self.file_format).mode(mode).options(**options)
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
@@ -56,21 +57,14 @@ class Warehouse:
         return [file.removesuffix(".json") for file in storage.names_in(self.spark, self.path(_SCHEMAS))]
 
     def has(self, name: str) -> bool:
-        """Whether a table is there in full. One that was stopped on its way out of staging is completed first."""
-        if self._is_complete(name):
-            return True
-        staging = self._staging()
-        if not staging._is_complete(name):
-            return False
-        self._write(staging._as_stored(name))
-        staging._give_up(name)
-        return True
+        """Whether a table is there in full, if only in staging."""
+        return self._holder(name)._is_complete(name)
 
     def read(self, name: str) -> DataFrame:
         """A table's rows, which can be used until the table is next changed."""
         if not self.has(name):
             raise KeyError(f"No table {name} in {self.root}")
-        return self._as_stored(name).rows
+        return self._holder(name)._as_stored(name).rows
 
     def read_or_empty(self, name: str, like: DataFrame) -> DataFrame:
         """A table, or no rows with the columns of ``like`` if there is none yet."""
@@ -78,7 +72,7 @@ class Warehouse:
 
     def partitions(self, name: str) -> list[str]:
         """The values, as text and without null, for which a table has a folder."""
-        folders = (folder.partition("=") for folder in storage.names_in(self.spark, self.path(name)))
+        folders = (folder.partition("=") for folder in storage.names_in(self.spark, self._holder(name).path(name)))
         return [value for _, _, value in folders if value not in ("", _NULL_PARTITION)]
 
     def row_counts(self, names: Collection[str]) -> DataFrame:
@@ -101,12 +95,12 @@ class Warehouse:
         They are staged first, so that no stop can lose the table, if they are computed from it or
         it is the ``only_copy`` of its data.
         """
-        table = Table(name, rows, partition_by, file_format)
-        if not (self.has(name) and (only_copy or storage.is_read_by(rows, self.path(name)))):
-            return self._write(table)
-        staging = self._staging()
-        stored = self._write(table._replace(rows=staging._write(table)))
-        staging._give_up(name)
+        table, staging = Table(name, rows, partition_by, file_format), self._staging()
+        if self._is_complete(name) and (only_copy or storage.is_read_by(rows, self.path(name))):
+            table = table._replace(rows=staging._write(table))
+        stored = self._write(table)
+        if staging._is_complete(name):
+            staging._give_up(name)
         return stored
 
     def replace_all(self, *tables: Table) -> list[DataFrame]:
@@ -129,12 +123,12 @@ class Warehouse:
         table.writer("overwrite", "dynamic").save(self.path(name))
         for folder, files in before.items():
             if files and files == storage.names_in(self.spark, folder):
-                Table(name, self._no_rows(rows.drop(partition_by))).writer("overwrite").save(folder)
+                Table(name, self._no_rows(rows.drop(partition_by).schema)).writer("overwrite").save(folder)
 
     def clear(self, name: str) -> None:
         """Leave a table without rows."""
-        table = self._as_stored(name)
-        self._write(table._replace(rows=self._no_rows(table.rows)))
+        layout = self._layout(name)
+        self.replace(name, self._no_rows(StructType.fromJson(layout["schema"])), layout["partition_by"])
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many small batches have added to, into files of the usual size."""
@@ -157,14 +151,16 @@ class Warehouse:
         if not self.has(table.name):
             self._write(table)
             return False
+        if not self._is_complete(table.name):
+            self._write(self._staging()._as_stored(table.name))
         if self._layout(table.name)["partition_by"] != table.partition_by:
             raise ValueError(f"The new rows of {table.name} are not partitioned like the table")
         return True
 
     def _give_up(self, name: str) -> None:
         """Free the room of a staged table, and take away the mark that it is complete."""
-        writer = Table(name, self._no_rows(self.spark.range(0))).writer("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").save(self.path(name))
+        writer = Table(name, self.spark.range(0)).writer("overwrite")
+        writer.option(_MARK_SUCCESS, "false").save(self.path(name))
 
     def _as_stored(self, name: str) -> Table:
         layout = self._layout(name)
@@ -182,8 +178,12 @@ class Warehouse:
             storage.exists(self.spark, self.path(*file)) for file in ((name, "_SUCCESS"), (_SCHEMAS, f"{name}.json"))
         )
 
-    def _no_rows(self, like: DataFrame) -> DataFrame:
-        return self.spark.read.schema(like.schema).parquet()
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet()
+
+    def _holder(self, name: str) -> Warehouse:
+        """Where a table is to be read from: staging, if it was stopped on its way out of there."""
+        return self if self._is_complete(name) else self._staging()
 
     def _staging(self) -> Warehouse:
         return Warehouse(self.spark, self.path(_STAGED))
