@@ -42,6 +42,10 @@ def test_a_single_page(markup, text):
     assert main_text(Outline(markup), {}) == text
 
 
+def test_references_of_any_length():
+    assert main_text(Outline(f"&#{'0' * 5_000}65;&#{'9' * 5_000};"), {}) == "A\ufffd"
+
+
 @pytest.mark.parametrize("unit", ["<div>x", "<", "<a b='", "</b>", "<!--", "<p a=", "<script "])
 def test_endless_broken_markup_takes_linear_time(unit):
     started = time.process_time()

@@ -46,6 +46,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Python cannot read a number of thousands of digits, and eight are beyond every character already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -86,7 +88,7 @@ class Outline:
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
 
-        done = 0
+        html, done = _LONG_REFERENCE.sub(r"&#\1", html), 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > done:
                 self._add_text(html[done : markup.start()])

@@ -41,7 +41,7 @@ class Span(NamedTuple):
 class Generator(NamedTuple):
     """Proposes the group ``span`` of the pattern's leftmost matches that do not overlap, if it passes the test.
 
-    ``trigger`` is an RE2 pattern that any text with such a span matches; other texts are skipped.
+    It looks only at texts that match ``trigger``, an RE2 pattern that is quick to search for.
     """
 
     kind: str
