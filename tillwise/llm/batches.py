@@ -47,12 +47,19 @@ def map_texts(compute: Callable[[pa.LargeStringArray], pa.Array], returns: str,
     """The column that ``compute`` makes of the texts, one value for each; it is given `text_slices`."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        values = pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        release_memory()
+        return values
 
     # Catalyst would otherwise repeat the call in every filter on its result.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(text)
 
 
+def release_memory() -> None:
+    """Hand back what Arrow has freed. It would otherwise stay with a Python worker, even an idle one."""
+    pa.default_memory_pool().release_unused()
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(value))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.batches import offsets_of, ranges, text_slices, texts_of, utf8_of
+from tillwise.llm.batches import offsets_of, ranges, release_memory, text_slices, texts_of, utf8_of
 from tillwise.llm.hashing import hash_spans
 
 # Longer words are never broadcast, so that a bound on the words is a bound on the bytes.
@@ -98,15 +98,18 @@ def count_words(docs: DataFrame, split: Splitter, min_in_batch: int = 1) -> Data
     choosing what to cache, and for nothing else.
     """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = pa.concat_arrays([split(texts).values.value_counts() for texts in text_slices(batch["text"])])
-            words = parts.field("values").dictionary_encode()
-            counts = np.bincount(words.indices.to_numpy(), parts.field("counts").to_numpy()).astype(np.int64)
-            tallied = pa.record_batch({"word": words.dictionary.cast(pa.string()), "count": counts})
-            yield tallied.filter(counts >= min_in_batch)
+    def tally(texts: pa.Array) -> pa.RecordBatch:
+        parts = pa.concat_arrays([split(part).values.value_counts() for part in text_slices(texts)])
+        words = parts.field("values").dictionary_encode()
+        counts = np.bincount(words.indices.to_numpy(), parts.field("counts").to_numpy()).astype(np.int64)
+        tallied = pa.record_batch({"word": words.dictionary.cast(pa.string()), "count": counts})
+        return tallied.filter(counts >= min_in_batch)
 
-    per_batch = docs.select("text").mapInArrow(tally, "word string, count long")
+    def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (tally(batch["text"]) for batch in batches)
+        release_memory()
+
+    per_batch = docs.select("text").mapInArrow(tallies, "word string, count long")
     return per_batch.groupBy("word").agg(F.sum("count").alias("count"))
 
 
