@@ -33,6 +33,8 @@ MAX_POSTINGS = 4_000_000
 STEM_LENGTHS = (3, 5)
 # A term must be this many times as common in toxic examples. Given enough labels, any everyday word is a little so.
 MIN_LIFT = 2
+# The accepted chance that any of the terms tried passes for a sign by luck.
+FALSE_SIGN_RISK = 0.05
 # Each toxic example names this many terms, so that a much-copied one cannot bring in all its words.
 TERMS_PER_EXAMPLE = 4
 # The base rate votes with this weight, which is that of a neighbour at a cosine of 0.5.
@@ -160,7 +162,8 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
     toxic_with, clean_with, clean = F.col("in_toxic"), F.col("in_clean"), total - toxic
     apart = entropy(toxic_with, clean_with) + entropy(toxic - toxic_with, clean - clean_with)
     gain = entropy(F.lit(toxic), F.lit(clean)) - apart
-    signs = tried.where((toxic_with * clean > MIN_LIFT * clean_with * toxic) & (gain > math.log(tried.count() + 1)))
+    least_gain = math.log((tried.count() + 1) / FALSE_SIGN_RISK)
+    signs = tried.where((toxic_with * clean > MIN_LIFT * clean_with * toxic) & (gain > least_gain))
     ranked = signs.orderBy(gain.desc(), "word").limit(max_terms).toArrow()["word"].combine_chunks()
 
     strongest = F.slice(_term_counts(labelled, Vocabulary(ranked))["term"], 1, TERMS_PER_EXAMPLE)
