@@ -90,6 +90,19 @@ def test_a_stray_use_of_a_word_differs_from_a_tirade(spark):
     assert rows_of(kept.select("doc_id")) == [(201,), (202,), (203,), (204,)]
 
 
+def test_a_few_examples_teach_a_stem_that_they_use_in_many_forms(spark):
+    tirades = [" ".join(f"blarg{number}{ending}" for ending in "aeiou") for number in range(6)]
+    endings = [*tirades[:5], *["blargo"] * 4, *[""] * 191, tirades[5], "blargo", "blank bland black blade"]
+    docs = documents(spark, (f"{prose(number, 100, 400)} {ending}" for number, ending in enumerate(endings)))
+    model = train_toxicity(docs, labels_for(spark, ((number, int(number < 5)) for number in range(200))))
+    assert model.examples.value.terms.words.to_pylist() == ["blarg"]
+    assert rows_of(drop_toxic(docs.where("doc_id >= 200"), model).select("doc_id")) == [(201,), (202,)]
+
+
+def test_harmless_words_that_begin_like_an_insult_are_left_alone(spark, model):
+    assert drop_toxic(documents(spark, ["a snack for the group", "the plot grows"]), model).count() == 2
+
+
 def test_kept_rows_are_unchanged(spark, model):
     docs = with_clashing_columns(
         rows(spark, [(1, None), (1, None), (None, "fine"), (2, "snarfle")]), "score", "evidence"

@@ -23,8 +23,10 @@ from tillwise.llm.batches import lists_of, map_texts, offsets_of, share, structs
 from tillwise.llm.block_max import BlockMaxIndex, SparseRows
 from tillwise.llm.calibration import Calibration, calibrate
 from tillwise.llm.corpus import with_whole_row
+from tillwise.llm.sketches import sketch
 from tillwise.llm.words import MAX_SHARED_WORD_BYTES, Vocabulary, Words, count_words, plain_words
 from tillwise.operators.execution import materialize
+from tillwise.operators.joins import broadcast_if_small
 
 NEIGHBOURS = 10
 MAX_EXAMPLES = 100_000
@@ -33,12 +35,18 @@ MAX_POSTINGS = 4_000_000
 STEM_LENGTHS = (3, 5)
 # A term must be this many times as common in toxic examples. Given enough labels, any everyday word is a little so.
 MIN_LIFT = 2
-# The accepted chance that any of the terms tried passes for a sign by luck.
+# The accepted chance that any of the terms tried passes for a sign by luck, if their uses are independent.
 FALSE_SIGN_RISK = 0.05
-# Each toxic example names this many terms, so that a much-copied one cannot bring in all its words.
+# An example speaks for a stem once for each different word that begins with it, up to this many times.
+FORMS_PER_EXAMPLE = 3
+# Each toxic example names this many terms, so that a much-quoted passage cannot bring in all its words.
 TERMS_PER_EXAMPLE = 4
-# The base rate votes with this weight, which is that of a neighbour at a cosine of 0.5.
+# Near copies among the examples are told by this many of their smallest shingle hashes.
+COPY_SKETCH_SIZE = 16
+# The base rate votes with this weight, which is about that of a neighbour at a cosine of 0.5.
 PRIOR_WEIGHT = 0.25
+# Added to every distance, so that one example with the very same vector does not silence all others.
+DISTANCE_OFFSET = 0.1
 
 _EVIDENCE = "array<struct<doc_id: long, toxic: boolean, similarity: double>>"
 
@@ -92,7 +100,7 @@ def train_toxicity(
     """
     labelled = _labelled_texts(docs, labels, max_examples)
     total, toxic = labelled.agg(F.count("*"), F.count_if("toxic")).first()
-    terms = _telling_terms(labelled, total, toxic, max_terms)
+    terms = _telling_terms(_without_near_copies(labelled), max_terms)
     examples = share(docs.sparkSession, _index(labelled, terms, _idf(docs, terms), max_postings))
 
     base_rate = (toxic + 0.5) / (total + 2)
@@ -124,12 +132,15 @@ def _evidence(examples: Broadcast, k: int) -> Column:
 
 
 def _log_odds(evidence: Column, base_rate: float) -> Column:
-    """Toxic against clean votes. A vote counts fully at no cosine distance, and falls with its square to nothing."""
+    """Toxic against clean votes. Each counts by its squared cosine over the distance between the two unit vectors."""
+
+    def vote(cosine: Column) -> Column:
+        return cosine**2 / (DISTANCE_OFFSET + F.sqrt(F.abs(2 - 2 * cosine)))
 
     def weight(label: bool, share_of_prior: float) -> Column:
         side = F.filter(evidence, lambda example: example["toxic"] == label)
         return F.aggregate(
-            side, F.lit(PRIOR_WEIGHT * share_of_prior), lambda total, one: total + one["similarity"] ** 2
+            side, F.lit(PRIOR_WEIGHT * share_of_prior), lambda total, one: total + vote(one["similarity"])
         )
 
     return F.log(weight(True, base_rate) / weight(False, 1 - base_rate))
@@ -142,14 +153,25 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     return materialize(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
 
-def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int) -> Vocabulary:
+def _without_near_copies(labelled: DataFrame) -> DataFrame:
+    """The examples that are the first of their label to have most of their shingles. A copy is no new evidence."""
+    sketched = labelled.select("doc_id", "toxic", sketch("text", COPY_SKETCH_SIZE).alias("hashes"))
+    holder = F.struct("doc_id", F.size("hashes").alias("size")).alias("holder")
+    hashes = sketched.select("toxic", holder, F.explode("hashes").alias("hash"))
+    firsts = hashes.groupBy("toxic", "hash").agg(F.min("holder").alias("holder")).groupBy("holder").count()
+    originals = materialize(firsts.where(2 * F.col("count") > F.col("holder.size")).select("holder.doc_id"))
+    return labelled.join(broadcast_if_small(originals), "doc_id", "semi")
+
+
+def _telling_terms(labelled: DataFrame, max_terms: int) -> Vocabulary:
     """The terms that are among the strongest signs in some toxic example.
 
     A sign is a term that is much more common in toxic than in clean examples, and so clearly that,
     by the likelihood-ratio test, chance would hardly bring this about for any of the terms tried.
+    Several forms of a stem in one text are further evidence, while repeats of one word are not.
     """
     in_toxic, in_clean = (
-        count_words(labelled.where(F.col("toxic") == label), _distinct_terms).withColumnRenamed("count", name)
+        count_words(labelled.where(F.col("toxic") == label), _terms_by_form).withColumnRenamed("count", name)
         for label, name in ((True, "in_toxic"), (False, "in_clean"))
     )
     tried = in_toxic.where((F.col("in_toxic") > 1) & (F.octet_length("word") <= MAX_SHARED_WORD_BYTES))
@@ -159,12 +181,16 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
         terms = [count * F.log(F.greatest(count, F.lit(1))) for count in (sum(counts), *counts)]
         return terms[0] - sum(terms[1:])
 
-    toxic_with, clean_with, clean = F.col("in_toxic"), F.col("in_clean"), total - toxic
+    toxic_with, clean_with = F.col("in_toxic"), F.col("in_clean")
+    examples = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    toxic, clean = (FORMS_PER_EXAMPLE * count for count in examples)
     apart = entropy(toxic_with, clean_with) + entropy(toxic - toxic_with, clean - clean_with)
     gain = entropy(F.lit(toxic), F.lit(clean)) - apart
     least_gain = math.log((tried.count() + 1) / FALSE_SIGN_RISK)
     signs = tried.where((toxic_with * clean > MIN_LIFT * clean_with * toxic) & (gain > least_gain))
-    ranked = signs.orderBy(gain.desc(), "word").limit(max_terms).toArrow()["word"].combine_chunks()
+    # Of equally strong relatives the long stem wins: it matches new forms of the word, and few unrelated words.
+    best_first = signs.orderBy(gain.desc(), F.abs(F.length("word") - max(STEM_LENGTHS)), "word")
+    ranked = _without_relatives(best_first.limit(max_terms).toArrow()["word"].to_pylist())
 
     strongest = F.slice(_term_counts(labelled, Vocabulary(ranked))["term"], 1, TERMS_PER_EXAMPLE)
     named = labelled.where("toxic").select(strongest.alias("terms")).select(F.explode("terms").alias("term"))
@@ -173,6 +199,17 @@ def _telling_terms(labelled: DataFrame, total: int, toxic: int, max_terms: int)
     )
 
 
+def _without_relatives(ranked: list[str]) -> pa.StringArray:
+    """Leave out the stems and the longer forms of every stronger term. They would scatter a text's neighbours."""
+    kept, stems_of_kept = {}, set()
+    for term in ranked:
+        stems = {term[:length] for length in STEM_LENGTHS}
+        if term not in stems_of_kept and kept.keys().isdisjoint(stems):
+            kept[term] = None
+            stems_of_kept |= stems
+    return pa.array(list(kept), pa.string())
+
+
 def _idf(docs: DataFrame, terms: Vocabulary) -> np.ndarray:
     """The smoothed inverse document frequency of each sign, and 1 for each companion. Term -1 counts the documents."""
     present = docs.select(F.array_append(_term_counts(docs, terms)["term"], -1).alias("terms"))
@@ -227,10 +264,13 @@ def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
     return counts._replace(weights=weights / np.sqrt(np.bincount(owners, weights**2))[owners])
 
 
-def _distinct_terms(texts: pa.LargeStringArray) -> Words:
+def _terms_by_form(texts: pa.LargeStringArray) -> Words:
+    """Each text's terms, once for each of its different words that gives them, up to `FORMS_PER_EXAMPLE` times."""
     spellings, used, owners = _all_terms(texts)
-    pairs = np.sort((owners << 32) + used, axis=None)
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    _, first_uses = np.unique((owners << 32) + used[0], return_index=True)
+    whole, *stems = (owners[first_uses] << 32) + used[:, first_uses]
+    pairs, forms = np.unique(np.concatenate([whole, *(stem[stem != whole] for stem in stems)]), return_counts=True)
+    pairs = np.repeat(pairs, np.minimum(forms, FORMS_PER_EXAMPLE))
     return Words(spellings.take(pairs.astype(np.int32)), np.bincount(pairs >> 32, minlength=len(texts)))
 
 
