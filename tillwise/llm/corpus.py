@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwise.sources.storage import join_path
 
+# A sample is picked from about this many times its size, so that chance and repeated rows hardly leave it short.
+SAMPLE_SURPLUS = 8
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``<name>.parquet`` of a folder."""
@@ -18,6 +21,16 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def fixed_sample(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """At most ``size`` distinct rows: those with the smallest hashes of a column, however the rows are partitioned.
+
+    A plain top-k would gather ``size`` rows from every partition in one place. Here the number of
+    rows tells beforehand which hashes are too large to matter.
+    """
+    draw, share = F.xxhash64(by), SAMPLE_SURPLUS * size / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw, *rows.columns).limit(size)
+
+
 def row_key() -> Column:
     """A digest of ``doc_id`` and ``text``. It is never null, and only repeated rows share it."""
     return F.unhex(F.md5(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text")))

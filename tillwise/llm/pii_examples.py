@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.llm.corpus import fixed_sample
 from tillwise.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, KINDS, digits_of, iban_remainder, passes_luhn
 
 EXAMPLES = 12_000
@@ -75,8 +76,8 @@ def planted_examples(docs: DataFrame, examples: int = EXAMPLES, passages: int =
     The prose around the values is from a fixed pseudo-random sample of at most ``passages``
     documents, with anything but letters and plain punctuation taken out. No real value is used.
     """
-    starts = docs.select(F.substring("text", 1, _PASSAGE_LENGTH).alias("start")).dropna()
-    sample = starts.orderBy(F.xxhash64("start")).limit(passages).collect()
+    starts = docs.select(F.substring(F.coalesce("text", F.lit("")), 1, _PASSAGE_LENGTH).alias("start"))
+    sample = fixed_sample(starts, "start", passages).collect()
     prose = [re.sub(r"[^\w\s.,]|[\d_]", "", start).split(" ") for (start,) in sample] or [[]]
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillwise.llm.batches import lists_of, map_texts, offsets_of, share, structs_of
 from tillwise.llm.block_max import BlockMaxIndex, SparseRows
 from tillwise.llm.calibration import Calibration, calibrate
-from tillwise.llm.corpus import with_whole_row
+from tillwise.llm.corpus import fixed_sample, with_whole_row
 from tillwise.llm.sketches import sketch
 from tillwise.llm.words import MAX_SHARED_WORD_BYTES, Vocabulary, Words, count_words, plain_words
 from tillwise.operators.execution import materialize
@@ -147,8 +147,7 @@ def _log_odds(evidence: Column, base_rate: float) -> Column:
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    marked = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
-    sample = marked.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
+    sample = fixed_sample(labels.select("doc_id", F.col("toxic").cast("boolean")).dropna(), "doc_id", max_examples)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
     return materialize(texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")))
 
