@@ -26,7 +26,7 @@ from tillwise import ingest
 from tillwise.ingest.csv_load import LOAD_LOG, REJECTED_LINES
 from tillwise.ingest.daily_mart import CURRENT_DAILY_SALES, REFRESH_AUDIT
 from tillwise.ingest.merges import REJECTED_INVENTORY_LINES, REJECTED_PRODUCT_LINES
-from tillwise.ingest.sales_feed import DELIVERY_LOG
+from tillwise.ingest.sales_feed import DELIVERY_LOG, MONTHS_BEING_MERGED
 from tillwise.sales import daily_sales_mart
 from tillwise.sources.schemas import MONTH_PARTITION, SALES_COLUMNS, STAR_SCHEMAS
 from tillwise.sources.tables import Tables, load_star_tables, open_tables
@@ -129,6 +129,23 @@ def test_the_feed_may_be_upserted_in_parts_out_of_order_and_twice(spark, awkward
     assert spark.read.parquet(warehouse.path("fact_sales")).columns == [*SALES_COLUMNS, MONTH_PARTITION]
 
 
+@pytest.mark.parametrize("next_job", [ingest.upsert_sales_feed, ingest.incremental_daily_sales_mart])
+def test_a_month_that_a_stopped_merge_has_removed_comes_back(spark, make_tables, warehouse, next_job):
+    folder = make_tables(
+        fact_sales=[sale(1), sale(2), sale(3, date_id=MARCH_1)], sales_feed=[delivery(1, 3, revenue=25)]
+    )
+    load_star_tables(open_tables(spark, folder), warehouse, ["fact_sales"])
+    with stop_at_write("fact_sales"):
+        ingest.upsert_sales_feed(spark, folder, warehouse.root)
+    # As Spark leaves a month between removing its old files and moving the new ones in.
+    (november,) = data_files(warehouse.path("fact_sales", f"{MONTH_PARTITION}=2024-11-01"))
+    november.unlink()
+    next_job(spark, folder, warehouse.root)
+    stored = warehouse.read("fact_sales").select("transaction_id", "date_id", "revenue")
+    assert rows_of(stored) == [(1, DAY, 10), (2, DAY, 10), (3, DAY, 25)]
+    assert not data_files(warehouse.path(MONTHS_BEING_MERGED))
+
+
 def test_an_upsert_rewrites_only_the_months_it_changes(spark, make_tables, warehouse):
     months = [date(2024, month, 1) for month in (1, 2, 3, 4)]
     folder = make_tables(

@@ -39,6 +39,7 @@ def incremental_daily_sales_mart(
     ``rebuild`` only if sales that lie outside the target have changed.
     """
     warehouse = Warehouse(spark, target)
+    sales_feed.finish_merge(warehouse)
     tables = open_tables(spark, source).delivered_to(warehouse)
     pending = sales_feed.not_yet_logged(tables["sales_feed"], warehouse)
     periods = list(sales_feed.arrival_periods(pending, batches))

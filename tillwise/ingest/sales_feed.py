@@ -28,6 +28,7 @@ from tillwise.sources.warehouse import Warehouse
 
 DELIVERY_LOG = record_about("fact_sales", "deliveries")
 MERGED_BATCHES = record_about("fact_sales", "merges")
+MONTHS_BEING_MERGED = record_about("fact_sales", "merging")
 
 _KEY = "transaction_id"
 
@@ -40,6 +41,7 @@ def upsert_sales_feed(spark: SparkSession, source: Source, target: str | None =
     the sales as they were last loaded.
     """
     warehouse = Warehouse(spark, target)
+    finish_merge(warehouse)
     tables = open_tables(spark, source).delivered_to(warehouse)
     log_deliveries(tables, warehouse, not_yet_logged(tables["sales_feed"], warehouse))
     merge_logged_sales(tables, warehouse)
@@ -110,13 +112,27 @@ def merge_logged_sales(tables: Tables, warehouse: Warehouse) -> None:
     if not warehouse.has("fact_sales"):
         warehouse.replace("fact_sales", by_month(current_sales(tables, warehouse)), MONTH_PARTITION)
     elif merged < logged and (months := months_of(dates_touched_after(merged, warehouse))):
-        sales = by_month(current_sales(tables, warehouse, months))
-        warehouse.replace_partitions("fact_sales", sales, MONTH_PARTITION, months)
+        warehouse.replace(MONTHS_BEING_MERGED, by_month(current_sales(tables, warehouse, months)), MONTH_PARTITION)
+        finish_merge(warehouse)
+        return
+    if merged < logged:
+        _mark_merged(logged, warehouse)
+
+
+def finish_merge(warehouse: Warehouse) -> None:
+    """Move the months that a merge has set aside, if any, into ``fact_sales``.
+
+    Spark removes a month's old files before it moves the new ones in, so a stop in between leaves
+    the sales without that month. Every job that applies the feed therefore begins with this.
+    """
+    if not warehouse.has(MONTHS_BEING_MERGED) or not (sales := warehouse.read(MONTHS_BEING_MERGED)).inputFiles():
+        return
+    merged, logged = _last_merged_batch(warehouse), last_logged_batch(warehouse)
     if merged < logged:
-        done = warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(logged).alias("batch"), F.now().alias("merged_at")
-        )
-        warehouse.append(MERGED_BATCHES, done)
+        months = months_of(dates_touched_after(merged, warehouse))
+        warehouse.replace_partitions("fact_sales", by_month(sales), MONTH_PARTITION, months)
+        _mark_merged(logged, warehouse)
+    warehouse.clear(MONTHS_BEING_MERGED)
 
 
 def current_sales(tables: Tables, warehouse: Warehouse, months: Collection[date | None] | None = None) -> DataFrame:
@@ -148,3 +164,8 @@ def _last_merged_batch(warehouse: Warehouse) -> int:
     if not warehouse.has(MERGED_BATCHES):
         return 0
     return warehouse.read(MERGED_BATCHES).agg(F.max("batch")).first()[0] or 0
+
+
+def _mark_merged(batch: int, warehouse: Warehouse) -> None:
+    done = warehouse.spark.range(1, numPartitions=1).select(F.lit(batch).alias("batch"), F.now().alias("merged_at"))
+    warehouse.append(MERGED_BATCHES, done)

@@ -44,6 +44,7 @@ def nightly_warehouse_update(
     alerts (``nightly_reorder_alerts``), summed up per store and category.
     """
     delivered, warehouse = open_tables(spark, source), Warehouse(spark, target)
+    sales_feed.finish_merge(warehouse)
     load_star_tables(delivered, warehouse, [name for name in STAR_SCHEMAS if not warehouse.has(name)])
     feed = delivered["sales_feed"] if "sales_feed" in delivered else spark.read.schema(SCHEMAS["sales_feed"]).parquet()
     pending = concurrently(spark, [partial(_pending_records, source, warehouse, name) for name in _DELIVERED_AS_FILES])
