@@ -14,7 +14,7 @@ from tests.support import data_files, plan_of, recorded_writes
 from tillwise import inventory, plans, sales
 from tillwise.catalog import JOBS
 from tillwise.operators import joins
-from tillwise.operators.ordered import running_totals
+from tillwise.operators.ordered import ranked, running_totals
 from tillwise.operators.versions import near_keys_of
 from tillwise.sources.tables import load_star_tables, open_tables
 
@@ -91,6 +91,12 @@ def test_a_large_catalog_is_joined_once_and_whole_sales_are_shuffled_once(spark,
     assert sum("transaction_id" in step and "revenue" in step for step in shuffles) == 1
 
 
+@pytest.mark.parametrize("name", ["dashboard_kpi_rollup", "category_daily_series"])
+def test_a_large_catalog_costs_a_report_no_further_scan(spark, tiny, at_scale, monkeypatch, name):
+    monkeypatch.setattr(joins, "has_hot_key", lambda *_: pytest.fail("The sales were sampled"))
+    assert len(sales_scans(JOBS[name](spark, tiny))) == 1
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, tiny):
     assert re.search(r"rank\(.*\), 5, Partial", plan_of(sales.top_products_by_category_region(spark, tiny)))
 
@@ -116,6 +122,11 @@ def test_a_key_with_a_third_of_the_rows_does_not_crowd_a_task(spark, without_reb
     assert largest_task_share(joins.lookup(rows, table, "key", "left")) < 1 / 8
 
 
+def test_a_tie_of_a_third_of_the_rows_does_not_crowd_a_task(spark, without_rebalancing):
+    rows = spark.range(90_000).withColumn("amount", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(7))
+    assert largest_task_share(ranked(rows, [], "amount")) < 1 / 6
+
+
 def test_one_running_total_is_spread_over_the_tasks(spark, without_rebalancing):
     totals = running_totals(spark.range(100_000), [], "id", ["id"]).where("running_id > 0")
     assert largest_task_share(totals) < 1 / 5

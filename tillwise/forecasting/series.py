@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known
 from tillwise.functions.money import money_total
-from tillwise.operators.joins import attach
+from tillwise.operators.joins import attach, sum_through
 from tillwise.sources.tables import Source, Tables, open_tables
 
 # How many days a forecast looks ahead, and how many a backtest holds out.
@@ -32,7 +32,8 @@ def categorized_sales(tables: Tables) -> DataFrame:
 
 def daily_revenue(tables: Tables) -> DataFrame:
     """The ``revenue`` of each category on the days on which it sold."""
-    return revenue_series(categorized_sales(tables))
+    sales, products = tables.sales.where(known("date_id")), tables.products.where(known("category"))
+    return revenue_series(sum_through(sales, products, ["category", "date_id"], revenue=F.sum("revenue")))
 
 
 def revenue_series(sales: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ from tillwise.functions.columns import known, sums_of
 from tillwise.functions.statistics import band_of
 from tillwise.operators.joins import join_on_groups
 
+# Rows with equal values are dealt into this many shares to be told their rank, so a huge tie spreads over tasks.
+TIE_SHARES = 1_024
+
 
 def ranked(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Rank rows within their group, the greatest value first and nulls last.
@@ -26,18 +29,22 @@ def ranked(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     Adds ``rank``, ``dense_rank`` and ``group_size``, as well as ``running_sum`` and ``group_sum``
     of the value. Ties share all of them.
     """
-    distinct = rows.groupBy(*by, value).agg(F.count("*").alias("size"), F.sum(value).alias("sum"))
+    dealt = rows.withColumn("tie_share", F.pmod(F.xxhash64(*rows.columns), F.lit(TIE_SHARES)))
+    distinct = dealt.groupBy(*by, value).agg(
+        F.count("*").alias("size"), F.sum(value).alias("sum"), F.collect_set("tie_share").alias("tie_shares")
+    )
     totals = running_totals(distinct.withColumn("one", F.lit(1)), by, value, ["size", "one", "sum"])
     places = totals.select(
         *by,
         value,
+        F.explode("tie_shares").alias("tie_share"),
         (F.col("running_size") - F.col("size") + 1).alias("rank"),
         F.col("running_one").alias("dense_rank"),
         "group_size",
         "running_sum",
         "group_sum",
     )
-    return join_on_groups(rows, places, [*by, value])
+    return join_on_groups(dealt, places, [*by, value, "tie_share"]).drop("tie_share")
 
 
 def running_totals(values: DataFrame, by: Sequence[str], value: str, measures: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from tillwise.functions.money import compare_ratio, money, money_or_zero, money_
 from tillwise.operators.execution import materialize
 from tillwise.operators.joins import compare_members
 from tillwise.operators.ordered import ranked, running_totals, tile_of
-from tillwise.sales.totals import matched, profit_or_zero, roll_up, totals, units_or_zero
+from tillwise.sales.totals import matched_totals, profit_or_zero, roll_up, totals, units_or_zero
 from tillwise.sources.tables import Source, open_tables
 
 _KPI_GRAIN = ("year", "month", "store_id", "region", "category")
@@ -106,12 +106,12 @@ def dashboard_kpi_rollup(spark: SparkSession, source: Source) -> DataFrame:
     The sales are read once; each level is rolled up from the same totals and so adds up to the whole.
     """
     tables = open_tables(spark, source)
-    return kpi_table(totals(matched(tables, tables.sales, "category"), *_KPI_GRAIN))
+    return kpi_table(matched_totals(tables, tables.sales, *_KPI_GRAIN))
 
 
-def kpi_table(matched_totals: DataFrame) -> DataFrame:
+def kpi_table(fine_totals: DataFrame) -> DataFrame:
     """The rollup, from totals that are at least as fine as month, store and category."""
-    finest = roll_up(matched_totals, *_KPI_GRAIN)
+    finest = roll_up(fine_totals, *_KPI_GRAIN)
     members = {
         "total": F.lit("all"),
         "month": month_label("year", "month"),

@@ -87,7 +87,7 @@ def matched_daily(tables: Tables, rows: DataFrame) -> DataFrame:
 
 
 def matched_totals(tables: Tables, sales: DataFrame, *by: str) -> DataFrame:
-    """Totals of the `matched` sales, for groups so coarse that each product falls into only a few."""
+    """Totals of the `matched` sales, for groups so coarse that the stores and the calendar bound their number."""
     return sum_through(with_store_and_day(tables, sales), tables.products, by, **measures())
 
 
