@@ -12,7 +12,7 @@ import pytest
 from tests.llm.support import ODD_TEXTS, by_definition, documents, rows, stored, with_clashing_columns
 from tests.support import assert_same_rows, by_key
 from tillwise.llm.language_model import score_texts, train_language_model
-from tillwise.llm.maxent import MaxEnt
+from tillwise.llm.maxent import INITIAL_USES, LEARNING_RATE, MaxEnt
 from tillwise.llm.queries import language_model_scores
 
 SMALL_MODEL = {"classes": 8, "hash_bits": 10}
@@ -72,6 +72,20 @@ def test_probabilities_add_up_to_one_after_any_history():
     assert (10**last).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_a_minibatch_adds_the_gradient_of_every_choice_also_where_rows_repeat():
+    symbols, lengths = np.random.default_rng(0).integers(0, 16, 500), np.array([300, 200])
+    model = MaxEnt.untrained(np.ones((4, 4)), hash_bits=9)
+    choices = model.choices(symbols, lengths)
+    repeats = np.bincount(choices.rows.ravel(), minlength=len(model.uses))
+    gradients = np.zeros(model.weights.shape)
+    for rows in choices.rows:
+        np.add.at(gradients, rows, np.eye(4)[choices.outcomes] - 1 / 4)
+    steps = np.minimum(LEARNING_RATE / np.sqrt(INITIAL_USES + repeats), 1 / np.maximum(repeats, 1))
+    model.learn(symbols, lengths)
+    assert model.weights == pytest.approx(gradients * steps[:, None], abs=1e-6)
+    assert np.array_equal(model.uses, INITIAL_USES + repeats)
+
+
 def test_skip_features_see_past_a_random_word():
     symbols = np.random.default_rng(0).integers(8, 16, 60_000)
     symbols[::3] = np.arange(20_000) % 8

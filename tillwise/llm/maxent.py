@@ -32,7 +32,8 @@ class Choices(NamedTuple):
     outcomes: np.ndarray
 
     def take(self, which: np.ndarray | slice) -> Choices:
-        return Choices(self.rows[:, which], self.subjects[which], self.outcomes[which])
+        rows = self.rows[:, which] if isinstance(which, slice) else self.rows.take(which, axis=1)
+        return Choices(rows.astype(np.intp), self.subjects[which], self.outcomes[which])
 
 
 @dataclass(frozen=True)
@@ -86,22 +87,21 @@ class MaxEnt:
 
         A row's step shrinks with the root of its uses, and is never more than its mean gradient in a minibatch.
         """
-        choices, width = self.choices(symbols, lengths), self.weights.shape[1]
+        choices, numbers = self.choices(symbols, lengths), np.arange(_MINIBATCH, dtype=np.int16)
         shuffled = np.random.default_rng(0).permutation(len(choices.outcomes))
-        # Two neighbouring weights are added to as one complex number, which halves the scattered writes.
-        pairs, pair_numbers = self.weights.view(np.complex64).ravel(), np.arange(width // 2)
+        last_users = np.empty(len(self.uses), numbers.dtype)
         for start in range(0, len(shuffled), _MINIBATCH):
             batch = choices.take(shuffled[start : start + _MINIBATCH])
-            gradient, totals = self._odds(batch)
-            gradient *= -1 / totals[:, None]
-            gradient[np.arange(len(gradient)), batch.outcomes] += 1
-            for rows in batch.rows.astype(np.intp):
-                before = self.uses[rows]
-                np.add.at(self.uses, rows, 1.0)
-                after = self.uses[rows]
-                steps = np.minimum(LEARNING_RATE / np.sqrt(after), 1 / (after - before)).astype(np.float32)
-                targets = (rows * len(pair_numbers))[:, None] + pair_numbers
-                np.add.at(pairs, targets.ravel(), (gradient * steps[:, None]).view(np.complex64).ravel())
+            errors, totals = self._odds(batch)
+            users = numbers[: len(errors)]
+            errors[users, batch.outcomes] -= totals
+            for rows in batch.rows:
+                last_users.put(rows, users)
+                last = last_users.take(rows)
+                repeats = np.bincount(last).take(last)
+                self.uses.put(rows, uses := self.uses.take(rows) + repeats)
+                steps = np.minimum(LEARNING_RATE / np.sqrt(uses), 1 / repeats) / -totals
+                _add_rows(self.weights, rows, np.einsum("ij,i->ij", errors, steps.astype(np.float32)), last != users)
 
     def _odds(self, choices: Choices) -> tuple[np.ndarray, np.ndarray]:
         """The unnormalized probability of each outcome of each choice, and their sums."""
@@ -110,3 +110,17 @@ class MaxEnt:
             logits += self.weights.take(rows, axis=0)
         odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, changes: np.ndarray, comes_again: np.ndarray) -> None:
+    """Add changes to rows that may repeat. Each row's last change is written whole, which is much the faster way."""
+    whole_row = np.dtype((np.void, weights.strides[0]))
+    changed = weights.take(rows, axis=0)
+    changed += changes
+    weights.view(whole_row).put(rows, changed.view(whole_row))
+    # For the earlier ones, two neighbouring weights are added to as one complex number, which halves the writes.
+    earlier, pairs = np.flatnonzero(comes_again), weights.view(np.complex64)
+    width = pairs.shape[1]
+    targets = np.repeat(rows.take(earlier) * width, width)
+    targets += np.tile(np.arange(width), len(earlier))
+    np.add.at(pairs.ravel(), targets, changes.take(earlier, axis=0).view(np.complex64).ravel())
