@@ -56,8 +56,9 @@ def map_texts(compute: Callable[[pa.LargeStringArray], pa.Array], returns: str,
 
 
 def release_memory() -> None:
-    """Hand back what Arrow has freed. It would otherwise stay with a Python worker, even an idle one."""
+    """Hand back what Arrow and NumPy have freed. It would otherwise stay with a Python worker, even an idle one."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:

@@ -16,6 +16,7 @@ from tillwise.llm.batches import (
     map_texts,
     offsets_of,
     ranges,
+    release_memory,
     share,
     slices,
     texts_of,
@@ -66,7 +67,9 @@ def encode(docs: DataFrame, model: PieceModel, common_words: int = COMMON_WORDS)
 
     def spliced(numbers: pa.Array, rare_ids: pa.Array) -> pa.Array:
         parts = slices(pc.binary_length(numbers).to_numpy(), SLICE_SIZE // 4)
-        return pa.concat_arrays([_splice(numbers[rows], common_ids.value, rare_ids[rows]) for rows in parts])
+        ids = pa.concat_arrays([_splice(numbers[rows], common_ids.value, rare_ids[rows]) for rows in parts])
+        release_memory()
+        return ids
 
     key, numbers, rare_ids = (unused_name(docs, name) for name in ("key", "numbers", "rare_ids"))
     rare = docs.select(row_key().alias(key), map_texts(rare_words, "array<string>").alias("words"))
