@@ -27,6 +27,7 @@ from tillwise.ingest.csv_load import LOAD_LOG, REJECTED_LINES
 from tillwise.ingest.daily_mart import CURRENT_DAILY_SALES, REFRESH_AUDIT
 from tillwise.ingest.merges import REJECTED_INVENTORY_LINES, REJECTED_PRODUCT_LINES
 from tillwise.ingest.sales_feed import DELIVERY_LOG, MONTHS_BEING_MERGED
+from tillwise.operators import joins
 from tillwise.sales import daily_sales_mart
 from tillwise.sources.schemas import MONTH_PARTITION, SALES_COLUMNS, STAR_SCHEMAS
 from tillwise.sources.tables import Tables, load_star_tables, open_tables
@@ -129,6 +130,22 @@ def test_the_feed_may_be_upserted_in_parts_out_of_order_and_twice(spark, awkward
     assert spark.read.parquet(warehouse.path("fact_sales")).columns == [*SALES_COLUMNS, MONTH_PARTITION]
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 3])
+def test_a_large_feed_replaces_repeated_moved_and_undated_sales_also_after_a_stop(
+    spark, make_tables, warehouse, at_scale, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    new_day = date(2024, 12, 1)
+    held = [(1, DAY), (1, DAY), (2, DAY), (2, DAY), (2, MARCH_1), (2, None), (3, None), (4, MARCH_2), (5, DAY)]
+    delivered = [(2, new_day), (6, MARCH_2), (7, None), (8, DAY), (5, DAY), (6, new_day), (9, new_day)]
+    sales = [sale(number, date_id=day) for number, day in held]
+    feed = [delivery(night, number, night, date_id=day, revenue=25) for night, (number, day) in enumerate(delivered)]
+    with stop_at_write("fact_sales", after=True):
+        ingest.upsert_sales_feed(spark, make_tables(fact_sales=sales, sales_feed=feed[:4]), warehouse.root)
+    folder = make_tables(fact_sales=sales, sales_feed=feed)
+    assert_meets_definition(ingest.upsert_sales_feed(spark, folder, warehouse.root), "upsert_sales_feed", folder)
+
+
 @pytest.mark.parametrize("next_job", [ingest.upsert_sales_feed, ingest.incremental_daily_sales_mart])
 def test_a_month_that_a_stopped_merge_has_removed_comes_back(spark, make_tables, warehouse, next_job):
     folder = make_tables(

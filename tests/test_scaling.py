@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.samples import sale, stock_count
-from tests.support import data_files, plan_of, recorded_writes
-from tillwise import inventory, plans, sales
+from tests.samples import delivery, sale, stock_count
+from tests.support import assert_meets_definition, data_files, plan_of, recorded_writes
+from tillwise import ingest, inventory, plans, sales
 from tillwise.catalog import JOBS
-from tillwise.operators import joins
+from tillwise.operators import execution, joins
 from tillwise.operators.ordered import ranked, running_totals
 from tillwise.operators.versions import near_keys_of
 from tillwise.sources.tables import load_star_tables, open_tables
@@ -24,6 +24,11 @@ def sales_scans(rows: DataFrame) -> list[str]:
     return [step for step in plan_of(rows).split("\n\n") if re.search(r"Location: .*fact_sales", step)]
 
 
+def shuffles_of_whole_sales(rows: DataFrame) -> list[str]:
+    shuffles = (step for step in plan_of(rows).split("\n\n") if re.match(r"\s*\(\d+\) Exchange", step))
+    return [step for step in shuffles if "transaction_id" in step and "revenue" in step]
+
+
 def largest_task_share(rows: DataFrame) -> float:
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -91,6 +96,41 @@ def test_a_large_catalog_is_joined_once_and_whole_sales_are_shuffled_once(spark,
     assert sum("transaction_id" in step and "revenue" in step for step in shuffles) == 1
 
 
+@pytest.mark.parametrize("already_loaded", [False, True])
+def test_a_large_feed_is_upserted_without_shuffling_whole_sales(
+    spark, make_tables, warehouse, at_scale, already_loaded
+):
+    feed = [delivery(1, 2, revenue=25), delivery(2, 3), delivery(3, 4, date_id=date(2024, 12, 1))]
+    folder = make_tables(fact_sales=[sale(1), sale(2)], sales_feed=feed)
+    if already_loaded:
+        load_star_tables(open_tables(spark, folder), warehouse, ["fact_sales"])
+    with recorded_writes() as written:
+        merged = ingest.upsert_sales_feed(spark, folder, warehouse.root)
+    stored = [rows for rows in written if "month_start" in rows.columns]
+    assert stored and not any(map(shuffles_of_whole_sales, stored))
+    assert not shuffles_of_whole_sales(merged)
+    assert_meets_definition(merged, "upsert_sales_feed", folder)
+
+
+def test_beyond_a_broadcast_only_the_rows_of_busy_dates_move(spark, without_rebalancing, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 20)
+    rows = spark.range(1000, numPartitions=10).withColumn("day", F.expr("date_from_unix_date(int(id div 100))"))
+    table = rows.where("id % 50 = 0 OR id >= 900")
+    tasks = joins.lookup_by_date(rows, table, "id", "day", "left").select("id", F.spark_partition_id()).collect()
+    assert sorted(number for number, task in tasks if task != number // 100) == list(range(900, 1000))
+
+
+def test_an_upsert_sorts_small_splits_and_restores_the_setting(spark, make_tables, warehouse, settings, monkeypatch):
+    settings({"spark.sql.files.maxPartitionBytes": "1g"})
+    monkeypatch.setattr(execution, "SORTED_SPLIT_BYTES", 2**20)
+    tables = open_tables(spark, make_tables(fact_sales=[sale()]))
+    files = 4 * spark.sparkContext.defaultParallelism
+    copies = execution.materialize(spark.range(files, numPartitions=files).crossJoin(F.broadcast(tables.sales)))
+    ingest.upsert_sales_feed(spark, tables.replacing(fact_sales=copies), warehouse.root)
+    assert len(data_files(warehouse.path("fact_sales"))) == files
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+
+
 @pytest.mark.parametrize("name", ["dashboard_kpi_rollup", "category_daily_series"])
 def test_a_large_catalog_costs_a_report_no_further_scan(spark, tiny, at_scale, monkeypatch, name):
     monkeypatch.setattr(joins, "has_hot_key", lambda *_: pytest.fail("The sales were sampled"))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.calendar import date_literal, months_of
 from tillwise.functions.columns import is_one_of, known
-from tillwise.operators.execution import freeing_scratch, materialize
-from tillwise.operators.joins import lookup
-from tillwise.operators.versions import near_keys_of, newest, with_keys_of
+from tillwise.operators.execution import freeing_scratch, materialize, small_splits
+from tillwise.operators.joins import lookup_by_date
+from tillwise.operators.versions import near_keys_of, newest, with_keys_of, without_keys_of
 from tillwise.sources.schemas import DELIVERY_ORDER, MONTH_PARTITION, SALES_COLUMNS, SALES_LOG_SCHEMA
 from tillwise.sources.tables import Source, Tables, by_month, open_tables, record_about
 from tillwise.sources.warehouse import Warehouse
@@ -45,9 +45,7 @@ def upsert_sales_feed(spark: SparkSession, source: Source, target: str | None =
     tables = open_tables(spark, source).delivered_to(warehouse)
     log_deliveries(tables, warehouse, not_yet_logged(tables["sales_feed"], warehouse))
     merge_logged_sales(tables, warehouse)
-    actions = delivery_log(warehouse).where(known("action")).select(_KEY, "action").distinct()
-    marked = lookup(warehouse.read("fact_sales"), materialize(actions), _KEY, "left")
-    return marked.select(*SALES_COLUMNS, F.coalesce("action", F.lit("kept")).alias("action"))
+    return _sales_with_actions(warehouse)
 
 
 def delivery_log(warehouse: Warehouse) -> DataFrame:
@@ -110,9 +108,9 @@ def merge_logged_sales(tables: Tables, warehouse: Warehouse) -> None:
     """Bring the warehouse's ``fact_sales`` up to the end of the log."""
     merged, logged = _last_merged_batch(warehouse), last_logged_batch(warehouse)
     if not warehouse.has("fact_sales"):
-        warehouse.replace("fact_sales", by_month(current_sales(tables, warehouse)), MONTH_PARTITION)
+        _store_by_month("fact_sales", current_sales(tables, warehouse), warehouse)
     elif merged < logged and (months := months_of(dates_touched_after(merged, warehouse))):
-        warehouse.replace(MONTHS_BEING_MERGED, by_month(current_sales(tables, warehouse, months)), MONTH_PARTITION)
+        _store_by_month(MONTHS_BEING_MERGED, current_sales(tables, warehouse, months), warehouse)
         finish_merge(warehouse)
         return
     if merged < logged:
@@ -130,7 +128,8 @@ def finish_merge(warehouse: Warehouse) -> None:
     merged, logged = _last_merged_batch(warehouse), last_logged_batch(warehouse)
     if merged < logged:
         months = months_of(dates_touched_after(merged, warehouse))
-        warehouse.replace_partitions("fact_sales", by_month(sales), MONTH_PARTITION, months)
+        with small_splits(warehouse.spark):
+            warehouse.replace_partitions("fact_sales", by_month(sales), MONTH_PARTITION, months)
         _mark_merged(logged, warehouse)
     warehouse.clear(MONTHS_BEING_MERGED)
 
@@ -142,7 +141,7 @@ def current_sales(tables: Tables, warehouse: Warehouse, months: Collection[date
         return sales
     versions = materialize(newest(_winners_after(merged, warehouse), [_KEY], DELIVERY_ORDER).select(*SALES_COLUMNS))
     wanted = versions if months is None else versions.where(is_one_of(F.trunc("date_id", "month"), months))
-    return lookup(sales, versions.select(_KEY), _KEY, "anti").unionByName(wanted)
+    return without_keys_of(sales, versions, _KEY, "date_id").unionByName(wanted)
 
 
 def dates_touched_after(batch: int, warehouse: Warehouse) -> set[date | None]:
@@ -156,6 +155,27 @@ def distinct_dates(dates: DataFrame) -> set[date | None]:
     return {day for (day,) in dates.distinct().collect()}
 
 
+def _store_by_month(name: str, sales: DataFrame, warehouse: Warehouse) -> None:
+    with small_splits(warehouse.spark):
+        warehouse.replace(name, by_month(sales), MONTH_PARTITION)
+
+
+def _sales_with_actions(warehouse: Warehouse) -> DataFrame:
+    """The stored sales, with the whole log merged into them, and each one's ``action``.
+
+    Every logged id is stored once, so a date with as many logged ids as sales has kept none. Its
+    sales count as inserted and those of other dates as kept; only the exceptions are looked up.
+    """
+    sales = warehouse.read("fact_sales")
+    winners = _winners_after(0, warehouse).select(_KEY, *DELIVERY_ORDER, "date_id", "action")
+    actions = materialize(newest(winners, [_KEY], DELIVERY_ORDER).drop(*DELIVERY_ORDER))
+    stored, logged = (rows.groupBy("date_id").count() for rows in (sales, actions))
+    wholly_delivered = distinct_dates(stored.intersect(logged).select("date_id"))
+    usual = F.when(is_one_of("date_id", wholly_delivered), "inserted").otherwise("kept")
+    marked = lookup_by_date(sales, actions.where(F.col("action") != usual), _KEY, "date_id", "left")
+    return marked.select(*SALES_COLUMNS, F.coalesce("action", usual).alias("action"))
+
+
 def _winners_after(batch: int, warehouse: Warehouse) -> DataFrame:
     return delivery_log(warehouse).where((F.col("batch") > batch) & known("action"))
 

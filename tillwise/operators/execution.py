@@ -18,6 +18,9 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Rows take about ten times as much room in a sort as in Parquet.
+SORTED_SPLIT_BYTES = 32 * 2**20
+
 _SCRATCH_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -41,6 +44,17 @@ def freeing_scratch() -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """During a block, let the session's tasks read at most `SORTED_SPLIT_BYTES`, which they can sort in memory."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    with ExitStack() as scope:
+        if spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() > SORTED_SPLIT_BYTES:
+            scope.callback(spark.conf.set, setting, spark.conf.get(setting))
+            spark.conf.set(setting, SORTED_SPLIT_BYTES)
+        yield
+
+
 def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side and return their results in order.
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,6 +24,7 @@ MAX_HOT_KEYS = 1_000
 PARTNERS_PER_BLOCK = 256
 
 SMALL_TABLE_BYTES = 10 * 2**20
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -66,6 +68,21 @@ def lookup_few(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(F.broadcast(table), key, how) if is_small(table) else lookup(rows, table, key, how)
 
 
+def lookup_by_date(rows: DataFrame, table: DataFrame, key: str, day: str, how: str = "inner") -> DataFrame:
+    """`lookup` in a table that repeats a key's row for every ``day`` on which the rows have that key.
+
+    The keys of the dates with the fewest are broadcast, at most `MAX_BROADCAST_KEYS` in all. Only
+    the rows of the other dates can be shuffled. The calendar bounds the number of dates.
+    """
+    sizes = dict(table.groupBy(day).count().collect())
+    dates = sorted(sizes, key=sizes.get)
+    busy = [date for date, total in zip(dates, accumulate(map(sizes.get, dates))) if total > MAX_BROADCAST_KEYS]
+    is_busy = is_one_of(day, busy)
+    few, many = (table.where(wanted).drop(day).distinct() for wanted in (~is_busy, is_busy))
+    in_place = rows.where(~is_busy).join(F.broadcast(few), key, how)
+    return in_place.unionByName(lookup(rows.where(is_busy), many, key, how)) if busy else in_place
+
+
 def has_hot_key(rows: DataFrame, key: str) -> Column | None:
     """A condition that is true for the most frequent keys and false for all others; None if no key is hot.
 

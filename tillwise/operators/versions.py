@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import known
-from tillwise.operators.joins import lookup
+from tillwise.operators.execution import materialize
+from tillwise.operators.joins import fits_broadcast, lookup, lookup_by_date
 
 # A narrower gap between a batch's ids would hardly save a page of a file. The filter stays short.
 MIN_KEY_GAP = 100_000
@@ -62,6 +63,19 @@ def with_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return lookup(near_keys_of(history, batch, key), batch.select(key).distinct(), key, "semi")
 
 
+def without_keys_of(history: DataFrame, batch: DataFrame, key: str, day: str) -> DataFrame:
+    """The rows of a long history, dated by ``day``, whose key does not occur in a batch.
+
+    A batch too large to broadcast first meets just the history's keys and dates. Whole rows then
+    meet only the keys found there, which are few as long as the batch is mostly new.
+    """
+    keys = batch.select(key)
+    if fits_broadcast(keys):
+        return lookup(history, keys, key, "anti")
+    found = materialize(with_keys_of(history.select(key, day), keys, key).distinct())
+    return lookup_by_date(history, found, key, day, "anti")
+
+
 def near_keys_of(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least the rows of a long history whose id occurs in a batch, by a filter that reaches the scan.
 
